@@ -1,0 +1,49 @@
+"""The flat yield of a stream of payments."""
+
+import sys
+
+import numpy as np
+import pyarrow as pa
+from pyspark import cloudpickle
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+
+# The solver travels with each task, so executors do not need this package installed.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
+_MAX_STEPS = 100
+_PRECISION = 1e-13
+
+
+def flat_yield(years: Column, amounts: Column, value: Column) -> Column:
+    """The annual rate at which ``amounts`` due in ``years`` are worth ``value``.
+
+    Years and value must be positive and no amount negative; then exactly one such rate exists.
+    """
+    return F.arrow_udf(_solve_batch, "double")(years, amounts, value)
+
+
+def _solve_batch(years: pa.Array, amounts: pa.Array, value: pa.Array) -> pa.Array:
+    """Newton's method on the logarithm of the value.
+
+    That is convex and nearly linear in the force of interest, so it converges from any start, and
+    normally within a handful of steps.
+    """
+    counts = years.value_lengths().to_numpy()
+    starts = np.cumsum(counts) - counts
+    times = years.flatten().to_numpy()
+    with np.errstate(divide="ignore"):
+        log_amounts = np.log(amounts.flatten().to_numpy())
+    target = np.log(value.to_numpy())
+    force = np.zeros(len(target))
+    for _ in range(_MAX_STEPS):
+        exponents = log_amounts - np.repeat(force, counts) * times
+        peak = np.maximum.reduceat(exponents, starts)
+        terms = np.exp(exponents - np.repeat(peak, counts))
+        total = np.add.reduceat(terms, starts)
+        duration = np.add.reduceat(terms * times, starts) / total
+        step = (peak + np.log(total) - target) / duration
+        force += step
+        if np.all(abs(step) < _PRECISION):
+            break
+    return pa.array(np.expm1(force))

@@ -1,0 +1,175 @@
+"""Building blocks that stay parallel however large or lopsided their input is."""
+
+import math
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, DataType, StringType, StructType
+
+from vestline.session import materialize
+
+MAX_BROADCAST_BYTES = 64 * 2**20
+MAX_ROWS_PER_WINDOW = 1_000_000
+MIN_ROWS_PER_TASK = 100_000
+MAX_ROWS_PER_TASK = 10_000_000
+
+# ``monotonically_increasing_id`` counts the rows of a partition in its lower 33 bits.
+_ROW_BITS = 33
+
+
+def lookup(rows: DataFrame) -> DataFrame:
+    """Compute the smaller side of a join once, and broadcast it only if it measures small."""
+    return broadcast_if_small(materialize(rows))
+
+
+def broadcast_if_small(rows: DataFrame) -> DataFrame:
+    """Measure ``rows``, which should be cheap to read twice, and mark them for a join.
+
+    Beyond ``MAX_BROADCAST_BYTES`` the join is a sort-merge, whose hot keys adaptive execution
+    splits. Deciding up front spares the large side a shuffle whenever the other turns out small.
+    """
+    row_bytes = 16 + sum(_bytes(F.col(column.name), column.dataType) for column in rows.schema)
+    total = scalar(rows, F.sum(row_bytes)) or 0
+    return rows.hint("broadcast" if total <= MAX_BROADCAST_BYTES else "merge")
+
+
+def _bytes(value: Column, data_type: DataType) -> Column:
+    if isinstance(data_type, StringType):
+        content = F.octet_length(value)
+    elif isinstance(data_type, StructType):
+        content = sum(_bytes(value[part.name], part.dataType) for part in data_type)
+    elif isinstance(data_type, ArrayType):
+        element_type = data_type.elementType
+        content = F.aggregate(value, F.lit(0), lambda size, item: size + _bytes(item, element_type))
+    else:
+        return F.lit(8)
+    return 16 + F.coalesce(content, F.lit(0))
+
+
+def scalar(rows: DataFrame, aggregate: Column):
+    """Compute one aggregate now, so that later plans can push it into their scans as a literal."""
+    return rows.agg(aggregate).first()[0]
+
+
+def cluster_width(spark: SparkSession) -> int:
+    """How many tasks keep the cluster busy: its cores, or the shuffle partitions if set higher."""
+    configured = spark.conf.get("spark.sql.shuffle.partitions", None)
+    return max(spark.sparkContext.defaultParallelism, int(configured or 0))
+
+
+def tasks_for(spark: SparkSession, n_rows: int) -> int:
+    """How many tasks should share the making of ``n_rows`` rows."""
+    worthwhile = min(cluster_width(spark), math.ceil(n_rows / MIN_ROWS_PER_TASK))
+    return max(1, worthwhile, math.ceil(n_rows / MAX_ROWS_PER_TASK))
+
+
+def spread(rows: DataFrame, *keys: str) -> DataFrame:
+    """Deal out rows that are small now but about to cause much work.
+
+    Adaptive execution sizes partitions by their bytes and would leave such rows to a few tasks.
+    """
+    return rows.repartition(cluster_width(rows.sparkSession), *keys)
+
+
+def spread_scan(rows: DataFrame) -> DataFrame:
+    """Spread a scan that is costly to parse, unless its files already give each core a share."""
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    return rows.repartition(cores) if 2 * rows.rdd.getNumPartitions() <= cores else rows
+
+
+def computed_once(rows: DataFrame) -> DataFrame:
+    """Keep later filters from being pushed beneath ``rows``.
+
+    Spark would otherwise copy the parsing behind a column into each condition that mentions it.
+    """
+    return rows.select(F.inline(F.array(F.struct(*rows.columns))))
+
+
+def latest_per_key(rows: DataFrame, key: Sequence[str], order: Sequence[str | Column]) -> DataFrame:
+    """Keep the row with the greatest ``order`` of each key.
+
+    Unlike a ranking window this reduces each partition first, so a hot key costs nothing extra.
+    """
+    rest = [name for name in rows.columns if name not in key]
+    latest = F.max_by(F.struct(*rest), F.struct(*order)).alias("latest")
+    return rows.groupBy(*key).agg(latest).select(*key, "latest.*")
+
+
+def sort_into(rows: DataFrame, n_partitions: int, order: Sequence[str]) -> DataFrame:
+    """Sort rows across a fixed number of partitions."""
+    return rows.repartitionByRange(n_partitions, *order).sortWithinPartitions(*order)
+
+
+def number_rows(sorted_rows: DataFrame, name: str, first: int = 0) -> DataFrame:
+    """Number sorted rows consecutively without sending them through one task.
+
+    Each partition counts its own rows and adds the sizes of the partitions before it. The rows are
+    checkpointed first, so every use of the result sees the same numbers.
+    """
+    marked = materialize(sorted_rows.withColumn(name, F.monotonically_increasing_id()))
+    partition = F.shiftright(name, _ROW_BITS).cast("int")
+    sizes = dict(marked.groupBy(partition).count().collect())
+    starts = [first]
+    for index in range(max(sizes, default=0)):
+        starts.append(starts[-1] + sizes.get(index, 0))
+    start = F.from_json(F.lit(str(starts)), "array<bigint>")[partition]
+    return marked.withColumn(name, start + F.col(name) % 2**_ROW_BITS)
+
+
+def with_neighbours(
+    rows: DataFrame, key: Sequence[str], order: Sequence[str], carried: Sequence[str]
+) -> DataFrame:
+    """Add each row's ``position`` in its series, from 1, and its neighbours ``before``/``after``.
+
+    The neighbours are structs of the ``carried`` columns. ``key`` must not hold nulls, ``order``
+    must be unique within a key, and ``rows`` should be cheap to read again. No series is longer
+    than the number of distinct steps in ``order``; if that is too many for one task, series are
+    cut into blocks that are stitched together at their edges.
+    """
+    steps = rows.select(F.struct(*order).alias("step")).distinct()
+    entry = F.struct(*carried)
+    if steps.count() <= MAX_ROWS_PER_WINDOW:
+        return _neighbours_within(rows, key, order, entry)
+
+    blocks = number_rows(steps.orderBy("step"), "block")
+    blocks = blocks.withColumn("block", F.floor(F.col("block") / MAX_ROWS_PER_WINDOW))
+    blocked = rows.withColumn("step", F.struct(*order)).join(broadcast_if_small(blocks), "step")
+    series = Window.partitionBy(*key).orderBy("block")
+    edges = (
+        blocked.groupBy(*key, "block")
+        .agg(
+            F.count("*").alias("size"),
+            F.min_by(entry, "step").alias("head"),
+            F.max_by(entry, "step").alias("tail"),
+        )
+        .select(
+            *key,
+            "block",
+            (F.sum("size").over(series) - F.col("size")).alias("offset"),
+            F.lag("tail").over(series).alias("before_block"),
+            F.lead("head").over(series).alias("after_block"),
+        )
+    )
+    return (
+        _neighbours_within(blocked, [*key, "block"], order, entry)
+        .join(edges, [*key, "block"])
+        .select(
+            *rows.columns,
+            (F.col("offset") + F.col("position")).alias("position"),
+            F.coalesce("before", "before_block").alias("before"),
+            F.coalesce("after", "after_block").alias("after"),
+        )
+    )
+
+
+def _neighbours_within(
+    rows: DataFrame, group: Sequence[str], order: Sequence[str], entry: Column
+) -> DataFrame:
+    series = Window.partitionBy(*group).orderBy(*order)
+    return rows.select(
+        "*",
+        F.row_number().over(series).cast("bigint").alias("position"),
+        F.lag(entry).over(series).alias("before"),
+        F.lead(entry).over(series).alias("after"),
+    )

@@ -1,0 +1,49 @@
+"""Small files on whichever file system Spark is configured to reach."""
+
+import uuid
+
+from pyspark.sql import SparkSession
+
+
+class FilePath:
+    """A path on a Hadoop-compatible file system, for metadata that is too small for a job."""
+
+    def __init__(self, spark: SparkSession, location: str):
+        self._spark = spark
+        path = spark._jvm.org.apache.hadoop.fs.Path(str(location))
+        self._system = path.getFileSystem(spark._jsc.hadoopConfiguration())
+        self._path = self._system.makeQualified(path)
+
+    def __str__(self) -> str:
+        return self._path.toString()
+
+    def __truediv__(self, name: str) -> "FilePath":
+        return FilePath(self._spark, f"{self}/{name}")
+
+    def exists(self) -> bool:
+        return self._system.exists(self._path)
+
+    def read_text(self) -> str:
+        stream = self._system.open(self._path)
+        try:
+            return bytes(stream.readAllBytes()).decode()
+        finally:
+            stream.close()
+
+    def create_text(self, text: str) -> None:
+        """Make the file appear with its whole content at once; it must not exist yet."""
+        draft = self._path.suffix(f".{uuid.uuid4().hex}.draft")
+        stream = self._system.create(draft, False)
+        try:
+            stream.write(bytearray(text.encode()))
+        finally:
+            stream.close()
+        if self.exists() or not self._system.rename(draft, self._path):
+            raise FileExistsError(str(self))
+
+    def make_temporary_folder(self) -> None:
+        """Make a folder that does not exist yet and that goes away when the application ends."""
+        if self.exists():
+            raise FileExistsError(str(self))
+        self._system.mkdirs(self._path)
+        self._system.deleteOnExit(self._path)
