@@ -1,44 +1,42 @@
-"""Strict reading of JSON text through Spark's variant type.
+"""Strict reading of JSON text under a fixed schema.
 
-``from_json`` turns ``"1.5"`` into a number and a lone object into an array. A variant keeps the
-types that the text really has, so they can be checked before values are read under a schema.
+Left to itself, ``from_json`` overlooks whatever follows the first value, takes a lone object for
+an array, and reads quoted text as a decimal. A reply that needs such help must not be stored.
 """
 
+import re
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-# Patterns over the type names that ``schema_of_variant`` reports.
-INTEGER = "BIGINT"
-NUMBER = r"BIGINT|DOUBLE|DECIMAL\([0-9,]+\)"
-NULL = "VOID"
-
-
-def array_of(element: str) -> str:
-    """The pattern of an array, maybe empty, that holds only ``element`` values and nulls."""
-    return f"ARRAY<(?:{element}|{NULL})>"
-
-
-def has_type(value: Column, pattern: str) -> Column:
-    """Whether a variant is present and has a type that ``pattern`` describes."""
-    return F.coalesce(F.schema_of_variant(value).rlike(rf"\A(?:{pattern})\z"), F.lit(False))
-
-
-def member(name: str, data_type: str = "variant") -> Column:
-    """A member of the row's ``document``; null where it is absent or does not fit."""
-    return F.try_variant_get("document", f"$.{name}", data_type)
+_OPTIONS = {
+    "allowSingleQuotes": "false",
+    "allowNonNumericNumbers": "false",
+    "columnNameOfCorruptRecord": "fault",
+}
 
 
-def with_document(rows: DataFrame, text: str) -> DataFrame:
-    """Add the variant ``document``; null unless the whole column ``text`` is one JSON value.
+def with_json(rows: DataFrame, name: str, text: str, data_type: str) -> DataFrame:
+    """Add the column ``name``; null unless all of column ``text`` is one value of ``data_type``.
 
-    Spark stops parsing at the end of the first value and overlooks what follows. The text is
-    therefore parsed inside an array whose second element, its own hash, must be reached.
+    Members that the type does not name are ignored, and those that the text lacks are null.
     """
+    # The text is read inside an envelope whose last member, its own hash, must be reached.
     seal = F.xxhash64(text)
-    sealed = F.concat(F.lit("["), F.col(text), F.lit(","), seal.cast("string"), F.lit("]"))
-    intact = F.try_variant_get("sealed", "$[1]", "bigint") == seal
+    envelope = F.concat(F.lit('{"content":'), text, F.lit(',"seal":'), seal, F.lit("}"))
+
+    def read(content_type: str) -> Column:
+        schema = f"content {content_type}, seal bigint, fault string"
+        return F.from_json(envelope, schema, _OPTIONS)
+
+    # Reading doubles refuses quoted numbers; reading decimals keeps every digit.
+    as_doubles = read(re.sub(r"decimal\(\d+,\d+\)", "double", data_type))
+    exact, checked = F.col("exact"), F.col("checked")
+    sound = (exact["seal"] == seal) & exact["fault"].isNull() & checked["fault"].isNull()
+    both = F.struct(read(data_type).alias("exact"), as_doubles.alias("checked"))
+    # Behind a generator, Spark cannot prune either reading down to the members that are used.
     return (
-        rows.withColumn("sealed", F.try_parse_json(sealed))
-        .withColumn("document", F.when(intact, F.try_variant_get("sealed", "$[0]", "variant")))
-        .drop("sealed")
+        rows.select("*", F.inline(F.array(both)))
+        .withColumn(name, F.when(sound, exact["content"]))
+        .drop("exact", "checked")
     )

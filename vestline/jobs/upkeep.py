@@ -7,7 +7,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from vestline.functions.columns import any_null
-from vestline.sources.store import Append, Replace, Store
+from vestline.sources.parquet import read_parquet
+from vestline.sources.store import Append, Change, Draft, Replace, Store
 from vestline.tables import CORE_TABLES, Table
 
 _EXAMPLES_SHOWN = 5
@@ -24,32 +25,16 @@ def set_up(store: Store, existing: Mapping[Table, DataFrame]) -> None:
     the other rows has a null or repeated key, none is taken over.
     """
     store.create(*CORE_TABLES)
-    missing = {
-        table: rows.join(store.read(table), table.key, "left_anti")
+    additions = [
+        Append(table, rows.join(store.read(table), table.key, "left_anti"))
         for table, rows in existing.items()
-    }
-    require_keys(missing)
-    store.commit(*(Append(table, rows) for table, rows in missing.items()))
+    ]
+    _commit_if_keys_hold(store, additions)
 
 
 def replace_settings(store: Store, settings: Mapping[Table, DataFrame]) -> None:
     """Put new curve pairs or a new mortality basis in place of the stored ones."""
-    require_keys(settings)
-    store.commit(*(Replace(table, rows) for table, rows in settings.items()))
-
-
-def require_keys(contents: Mapping[Table, DataFrame]) -> None:
-    """Raise ``KeyViolation`` unless the rows of every table obey its key."""
-    checks = [
-        rows.groupBy(*table.key)
-        .count()
-        .where(any_null(table.key) | (F.col("count") > 1))
-        .select(F.concat_ws(" ", F.lit(table.name), F.struct(*table.key).cast("string")))
-        for table, rows in contents.items()
-    ]
-    examples = reduce(DataFrame.union, checks).take(_EXAMPLES_SHOWN) if checks else []
-    if examples:
-        raise KeyViolation("null or repeated keys: " + "; ".join(text for (text,) in examples))
+    _commit_if_keys_hold(store, [Replace(table, rows) for table, rows in settings.items()])
 
 
 def table_counts(store: Store, tables: Iterable[Table] = CORE_TABLES) -> DataFrame:
@@ -78,3 +63,26 @@ def compact(store: Store, table: Table) -> None:
     """
     order = sorted(table.key or table.columns, key=lambda name: name != "value_date")
     store.commit(Replace(table, store.read(table, bookkeeping=True).orderBy(*order)))
+
+
+def _commit_if_keys_hold(store: Store, changes: list[Change]) -> None:
+    """Check the rows as they were written, so that their source is read only once."""
+    if not changes:
+        return
+    drafts = store.draft(*changes)
+    bad_keys = reduce(DataFrame.union, (_bad_keys(store, draft) for draft in drafts))
+    examples = bad_keys.orderBy("key").take(_EXAMPLES_SHOWN)
+    if examples:
+        raise KeyViolation("null or repeated keys: " + "; ".join(row.key for row in examples))
+    store.publish(*drafts)
+
+
+def _bad_keys(store: Store, draft: Draft) -> DataFrame:
+    name, key = draft.table.name, draft.table.key
+    return (
+        read_parquet(store.spark, draft.table.columns, draft.added)
+        .groupBy(*key)
+        .count()
+        .where(any_null(key) | (F.col("count") > 1))
+        .select(F.concat_ws(" ", F.lit(name), F.struct(*key).cast("string")).alias("key"))
+    )

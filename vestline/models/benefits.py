@@ -13,8 +13,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from vestline.functions.mortality import age_in_months, hazard_columns, survival
-from vestline.operators.projection import BASIS_KEY, with_basis
-from vestline.operators.scaling import broadcast_if_small, lookup, spread
+from vestline.operators.projection import BASIS_KEY, snapshots_asked_about, with_basis
+from vestline.operators.scaling import lookup, spread
 from vestline.session import materialize
 from vestline.tables import CONTRACT_KEY, CONTRACT_SNAPSHOTS, MORTALITY_BASIS
 
@@ -31,13 +31,14 @@ _VARIABLES = ("one", "years", "ageing", "loss")
 def observed_payments(replies: DataFrame, snapshots: DataFrame) -> DataFrame:
     """Each replied month's ``actual`` benefit, with the complete snapshot it was asked for."""
     asked = (
-        snapshots.dropna(subset=CONTRACT_SNAPSHOTS.attributes)
+        snapshots_asked_about(snapshots, replies)
+        .dropna(subset=CONTRACT_SNAPSHOTS.attributes)
         .where(F.col("guarantee") > 0)
-        .join(broadcast_if_small(replies.select(*CONTRACT_KEY)), CONTRACT_KEY, "left_semi")
         .select(*CONTRACT_KEY, *BASIS_KEY, "guarantee", age_in_months().alias("age_months"))
     )
     return materialize(
-        replies.hint("merge")
+        spread(replies, *CONTRACT_KEY)
+        .hint("merge")
         .join(asked, CONTRACT_KEY)
         .select(*asked.columns, F.inline("payments"))
         .where(F.col("benefit").isNotNull())
@@ -137,21 +138,23 @@ def _share_paid() -> Column:
 def _cross_products(observed: DataFrame) -> DataFrame:
     """The weighted sums of products of all ``_VARIABLES``, per product, sex and trial ``c``.
 
-    Payments are first pooled by age and month, so the grid multiplies a table that stops growing.
-    Weighting by the squared share makes errors in the logarithm count like errors in money.
+    Payments are first pooled by quarter of age and of time, so the grid multiplies a table that
+    soon stops growing. Weighting by the squared share makes errors in the logarithm count like
+    errors in money.
     """
     share = _share_paid()
     weight = F.least(share * share, F.lit(1.0))
+    means = {"age": F.col("age_months") / 12, "years": F.col("month") / 12, "loss": -F.log(share)}
     cells = (
         observed.where(~F.col("held_out") & (share > 0) & (F.col("month") >= 0))
-        .groupBy(*BASIS_KEY, "age_months", "month")
+        .groupBy(*BASIS_KEY, F.floor(F.col("age_months") / 3), F.floor(F.col("month") / 3))
         .agg(
             F.count("*").alias("n_payments"),
             F.sum(weight).alias("weight"),
-            (F.sum(-weight * F.log(share)) / F.sum(weight)).alias("loss"),
+            *((F.sum(weight * value) / F.sum(weight)).alias(name) for name, value in means.items()),
         )
     )
-    rate, age, years = F.col("rate"), F.col("age_months") / 12, F.col("month") / 12
+    rate, age, years = F.col("rate"), F.col("age"), F.col("years")
     ageing = (F.exp(rate * (age + years)) - F.exp(rate * age)) / rate
     trials = F.arrays_zip(
         F.lit(GROWTH_GRID).alias("c"), F.lit([math.log(c) for c in GROWTH_GRID]).alias("rate")
@@ -163,7 +166,7 @@ def _cross_products(observed: DataFrame) -> DataFrame:
     return (
         spread(cells)
         .select("*", F.inline(trials))
-        .withColumns({"one": F.lit(1.0), "years": years, "ageing": ageing})
+        .withColumns({"one": F.lit(1.0), "ageing": ageing})
         .groupBy(*BASIS_KEY, "c")
         .agg(F.sum("n_payments").alias("n_payments"), *products)
     )

@@ -96,8 +96,7 @@ def n_payments() -> Column:
 
 def by_payment_month(rows: DataFrame) -> DataFrame:
     """Repeat each row for every ``month`` from its ``first_month`` to its ``last_month``."""
-    months = F.sequence(F.col("first_month").cast("int"), F.col("last_month").cast("int"))
-    return rows.where(n_payments() > 0).withColumn("month", F.explode(months))
+    return rows.where(n_payments() > 0).withColumn("month", F.explode(_payment_months()))
 
 
 def expected_benefits(contracts: DataFrame) -> DataFrame:
@@ -147,9 +146,11 @@ def guarantees_due(contracts: DataFrame, by: Sequence[str]) -> DataFrame:
             F.count_if(F.col("sign") > 0).alias("n_starting"),
         )
     )
-    in_order = Window.partitionBy(*life).orderBy("edge")
+    # A window would not recognise a partitioning by doubles as its own, and shuffle again.
+    edges = spread(edges.withColumn("lot", F.hash(*life)), "lot")
+    in_order = Window.partitionBy("lot", *life).orderBy("edge")
     so_far = in_order.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    spans = spread(edges, *life).select(
+    spans = edges.select(
         *life,
         F.col("edge").alias("first_month"),
         (F.lead("edge").over(in_order) - 1).alias("last_month"),
@@ -200,29 +201,50 @@ def contract_totals(cashflows: DataFrame) -> DataFrame:
     )
 
 
+def snapshots_asked_about(snapshots: DataFrame, replies: DataFrame) -> DataFrame:
+    """The few snapshots that checkpointed replies belong to, found without shuffling the rest."""
+    keys = broadcast_if_small(replies.select(*CONTRACT_KEY))
+    return snapshots.join(keys, CONTRACT_KEY, "left_semi")
+
+
 def compare_with_replies(replies: DataFrame, snapshots: DataFrame, basis: DataFrame) -> DataFrame:
-    """Hold the ``payments`` that an outside model gave for a snapshot against our own."""
-    asked = snapshots.join(
-        broadcast_if_small(replies.select(*CONTRACT_KEY)), CONTRACT_KEY, "left_semi"
-    )
-    theirs = replies.select(*CONTRACT_KEY, F.inline_outer("payments")).select(
+    """Hold the ``payments`` that an outside model gave for a snapshot against our own.
+
+    Replies meet their snapshots before any month is expanded, so no month is shuffled.
+    """
+    amount = F.col("guarantee").cast("double")
+    total = F.aggregate(_payment_months(), F.lit(0.0), lambda so_far, at: so_far + survival(at))
+    ours = projectable(snapshots_asked_about(snapshots, replies), basis).select(
         *CONTRACT_KEY,
-        "month",
-        F.when(F.col("month").isNotNull(), F.coalesce("benefit", F.lit(0))).alias("reply"),
+        *PROFILE,
+        amount.alias("amount"),
+        F.when(n_payments() > 0, amount * total).alias("own_total"),
     )
-    ours = expected_benefits(projectable(asked, basis)).withColumnRenamed("benefit", "own")
-    reply, own = F.col("reply"), F.col("own")
+    month = F.col("month")
+    is_due = month.between(F.col("first_month"), F.col("last_month"))
+    gap = F.abs(F.col("reply") - F.col("own"))
     return (
-        theirs.unionByName(ours, allowMissingColumns=True)
+        spread(replies, *CONTRACT_KEY)
+        .join(ours, CONTRACT_KEY, "left")
+        .select("*", F.inline_outer("payments"))
         .groupBy(*CONTRACT_KEY, "month")
-        .agg(F.sum(reply.cast("double")).alias("reply"), F.sum(own).alias("own"))
+        .agg(
+            F.coalesce(F.sum(F.col("benefit").cast("double")), F.lit(0.0)).alias("reply"),
+            F.max(F.when(is_due, F.col("amount") * survival(month))).alias("own"),
+            F.max(n_payments()).alias("n_own"),
+            F.max("own_total").alias("own_total"),
+        )
         .groupBy(*CONTRACT_KEY)
         .agg(
-            F.count(reply + own).alias("n_both"),
-            F.count_if(reply.isNotNull() & own.isNull()).alias("n_reply_only"),
-            F.count_if(own.isNotNull() & reply.isNull()).alias("n_own_only"),
-            F.coalesce(F.sum(reply), F.lit(0.0)).alias("reply_total"),
-            F.coalesce(F.sum(own), F.lit(0.0)).alias("own_total"),
-            F.max(F.abs(reply - own)).alias("max_abs_gap"),
+            F.count("own").alias("n_both"),
+            (F.count("month") - F.count("own")).alias("n_reply_only"),
+            (F.max("n_own") - F.count("own")).alias("n_own_only"),
+            F.sum("reply").alias("reply_total"),
+            F.coalesce(F.max("own_total"), F.lit(0.0)).alias("own_total"),
+            F.max(gap).alias("max_abs_gap"),
         )
     )
+
+
+def _payment_months() -> Column:
+    return F.sequence(F.col("first_month").cast("int"), F.col("last_month").cast("int"))

@@ -59,9 +59,10 @@ def cluster_width(spark: SparkSession) -> int:
 
 
 def tasks_for(spark: SparkSession, n_rows: int) -> int:
-    """How many tasks should share the making of ``n_rows`` rows."""
-    worthwhile = min(cluster_width(spark), math.ceil(n_rows / MIN_ROWS_PER_TASK))
-    return max(1, worthwhile, math.ceil(n_rows / MAX_ROWS_PER_TASK))
+    """How many tasks should make ``n_rows`` rows: whole waves, unless there is too little to do."""
+    width = cluster_width(spark)
+    waves = math.ceil(n_rows / MAX_ROWS_PER_TASK / width)
+    return max(1, min(waves * width, math.ceil(n_rows / MIN_ROWS_PER_TASK)))
 
 
 def spread(rows: DataFrame, *keys: str) -> DataFrame:

@@ -5,19 +5,16 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from vestline.functions.json_values import (
-    INTEGER,
-    NULL,
-    NUMBER,
-    array_of,
-    has_type,
-    member,
-    with_document,
-)
-from vestline.operators.scaling import computed_once, latest_per_key, spread_scan
+from vestline.functions.columns import any_null
+from vestline.functions.json_values import with_json
+from vestline.operators.scaling import latest_per_key, spread_scan
 from vestline.session import materialize
 from vestline.tables import CONTRACT_KEY, CURVE_KEY, MONEY, RATE
 
+_CURVE_REQUEST = "struct<par_maturities: array<bigint>, par_rates: array<decimal(30,12)>>"
+_CURVE_REPLY = f"struct<alpha: {RATE}, rfr: array<{RATE}>, price: array<{RATE}>>"
+_BENEFIT_REPLY = f"array<struct<month: int, benefit: {MONEY}>>"
+
 # The members of a benefit request and the columns that fill them.
 _CONTRACT_MEMBERS = {
     "contractNo": "contract_no",
@@ -44,19 +41,14 @@ def contract_request() -> Column:
 
 def decode_curve_requests(headers: DataFrame) -> DataFrame:
     """Add the struct ``request`` of ``tenors`` and ``rates``; null where it is unreadable."""
-    tenors = member("par_maturities", "array<bigint>")
-    readable = (
-        has_type(member("par_maturities"), array_of(INTEGER))
-        & has_type(member("par_rates"), array_of(NUMBER))
-        & F.forall(
-            F.arrays_zip(tenors.alias("tenor"), member("par_rates", "array<double>").alias("rate")),
-            lambda quote: quote["tenor"].isNotNull() & quote["rate"].isNotNull(),
-        )
+    tenors, rates = F.col("request.par_maturities"), F.col("request.par_rates")
+    readable = F.forall(
+        F.arrays_zip(tenors.alias("tenor"), rates.alias("rate")),
+        lambda quote: quote["tenor"].isNotNull() & quote["rate"].isNotNull(),
+    )
+    return with_json(headers, "request", "request_parameters", _CURVE_REQUEST).withColumn(
+        "request", F.when(readable, F.struct(tenors.alias("tenors"), rates.alias("rates")))
     )
-    rates = member("par_rates", "array<decimal(30,12)>")
-    request = F.when(readable, F.struct(tenors.alias("tenors"), rates.alias("rates")))
-    documents = with_document(headers, "request_parameters")
-    return computed_once(documents.select(*headers.columns, request.alias("request")))
 
 
 def decode_curve_replies(replies: DataFrame) -> DataFrame:
@@ -64,21 +56,13 @@ def decode_curve_replies(replies: DataFrame) -> DataFrame:
 
     ``reason`` says why a reply is unusable and is null otherwise.
     """
-    shaped = (
-        has_type(member("alpha"), NUMBER)
-        & has_type(member("rfr"), array_of(NUMBER))
-        & has_type(member("price"), array_of(NUMBER))
-    )
-    fits = F.col("alpha").isNotNull() & _all_read("rfr", "spots") & _all_read("price", "prices")
-    decoded = with_document(spread_scan(replies), "body").withColumns(
-        {
-            "alpha": member("alpha", RATE),
-            "spots": member("rfr", f"array<{RATE}>"),
-            "prices": member("price", f"array<{RATE}>"),
-        }
-    )
-    return computed_once(
-        decoded.select("reply_id", *CURVE_KEY, "alpha", "spots", "prices", _reason(shaped, fits))
+    return with_json(spread_scan(replies), "reply", "body", _CURVE_REPLY).select(
+        "reply_id",
+        *CURVE_KEY,
+        "reply.alpha",
+        F.col("reply.rfr").alias("spots"),
+        F.col("reply.price").alias("prices"),
+        _reason(~any_null(["reply.alpha", "reply.rfr", "reply.price"])),
     )
 
 
@@ -88,24 +72,18 @@ def decode_benefit_replies(replies: DataFrame) -> DataFrame:
     ``reason`` says why a reply is unusable and is null otherwise.
     """
 
-    def elements(month: str, benefit: str) -> Column:
-        schema = f"array<struct<month: {month}, benefit: {benefit}>>"
-        return F.try_variant_get("document", "$", schema)
-
-    def is_shaped(item: Column) -> Column:
-        return has_type(item["month"], INTEGER) & has_type(item["benefit"], f"{NUMBER}|{NULL}")
-
-    def was_read(item: Column, payment: Column) -> Column:
-        has_benefit = payment["benefit"].isNotNull() | F.is_variant_null(item["benefit"])
-        return payment["month"].isNotNull() & has_benefit
-
-    decoded = with_document(spread_scan(replies), "body").withColumns(
-        {"items": elements("variant", "variant"), "payments": elements("int", MONEY)}
-    )
-    shaped = F.col("items").isNotNull() & F.forall("items", is_shaped)
-    fits = ~F.array_contains(F.zip_with("items", "payments", was_read), False)
-    return computed_once(
-        decoded.select("reply_id", *CONTRACT_KEY, "payments", _reason(shaped, fits))
+    def all_have(items: Column, name: str) -> Column:
+        return F.forall(items, lambda item: item[name].isNotNull())
+
+    # A benefit may be null but not absent. Only the slower variant type can tell the two apart.
+    spelled_out = F.try_variant_get(F.try_parse_json("body"), "$", "array<struct<benefit:variant>>")
+    reply = F.col("reply")
+    has_benefits = all_have(reply, "benefit") | all_have(spelled_out, "benefit")
+    return with_json(spread_scan(replies), "reply", "body", _BENEFIT_REPLY).select(
+        "reply_id",
+        *CONTRACT_KEY,
+        reply.alias("payments"),
+        _reason(all_have(reply, "month") & has_benefits),
     )
 
 
@@ -126,16 +104,8 @@ def unusable(decoded: DataFrame, key: Sequence[str]) -> DataFrame:
     return decoded.where(F.col("reason").isNotNull()).select("reply_id", *key, "reason").distinct()
 
 
-def _all_read(name: str, column: str) -> Column:
-    """Whether no number of an array member was too large to be read into ``column``."""
-    present = F.size(F.array_compact(member(name, "array<boolean>")))
-    return F.size(F.array_compact(column)) == present
-
-
-def _reason(shaped: Column, fits: Column) -> Column:
+def _reason(has_members: Column) -> Column:
+    unread = F.when(F.try_parse_json("body").isNull(), "not_json").otherwise("wrong_type")
     return (
-        F.when(F.col("document").isNull(), "not_json")
-        .when(~shaped, "wrong_shape")
-        .when(~fits, "out_of_range")
-        .alias("reason")
+        F.when(F.col("reply").isNull(), unread).when(~has_members, "missing_member").alias("reason")
     )

@@ -6,8 +6,10 @@ each table. Writing the next manifest is the commit. Nothing is ever overwritten
 """
 
 import json
+import operator
 import uuid
 from bisect import bisect_left
+from collections.abc import Sequence
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 from posixpath import basename
@@ -60,7 +62,12 @@ class Draft:
     """The next content of a table: written, but invisible until it is published."""
 
     table: Table
-    paths: list[str]
+    kept: Sequence[str] = ()
+    added: Sequence[str] = ()
+
+    @property
+    def entry(self) -> dict:
+        return {"schema": ddl(self.table.stored_columns), "paths": [*self.kept, *self.added]}
 
 
 class Store:
@@ -94,40 +101,26 @@ class Store:
 
     def create(self, *tables: Table) -> None:
         """Create the namespace and those of the tables that are missing."""
-        self.publish(*(Draft(table, []) for table in tables if table.name not in self._tables))
+        self.publish(*(Draft(table) for table in tables if table.name not in self._tables))
 
     def commit(self, *changes: Change) -> None:
-        """Write changes to different tables side by side, then make them visible at once."""
+        """Apply changes to different tables, so that all become visible at once or none does."""
+        self.publish(*self.draft(*changes))
+
+    def draft(self, *changes: Change) -> list[Draft]:
+        """Write changes side by side without making them visible."""
         with ThreadPoolExecutor() as pool:
-            drafts = [
-                pool.submit(inheritable_thread_target(self.spark)(self.draft), change)
+            writes = [
+                pool.submit(inheritable_thread_target(self.spark)(self._write), change)
                 for change in changes
             ]
-        self.publish(*(draft.result() for draft in drafts))
-
-    def draft(self, change: Change) -> Draft:
-        """Write a change without making it visible."""
-        table, rows = change.table, _conform(change.table, change.rows)
-        kept = [] if isinstance(change, Replace) else self._paths(table)
-        if isinstance(change, Upsert) and kept:
-            keys = change.replacing
-            if keys is None:
-                rows = materialize(rows)
-                keys = rows.select(*table.key)
-            kept, survivors = self._remove(table, keys)
-            rows = survivors.unionByName(rows)
-        folder = f"{self.root}/{table.name}/{uuid.uuid4().hex}"
-        rows.write.parquet(folder)
-        return Draft(table, [*kept, folder])
+        return [write.result() for write in writes]
 
     def publish(self, *drafts: Draft) -> None:
         """Make drafts visible, all in one step."""
         if not drafts:
             return
-        changed = {
-            draft.table.name: {"schema": ddl(draft.table.stored_columns), "paths": draft.paths}
-            for draft in drafts
-        }
+        changed = {draft.table.name: draft.entry for draft in drafts}
         if len(changed) < len(drafts):
             raise ValueError("a commit may change each table only once")
         try:
@@ -137,13 +130,28 @@ class Store:
         self._tables |= changed
         self.version += 1
 
+    def _write(self, change: Change) -> Draft:
+        table, rows = change.table, _conform(change.table, change.rows)
+        kept = [] if isinstance(change, Replace) else self._paths(table)
+        if isinstance(change, Upsert) and kept:
+            keys = change.replacing
+            if keys is None:
+                rows = materialize(rows)
+                keys = rows.select(*table.key)
+            kept, survivors = self._remove(table, keys)
+            rows = survivors.unionByName(rows)
+        folder = f"{self.root}/{table.name}/{uuid.uuid4().hex}"
+        rows.write.parquet(folder)
+        return Draft(table, kept, [folder])
+
     def _remove(self, table: Table, keys: DataFrame) -> tuple[list[str], DataFrame]:
         """Return the files that hold none of ``keys``, and the remaining rows of the others.
 
         Finding the files reads only key columns, and only the files found are written again.
         """
         doomed = broadcast_if_small(keys.toDF(*(f"doomed_{name}" for name in keys.columns)))
-        match = [F.col(name).eqNullSafe(F.col(f"doomed_{name}")) for name in keys.columns]
+        equal = F.equal_null if table.nullable_key else operator.eq
+        match = [equal(F.col(name), F.col(f"doomed_{name}")) for name in keys.columns]
         stored = self.read(table)
         hits = stored.select(*keys.columns, "_metadata.file_path").join(doomed, match, "left_semi")
         touched = {basename(path) for (path,) in hits.select("file_path").distinct().collect()}

@@ -27,13 +27,14 @@ class Table:
     """A table definition.
 
     ``bookkeeping`` columns exist only inside a store. Jobs fill them, and they are null on rows
-    that came from elsewhere.
+    that came from elsewhere. A key holds no nulls unless ``nullable_key`` says so.
     """
 
     name: str
     columns: Mapping[str, str]
     key: list[str] = field(default_factory=list)
     bookkeeping: Mapping[str, str] = field(default_factory=dict)
+    nullable_key: bool = False
 
     @property
     def attributes(self) -> list[str]:
@@ -265,6 +266,7 @@ QUOTE_LATENESS = Table(
         "max_delay_days": "int",
     },
     key=["arrival_date", "swap_id"],
+    nullable_key=True,
 )
 
 # What the models learn.
