@@ -5,6 +5,8 @@ from pathlib import Path
 
 import pytest
 
+from tests import awkward_tables
+from tests.builders import write_tables
 from vestline.session import build_session
 from vestline.sources.store import Store
 
@@ -34,3 +36,20 @@ def data_dir() -> Path:
 @pytest.fixture
 def store(spark, tmp_path) -> Store:
     return Store(spark, str(tmp_path / "store"))
+
+
+@pytest.fixture(scope="session")
+def sample(data_dir) -> str:
+    """Realistic tables that are small enough to check by brute force."""
+    return str(data_dir / "sf0.01")
+
+
+@pytest.fixture(scope="session")
+def awkward(tmp_path_factory) -> str:
+    """A few rows per table, mostly edge cases."""
+    return write_tables(tmp_path_factory.mktemp("awkward"), awkward_tables.CONTENTS)
+
+
+@pytest.fixture(params=["sample", "awkward"])
+def folder(request) -> str:
+    return request.getfixturevalue(request.param)

@@ -21,7 +21,8 @@ def _weights(tenors, rates, alphas, omega):
         flows[row, :tenor] = rate
         flows[row, tenor - 1] += 1
     kernel = _wilson(years[:, None], years, np.reshape(alphas, (-1, 1, 1)), omega)
-    return years, np.linalg.solve(flows @ kernel @ flows.T, 1 - flows @ np.exp(-omega * years)) @ flows
+    shortfall = 1 - flows @ np.exp(-omega * years)
+    return years, np.linalg.solve(flows @ kernel @ flows.T, shortfall) @ flows
 
 
 def prices(tenors, rates, alpha, at_years, ufr=UFR) -> np.ndarray:

@@ -12,9 +12,11 @@ from vestline.tables import CONTRACT_SNAPSHOTS
 
 MAX_REPRESENTATIVES = 5_000
 
-# Cell widths to try, in months. The last one leaves a single cell per sign of the guarantee.
-_WIDTHS = [1, 2, 3, 4, 6, 12, 24, 60, 120, 600, 2**31 - 1]
-_SURVIVAL_BAND_PER_MONTH = 0.05
+# Grids from fine to coarse: a cell's width in months, and the number of bands of survival. The last
+# one leaves a single cell per sign of the guarantee.
+_GRIDS = [(1, 20), (1, 4), (2, 4), (3, 4), (3, 1), (6, 1), (12, 1), (60, 1), (2**31 - 1, 1)]
+# In choosing a cell's most typical member, one month counts like this much survival.
+_CHANCE_PER_MONTH = 0.05
 
 
 def choose_representatives(contracts: DataFrame, limit: int = MAX_REPRESENTATIVES) -> DataFrame:
@@ -27,9 +29,10 @@ def choose_representatives(contracts: DataFrame, limit: int = MAX_REPRESENTATIVE
     if limit < 3:
         raise ValueError("positive, zero and negative guarantees each need a representative")
     profiles = materialize(_profiles(contracts))
-    cell = _cell(F.lit(_finest_width(profiles, limit)))
     if profiles.count() <= limit:
         cell = F.struct("sign", *PROFILE)
+    else:
+        cell = _cell(F.lit(_finest_grid(profiles, limit)))
     members = profiles.withColumn("cell", cell)
     total = F.sum("expected")
     cells = members.groupBy("cell").agg(
@@ -43,7 +46,7 @@ def choose_representatives(contracts: DataFrame, limit: int = MAX_REPRESENTATIVE
     distance = (
         F.abs(F.col("first_month") - F.col("cell_first_month"))
         + F.abs(F.col("last_month") - F.col("cell_last_month"))
-        + F.abs(F.col("chance") - F.col("cell_chance")) / _SURVIVAL_BAND_PER_MONTH
+        + F.abs(F.col("chance") - F.col("cell_chance")) / _CHANCE_PER_MONTH
     )
     own_expected = F.col("contract.guarantee") * F.col("chance") * n_payments()
     weight = F.coalesce(F.try_divide("cell_expected", own_expected), "cell_contracts")
@@ -97,16 +100,17 @@ def _profiles(contracts: DataFrame) -> DataFrame:
     )
 
 
-def _cell(width: Column) -> Column:
+def _cell(grid: Column) -> Column:
+    width, n_bands = (F.lit(list(values))[grid] for values in zip(*_GRIDS))
     return F.struct(
         "sign",
         F.floor(F.col("first_month") / width).alias("start"),
-        F.floor(F.col("last_month") / width).alias("stop"),
-        F.floor(F.col("chance") / _SURVIVAL_BAND_PER_MONTH / width).alias("band"),
+        F.floor((F.col("last_month") + 1) / width).alias("stop"),
+        F.least(F.floor(F.col("chance") * n_bands), n_bands - 1).alias("band"),
     )
 
 
-def _finest_width(profiles: DataFrame, limit: int) -> int:
-    cells = profiles.withColumn("width", F.explode(F.lit(_WIDTHS)))
-    counts = cells.select("width", _cell(F.col("width"))).distinct().groupBy("width").count()
-    return scalar(counts.where(F.col("count") <= limit), F.min("width")) or _WIDTHS[-1]
+def _finest_grid(profiles: DataFrame, limit: int) -> int:
+    cells = profiles.withColumn("grid", F.explode(F.lit(list(range(len(_GRIDS))))))
+    counts = cells.select("grid", _cell(F.col("grid"))).distinct().groupBy("grid").count()
+    return scalar(counts.where(F.col("count") <= limit), F.min("grid"))

@@ -13,7 +13,9 @@ from vestline.tables import CURVE_KEY, QUOTE_KEY
 REVIEW_THRESHOLD = 8.0
 # What all markets have in common counts as much as this many of a market's own observations.
 PRIOR_WEIGHT = 10
-MIN_SCALE_BPS = 0.5
+# Among fewer observations than this, one fault would move the quartiles themselves.
+MIN_HISTORY = 5
+MIN_SCALE_BPS = 1.0
 
 _QUARTILE_RANGE_PER_SIGMA = 1.349
 _QUARTILE_ACCURACY = 1_000
@@ -23,15 +25,21 @@ _NORM_KEY = [*SERIES_KEY, "signal"]
 def score_quote_sets(quotes: DataFrame, threshold: float = REVIEW_THRESHOLD) -> DataFrame:
     """Score every quote set that has a value, and name its most unusual quote.
 
-    Each quote gives two signals. Its ``shape`` is its distance from the median of its set, and its
-    ``move`` is its change per square root of a day. What is normal for both is learned per market
-    and tenor from medians and quartiles, which the faults themselves hardly disturb. A set's
-    ``score`` is its largest deviation in standard deviations; above ``threshold`` it is
-    ``suspect``. ``affects_curve`` says whether a calibration tenor is that far out.
+    Each quote gives three signals, in basis points:
+
+    - ``shape``: its distance from the median of its set.
+    - ``kink``: how far its departure from the usual shape differs from its neighbours'.
+    - ``move``: its change per square root of a day.
+
+    What is normal is learned per market and tenor from medians and quartiles, which the faults
+    themselves hardly disturb. A set's ``score`` is its largest deviation in standard deviations;
+    above ``threshold`` it is ``suspect``. ``affects_curve`` says whether a calibration tenor is
+    that far out.
     """
     signals = materialize(_signals(quotes))
     score = F.abs(F.col("bps") - F.col("centre")) / F.col("scale")
     worst = F.max(F.struct(score.alias("score"), "tenor", "signal", "bps", "centre"))
+    spoils_fit = (score > threshold) & F.col("tenor").isin(*LIQUID_TENORS)
     return (
         signals.join(lookup(_norms(signals)), _NORM_KEY)
         .groupBy(*CURVE_KEY)
@@ -39,9 +47,7 @@ def score_quote_sets(quotes: DataFrame, threshold: float = REVIEW_THRESHOLD) ->
             F.count_if(F.col("signal") == "shape").alias("n_quotes"),
             worst["score"].alias("score"),
             (worst["score"] > threshold).alias("suspect"),
-            F.bool_or((score > threshold) & F.col("tenor").isin(*LIQUID_TENORS)).alias(
-                "affects_curve"
-            ),
+            F.bool_or(spoils_fit).alias("affects_curve"),
             worst["tenor"].alias("worst_tenor"),
             worst["signal"].alias("signal"),
             worst["bps"].alias("observed_bps"),
@@ -52,6 +58,7 @@ def score_quote_sets(quotes: DataFrame, threshold: float = REVIEW_THRESHOLD) ->
 
 def _signals(quotes: DataFrame) -> DataFrame:
     series, level = series_by_date(), F.col("level")
+    quote_set = Window.partitionBy(*CURVE_KEY)
 
     def move_since(lag: int) -> Column:
         days = F.datediff("value_date", F.lag("value_date", lag).over(series))
@@ -59,12 +66,18 @@ def _signals(quotes: DataFrame) -> DataFrame:
 
     # Taking the milder of two moves spares the correct quote that follows a mistyped one.
     last, earlier = move_since(1), move_since(2)
+    move = F.when(F.abs(earlier) < F.abs(last), earlier).otherwise(last)
+    departure = F.col("shape") - F.median("shape").over(Window.partitionBy(*SERIES_KEY))
+    neighbourhood = quote_set.orderBy("tenor").rowsBetween(-2, 2)
+    middle = F.get("nearby", F.shiftright(F.size("nearby"), 1))
     return (
         priced(quotes)
         .withColumn("level", (F.col("value") * BPS_PER_UNIT).cast("double"))
-        .withColumn("shape", level - F.median("level").over(Window.partitionBy(*CURVE_KEY)))
-        .withColumn("move", F.when(F.abs(earlier) < F.abs(last), earlier).otherwise(last))
-        .unpivot(QUOTE_KEY, ["shape", "move"], "signal", "bps")
+        .withColumn("shape", level - F.median("level").over(quote_set))
+        .withColumns({"move": move, "departure": departure})
+        .withColumn("nearby", F.sort_array(F.collect_list("departure").over(neighbourhood)))
+        .withColumn("kink", F.col("departure") - middle)
+        .unpivot(QUOTE_KEY, ["shape", "kink", "move"], "signal", "bps")
         .where(F.col("bps").isNotNull())
     )
 
@@ -72,13 +85,14 @@ def _signals(quotes: DataFrame) -> DataFrame:
 def _norms(signals: DataFrame) -> DataFrame:
     """The usual ``centre`` and ``scale`` of each signal; thin markets borrow the others' scale."""
     quartiles = F.percentile_approx("bps", [0.25, 0.5, 0.75], _QUARTILE_ACCURACY)
-    own = signals.groupBy(*_NORM_KEY).agg(
-        F.count("*").alias("n"),
-        quartiles[1].alias("centre"),
-        ((quartiles[2] - quartiles[0]) / _QUARTILE_RANGE_PER_SIGMA).alias("own_scale"),
+    own = materialize(
+        signals.groupBy(*_NORM_KEY).agg(
+            F.when(F.count("*") >= MIN_HISTORY, F.count("*")).otherwise(0).alias("weight"),
+            quartiles[1].alias("centre"),
+            ((quartiles[2] - quartiles[0]) / _QUARTILE_RANGE_PER_SIGMA).alias("own_scale"),
+        )
     )
-    # Among a handful of observations one fault would move the quartiles themselves.
-    weight = F.when(F.col("n") > 4, F.col("n")).otherwise(0)
+    weight = F.col("weight")
     pooled = own.groupBy("tenor", "signal").agg(
         F.percentile_approx(F.when(weight > 0, F.col("own_scale")), 0.5).alias("pooled_scale")
     )

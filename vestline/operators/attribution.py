@@ -34,7 +34,8 @@ def explain_change(
     - ``ended``, ``changed_terms``, ``new``: the contracts that left, changed or joined.
     - ``curve_move``: the closing curve in place of those forward rates.
 
-    There are no rows unless both dates have a curve.
+    If no curve is as old as the opening date, the closing curve stands in, as the two curve ids
+    then show. Without any curve there are no rows.
     """
     latest = F.max("value_date")
     opening_date, closing_date = snapshots.agg(
@@ -42,6 +43,8 @@ def explain_change(
     ).first()
     opening_curve = discount_curve(headers, points, opening_date, swap_id)
     closing_curve = discount_curve(headers, points, closing_date, swap_id)
+    if opening_curve.projection_id is None:
+        opening_curve = closing_curve
     books = projectable(_books(snapshots, opening_date, closing_date), basis)
 
     def value(price: Column, *names: str) -> Column:
@@ -57,6 +60,8 @@ def explain_change(
     steps = {
         "opening_date": F.lit(opening_date).cast("date"),
         "closing_date": F.lit(closing_date).cast("date"),
+        "opening_curve_id": F.lit(opening_curve.projection_id).cast("bigint"),
+        "closing_curve_id": F.lit(closing_curve.projection_id).cast("bigint"),
         "opening_value": opening,
         "payments": -paid,
         "interest": carried + paid - opening,
@@ -69,7 +74,7 @@ def explain_change(
     }
     return (
         monthly_totals(books, ["table_code", "book"])
-        .where(F.lit(opening_curve.projection_id is not None))
+        .where(F.lit(closing_curve.projection_id is not None))
         .join(_prices(opening_curve, "opening_price"), "month", "left")
         .join(_prices(opening_curve, "deferred_price", months), "month", "left")
         .join(_prices(closing_curve, "closing_price"), "month", "left")
