@@ -7,6 +7,7 @@ import json
 
 from tests.builders import (
     BASIS,
+    NEVER_CONVERGING,
     RATES,
     contract_text,
     csv_file,
@@ -50,6 +51,7 @@ def _quote_lines() -> list[tuple]:
         *csv_file(7, "2026-01-02;CD2;0.02", *malformed),
         *csv_file(8, *quote_texts("2026-01-02", "CD", {3: "0.02", 10: "0.03"})),
         *csv_file(9, *quote_texts("2026-01-02", "CD"), *quote_texts("2026-01-31", "QVSW")),
+        *csv_file(10, *quote_texts("2026-01-03", "CD", NEVER_CONVERGING)),
     ]
 
 
@@ -101,6 +103,8 @@ def _swap_quotes() -> list[tuple]:
         *quote_set("2025-10-31", "AB", {2: None}),
         *quote_set("2025-12-31", "CD", {1: "0.01", 4: "-0.999", 6: "0.01"}),
         *quote_set("2025-12-31", "EF"),
+        *quote_set("2025-07-31", "EF", NEVER_CONVERGING),
+        *quote_set("2025-06-30", "AB", NEVER_CONVERGING),
         *(
             row
             for day, value in enumerate(frozen, start=1)

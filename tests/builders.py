@@ -15,6 +15,7 @@ from vestline.tables import QUOTE_LINES, Table
 ARRIVAL = "2026-01-05 08:30:00"
 LOAD_DATE = datetime.date(2026, 1, 5)
 RATES = {2: "0.0260", 3: "0.0255", 5: "0.0250", 10: "0.0245"}
+NEVER_CONVERGING = {2: "0.0104", 3: "0.0100", 5: "0.0145", 10: "0.1300"}
 
 _ARROW_TYPES = {
     "bigint": pa.int64(),

@@ -1,6 +1,7 @@
 """Fixtures shared by all tests."""
 
 import os
+from contextlib import contextmanager
 from pathlib import Path
 
 import pytest
@@ -53,3 +54,40 @@ def awkward(tmp_path_factory) -> str:
 @pytest.fixture(params=["sample", "awkward"])
 def folder(request) -> str:
     return request.getfixturevalue(request.param)
+
+
+@pytest.fixture
+def dying_at_commit(monkeypatch):
+    """A context in which the job dies at the commit that changes a table, or just after it."""
+
+    @contextmanager
+    def dying(table, after=False):
+        publish = Store.publish
+
+        def publish_and_die(self, *drafts):
+            fatal = any(draft.table is table and draft.added for draft in drafts)
+            if after or not fatal:
+                publish(self, *drafts)
+            if fatal:
+                raise ConnectionError("simulated crash")
+
+        with monkeypatch.context() as patch, pytest.raises(Exception, match="simulated crash"):
+            patch.setattr(Store, "publish", publish_and_die)
+            yield
+
+    return dying
+
+
+@pytest.fixture
+def configure(spark):
+    """Change session settings for the length of one test."""
+    changed = []
+
+    def apply(settings):
+        changed.extend(settings)
+        for name, value in settings.items():
+            spark.conf.set(name, value)
+
+    yield apply
+    for name in changed:
+        spark.conf.unset(name)

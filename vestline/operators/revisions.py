@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from vestline.functions.columns import labels_that_apply
 from vestline.functions.rates import gap_in_bps
 from vestline.operators.deliveries import Staged
-from vestline.operators.scaling import broadcast_if_small, latest_per_key, with_neighbours
+from vestline.operators.scaling import broadcast_if_small, latest_per_key, lookup, with_neighbours
 from vestline.session import materialize
 from vestline.sources.sheets import complete_columns
 from vestline.tables import (
@@ -62,7 +62,8 @@ def quote_versions(delivered: DataFrame, quotes: DataFrame) -> DataFrame:
 def contract_load_preview(delivered: DataFrame, snapshots: DataFrame) -> DataFrame:
     """What loading would do to each delivered key, and which attributes it would overwrite."""
     attributes = CONTRACT_SNAPSHOTS.attributes
-    keys = broadcast_if_small(delivered.select(*CONTRACT_KEY))
+    winners = materialize(latest_per_key(delivered, CONTRACT_KEY, ["file_id"]))
+    keys = broadcast_if_small(winners.select(*CONTRACT_KEY))
     stored = snapshots.join(keys, CONTRACT_KEY, "left_semi").select(
         *CONTRACT_KEY, F.struct(*attributes).alias("stored")
     )
@@ -76,8 +77,7 @@ def contract_load_preview(delivered: DataFrame, snapshots: DataFrame) -> DataFra
         .otherwise("unchanged")
     )
     return (
-        latest_per_key(delivered, CONTRACT_KEY, ["file_id"])
-        .join(stored, CONTRACT_KEY, "left")
+        winners.join(stored, CONTRACT_KEY, "left")
         .withColumn("changed_columns", changed)
         .select(*CONTRACT_KEY, "file_id", action.alias("action"), "changed_columns")
     )
@@ -108,7 +108,7 @@ def _quote_entries(delivered: DataFrame, quotes: DataFrame) -> tuple[DataFrame,
     Also returns the stored quotes that no file mentions. They are most of the history and need no
     sorting.
     """
-    keys = broadcast_if_small(delivered.select(*QUOTE_KEY))
+    keys = lookup(delivered.select(*QUOTE_KEY).distinct())
     stored = quotes.select(*QUOTE_KEY, "value", F.lit(None).cast("bigint").alias("file_id"))
     entries = stored.join(keys, QUOTE_KEY, "left_semi").unionByName(delivered)
     return (

@@ -28,13 +28,13 @@ def named_queries() -> dict[str, Query]:
 def sql_statements() -> dict[str, str]:
     """DuckDB statements by query name. They favour plainness over speed and serve as tests."""
     return {
-        entry.name.removesuffix(".sql"): _with_views(entry.read_text(encoding="utf-8"))
+        entry.name.removesuffix(".sql"): with_views(entry.read_text(encoding="utf-8"))
         for entry in sorted(_SQL.iterdir(), key=lambda entry: entry.name)
         if entry.name.endswith(".sql")
     }
 
 
-def _with_views(statement: str) -> str:
+def with_views(statement: str) -> str:
     """Put the shared views that a statement names in its ``-- Uses:`` line in front of it."""
     views = _views_used_by(statement)
     definitions = ",\n".join(f"{name} AS (\n{text})" for name, text in views.items())

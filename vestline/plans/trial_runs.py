@@ -90,7 +90,11 @@ def resume_curve_backfill(spark: SparkSession, folder: str) -> DataFrame:
     """The curves left by a backfill that stopped halfway through a write and was restarted."""
     given = TableFolder(spark, folder)
     store = scratch_store(given, SWAP_QUOTES, CURVE_HEADERS, CURVE_POINTS)
-    curves.backfill_curves(store, datetime.date.today(), should_stop=lambda year: True)
+
+    def in_second_or_only_year(done: int, total: int) -> bool:
+        return done == 1 or total == 1
+
+    curves.backfill_curves(store, datetime.date.today(), should_stop=in_second_or_only_year)
     store = store.reopen()
     curves.backfill_curves(store, datetime.date.today())
     added = store.read(CURVE_HEADERS).join(given.read(CURVE_HEADERS), "projection_id", "left_anti")

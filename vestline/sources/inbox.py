@@ -8,6 +8,7 @@ import posixpath
 from abc import ABC, abstractmethod
 from dataclasses import dataclass, replace
 from typing import NamedTuple
+from urllib.parse import unquote
 
 from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession, Window
 from pyspark.sql import functions as F
@@ -113,7 +114,7 @@ class TextFolder(Inbox):
         (next_id,) = log.agg(F.coalesce(F.max("file_id") + 1, F.lit(0))).first()
         files = number_rows(new, "file_id", next_id)
         # Planning any scan takes the names of its files; their content stays with the executors.
-        paths = [literal_path(path) for (path,) in files.select("path").collect()]
+        paths = [literal_path(unquote(uri)) for (uri,) in files.select("path").collect()]
         if not paths:
             return Arrivals(no_rows(self.spark, LINE_COLUMNS), no_rows(self.spark, _PATH_COLUMNS))
         return Arrivals(self._numbered_lines(paths, files), files.select(*_PATH_COLUMNS))

@@ -3,7 +3,6 @@
 import re
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
-from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -29,7 +28,9 @@ def read_parquet(
     spark: SparkSession, columns: Mapping[str, str], paths: Sequence[str]
 ) -> DataFrame:
     """Read files without inferring their schema. Columns that a file lacks are null."""
-    return spark.read.schema(ddl(columns)).parquet(*paths) if paths else no_rows(spark, columns)
+    if not paths:
+        return no_rows(spark, columns)
+    return spark.read.schema(ddl(columns)).parquet(*map(literal_path, paths))
 
 
 def no_rows(spark: SparkSession, columns: Mapping[str, str]) -> DataFrame:
@@ -38,6 +39,6 @@ def no_rows(spark: SparkSession, columns: Mapping[str, str]) -> DataFrame:
     return spark.range(1).select(*nulls).limit(0)
 
 
-def literal_path(uri: str) -> str:
-    """Turn a file URI as Spark reports it into a path that a reader will not take for a pattern."""
-    return re.sub(r"[\\{}\[\]*?]", r"\\\g<0>", unquote(uri))
+def literal_path(path: str) -> str:
+    """Escape a path, which Spark's readers would otherwise take for a pattern."""
+    return re.sub(r"[\\{}\[\]*?]", r"\\\g<0>", path)

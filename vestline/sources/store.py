@@ -12,7 +12,8 @@ from bisect import bisect_left
 from collections.abc import Sequence
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
-from posixpath import basename
+from posixpath import basename, dirname
+from urllib.parse import unquote
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
@@ -21,8 +22,8 @@ from pyspark.sql import functions as F
 from vestline.operators.scaling import broadcast_if_small
 from vestline.session import materialize, scratch_folder
 from vestline.sources.filesystem import FilePath
-from vestline.sources.parquet import TableFolder, literal_path, read_parquet
-from vestline.tables import Table, ddl
+from vestline.sources.parquet import TableFolder, read_parquet
+from vestline.tables import Table
 
 
 class ConcurrentCommit(RuntimeError):
@@ -67,7 +68,7 @@ class Draft:
 
     @property
     def entry(self) -> dict:
-        return {"schema": ddl(self.table.stored_columns), "paths": [*self.kept, *self.added]}
+        return {"columns": self.table.stored_columns, "paths": [*self.kept, *self.added]}
 
 
 class Store:
@@ -95,8 +96,7 @@ class Store:
     def create_views(self) -> list[str]:
         """Offer every table to Spark SQL as a temporary view, and return their names."""
         for name, entry in self._tables.items():
-            reader = self.spark.read.schema(entry["schema"])
-            reader.parquet(*entry["paths"]).createOrReplaceTempView(name)
+            read_parquet(self.spark, entry["columns"], entry["paths"]).createOrReplaceTempView(name)
         return list(self._tables)
 
     def create(self, *tables: Table) -> None:
@@ -145,7 +145,7 @@ class Store:
         return Draft(table, kept, [folder])
 
     def _remove(self, table: Table, keys: DataFrame) -> tuple[list[str], DataFrame]:
-        """Return the files that hold none of ``keys``, and the remaining rows of the others.
+        """Return the paths that hold none of ``keys``, and the remaining rows of the others.
 
         Finding the files reads only key columns, and only the files found are written again.
         """
@@ -154,12 +154,18 @@ class Store:
         match = [equal(F.col(name), F.col(f"doomed_{name}")) for name in keys.columns]
         stored = self.read(table)
         hits = stored.select(*keys.columns, "_metadata.file_path").join(doomed, match, "left_semi")
-        touched = {basename(path) for (path,) in hits.select("file_path").distinct().collect()}
-        kept, rewritten = [], []
-        for uri in stored.inputFiles():
-            (rewritten if basename(uri) in touched else kept).append(literal_path(uri))
-        rows = read_parquet(self.spark, table.stored_columns, rewritten)
-        return kept, rows.join(doomed, match, "left_anti")
+        touched = [unquote(uri) for (uri,) in hits.select("file_path").distinct().collect()]
+        rows = read_parquet(self.spark, table.stored_columns, touched)
+        return self._paths_without(table, touched), rows.join(doomed, match, "left_anti")
+
+    def _paths_without(self, table: Table, files: list[str]) -> list[str]:
+        """A folder that loses some files is listed by its other files from then on."""
+        folders = {basename(dirname(path)) for path in files}
+        dropped = folders | {basename(path) for path in files}
+        paths = self._paths(table)
+        broken_up = [path for path in paths if basename(path) in folders]
+        contents = map(unquote, read_parquet(self.spark, table.columns, broken_up).inputFiles())
+        return [path for path in [*paths, *contents] if basename(path) not in dropped]
 
     def _paths(self, table: Table) -> list[str]:
         return self._tables.get(table.name, {}).get("paths", [])

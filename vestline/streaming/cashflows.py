@@ -45,13 +45,13 @@ def _reproject(store: Store, inbox: Inbox, basis: DataFrame) -> None:
 
 
 def _newly_governing(delivered: DataFrame, governing: DataFrame) -> DataFrame:
-    mentioned = broadcast_if_small(delivered.select("contract_no"))
+    candidates = materialize(latest_per_key(delivered, ["contract_no"], _RANK))
+    mentioned = broadcast_if_small(candidates.select("contract_no"))
     holders = governing.join(mentioned, "contract_no", "left_semi").select(
         "contract_no", F.struct(*_RANK).alias("held")
     )
     return (
-        latest_per_key(delivered, ["contract_no"], _RANK)
-        .join(holders, "contract_no", "left")
+        candidates.join(holders, "contract_no", "left")
         .where(F.col("held").isNull() | (F.struct(*_RANK) > F.col("held")))
         .drop("held")
     )
