@@ -1,5 +1,6 @@
 """The queries that fit curves, against the textbook model applied to one quote set at a time."""
 
+import json
 from decimal import Decimal
 
 import numpy as np
@@ -127,6 +128,22 @@ def test_rebuild_stale_curves(spark, folder):
     assert_rows(trial_runs.rebuild_stale_curves(spark, folder), expected, 5)
 
 
+def test_reconcile_curve_models(spark, folder):
+    stale = rows(folder, sql_statements()["stale_curves"])
+    unreadable = {row[0] for row in stale if row[3] == "unreadable"}
+    spots, expected = spots_by_curve(folder), []
+    statement = """
+        SELECT projection_id, value_date, swap_id, alpha, request_parameters
+        FROM current_curves WHERE NOT starts_with(swap_id, 'EIOPA_')"""
+    for curve_id, *facts, text in rows(folder, statement, "current_curves"):
+        request = {} if curve_id in unreadable else json.loads(text, parse_float=Decimal)
+        if request.get("par_rates"):
+            plain = fit(dict(zip(request["par_maturities"], request["par_rates"])))
+            gap = largest_gap(plain, spots.get(curve_id, {}), range(1, 1801))
+            expected.append((curve_id, *facts, plain and plain[2], gap))
+    assert_rows(curves.reconcile_curve_models(spark, folder), expected, 5)
+
+
 def test_stream_curve_builds(spark, folder):
     first_files = """(
         FROM delivered_quotes WHERE tenor IN (2, 3, 5, 10) AND value IS NOT NULL

@@ -77,10 +77,12 @@ def test_set_up_refuses_null_and_repeated_keys(spark, store, rows):
 def test_compacting_keeps_the_rows_in_fewer_files(store):
     for number in range(3):
         fill(store, {CONTRACT_SNAPSHOTS: [snapshot(number)]})
-    before = tuples(store.read(CONTRACT_SNAPSHOTS))
+    before = store.read(CONTRACT_SNAPSHOTS)
+    assert upkeep.unused_files(store, CONTRACT_SNAPSHOTS).isEmpty()
     upkeep.compact(store, CONTRACT_SNAPSHOTS)
-    assert tuples(store.read(CONTRACT_SNAPSHOTS)) == before
+    assert tuples(store.read(CONTRACT_SNAPSHOTS)) == tuples(before)
     assert len(store.read(CONTRACT_SNAPSHOTS).inputFiles()) == 1
+    assert upkeep.unused_files(store, CONTRACT_SNAPSHOTS).count() == len(before.inputFiles())
 
 
 def test_a_cluster_must_name_its_shared_folder():

@@ -2,6 +2,7 @@
 
 from collections.abc import Iterable, Mapping
 from functools import reduce
+from posixpath import basename
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -65,6 +66,23 @@ def compact(store: Store, table: Table) -> None:
     store.commit(Replace(table, store.read(table, bookkeeping=True).orderBy(*order)))
 
 
+def unused_files(store: Store, table: Table) -> DataFrame:
+    """The ``path`` and ``length`` of each file left by a table's old versions or failed runs.
+
+    Nothing is deleted here. These files can go once no job or reader that started earlier is left.
+    """
+    files = store.spark.read.load(store.root, format="binaryFile", recursiveFileLookup=True)
+    in_use = store.spark.createDataFrame(
+        [(basename(uri),) for uri in store.read(table).inputFiles()], "name string"
+    )
+    return (
+        files.where(F.col("path").startswith(f"{store.root}/{table.name}/"))
+        .select("path", "length", F.col("_metadata.file_name").alias("name"))
+        .join(in_use, "name", "left_anti")
+        .drop("name")
+    )
+
+
 def _commit_if_keys_hold(store: Store, changes: list[Change]) -> None:
     """Check the rows as they were written, so that their source is read only once."""
     if not changes:

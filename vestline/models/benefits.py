@@ -13,8 +13,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from vestline.functions.mortality import age_in_months, hazard_columns, survival
-from vestline.operators.projection import BASIS_KEY, snapshots_asked_about, with_basis
-from vestline.operators.scaling import lookup, spread
+from vestline.operators.outside_models import snapshots_asked_about
+from vestline.operators.projection import BASIS_KEY, with_basis
+from vestline.operators.scaling import broadcast_if_small, spread
 from vestline.session import materialize
 from vestline.tables import CONTRACT_KEY, CONTRACT_SNAPSHOTS, MORTALITY_BASIS
 
@@ -56,8 +57,8 @@ def predict_benefits(observed: DataFrame) -> DataFrame:
     sums = _cross_products(observed)
     totals = [F.sum(name).alias(name) for name in sums.columns if name not in [*BASIS_KEY, "c"]]
     pooled = sums.groupingSets([["c", *BASIS_KEY], ["c", "table_code"], ["c"]], "c", *BASIS_KEY)
-    laws = lookup(_best_laws(pooled.agg(*totals), with_charge=True))
-    trusted = laws.where(F.col("n_payments") >= MIN_PAYMENTS)
+    laws = materialize(_best_laws(pooled.agg(*totals), with_charge=True))
+    trusted = broadcast_if_small(laws.where(F.col("n_payments") >= MIN_PAYMENTS))
     by_sex = trusted.select(*BASIS_KEY, F.col("law").alias("by_sex"))
     by_product = trusted.where(F.col("sex").isNull()).select("table_code", "law")
     overall = laws.where(F.col("table_code").isNull()).select("law").scalar()

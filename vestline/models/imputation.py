@@ -11,7 +11,9 @@ from vestline.operators.scaling import lookup, scalar
 from vestline.session import materialize
 from vestline.tables import CURVE_KEY, QUOTE_KEY
 
+# A slope is trusted if this many examples, whose spreads vary this much, lie behind it.
 MIN_EXAMPLES = 30
+MIN_VARIETY_BPS = 0.5
 # Examples beyond these limits hold a mistyped quote and would bend a least-squares line.
 MAX_KINK_BPS = 15
 MAX_SPREAD_BPS = 200
@@ -46,8 +48,9 @@ def estimate_quotes(quotes: DataFrame, tenors: Sequence[int] = LIQUID_TENORS) ->
             F.regr_slope(excess, spread).alias("slope"),
             F.regr_intercept(excess, spread).alias("intercept"),
             F.count("*").alias("n_examples"),
+            (F.stddev(spread) * BPS_PER_UNIT).alias("variety_bps"),
         )
-        .where(F.col("n_examples") >= MIN_EXAMPLES)
+        .where((F.col("n_examples") >= MIN_EXAMPLES) & (F.col("variety_bps") >= MIN_VARIETY_BPS))
     )
     learned = F.col("intercept") + F.col("slope") * spread
     estimate = F.col("near") + F.coalesce(learned, on_the_line)

@@ -51,7 +51,7 @@ def explain_change(
         counted = F.when(F.col("book").isin(*names), F.col("benefit") * price)
         return F.coalesce(F.sum(counted), F.lit(0.0))
 
-    growth = _growth_over(opening_curve, months)
+    growth = _growth_over(points, opening_curve.projection_id, months)
     elapsed, forward = F.col("month") < months, F.col("deferred_price") * growth
     opening = value(F.col("opening_price"), "opening")
     paid = value(F.when(elapsed, 1.0), "opening")
@@ -119,7 +119,8 @@ def _prices(curve: Curve, name: str, months_later: int = 0) -> DataFrame:
     return curve.points.select(F.col("month") - months_later, "price").toDF("month", name)
 
 
-def _growth_over(curve: Curve, months: int) -> float:
-    """What 1 grows to on the curve, judged by the last usable price within ``months``."""
-    usable = curve.points.where((F.col("month") <= months) & (F.col("price") > 0))
+def _growth_over(points: DataFrame, projection_id: int | None, months: int) -> float:
+    """What 1 grows to on a curve, judged by its last usable price within ``months``."""
+    own = points.where(F.col("projection_id") == F.lit(projection_id))
+    usable = own.where((F.col("month") <= months) & (F.col("price") > 0))
     return 1 / float(scalar(usable, F.max_by("price", "month")) or 1)

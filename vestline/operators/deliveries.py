@@ -9,7 +9,14 @@ from vestline.functions.codes import ticker_swap_id, ticker_tenor
 from vestline.functions.columns import any_null
 from vestline.operators.scaling import broadcast_if_small
 from vestline.session import materialize
-from vestline.sources.feeds import CONTRACT_FEED, QUOTE_FEED, Feed, parse_lines, well_formed_rows
+from vestline.sources.feeds import (
+    CONTRACT_FEED,
+    QUOTE_FEED,
+    Feed,
+    data_lines,
+    parse_lines,
+    well_formed_rows,
+)
 from vestline.sources.sheets import complete_columns, sheet_columns
 from vestline.tables import LOADED
 
@@ -59,6 +66,15 @@ def delivery_statuses(
     return quotes.unionByName(contracts).unionByName(sheets.withColumn("feed", F.lit("sheets")))
 
 
+def line_faults(lines: DataFrame, feed: Feed) -> DataFrame:
+    """Each malformed line with its first fault, for the sender who has to correct the file."""
+    return (
+        data_lines(lines, feed)
+        .where(~F.col("well_formed"))
+        .select(F.lit(feed.name).alias("feed"), "file_id", "line_no", "fault", "line")
+    )
+
+
 def key_violations(lines: DataFrame, feed: Feed) -> DataFrame:
     """The keys within each file that hold a null, or that more than one line has."""
     null_key = any_null(feed.key)
@@ -95,11 +111,11 @@ def ticker_catalogue(quote_lines: DataFrame) -> DataFrame:
     )
 
 
-def quote_lateness(data_lines: DataFrame, allowed_days: int = 7) -> DataFrame:
-    """Count all, malformed and late lines by day of arrival and swap id, in batch or stream."""
+def quote_lateness(lines: DataFrame, allowed_days: int = 7) -> DataFrame:
+    """Count all, malformed and late data lines by day of arrival and swap id, also on a stream."""
     delay = F.datediff("arrival_date", "value_date")
     return (
-        parse_lines(data_lines, QUOTE_FEED)
+        parse_lines(lines, QUOTE_FEED)
         .withColumns(QUOTE_FEED.derive())
         .withColumn("arrival_date", F.col("arrived_at").cast("date"))
         .groupBy("arrival_date", "swap_id")

@@ -7,8 +7,9 @@ from decimal import Decimal
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from vestline.functions.rates import HORIZON_MONTHS
+from vestline.functions.rates import BPS_PER_UNIT, HORIZON_MONTHS
 from vestline.functions.smith_wilson import curve_price, curve_spot, fit_curve
+from vestline.operators.scaling import broadcast_if_small
 from vestline.sources.replies import curve_request
 from vestline.tables import CURVE_KEY
 
@@ -127,3 +128,20 @@ def monthly_points(fits: DataFrame) -> DataFrame:
     """Evaluate each row's ``curve`` in every month up to the horizon."""
     months = F.sequence(F.lit(0), F.lit(HORIZON_MONTHS))
     return evaluate(fits.withColumn("month", F.explode(months)))
+
+
+def with_largest_gap(fits: DataFrame, stored_id: str, points: DataFrame, name: str) -> DataFrame:
+    """Add ``name`` to checkpointed fits: how many bps their spots stray from a stored curve's.
+
+    The column ``stored_id`` names that curve. Month 0 is left out, as its spot is a convention.
+    """
+    stored = points.where(F.col("month").between(1, HORIZON_MONTHS)).select(
+        F.col("projection_id").alias(stored_id), "month", F.col("spot_value").alias("stored_spot")
+    )
+    gap = F.abs(F.col("spot_value") - F.col("stored_spot")) * BPS_PER_UNIT
+    gaps = (
+        evaluate(stored.join(broadcast_if_small(fits.select(stored_id, "curve")), stored_id))
+        .groupBy(stored_id)
+        .agg(F.max(gap).alias(name))
+    )
+    return fits.join(gaps, stored_id, "left")

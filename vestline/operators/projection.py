@@ -20,7 +20,7 @@ from vestline.functions.mortality import (
     survival,
     whole_vesting_age,
 )
-from vestline.operators.scaling import broadcast_if_small, scalar, spread, tasks_for
+from vestline.operators.scaling import scalar, spread, tasks_for
 from vestline.tables import CONTRACT_KEY, CONTRACT_SNAPSHOTS, MONEY_TOTAL, MORTALITY_BASIS
 
 BASIS_KEY = MORTALITY_BASIS.key
@@ -94,9 +94,14 @@ def n_payments() -> Column:
     return F.greatest(F.col("last_month") - F.col("first_month") + 1, F.lit(0))
 
 
+def payment_months() -> Column:
+    """The array of those months. It is only meaningful if there is at least one."""
+    return F.sequence(F.col("first_month").cast("int"), F.col("last_month").cast("int"))
+
+
 def by_payment_month(rows: DataFrame) -> DataFrame:
     """Repeat each row for every ``month`` from its ``first_month`` to its ``last_month``."""
-    return rows.where(n_payments() > 0).withColumn("month", F.explode(_payment_months()))
+    return rows.where(n_payments() > 0).withColumn("month", F.explode(payment_months()))
 
 
 def expected_benefits(contracts: DataFrame) -> DataFrame:
@@ -199,52 +204,3 @@ def contract_totals(cashflows: DataFrame) -> DataFrame:
         F.count("*").alias("n_months"),
         F.sum(F.col("benefit").cast("double")).alias("total_benefit"),
     )
-
-
-def snapshots_asked_about(snapshots: DataFrame, replies: DataFrame) -> DataFrame:
-    """The few snapshots that checkpointed replies belong to, found without shuffling the rest."""
-    keys = broadcast_if_small(replies.select(*CONTRACT_KEY))
-    return snapshots.join(keys, CONTRACT_KEY, "left_semi")
-
-
-def compare_with_replies(replies: DataFrame, snapshots: DataFrame, basis: DataFrame) -> DataFrame:
-    """Hold the ``payments`` that an outside model gave for a snapshot against our own.
-
-    Replies meet their snapshots before any month is expanded, so no month is shuffled.
-    """
-    amount = F.col("guarantee").cast("double")
-    total = F.aggregate(_payment_months(), F.lit(0.0), lambda so_far, at: so_far + survival(at))
-    ours = projectable(snapshots_asked_about(snapshots, replies), basis).select(
-        *CONTRACT_KEY,
-        *PROFILE,
-        amount.alias("amount"),
-        F.when(n_payments() > 0, amount * total).alias("own_total"),
-    )
-    month = F.col("month")
-    is_due = month.between(F.col("first_month"), F.col("last_month"))
-    gap = F.abs(F.col("reply") - F.col("own"))
-    return (
-        spread(replies, *CONTRACT_KEY)
-        .join(ours, CONTRACT_KEY, "left")
-        .select("*", F.inline_outer("payments"))
-        .groupBy(*CONTRACT_KEY, "month")
-        .agg(
-            F.coalesce(F.sum(F.col("benefit").cast("double")), F.lit(0.0)).alias("reply"),
-            F.max(F.when(is_due, F.col("amount") * survival(month))).alias("own"),
-            F.max(n_payments()).alias("n_own"),
-            F.max("own_total").alias("own_total"),
-        )
-        .groupBy(*CONTRACT_KEY)
-        .agg(
-            F.count("own").alias("n_both"),
-            (F.count("month") - F.count("own")).alias("n_reply_only"),
-            (F.max("n_own") - F.count("own")).alias("n_own_only"),
-            F.sum("reply").alias("reply_total"),
-            F.coalesce(F.max("own_total"), F.lit(0.0)).alias("own_total"),
-            F.max(gap).alias("max_abs_gap"),
-        )
-    )
-
-
-def _payment_months() -> Column:
-    return F.sequence(F.col("first_month").cast("int"), F.col("last_month").cast("int"))

@@ -14,6 +14,7 @@ MAX_ROWS_PER_WINDOW = 1_000_000
 MIN_ROWS_PER_TASK = 100_000
 MAX_ROWS_PER_TASK = 10_000_000
 
+_LINES_PER_RUN = 256
 # ``monotonically_increasing_id`` counts the rows of a partition in its lower 33 bits.
 _ROW_BITS = 33
 
@@ -73,10 +74,15 @@ def spread(rows: DataFrame, *keys: str) -> DataFrame:
     return rows.repartition(cluster_width(rows.sparkSession), *keys)
 
 
-def spread_scan(rows: DataFrame) -> DataFrame:
+def spread_scan(rows: DataFrame, *keys: str | Column) -> DataFrame:
     """Spread a scan that is costly to parse, unless its files already give each core a share."""
     cores = rows.sparkSession.sparkContext.defaultParallelism
-    return rows.repartition(cores) if 2 * rows.rdd.getNumPartitions() <= cores else rows
+    return rows.repartition(cores, *keys) if 2 * rows.rdd.getNumPartitions() <= cores else rows
+
+
+def spread_lines(lines: DataFrame) -> DataFrame:
+    """Spread a scan of lines in runs, so that small files stay together and bulk files do not."""
+    return spread_scan(lines, "file_id", F.floor(F.col("line_no") / _LINES_PER_RUN))
 
 
 def computed_once(rows: DataFrame) -> DataFrame:

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from vestline.models import benefits
 from vestline.models.segments import segment_contracts
-from vestline.operators import portfolio, projection, sketches
+from vestline.operators import outside_models, portfolio, projection, sketches
 from vestline.sources.replies import latest_benefit_replies
 from vestline.sources.store import read_tables
 from vestline.tables import BENEFIT_REPLIES, CONTRACT_SNAPSHOTS, MORTALITY_BASIS
@@ -82,7 +82,7 @@ def reconcile_benefit_models(spark: SparkSession, location: str) -> DataFrame:
     replies, snapshots, basis = read_tables(
         spark, location, BENEFIT_REPLIES, CONTRACT_SNAPSHOTS, MORTALITY_BASIS
     )
-    return projection.compare_with_replies(latest_benefit_replies(replies), snapshots, basis)
+    return outside_models.compare_benefits(latest_benefit_replies(replies), snapshots, basis)
 
 
 def calibrate_mortality_basis(spark: SparkSession, location: str) -> DataFrame:

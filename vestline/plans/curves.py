@@ -8,11 +8,12 @@ from vestline.operators import (
     calibration,
     curve_versions,
     fitting,
+    outside_models,
     reconciliation,
     sketches,
     term_structure,
 )
-from vestline.operators.scaling import spread_scan
+from vestline.operators.scaling import spread_lines
 from vestline.sources.sheets import sheet_columns
 from vestline.sources.store import read_tables
 from vestline.tables import (
@@ -120,7 +121,12 @@ def implied_par_rates(spark: SparkSession, location: str) -> DataFrame:
 def refit_with_sheet_settings(spark: SparkSession, location: str) -> DataFrame:
     """Each published curve reproduced from the stored quotes with the regulator's own settings."""
     lines, quotes, pairs = read_tables(spark, location, SHEET_LINES, SWAP_QUOTES, CURVE_PAIRS)
-    return calibration.refit_published_curves(sheet_columns(spread_scan(lines)), quotes, pairs)
+    return calibration.refit_published_curves(sheet_columns(spread_lines(lines)), quotes, pairs)
+
+
+def reconcile_curve_models(spark: SparkSession, location: str) -> DataFrame:
+    """Each stored model curve against our fit of the same request, to see if ours can stand in."""
+    return outside_models.compare_curves(*read_tables(spark, location, CURVE_HEADERS, CURVE_POINTS))
 
 
 def calibrate_curve_alphas(spark: SparkSession, location: str) -> DataFrame:

@@ -1,16 +1,19 @@
-"""Reports on the delivered files."""
+"""Reports on what arrives from outside: delivered files and model replies."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from vestline.operators import deliveries, revisions
-from vestline.operators.scaling import spread_scan
+from vestline.operators.outside_models import reply_health
+from vestline.operators.scaling import spread_lines
 from vestline.sources import sheets
 from vestline.sources.feeds import CONTRACT_FEED, QUOTE_FEED
 from vestline.sources.store import read_tables
 from vestline.tables import (
+    BENEFIT_REPLIES,
     CONTRACT_LINES,
     CONTRACT_SNAPSHOTS,
+    CURVE_REPLIES,
     QUOTE_LINES,
     SHEET_LINES,
     SWAP_QUOTES,
@@ -38,6 +41,13 @@ def parse_tickers(spark: SparkSession, location: str) -> DataFrame:
     return deliveries.ticker_catalogue(_lines(spark, location, QUOTE_LINES))
 
 
+def malformed_lines(spark: SparkSession, location: str) -> DataFrame:
+    """What is wrong with each malformed line of the quote and contract files."""
+    quotes = deliveries.line_faults(_lines(spark, location, QUOTE_LINES), QUOTE_FEED)
+    contracts = deliveries.line_faults(_lines(spark, location, CONTRACT_LINES), CONTRACT_FEED)
+    return quotes.unionByName(contracts)
+
+
 def quote_key_violations(spark: SparkSession, location: str) -> DataFrame:
     """Null, repeated and conflicting keys within each quote file."""
     lines = _lines(spark, location, QUOTE_LINES)
@@ -58,21 +68,21 @@ def delivery_log(spark: SparkSession, location: str) -> DataFrame:
 def quote_merge_audit(spark: SparkSession, location: str) -> DataFrame:
     """How many quotes each valid file inserts, changes or merely repeats."""
     lines, quotes = read_tables(spark, location, QUOTE_LINES, SWAP_QUOTES)
-    staged = deliveries.stage_feed(spread_scan(lines), QUOTE_FEED)
+    staged = deliveries.stage_feed(spread_lines(lines), QUOTE_FEED)
     return revisions.quote_changes_per_file(staged, quotes)
 
 
 def contract_merge_audit(spark: SparkSession, location: str) -> DataFrame:
     """Which keys a contract load would insert, and which attributes it would overwrite."""
     lines, snapshots = read_tables(spark, location, CONTRACT_LINES, CONTRACT_SNAPSHOTS)
-    staged = deliveries.stage_feed(spread_scan(lines), CONTRACT_FEED)
+    staged = deliveries.stage_feed(spread_lines(lines), CONTRACT_FEED)
     return revisions.contract_load_preview(staged.rows, snapshots)
 
 
 def quote_revision_history(spark: SparkSession, location: str) -> DataFrame:
     """The successive values of each quote, which loading overwrites."""
     lines, quotes = read_tables(spark, location, QUOTE_LINES, SWAP_QUOTES)
-    staged = deliveries.stage_feed(spread_scan(lines), QUOTE_FEED)
+    staged = deliveries.stage_feed(spread_lines(lines), QUOTE_FEED)
     return revisions.quote_versions(staged.rows, quotes)
 
 
@@ -81,5 +91,10 @@ def regulator_reissues(spark: SparkSession, location: str) -> DataFrame:
     return revisions.reissue_differences(sheets.sheet_columns(_lines(spark, location, SHEET_LINES)))
 
 
+def model_reply_health(spark: SparkSession, location: str) -> DataFrame:
+    """Per outside model and day: how many replies failed, and how many requests still lack one."""
+    return reply_health(*read_tables(spark, location, CURVE_REPLIES, BENEFIT_REPLIES))
+
+
 def _lines(spark: SparkSession, location: str, table: Table) -> DataFrame:
-    return spread_scan(*read_tables(spark, location, table))
+    return spread_lines(*read_tables(spark, location, table))

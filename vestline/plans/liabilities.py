@@ -34,6 +34,11 @@ def contract_flat_yields(spark: SparkSession, location: str) -> DataFrame:
     return valuation.flat_yields(*_contracts_and_curve(spark, location))
 
 
+def liability_runoff(spark: SparkSession, location: str) -> DataFrame:
+    """How each product's reserve winds down year by year, for planning assets and liquidity."""
+    return valuation.runoff(*_contracts_and_curve(spark, location))
+
+
 def liability_stress_grid(spark: SparkSession, location: str) -> DataFrame:
     """The latest portfolio under combined interest-rate and mortality shocks."""
     return scenarios.stress_grid(*_contracts_and_curve(spark, location))

@@ -51,14 +51,14 @@ def scan_quote_files(spark: SparkSession, folder: str) -> DataFrame:
     """The staged lines of the quote files, typed or marked as malformed."""
     given = TableFolder(spark, folder)
     inbox = LineTable(spark, given.path(QUOTE_LINES))
-    return loads.stage_for_review(scratch_store(given), inbox, QUOTE_FEED)
+    return loads.stage_for_review(scratch_store(given), inbox, QUOTE_FEED).drop("fault", "path")
 
 
 def scan_contract_files(spark: SparkSession, folder: str) -> DataFrame:
     """The staged lines of the contract files, typed or marked as malformed."""
     given = TableFolder(spark, folder)
     inbox = LineTable(spark, given.path(CONTRACT_LINES))
-    return loads.stage_for_review(scratch_store(given), inbox, CONTRACT_FEED)
+    return loads.stage_for_review(scratch_store(given), inbox, CONTRACT_FEED).drop("fault", "path")
 
 
 def load_swap_quotes(spark: SparkSession, folder: str) -> DataFrame:

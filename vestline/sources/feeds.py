@@ -54,23 +54,23 @@ CONTRACT_FEED = Feed(
 
 
 def parse_lines(lines: DataFrame, feed: Feed) -> DataFrame:
-    """Replace the column ``line`` with ``well_formed`` and the feed's typed fields.
+    """Add ``well_formed``, the first ``fault`` if there is one, and the feed's typed fields.
 
     A line is well formed if it has no stray quote, has the right number of fields, and each of
     them is empty or fits its type. The fields of any other line are all null.
     """
-    others = [name for name in lines.columns if name != "line"]
-    split = lines.select(*others, split_fields(F.col("line"), feed.separator).alias("texts"))
     texts = {name: F.get("texts", position) for position, name in enumerate(feed.fields)}
-    typed = split.withColumns(
-        {name: parse_field(texts[name], data_type) for name, data_type in feed.fields.items()}
-    )
-    well_formed = F.array_size("texts").eqNullSafe(len(texts))
+    fault = F.when(F.col("texts").isNull(), "stray_quote")
+    fault = fault.when(F.size("texts") != len(texts), "field_count")
     for name, text in texts.items():
-        well_formed &= F.col(name).isNotNull() | (text == "")
-    fields = [F.when(F.col("well_formed"), F.col(name)).alias(name) for name in texts]
+        fault = fault.when(F.col(name).isNull() & (text != ""), f"bad_{name}")
     return computed_once(
-        typed.withColumn("well_formed", well_formed).select(*others, "well_formed", *fields)
+        lines.withColumn("texts", split_fields(F.col("line"), feed.separator))
+        .withColumns({name: parse_field(text, feed.fields[name]) for name, text in texts.items()})
+        .withColumn("fault", fault)
+        .withColumn("well_formed", F.col("fault").isNull())
+        .withColumns({name: F.when(F.col("well_formed"), F.col(name)) for name in texts})
+        .drop("texts")
     )
 
 

@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 
-from vestline.operators.scaling import broadcast_if_small, lookup, number_rows, spread_scan
+from vestline.operators.scaling import broadcast_if_small, lookup, number_rows, spread_lines
 from vestline.session import materialize
 from vestline.sources.parquet import literal_path, no_rows
 from vestline.tables import LINE_COLUMNS, LOADED, ddl
@@ -75,13 +75,14 @@ class LineTable(Inbox):
         return self.watch(max_files).where(F.col("line_no") > 1).select("arrived_at", "line")
 
     def _entries(self, reader: DataFrameReader | DataStreamReader) -> DataFrame:
-        # As a pattern, the location may be a single file even for a stream.
         parent, name = posixpath.split(str(self.location).rstrip("/"))
-        return reader.schema(ddl(LINE_COLUMNS)).parquet(posixpath.join(parent, f"{{{name}}}"))
+        if isinstance(reader, DataStreamReader):
+            name = f"{{{name}}}"  # A stream accepts a single file only if it is named by a pattern.
+        return reader.schema(ddl(LINE_COLUMNS)).parquet(posixpath.join(parent, name))
 
     def _unread(self, entries: DataFrame, log: DataFrame) -> Arrivals:
         loaded = log.where(F.col("status") == LOADED).select("file_id")
-        lines = spread_scan(entries).join(broadcast_if_small(loaded), "file_id", "left_anti")
+        lines = spread_lines(entries).join(broadcast_if_small(loaded), "file_id", "left_anti")
         return Arrivals(lines, no_rows(self.spark, _PATH_COLUMNS))
 
 

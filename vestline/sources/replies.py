@@ -58,6 +58,7 @@ def decode_curve_replies(replies: DataFrame) -> DataFrame:
     """
     return with_json(spread_scan(replies), "reply", "body", _CURVE_REPLY).select(
         "reply_id",
+        "received_at",
         *CURVE_KEY,
         "reply.alpha",
         F.col("reply.rfr").alias("spots"),
@@ -81,6 +82,7 @@ def decode_benefit_replies(replies: DataFrame) -> DataFrame:
     has_benefits = all_have(reply, "benefit") | all_have(spelled_out, "benefit")
     return with_json(spread_scan(replies), "reply", "body", _BENEFIT_REPLY).select(
         "reply_id",
+        "received_at",
         *CONTRACT_KEY,
         reply.alias("payments"),
         _reason(all_have(reply, "month") & has_benefits),
