@@ -15,6 +15,8 @@ SETTINGS = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # Streams checkpoint intermediate results in every batch; let Spark drop the unreachable ones.
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    # One job has more generated stages than the default cache holds, and streams repeat them all.
+    "spark.sql.codegen.cache.maxEntries": "2000",
     # Recording a Python call site for every column expression dominates planning time.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
