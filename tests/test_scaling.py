@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tests.builders import tuples
 from tests.comparing import assert_same_rows, run_sql
-from vestline.operators import scaling
+from vestline import scaling
 from vestline.plans import contracts, curves, feeds, liabilities
 from vestline.plans.catalogue import named_queries, sql_statements
 

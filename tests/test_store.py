@@ -41,6 +41,22 @@ def test_the_slower_of_two_writers_is_refused(store):
     assert tuples(store.reopen().read(CONTRACT_SNAPSHOTS), "contract_no") == [(1,)]
 
 
+def test_writers_of_unrelated_tables_do_not_disturb_each_other(store):
+    other = store.reopen()
+    fill(store, {CONTRACT_SNAPSHOTS: [snapshot(1)]})
+    fill(other, {CURVE_POINTS: flat_points(0, [0])})
+    latest = store.reopen()
+    assert latest.read(CONTRACT_SNAPSHOTS).count() == latest.read(CURVE_POINTS).count() == 1
+
+
+def test_a_result_is_refused_if_its_input_changed_meanwhile(store):
+    other = store.reopen()
+    other.read(CURVE_HEADERS)
+    fill(store, {CURVE_HEADERS: [header(0, "2025-12-31", "AB")]})
+    with pytest.raises(ConcurrentCommit, match="curve_headers"):
+        fill(other, {CURVE_POINTS: flat_points(0, [0])})
+
+
 def test_reopening_finds_every_version(store):
     for version, table in enumerate(CORE_TABLES, start=1):
         store.create(table)

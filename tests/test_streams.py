@@ -132,6 +132,22 @@ def test_a_set_is_fitted_once_whatever_comes_later(spark, store, tmp_path, dying
     assert tuples(counts) == [(0, 1801), (1, 1801)]
 
 
+def test_streams_share_a_store_and_its_sequence_of_ids(spark, store, tmp_path):
+    quotes = deliver(spark, tmp_path / "quotes", csv_file(1, *quote_texts(DATE, "AB")))
+    sheets = deliver(spark, tmp_path / "sheets", sheet_file(1, sheet_column("AB_31_12_2025_X")))
+    running = [
+        loads.follow_quotes(store, quotes),
+        curves.follow_curve_builds(store, quotes),
+        loads.follow_sheets(store, sheets),
+    ]
+    for stream in running:
+        stream.awaitTermination()
+    store = store.reopen()
+    ids, counts = zip(*tuples(store.read(tables.CURVE_POINTS).groupBy("projection_id").count()))
+    assert (ids, sorted(counts)) == ((0, 1), [150, 1801])
+    assert store.read(SWAP_QUOTES).count() == 4
+
+
 def test_cash_flows_follow_each_contracts_governing_row(spark, store, tmp_path):
     def sure(number, *date, **changes):
         return contract_text(number, *date, table_code="SURE", **changes)

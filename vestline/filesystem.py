@@ -1,9 +1,13 @@
 """Small files on whichever file system Spark is configured to reach."""
 
+import threading
 import uuid
 
 from pyspark.sql import SparkSession
 
+# Not every file system refuses to rename onto an existing file.
+_RENAMING = threading.Lock()
+
 
 class FilePath:
     """A path on a Hadoop-compatible file system, for metadata that is too small for a job."""
@@ -30,16 +34,19 @@ class FilePath:
         finally:
             stream.close()
 
-    def create_text(self, text: str) -> None:
-        """Make the file appear with its whole content at once; it must not exist yet."""
+    def create_text(self, text: str) -> bool:
+        """Make the file appear with its whole content at once, or return False if it exists."""
         draft = self._path.suffix(f".{uuid.uuid4().hex}.draft")
         stream = self._system.create(draft, False)
         try:
             stream.write(bytearray(text.encode()))
         finally:
             stream.close()
-        if self.exists() or not self._system.rename(draft, self._path):
-            raise FileExistsError(str(self))
+        with _RENAMING:
+            created = not self.exists() and self._system.rename(draft, self._path)
+        if not self.exists():
+            raise OSError(f"could not create {self}")
+        return created
 
     def make_temporary_folder(self) -> None:
         """Make a folder that does not exist yet and that goes away when the application ends."""

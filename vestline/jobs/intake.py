@@ -7,10 +7,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from vestline.operators.deliveries import Staged
-from vestline.operators.scaling import broadcast_if_small
+from vestline.scaling import broadcast_if_small
 from vestline.sources.inbox import Inbox
 from vestline.sources.store import Append, Change, Store, Upsert
-from vestline.tables import DELIVERIES, LOADED, Table
+from vestline.tables import LOADED, Table, deliveries_to
 
 _log = logging.getLogger(__name__)
 
@@ -32,13 +32,14 @@ def consume(
 
     Returns the number of files by status.
     """
-    arrivals = inbox.unread(store.read(DELIVERIES).where(F.col("job") == job))
+    deliveries = deliveries_to(job)
+    arrivals = inbox.unread(store.read(deliveries))
     staged = stage(arrivals.lines)
     counts = dict(staged.files.groupBy("status").count().collect())
     if not counts:
         return counts
-    receipts = staged.files.join(arrivals.paths, "file_id", "left").withColumn("job", F.lit(job))
-    changes = [Upsert(DELIVERIES, receipts), *report(staged)]
+    receipts = staged.files.join(arrivals.paths, "file_id", "left")
+    changes = [Upsert(deliveries, receipts), *report(staged)]
     if LOADED in counts:
         changes += apply(staged)
         if archive is not None:
@@ -47,5 +48,5 @@ def consume(
     store.commit(*changes)
     rejected = {status: count for status, count in counts.items() if status != LOADED}
     if rejected:
-        _log.warning("%s: rejected files %s; see table %s", job, rejected, DELIVERIES.name)
+        _log.warning("%s: rejected files %s; see table %s", job, rejected, deliveries.name)
     return counts

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from vestline.functions.mortality import age_in_months, hazard_columns, survival
 from vestline.operators.outside_models import snapshots_asked_about
 from vestline.operators.projection import BASIS_KEY, with_basis
-from vestline.operators.scaling import broadcast_if_small, spread
+from vestline.scaling import broadcast_if_small, spread
 from vestline.session import materialize
 from vestline.tables import CONTRACT_KEY, CONTRACT_SNAPSHOTS, MORTALITY_BASIS
 

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from vestline.functions.rates import BPS_PER_UNIT, HORIZON_YEARS
 from vestline.operators.fitting import LIQUID_TENORS
-from vestline.operators.scaling import lookup, scalar
+from vestline.scaling import lookup, scalar
 from vestline.session import materialize
 from vestline.tables import CURVE_KEY, QUOTE_KEY
 

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from vestline.functions.mortality import HAZARD, survival
 from vestline.functions.rates import HORIZON_YEARS
 from vestline.operators.projection import PROFILE, by_payment_month, n_payments
-from vestline.operators.scaling import scalar
+from vestline.scaling import scalar
 from vestline.session import materialize
 from vestline.tables import CONTRACT_SNAPSHOTS
 

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from vestline.operators.projection import n_payments
-from vestline.operators.scaling import lookup
+from vestline.scaling import lookup
 from vestline.session import materialize
 
 FEATURES = ["age_months", "z", "pay_period"]

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from vestline.functions.rates import BPS_PER_UNIT
 from vestline.operators.fitting import LIQUID_TENORS
 from vestline.operators.quote_history import SERIES_KEY, priced, series_by_date
-from vestline.operators.scaling import lookup
+from vestline.scaling import lookup
 from vestline.session import materialize
 from vestline.tables import CURVE_KEY, QUOTE_KEY
 

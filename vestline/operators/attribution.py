@@ -7,8 +7,8 @@ from pyspark.sql import functions as F
 
 from vestline.operators.portfolio import ATTRIBUTES
 from vestline.operators.projection import at_date, monthly_totals, projectable
-from vestline.operators.scaling import latest_per_key, scalar
 from vestline.operators.valuation import HOME_SWAP_ID, Curve, discount_curve
+from vestline.scaling import latest_per_key, scalar
 
 # Every contract in force is reported at least this often.
 REPORTING_MONTHS = 12

@@ -18,7 +18,7 @@ from vestline.operators.fitting import (
     quote_sets,
 )
 from vestline.operators.regulator import annual_spots, latest_issues
-from vestline.operators.scaling import spread
+from vestline.scaling import spread
 from vestline.tables import CURVE_KEY
 
 CONVERGENCE_YEARS = (20, 40, 60)

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from vestline.functions.codes import is_regulator_curve
 from vestline.functions.rates import HORIZON_MONTHS, HORIZON_YEARS, gap_in_bps, is_published_month
 from vestline.operators.fitting import LIQUID_TENORS, par_vectors
-from vestline.operators.scaling import latest_per_key, lookup, scalar
+from vestline.scaling import latest_per_key, lookup, scalar
 from vestline.sources.replies import decode_curve_requests
 from vestline.tables import CURVE_KEY
 

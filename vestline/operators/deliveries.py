@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from vestline.functions.codes import ticker_swap_id, ticker_tenor
 from vestline.functions.columns import any_null
-from vestline.operators.scaling import broadcast_if_small
+from vestline.scaling import broadcast_if_small
 from vestline.session import materialize
 from vestline.sources.feeds import (
     CONTRACT_FEED,

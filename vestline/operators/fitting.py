@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from vestline.functions.rates import BPS_PER_UNIT, HORIZON_MONTHS
 from vestline.functions.smith_wilson import curve_price, curve_spot, fit_curve
-from vestline.operators.scaling import broadcast_if_small
+from vestline.scaling import broadcast_if_small
 from vestline.sources.replies import curve_request
 from vestline.tables import CURVE_KEY
 

@@ -10,7 +10,7 @@ from vestline.functions.mortality import survival
 from vestline.operators.curve_versions import current_headers
 from vestline.operators.fitting import STANDARD_CURVE, CurveSettings, fitted_curve, with_largest_gap
 from vestline.operators.projection import PROFILE, n_payments, payment_months, projectable
-from vestline.operators.scaling import broadcast_if_small, spread
+from vestline.scaling import broadcast_if_small, spread
 from vestline.session import materialize
 from vestline.sources.replies import (
     decode_benefit_replies,

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from vestline.functions.columns import any_null, labels_that_apply, month_number
 from vestline.functions.mortality import age_at_last_payment, age_in_months, whole_vesting_age
 from vestline.operators.projection import BASIS_KEY, valuation_date, with_basis
-from vestline.operators.scaling import scalar
+from vestline.scaling import scalar
 from vestline.sources.replies import contract_request
 from vestline.tables import CONTRACT_KEY, CONTRACT_SNAPSHOTS, MONEY_TOTAL
 

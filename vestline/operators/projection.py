@@ -20,7 +20,8 @@ from vestline.functions.mortality import (
     survival,
     whole_vesting_age,
 )
-from vestline.operators.scaling import scalar, spread, tasks_for
+from vestline.scaling import scalar, spread, tasks_for
+from vestline.session import materialize
 from vestline.tables import CONTRACT_KEY, CONTRACT_SNAPSHOTS, MONEY_TOTAL, MORTALITY_BASIS
 
 BASIS_KEY = MORTALITY_BASIS.key
@@ -50,7 +51,13 @@ def at_latest_date(rows: DataFrame) -> DataFrame:
     return at_date(rows, valuation_date(rows))
 
 
+def highest_numbered(snapshots: DataFrame, count: int) -> DataFrame:
+    """The newest few contracts of one date, for a spot check."""
+    return materialize(snapshots.orderBy(F.desc("contract_no")).limit(count))
+
+
 def latest_portfolio(snapshots: DataFrame, basis: DataFrame) -> Portfolio:
+    """The projectable contracts of the latest valuation date."""
     date = valuation_date(snapshots)
     return Portfolio(date, projectable(at_date(snapshots, date), basis))
 

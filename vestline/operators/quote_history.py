@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from vestline.functions.rates import BPS_PER_UNIT, gap_in_bps
-from vestline.operators.scaling import scalar
+from vestline.scaling import scalar
 from vestline.tables import CURVE_KEY, QUOTE_KEY
 
 SERIES_KEY = ["swap_id", "tenor"]

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from vestline.functions.columns import labels_that_apply
 from vestline.functions.rates import gap_in_bps
 from vestline.operators.deliveries import Staged
-from vestline.operators.scaling import broadcast_if_small, latest_per_key, lookup, with_neighbours
+from vestline.scaling import broadcast_if_small, latest_per_key, lookup, with_neighbours
 from vestline.session import materialize
 from vestline.sources.sheets import complete_columns
 from vestline.tables import (

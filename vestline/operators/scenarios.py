@@ -21,9 +21,9 @@ from vestline.operators.fitting import (
 )
 from vestline.operators.projection import Portfolio, at_latest_date, guarantees_due, monthly_totals
 from vestline.operators.reconciliation import paired_curves
-from vestline.operators.scaling import spread
 from vestline.operators.term_structure import interpolated_factors
 from vestline.operators.valuation import HOME_SWAP_ID, Curve
+from vestline.scaling import spread
 from vestline.tables import CURVE_KEY
 
 RATE_SHIFTS_BPS = (-100, -50, 0, 50, 100)

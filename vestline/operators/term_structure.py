@@ -9,7 +9,7 @@ from vestline.functions.rates import HORIZON_YEARS, discount_factor, gap_in_bps,
 from vestline.operators.curve_versions import current_ids, under_paired_swap_id
 from vestline.operators.fitting import CREDIT_ADJUSTMENT
 from vestline.operators.quote_history import priced
-from vestline.operators.scaling import lookup, scalar, spread
+from vestline.scaling import lookup, scalar, spread
 from vestline.tables import CURVE_KEY, QUOTE_KEY
 
 

@@ -1,7 +1,6 @@
 """Reports on the contracts and their expected benefits."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from vestline.models import benefits
 from vestline.models.segments import segment_contracts
@@ -58,7 +57,7 @@ def contract_requests(spark: SparkSession, location: str) -> DataFrame:
 def top_contract_cashflows(spark: SparkSession, location: str) -> DataFrame:
     """The expected benefits of the latest date's highest-numbered contract, as a spot check."""
     snapshots, basis = read_tables(spark, location, CONTRACT_SNAPSHOTS, MORTALITY_BASIS)
-    highest = projection.at_latest_date(snapshots).orderBy(F.desc("contract_no")).limit(1)
+    highest = projection.highest_numbered(projection.at_latest_date(snapshots), 1)
     return projection.expected_benefits(projection.projectable(highest, basis))
 
 

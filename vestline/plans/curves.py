@@ -13,7 +13,7 @@ from vestline.operators import (
     sketches,
     term_structure,
 )
-from vestline.operators.scaling import spread_lines
+from vestline.scaling import spread_lines
 from vestline.sources.sheets import sheet_columns
 from vestline.sources.store import read_tables
 from vestline.tables import (

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from vestline.operators import deliveries, revisions
 from vestline.operators.outside_models import reply_health
-from vestline.operators.scaling import spread_lines
+from vestline.scaling import spread_lines
 from vestline.sources import sheets
 from vestline.sources.feeds import CONTRACT_FEED, QUOTE_FEED
 from vestline.sources.store import read_tables

@@ -11,7 +11,7 @@ from vestline.models.representatives import yearly_benefits
 from vestline.operators.curve_versions import with_point_totals
 from vestline.operators.fitting import monthly_points
 from vestline.operators.projection import contract_totals, projectable
-from vestline.operators.scaling import broadcast_if_small
+from vestline.scaling import broadcast_if_small
 from vestline.sources.feeds import CONTRACT_FEED, QUOTE_FEED
 from vestline.sources.inbox import LineTable
 from vestline.sources.parquet import TableFolder

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from vestline.operators.curve_versions import next_projection_id, with_point_totals
 from vestline.operators.projection import contract_totals
-from vestline.operators.scaling import broadcast_if_small
+from vestline.scaling import broadcast_if_small
 from vestline.sources.inbox import LineTable
 from vestline.sources.parquet import TableFolder
 from vestline.sources.store import scratch_store

@@ -6,7 +6,7 @@ from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 
-from vestline.sources.filesystem import FilePath
+from vestline.filesystem import FilePath
 
 SETTINGS = {
     "spark.ui.enabled": "false",

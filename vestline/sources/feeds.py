@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from vestline.functions.codes import ticker_swap_id, ticker_tenor
 from vestline.functions.fields import parse_field, split_fields
-from vestline.operators.scaling import computed_once
+from vestline.scaling import computed_once
 from vestline.tables import CONTRACT_KEY, CONTRACT_SNAPSHOTS, QUOTE_KEY, RATE
 
 

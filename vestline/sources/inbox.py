@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 
-from vestline.operators.scaling import broadcast_if_small, lookup, number_rows, spread_lines
+from vestline.scaling import broadcast_if_small, lookup, number_rows, spread_lines
 from vestline.session import materialize
 from vestline.sources.parquet import literal_path, no_rows
 from vestline.tables import LINE_COLUMNS, LOADED, ddl

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from vestline.functions.columns import any_null
 from vestline.functions.json_values import with_json
-from vestline.operators.scaling import latest_per_key, spread_scan
+from vestline.scaling import latest_per_key, spread_scan
 from vestline.session import materialize
 from vestline.tables import CONTRACT_KEY, CURVE_KEY, MONEY, RATE
 

@@ -19,15 +19,15 @@ from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from vestline.operators.scaling import broadcast_if_small
+from vestline.filesystem import FilePath
+from vestline.scaling import broadcast_if_small
 from vestline.session import materialize, scratch_folder
-from vestline.sources.filesystem import FilePath
 from vestline.sources.parquet import TableFolder, read_parquet
 from vestline.tables import Table
 
 
 class ConcurrentCommit(RuntimeError):
-    """Another writer committed since this store was opened. Open it again and rerun the job."""
+    """Another writer changed a table that this one used. Reopen the store and rerun the job."""
 
 
 @dataclass(frozen=True)
@@ -72,13 +72,13 @@ class Draft:
 
 
 class Store:
-    """One version of the tables under ``root``: the latest when opened, plus its own commits."""
+    """The tables under ``root`` as they were when it was opened or last committed to."""
 
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self._root = FilePath(spark, root)
-        self.version = self._latest_version()
-        self._tables = json.loads(self._manifest(self.version).read_text()) if self.version else {}
+        self.version, self._tables = self._latest()
+        self._used: set[str] = set()
 
     @property
     def root(self) -> str:
@@ -123,13 +123,20 @@ class Store:
         changed = {draft.table.name: draft.entry for draft in drafts}
         if len(changed) < len(drafts):
             raise ValueError("a commit may change each table only once")
-        try:
-            self._manifest(self.version + 1).create_text(json.dumps(self._tables | changed))
-        except FileExistsError as error:
-            raise ConcurrentCommit(f"{self.root} changed after version {self.version}") from error
+        self._used |= changed.keys()
+        while not self._manifest(self.version + 1).create_text(json.dumps(self._tables | changed)):
+            self._catch_up()
         self._tables |= changed
         self.version += 1
 
+    def _catch_up(self) -> None:
+        """Accept what others have committed, provided that no work done here depends on it."""
+        version, tables = self._latest()
+        stale = sorted(name for name in self._used if tables.get(name) != self._tables.get(name))
+        if stale:
+            raise ConcurrentCommit(f"another writer changed {', '.join(stale)} in {self.root}")
+        self.version, self._tables = version, tables
+
     def _write(self, change: Change) -> Draft:
         table, rows = change.table, _conform(change.table, change.rows)
         kept = [] if isinstance(change, Replace) else self._paths(table)
@@ -168,17 +175,19 @@ class Store:
         return [path for path in [*paths, *contents] if basename(path) not in dropped]
 
     def _paths(self, table: Table) -> list[str]:
+        self._used.add(table.name)
         return self._tables.get(table.name, {}).get("paths", [])
 
     def _manifest(self, version: int) -> FilePath:
         return self._root / f"_versions/{version:010d}.json"
 
-    def _latest_version(self) -> int:
+    def _latest(self) -> tuple[int, dict]:
         """Versions count from 1 without gaps, so a few probes replace a long listing."""
         missing = 1
         while self._manifest(missing).exists():
             missing *= 2
-        return bisect_left(range(1, missing), True, key=lambda n: not self._manifest(n).exists())
+        version = bisect_left(range(1, missing), True, key=lambda n: not self._manifest(n).exists())
+        return version, json.loads(self._manifest(version).read_text()) if version else {}
 
 
 def read_tables(spark: SparkSession, location: str, *tables: Table) -> list[DataFrame]:

@@ -9,7 +9,7 @@ from pyspark.sql.streaming import StreamingQuery
 from vestline.jobs.intake import consume
 from vestline.operators.deliveries import Staged, stage_feed
 from vestline.operators.projection import expected_benefits, projectable
-from vestline.operators.scaling import broadcast_if_small, latest_per_key
+from vestline.scaling import broadcast_if_small, latest_per_key
 from vestline.session import materialize
 from vestline.sources.feeds import CONTRACT_FEED
 from vestline.sources.inbox import Inbox

@@ -12,7 +12,7 @@ from vestline.jobs.intake import consume
 from vestline.operators.deliveries import Staged, stage_feed, stage_sheets
 from vestline.operators.fitting import STANDARD_CURVE, CurveSettings, par_vectors, without_curve
 from vestline.operators.reconciliation import column_residuals, verdicts
-from vestline.operators.scaling import latest_per_key
+from vestline.scaling import latest_per_key
 from vestline.session import materialize
 from vestline.sources.feeds import QUOTE_FEED
 from vestline.sources.inbox import Inbox

@@ -172,19 +172,14 @@ MORTALITY_BASIS = Table(
 
 # What the jobs report.
 
-DELIVERIES = Table(
-    "deliveries",
-    {
-        "job": "string",
-        "file_id": "bigint",
-        "path": "string",
-        "arrived_at": "timestamp_ntz",
-        "n_lines": "bigint",
-        "status": "string",
-        "archive_name": "string",
-    },
-    key=["job", "file_id"],
-)
+DELIVERY_COLUMNS = {
+    "file_id": "bigint",
+    "path": "string",
+    "arrived_at": "timestamp_ntz",
+    "n_lines": "bigint",
+    "status": "string",
+    "archive_name": "string",
+}
 REJECTED_COLUMNS = Table(
     "rejected_columns",
     {"file_id": "bigint", "field_no": "int", "region": "string", "reason": "string"},
@@ -281,3 +276,8 @@ MODEL_SCORES = Table(
     {"model": "string", "metric": "string", "n_held_out": "bigint", "error": "double"},
     key=["model"],
 )
+
+
+def deliveries_to(job: str) -> Table:
+    """A job's log of the files it has seen. Each job has its own, so jobs can run side by side."""
+    return Table(f"deliveries_to_{job}", DELIVERY_COLUMNS, key=["file_id"])
