@@ -1,42 +1,53 @@
 """Segments of contracts with similar payment timing."""
 
+import math
+
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.functions import array_to_vector
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from vestline.operators.projection import n_payments
-from vestline.scaling import lookup
+from vestline.scaling import lookup, scalar
 from vestline.session import materialize
 
 FEATURES = ["age_months", "z", "pay_period"]
 
+# No training point weighs more than this share of the portfolio.
+_MAX_POINT_SHARE = 1 / 10_000
+
 
 def segment_contracts(contracts: DataFrame, n_segments: int = 20, seed: int = 1) -> DataFrame:
     """Give each contract with payments a ``cluster`` by k-means on its standardised features.
 
-    The features are small integers, so even a huge portfolio has few distinct combinations.
-    Clustering those, weighted by their counts, has the same objective as clustering the contracts.
+    The features are small integers, so even a huge portfolio has few distinct combinations. The
+    centres are learned from those, weighted by their counts and pooled by year of age.
     """
     paying = contracts.where(n_payments() > 0).select("contract_no", *FEATURES)
-    combinations = materialize(paying.groupBy(*FEATURES).agg(F.count("*").alias("weight")))
-    points = _standardised(combinations)
-    if points is None:
+    combinations = materialize(paying.groupBy(*FEATURES).count())
+    total = scalar(combinations, F.sum("count"))
+    if total is None:
         return paying.withColumn("cluster", F.lit(0))
-    model = KMeans(k=n_segments, weightCol="weight", predictionCol="cluster", seed=seed).fit(points)
-    clusters = lookup(model.transform(points).select(*FEATURES, "cluster"))
-    return paying.join(clusters, FEATURES).select(*paying.columns, "cluster")
-
-
-def _standardised(combinations: DataFrame) -> DataFrame | None:
-    """Add the vector ``features``, scaled over all contracts; None if there are none."""
-    weight = F.col("weight").cast("double")
-    powers = [F.col(name) ** power for name in FEATURES for power in (1, 2)]
-    moments = combinations.agg(*(F.sum(weight * term) / F.sum(weight) for term in powers)).first()
-    if moments[0] is None:
-        return None
-    scaled = [
-        (F.col(name) - mean) / (max(square - mean**2, 0.0) ** 0.5 or 1.0)
-        for name, mean, square in zip(FEATURES, moments[::2], moments[1::2])
-    ]
-    return combinations.withColumn("features", array_to_vector(F.array(*scaled)))
+    share = F.col("count") / total
+    features = _standardised(combinations, share).alias("features")
+    pooled = combinations.groupBy(F.floor(F.col("age_months") / 12), "z", "pay_period").agg(
+        (F.sum(F.col("count") * F.col("age_months")) / F.sum("count")).alias("age_months"),
+        F.sum("count").alias("count"),
+    )
+    # Spark picks starting centres without regard to weights, which would waste them on oddities.
+    # Splitting common combinations into several points gives those their due.
+    copies = F.ceil(share / _MAX_POINT_SHARE).cast("int")
+    weights = F.explode(F.array_repeat(share / copies, copies)).alias("weight")
+    means = KMeans(k=n_segments, weightCol="weight", predictionCol="cluster", seed=seed)
+    model = means.fit(materialize(pooled.select(features, weights)))
+    clusters = model.transform(combinations.select(*FEATURES, features)).drop("features")
+    return paying.join(lookup(clusters), FEATURES).select(*paying.columns, "cluster")
+
+
+def _standardised(combinations: DataFrame, share: Column) -> Column:
+    """The features as a vector, each with mean 0 and variance 1 over all contracts."""
+    means = combinations.agg(*(F.sum(share * F.col(name)) for name in FEATURES)).first()
+    centred = [F.col(name) - mean for name, mean in zip(FEATURES, means)]
+    variances = combinations.agg(*(F.sum(share * value * value) for value in centred)).first()
+    scaled = [value / (math.sqrt(variance) or 1.0) for value, variance in zip(centred, variances)]
+    return array_to_vector(F.array(*scaled))
