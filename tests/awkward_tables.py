@@ -51,6 +51,7 @@ def _quote_lines() -> list[tuple]:
         *csv_file(7, "2026-01-02;CD2;0.02", *malformed),
         *csv_file(8, *quote_texts("2026-01-02", "CD", {3: "0.02", 10: "0.03"})),
         *csv_file(9, *quote_texts("2026-01-02", "CD"), *quote_texts("2026-01-31", "QVSW")),
+        *csv_file(11, "0001-01-01;AB7;0.01", "1582-10-10;AB7;0.01", "9999-12-31;AB7;0.01"),
         *csv_file(10, *quote_texts("2026-01-03", "CD", NEVER_CONVERGING)),
     ]
 

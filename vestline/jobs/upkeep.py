@@ -27,7 +27,7 @@ def set_up(store: Store, existing: Mapping[Table, DataFrame]) -> None:
     """
     store.create(*CORE_TABLES)
     additions = [
-        Append(table, rows.join(store.read(table), table.key, "left_anti"))
+        Append(table, rows.join(store.read(table), table.key, "left_anti").sort(*table.sort_order))
         for table, rows in existing.items()
     ]
     _commit_if_keys_hold(store, additions)
@@ -58,12 +58,8 @@ def table_counts(store: Store, tables: Iterable[Table] = CORE_TABLES) -> DataFra
 
 
 def compact(store: Store, table: Table) -> None:
-    """Rewrite a table that many small loads have scattered, sorted so that scans can skip files.
-
-    Dates come first: reports pick one date, and corrections touch few.
-    """
-    order = sorted(table.key or table.columns, key=lambda name: name != "value_date")
-    store.commit(Replace(table, store.read(table, bookkeeping=True).orderBy(*order)))
+    """Rewrite a table that many small loads have scattered, sorted so that scans can skip files."""
+    store.commit(Replace(table, store.read(table, bookkeeping=True).orderBy(*table.sort_order)))
 
 
 def unused_files(store: Store, table: Table) -> DataFrame:

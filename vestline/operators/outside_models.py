@@ -90,7 +90,7 @@ def compare_benefits(replies: DataFrame, snapshots: DataFrame, basis: DataFrame)
         *CONTRACT_KEY,
         *PROFILE,
         amount.alias("amount"),
-        F.when(n_payments() > 0, amount * total).alias("own_total"),
+        (amount * total).alias("own_total"),
     )
     month = F.col("month")
     is_due = month.between(F.col("first_month"), F.col("last_month"))

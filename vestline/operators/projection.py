@@ -101,14 +101,15 @@ def n_payments() -> Column:
     return F.greatest(F.col("last_month") - F.col("first_month") + 1, F.lit(0))
 
 
-def payment_months() -> Column:
-    """The array of those months. It is only meaningful if there is at least one."""
-    return F.sequence(F.col("first_month").cast("int"), F.col("last_month").cast("int"))
+def payment_months(until: int | None = None) -> Column:
+    """The array of those months, or of the ones up to ``until``; null if there are none."""
+    first, last = F.col("first_month"), F.least("last_month", F.lit(until))
+    return F.when(first <= last, F.sequence(first.cast("int"), last.cast("int")))
 
 
-def by_payment_month(rows: DataFrame) -> DataFrame:
-    """Repeat each row for every ``month`` from its ``first_month`` to its ``last_month``."""
-    return rows.where(n_payments() > 0).withColumn("month", F.explode(payment_months()))
+def by_payment_month(rows: DataFrame, until: int | None = None) -> DataFrame:
+    """Repeat each row for every ``month`` of its ``payment_months``."""
+    return rows.withColumn("month", F.explode(payment_months(until)))
 
 
 def expected_benefits(contracts: DataFrame) -> DataFrame:

@@ -43,8 +43,9 @@ def stress_grid(
         return F.struct(F.lit(percent).alias("mortality_pct"), benefit.alias("benefit"))
 
     spot = F.col("spot_value") + F.col("shift_bps") * F.lit(1 / Decimal(BPS_PER_UNIT))
+    due = guarantees_due(_ending_by(contracts, curve.last_month), ["table_code"])
     return (
-        _with_every_product(guarantees_due(contracts, ["table_code"]), contracts)
+        _with_every_product(due, contracts)
         .groupBy("table_code", "month")
         .agg(F.array(*map(shocked, mortality_percents)).alias("shocks"))
         .join(curve.points, "month", "left")
@@ -150,8 +151,12 @@ def _value(factor: Column) -> Column:
 
 def _totals_within_horizon(contracts: DataFrame, by: Sequence[str]) -> DataFrame:
     """The monthly totals for which a fitted curve has a price."""
-    priced = contracts.withColumn("last_month", F.least("last_month", F.lit(HORIZON_MONTHS)))
-    return monthly_totals(priced, by).select(*by, "month", "benefit")
+    return monthly_totals(_ending_by(contracts, HORIZON_MONTHS), by).select(*by, "month", "benefit")
+
+
+def _ending_by(contracts: DataFrame, month: int) -> DataFrame:
+    """Leave out payments after a curve's last month, which add nothing to a value."""
+    return contracts.withColumn("last_month", F.least("last_month", F.lit(month)))
 
 
 def _with_every_product(monthly: DataFrame, contracts: DataFrame) -> DataFrame:

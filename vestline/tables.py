@@ -41,8 +41,14 @@ class Table:
         """The columns that are not part of the key."""
         return [name for name in self.columns if name not in self.key]
 
+    @property
+    def sort_order(self) -> list[str]:
+        """How to lay rows out in files. Dates come first: reports pick one, and loads touch few."""
+        return sorted(self.key or self.columns, key=lambda name: name != "value_date")
+
     @property
     def stored_columns(self) -> dict[str, str]:
+        """All columns that a store keeps."""
         return {**self.columns, **self.bookkeeping}
 
 
