@@ -7,8 +7,9 @@ from posixpath import basename
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from vestline.filesystem import FilePath
 from vestline.functions.columns import any_null
-from vestline.sources.parquet import read_parquet
+from vestline.sources.parquet import literal_path, no_rows, read_parquet
 from vestline.sources.store import Append, Change, Draft, Replace, Store
 from vestline.tables import CORE_TABLES, Table
 
@@ -67,14 +68,14 @@ def unused_files(store: Store, table: Table) -> DataFrame:
 
     Nothing is deleted here. These files can go once no job or reader that started earlier is left.
     """
-    files = store.spark.read.load(store.root, format="binaryFile", recursiveFileLookup=True)
-    in_use = store.spark.createDataFrame(
-        [(basename(uri),) for uri in store.read(table).inputFiles()], "name string"
-    )
+    spark, folder = store.spark, f"{store.root}/{table.name}"
+    if not FilePath(spark, folder).exists():
+        return no_rows(spark, {"path": "string", "length": "bigint"})
+    in_use = [(basename(uri),) for uri in store.read(table).inputFiles()]
     return (
-        files.where(F.col("path").startswith(f"{store.root}/{table.name}/"))
+        spark.read.load(literal_path(folder), format="binaryFile", recursiveFileLookup=True)
         .select("path", "length", F.col("_metadata.file_name").alias("name"))
-        .join(in_use, "name", "left_anti")
+        .join(spark.createDataFrame(in_use, "name string"), "name", "left_anti")
         .drop("name")
     )
 

@@ -1,5 +1,6 @@
 """Judging delivered files. A file is taken whole or not at all."""
 
+from collections.abc import Sequence
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
@@ -48,9 +49,13 @@ def stage_feed(lines: DataFrame, feed: Feed, strict: bool = False) -> Staged:
     return Staged(files, rows.select("file_id", *feed.key, "values.*"))
 
 
-def stage_sheets(lines: DataFrame) -> Staged:
-    """Validate regulator sheets. ``rows`` has every column; one complete column loads a sheet."""
-    columns = materialize(sheet_columns(lines))
+def stage_sheets(lines: DataFrame, regions: Sequence[str] | None = None) -> Staged:
+    """Validate regulator sheets. ``rows`` has every column, or those of the named ``regions``.
+
+    One complete column among them is enough for a sheet to load.
+    """
+    columns = sheet_columns(lines)
+    columns = materialize(columns.where(F.col("region").isin(*regions)) if regions else columns)
     return Staged(materialize(_sheet_files(lines, columns)), columns)
 
 

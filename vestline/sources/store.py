@@ -31,6 +31,10 @@ class ConcurrentCommit(RuntimeError):
     """Another writer changed a table that this one used. Reopen the store and rerun the job."""
 
 
+class MissingTable(LookupError):
+    """A table that has to be loaded first is not in the store."""
+
+
 @dataclass(frozen=True)
 class Append:
     """Add rows to a table."""
@@ -81,6 +85,9 @@ class Store:
         self.version, self._tables = self._latest()
         self._used: set[str] = set()
 
+    def __contains__(self, table: Table) -> bool:
+        return table.name in self._tables
+
     @property
     def root(self) -> str:
         return str(self._root)
@@ -90,10 +97,16 @@ class Store:
         return Store(self.spark, self.root)
 
     def read(self, table: Table, bookkeeping: bool = False) -> DataFrame:
-        """A table's rows. Later commits do not change what the DataFrame returns."""
+        """A table's rows, none if it does not exist yet. Later commits leave the result alone."""
         columns = table.stored_columns if bookkeeping else table.columns
         return read_parquet(self.spark, columns, self._paths(table))
 
+    def require(self, table: Table) -> DataFrame:
+        """Read a table whose absence would make a result silently wrong, such as a setting."""
+        if table not in self:
+            raise MissingTable(f"the store {self.root} has no table {table.name}")
+        return self.read(table)
+
     def create_views(self) -> list[str]:
         """Offer every table to Spark SQL as a temporary view, and return their names."""
         for name, entry in self._tables.items():
@@ -102,7 +115,7 @@ class Store:
 
     def create(self, *tables: Table) -> None:
         """Create the namespace and those of the tables that are missing."""
-        self.publish(*(Draft(table) for table in tables if table.name not in self._tables))
+        self.publish(*(Draft(table) for table in tables if table not in self))
 
     def commit(self, *changes: Change) -> None:
         """Apply changes to different tables, so that all become visible at once or none does."""
@@ -196,8 +209,9 @@ class Store:
 def read_tables(spark: SparkSession, location: str, *tables: Table) -> list[DataFrame]:
     """Read tables from one version of a store, or from a plain folder if that is what it is."""
     store = Store(spark, location)
-    source = store if store.version else TableFolder(spark, location)
-    return [source.read(table) for table in tables]
+    if not store.version:
+        return [TableFolder(spark, location).read(table) for table in tables]
+    return [store.require(table) for table in tables]
 
 
 def scratch_store(source: TableFolder, *tables: Table) -> Store:
