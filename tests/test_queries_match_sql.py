@@ -13,7 +13,9 @@ STATEMENTS = sql_statements()
 
 @pytest.mark.parametrize("name", STATEMENTS)
 def test_query_matches_its_sql(spark, folder, name):
-    assert_same_rows(QUERIES[name](spark, folder).toArrow(), run_sql(STATEMENTS[name], folder))
+    expected = run_sql(STATEMENTS[name], folder)
+    assert expected.num_rows > 0
+    assert_same_rows(QUERIES[name](spark, folder).toArrow(), expected)
 
 
 @pytest.mark.parametrize("name", QUERIES)

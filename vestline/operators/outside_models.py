@@ -74,9 +74,12 @@ def compare_curves(
 
 
 def snapshots_asked_about(snapshots: DataFrame, replies: DataFrame) -> DataFrame:
-    """The few snapshots that checkpointed replies belong to, found without shuffling the rest."""
-    keys = broadcast_if_small(replies.select(*CONTRACT_KEY))
-    return snapshots.join(keys, CONTRACT_KEY, "left_semi")
+    """The snapshots of the few contracts with checkpointed replies, so the rest need no shuffle.
+
+    Dates are left to the next join, because probing by one integer is several times faster.
+    """
+    numbers = broadcast_if_small(replies.select("contract_no"))
+    return snapshots.join(numbers, "contract_no", "left_semi")
 
 
 def compare_benefits(replies: DataFrame, snapshots: DataFrame, basis: DataFrame) -> DataFrame:
@@ -84,13 +87,9 @@ def compare_benefits(replies: DataFrame, snapshots: DataFrame, basis: DataFrame)
 
     Replies meet their snapshots before any month is expanded, so no month is shuffled.
     """
-    amount = F.col("guarantee").cast("double")
     total = F.aggregate(payment_months(), F.lit(0.0), lambda so_far, at: so_far + survival(at))
     ours = projectable(snapshots_asked_about(snapshots, replies), basis).select(
-        *CONTRACT_KEY,
-        *PROFILE,
-        amount.alias("amount"),
-        (amount * total).alias("own_total"),
+        *CONTRACT_KEY, *PROFILE, F.col("guarantee").cast("double").alias("amount")
     )
     month = F.col("month")
     is_due = month.between(F.col("first_month"), F.col("last_month"))
@@ -98,6 +97,7 @@ def compare_benefits(replies: DataFrame, snapshots: DataFrame, basis: DataFrame)
     return (
         spread(replies, *CONTRACT_KEY)
         .join(ours, CONTRACT_KEY, "left")
+        .withColumn("own_total", F.col("amount") * total)
         .select("*", F.inline_outer("payments"))
         .groupBy(*CONTRACT_KEY, "month")
         .agg(
