@@ -137,6 +137,7 @@ def _contract_snapshots() -> list[tuple]:
         snapshot(15, "2021-01-31", birth_date="1960-01-31", guarantee="12345678901234.567891"),
         snapshot(16, "2021-01-31", birth_date="1959-12-01"),
         snapshot(17, birth_date="1990-05-05", pay_period=20),
+        snapshot(18, guarantee="100.000001"),
     ]
 
 
@@ -195,7 +196,7 @@ def _curve_replies() -> list[tuple]:
         usable.replace("[1, 0.9]", "1"),
         usable.replace("rfr", "RFR"),
     ]
-    bodies = [("ZZ", usable.replace("0.9", "0.8")), ("ZZ", usable), ("QVSW", usable)]
+    bodies = [("ZZ", usable), ("ZZ", usable.replace("0.9", "0.8")), ("QVSW", usable)]
     bodies += [("ZZ", body) for body in unusable]
     bodies += [("YY", json.dumps({"alpha": 1, "rfr": [0.5] * 1900, "price": [0.5] * 1850}))]
     bodies += [("XX", '{"alpha": 1, "rfr": [], "price": [1]}')]
