@@ -230,9 +230,11 @@ def test_faults_are_judged_by_what_is_normal_for_the_market(spark):
             rounded = {tenor: f"{rate:.5f}" for tenor, rate in rates.items()}
             rows += quote_set(f"2025-02-{day:02d}", swap_id, rounded)
     rows += quote_set("2025-02-01", "THIN", {2: "0.05", 3: None})
+    rows += quote_set("2025-02-01", "NEW", {2: "0.05", 3: "5.0", 5: "0.05"})
     scores = score_quote_sets(frame(spark, tables.SWAP_QUOTES, rows))
-    assert scores.dropna().count() == 57
+    assert scores.dropna().count() == 58
     assert tuples(scores.where("suspect"), "value_date", "swap_id", "signal", "affects_curve") == [
+        ("2025-02-01", "NEW", "shape", True),
         ("2025-02-10", "STEEP", "kink", False),
         ("2025-02-20", "FLAT", "move", True),
     ]

@@ -83,19 +83,16 @@ def _signals(quotes: DataFrame) -> DataFrame:
 
 
 def _norms(signals: DataFrame) -> DataFrame:
-    """The usual ``centre`` and ``scale`` of each signal; thin markets borrow the others' scale."""
+    """The usual ``centre`` and ``scale`` of each signal. Thin markets are held to the others'."""
     quartiles = F.percentile_approx("bps", [0.25, 0.5, 0.75], _QUARTILE_ACCURACY)
-    own = materialize(
-        signals.groupBy(*_NORM_KEY).agg(
-            F.when(F.count("*") >= MIN_HISTORY, F.count("*")).otherwise(0).alias("weight"),
-            quartiles[1].alias("centre"),
-            ((quartiles[2] - quartiles[0]) / _QUARTILE_RANGE_PER_SIGMA).alias("own_scale"),
-        )
-    )
-    weight = F.col("weight")
-    pooled = own.groupBy("tenor", "signal").agg(
-        F.percentile_approx(F.when(weight > 0, F.col("own_scale")), 0.5).alias("pooled_scale")
+    sigma = (quartiles[2] - quartiles[0]) / _QUARTILE_RANGE_PER_SIGMA
+    norm = F.struct(quartiles[1].alias("centre"), sigma.alias("scale"))
+    own = signals.groupBy(*_NORM_KEY).agg(F.count("*").alias("n"), norm.alias("own"))
+    pooled = signals.groupBy("tenor", "signal").agg(norm.alias("pooled"))
+    weight = F.when(F.col("n") >= MIN_HISTORY, F.col("n")).otherwise(0)
+    blend = weight * F.col("own.scale") + PRIOR_WEIGHT * F.col("pooled.scale")
+    return own.join(pooled, ["tenor", "signal"]).select(
+        *_NORM_KEY,
+        F.when(weight > 0, F.col("own.centre")).otherwise(F.col("pooled.centre")).alias("centre"),
+        F.greatest(blend / (weight + PRIOR_WEIGHT), F.lit(MIN_SCALE_BPS)).alias("scale"),
     )
-    blend = weight * F.col("own_scale") + PRIOR_WEIGHT * F.coalesce("pooled_scale", "own_scale")
-    scale = F.greatest(blend / (weight + PRIOR_WEIGHT), F.lit(MIN_SCALE_BPS))
-    return own.join(pooled, ["tenor", "signal"]).select(*_NORM_KEY, "centre", scale.alias("scale"))

@@ -7,7 +7,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DataType, StringType, StructType
 
-from vestline.session import materialize
+from vestline.session import is_local, materialize
 
 MAX_BROADCAST_BYTES = 64 * 2**20
 MAX_ROWS_PER_WINDOW = 1_000_000
@@ -54,9 +54,13 @@ def scalar(rows: DataFrame, aggregate: Column):
 
 
 def cluster_width(spark: SparkSession) -> int:
-    """How many tasks keep the cluster busy: its cores, or the shuffle partitions if set higher."""
-    configured = spark.conf.get("spark.sql.shuffle.partitions", None)
-    return max(spark.sparkContext.defaultParallelism, int(configured or 0))
+    """How many tasks keep the cluster busy: its cores, or its shuffle partitions if more.
+
+    A cluster may still be growing, so there even Spark's default number of partitions counts.
+    """
+    setting = "spark.sql.shuffle.partitions"
+    partitions = spark.conf.get(setting, "1") if is_local(spark) else spark.conf.get(setting)
+    return max(spark.sparkContext.defaultParallelism, int(partitions))
 
 
 def tasks_for(spark: SparkSession, n_rows: int) -> int:
