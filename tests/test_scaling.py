@@ -10,6 +10,8 @@ from tests.comparing import assert_same_rows, run_sql
 from vestline import scaling
 from vestline.plans import contracts, curves, feeds, liabilities
 from vestline.plans.catalogue import named_queries, sql_statements
+from vestline.sources.parquet import TableFolder
+from vestline.tables import CURVE_POINTS
 
 
 @pytest.fixture
@@ -57,6 +59,15 @@ def test_a_side_is_broadcast_by_its_measured_size(spark, plan_of, monkeypatch):
     assert "SortMergeJoin" in join_with(20_000)
 
 
+def test_the_range_of_the_wanted_keys_reaches_the_scan(spark, sample, plan_of):
+    points = TableFolder(spark, sample).read(CURVE_POINTS)
+    found = scaling.matching(points, spark.range(70, 75, 2).toDF("projection_id"))
+    plan = plan_of(found)
+    assert "GreaterThanOrEqual(projection_id,70), LessThanOrEqual(projection_id,74)" in plan
+    assert tuples(found) == tuples(points.where("projection_id IN (70, 72, 74)"))
+    assert scaling.matching(points, spark.range(0).toDF("projection_id")).isEmpty()
+
+
 def test_a_hot_key_is_split_when_the_lookup_is_too_large(spark, plan_of, configure, monkeypatch):
     monkeypatch.setattr(scaling, "MAX_BROADCAST_BYTES", 0)
     configure(

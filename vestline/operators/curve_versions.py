@@ -30,8 +30,10 @@ def current_headers(headers: DataFrame) -> DataFrame:
 
 def next_projection_id(headers: DataFrame, points: DataFrame) -> int:
     """The first unused id. Points that lost their header still reserve theirs."""
-    ids = headers.select("projection_id").unionByName(points.select("projection_id"))
-    return scalar(ids, F.coalesce(F.max("projection_id") + 1, F.lit(0)))
+    last = scalar(headers, F.max("projection_id"))
+    # With this filter, the Parquet footers normally show that no point needs reading.
+    beyond = points if last is None else points.where(F.col("projection_id") > last)
+    return scalar(beyond, F.coalesce(F.max("projection_id"), F.lit(last), F.lit(-1))) + 1
 
 
 def under_paired_swap_id(regulator_rows: DataFrame, pairs: DataFrame) -> DataFrame:

@@ -10,7 +10,7 @@ from vestline.functions.mortality import survival
 from vestline.operators.curve_versions import current_headers
 from vestline.operators.fitting import STANDARD_CURVE, CurveSettings, fitted_curve, with_largest_gap
 from vestline.operators.projection import PROFILE, n_payments, payment_months, projectable
-from vestline.scaling import broadcast_if_small, spread
+from vestline.scaling import matching, spread
 from vestline.session import materialize
 from vestline.sources.replies import (
     decode_benefit_replies,
@@ -78,8 +78,7 @@ def snapshots_asked_about(snapshots: DataFrame, replies: DataFrame) -> DataFrame
 
     Dates are left to the next join, because probing by one integer is several times faster.
     """
-    numbers = broadcast_if_small(replies.select("contract_no"))
-    return snapshots.join(numbers, "contract_no", "left_semi")
+    return matching(snapshots, replies.select("contract_no"))
 
 
 def compare_benefits(replies: DataFrame, snapshots: DataFrame, basis: DataFrame) -> DataFrame:

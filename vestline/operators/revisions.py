@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from vestline.functions.columns import labels_that_apply
 from vestline.functions.rates import gap_in_bps
 from vestline.operators.deliveries import Staged
-from vestline.scaling import broadcast_if_small, latest_per_key, lookup, with_neighbours
+from vestline.scaling import latest_per_key, lookup, matching, with_neighbours
 from vestline.session import materialize
 from vestline.sources.sheets import complete_columns
 from vestline.tables import (
@@ -63,8 +63,7 @@ def contract_load_preview(delivered: DataFrame, snapshots: DataFrame) -> DataFra
     """What loading would do to each delivered key, and which attributes it would overwrite."""
     attributes = CONTRACT_SNAPSHOTS.attributes
     winners = materialize(latest_per_key(delivered, CONTRACT_KEY, ["file_id"]))
-    keys = broadcast_if_small(winners.select(*CONTRACT_KEY))
-    stored = snapshots.join(keys, CONTRACT_KEY, "left_semi").select(
+    stored = matching(snapshots, winners.select(*CONTRACT_KEY)).select(
         *CONTRACT_KEY, F.struct(*attributes).alias("stored")
     )
     is_stored = F.col("stored").isNotNull()

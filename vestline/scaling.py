@@ -30,9 +30,29 @@ def broadcast_if_small(rows: DataFrame) -> DataFrame:
     Beyond ``MAX_BROADCAST_BYTES`` the join is a sort-merge, whose hot keys adaptive execution
     splits. Deciding up front spares the large side a shuffle whenever the other turns out small.
     """
-    row_bytes = 16 + sum(_bytes(F.col(column.name), column.dataType) for column in rows.schema)
-    total = scalar(rows, F.sum(row_bytes)) or 0
-    return rows.hint("broadcast" if total <= MAX_BROADCAST_BYTES else "merge")
+    return _for_join(rows, scalar(rows, _total_bytes(rows)))
+
+
+def matching(rows: DataFrame, keys: DataFrame) -> DataFrame:
+    """The rows that agree with one of ``keys``, which should be cheap to read twice.
+
+    The keys are broadcast if they measure small. Their range goes into the scan as well, so that
+    looking up recent ids or dates skips the rest of a long history.
+    """
+    # The bounds travel as text, because very old dates do not survive the trip through Python.
+    bounds = (F.array(F.min(name), F.max(name)).cast("array<string>") for name in keys.columns)
+    n_bytes, *ranges = keys.agg(_total_bytes(keys), *bounds).first()
+    for (name, data_type), ends in zip(keys.dtypes, ranges):
+        rows = rows.where(F.col(name).between(*(F.lit(end).cast(data_type) for end in ends)))
+    return rows.join(_for_join(keys, n_bytes), keys.columns, "left_semi")
+
+
+def _for_join(rows: DataFrame, n_bytes: int | None) -> DataFrame:
+    return rows.hint("broadcast" if (n_bytes or 0) <= MAX_BROADCAST_BYTES else "merge")
+
+
+def _total_bytes(rows: DataFrame) -> Column:
+    return F.sum(16 + sum(_bytes(F.col(column.name), column.dataType) for column in rows.schema))
 
 
 def _bytes(value: Column, data_type: DataType) -> Column:

@@ -12,16 +12,15 @@ from bisect import bisect_left
 from collections.abc import Sequence
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
-from functools import reduce
 from posixpath import basename, dirname
 from urllib.parse import unquote
 
 from pyspark import inheritable_thread_target
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from vestline.filesystem import FilePath
-from vestline.scaling import broadcast_if_small
+from vestline.scaling import broadcast_if_small, matching
 from vestline.session import materialize, scratch_folder
 from vestline.sources.parquet import TableFolder, read_parquet
 from vestline.tables import Table
@@ -166,20 +165,18 @@ class Store:
         return Draft(table, kept, [folder])
 
     def _remove(self, table: Table, keys: DataFrame) -> tuple[list[str], DataFrame]:
-        """Return the paths that hold none of ``keys``, and the remaining rows of the others.
-
-        The search reads only key columns, and skips what Parquet's statistics put out of range.
-        """
-        doomed = broadcast_if_small(keys.toDF(*(f"doomed_{name}" for name in keys.columns)))
-        equal = F.equal_null if table.nullable_key else operator.eq
-        match = [equal(F.col(name), F.col(f"doomed_{name}")) for name in keys.columns]
-        stored = self.read(table)
+        """Return the paths that hold none of ``keys``, and the remaining rows of the others."""
+        hits = self.read(table).select(*keys.columns, "_metadata.file_path")
         if not table.nullable_key:
-            stored = stored.where(_within_bounds_of(keys))
-        hits = stored.select(*keys.columns, "_metadata.file_path").join(doomed, match, "left_semi")
+            hits = matching(hits, keys)
         touched = [unquote(uri) for (uri,) in hits.select("file_path").distinct().collect()]
         rows = read_parquet(self.spark, table.stored_columns, touched)
-        return self._paths_without(table, touched), rows.join(doomed, match, "left_anti")
+        if touched:
+            doomed = broadcast_if_small(keys.toDF(*(f"doomed_{name}" for name in keys.columns)))
+            equal = F.equal_null if table.nullable_key else operator.eq
+            match = [equal(F.col(name), F.col(f"doomed_{name}")) for name in keys.columns]
+            rows = rows.join(doomed, match, "left_anti")
+        return self._paths_without(table, touched), rows
 
     def _paths_without(self, table: Table, files: list[str]) -> list[str]:
         """A folder that loses some files is listed by its other files from then on."""
@@ -224,16 +221,6 @@ def scratch_store(source: TableFolder, *tables: Table) -> Store:
     return store
 
 
-def _within_bounds_of(keys: DataFrame) -> Column:
-    # The bounds travel as text, because very old dates do not survive the trip through Python.
-    bounds = (F.array(F.min(name), F.max(name)).cast("array<string>") for name in keys.columns)
-    ranges = (
-        F.col(name).between(*(F.lit(bound).cast(data_type) for bound in pair))
-        for (name, data_type), pair in zip(keys.dtypes, keys.agg(*bounds).first())
-    )
-    return reduce(operator.and_, ranges)
-
-
 def _conform(table: Table, rows: DataFrame) -> DataFrame:
     absent = {name: F.lit(None) for name in table.bookkeeping if name not in rows.columns}
     typed = [F.col(name).cast(data_type) for name, data_type in table.stored_columns.items()]

@@ -9,7 +9,7 @@ from pyspark.sql.streaming import StreamingQuery
 from vestline.jobs.intake import consume
 from vestline.operators.deliveries import Staged, stage_feed
 from vestline.operators.projection import expected_benefits, projectable
-from vestline.scaling import broadcast_if_small, latest_per_key
+from vestline.scaling import latest_per_key, matching
 from vestline.session import materialize
 from vestline.sources.feeds import CONTRACT_FEED
 from vestline.sources.inbox import Inbox
@@ -46,8 +46,7 @@ def _reproject(store: Store, inbox: Inbox, basis: DataFrame) -> None:
 
 def _newly_governing(delivered: DataFrame, governing: DataFrame) -> DataFrame:
     candidates = materialize(latest_per_key(delivered, ["contract_no"], _RANK))
-    mentioned = broadcast_if_small(candidates.select("contract_no"))
-    holders = governing.join(mentioned, "contract_no", "left_semi").select(
+    holders = matching(governing, candidates.select("contract_no")).select(
         "contract_no", F.struct(*_RANK).alias("held")
     )
     return (
