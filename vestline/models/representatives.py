@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from vestline.functions.mortality import HAZARD, survival
-from vestline.functions.rates import HORIZON_YEARS
+from vestline.functions.rates import HORIZON_MONTHS, HORIZON_YEARS
 from vestline.operators.projection import PROFILE, by_payment_month, n_payments
 from vestline.scaling import scalar
 from vestline.session import materialize
@@ -63,7 +63,7 @@ def yearly_benefits(representatives: DataFrame) -> DataFrame:
     """The weighted benefits of projectable representatives in each year of the horizon."""
     benefit = F.col("weight") * F.col("guarantee") * survival(F.col("month"))
     totals = (
-        by_payment_month(representatives)
+        by_payment_month(representatives, until=HORIZON_MONTHS - 1)
         .groupBy((F.col("month") / 12).cast("int").alias("year"))
         .agg(F.sum(benefit).alias("benefit"))
     )

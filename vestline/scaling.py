@@ -74,13 +74,11 @@ def scalar(rows: DataFrame, aggregate: Column):
 
 
 def cluster_width(spark: SparkSession) -> int:
-    """How many tasks keep the cluster busy: its cores, or its shuffle partitions if more.
-
-    A cluster may still be growing, so there even Spark's default number of partitions counts.
-    """
-    setting = "spark.sql.shuffle.partitions"
-    partitions = spark.conf.get(setting, "1") if is_local(spark) else spark.conf.get(setting)
-    return max(spark.sparkContext.defaultParallelism, int(partitions))
+    """How many tasks keep all cores busy. A cluster may still grow, so it may get more."""
+    cores = spark.sparkContext.defaultParallelism
+    if is_local(spark):
+        return cores
+    return max(cores, int(spark.conf.get("spark.sql.shuffle.partitions")))
 
 
 def tasks_for(spark: SparkSession, n_rows: int) -> int:
