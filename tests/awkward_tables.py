@@ -51,8 +51,10 @@ def _quote_lines() -> list[tuple]:
         *csv_file(7, "2026-01-02;CD2;0.02", *malformed),
         *csv_file(8, *quote_texts("2026-01-02", "CD", {3: "0.02", 10: "0.03"})),
         *csv_file(9, *quote_texts("2026-01-02", "CD"), *quote_texts("2026-01-31", "QVSW")),
-        *csv_file(11, "0001-01-01;AB7;0.01", "1582-10-10;AB7;0.01", "9999-12-31;AB7;0.01"),
         *csv_file(10, *quote_texts("2026-01-03", "CD", NEVER_CONVERGING)),
+        *csv_file(11, "0001-01-01;AB7;0.01", "1582-10-10;AB7;0.01", "9999-12-31;AB7;0.01"),
+        *csv_file(12, *quote_texts("2026-01-03", "CD", NEVER_CONVERGING)),
+        *csv_file(13, *reversed(quote_texts("2026-01-03", "CD", NEVER_CONVERGING))),
     ]
 
 
@@ -138,6 +140,8 @@ def _contract_snapshots() -> list[tuple]:
         snapshot(16, "2021-01-31", birth_date="1959-12-01"),
         snapshot(17, birth_date="1990-05-05", pay_period=20),
         snapshot(18, guarantee="100.000001"),
+        *(snapshot(19, f"2023-{month:02d}-15") for month in (1, 2, 3, 6, 9)),
+        snapshot(19, "2023-09-30"),
     ]
 
 

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from vestline.functions.codes import ticker_swap_id, ticker_tenor
 from vestline.functions.columns import any_null
-from vestline.scaling import broadcast_if_small
+from vestline.scaling import broadcast_if_small, lookup
 from vestline.session import materialize
 from vestline.sources.feeds import (
     CONTRACT_FEED,
@@ -71,6 +71,29 @@ def delivery_statuses(
     return quotes.unionByName(contracts).unionByName(sheets.withColumn("feed", F.lit("sheets")))
 
 
+def resent_files(lines: DataFrame) -> DataFrame:
+    """Each file whose whole text came before, with the file that first had it.
+
+    Files are compared by a 128-bit fingerprint that is combined from their lines in any order, so
+    no file is put together in one task.
+    """
+    fingerprint = ["n_lines", "upper", "lower"]
+    files = materialize(
+        lines.groupBy("file_id").agg(
+            F.max("arrived_at").alias("arrived_at"),
+            F.count("*").alias("n_lines"),
+            F.bit_xor(F.xxhash64("line_no", "line")).alias("upper"),
+            F.bit_xor(F.xxhash64("line", "line_no")).alias("lower"),
+        )
+    )
+    originals = files.groupBy(*fingerprint).agg(F.min("file_id").alias("original_file_id"))
+    return (
+        files.join(lookup(originals), fingerprint)
+        .where(F.col("file_id") > F.col("original_file_id"))
+        .select("file_id", "arrived_at", "n_lines", "original_file_id")
+    )
+
+
 def line_faults(lines: DataFrame, feed: Feed) -> DataFrame:
     """Each malformed line with its first fault, for the sender who has to correct the file."""
     return (

@@ -109,6 +109,31 @@ def missing_from_valuation(snapshots: DataFrame) -> DataFrame:
     )
 
 
+def reporting_gaps(snapshots: DataFrame) -> DataFrame:
+    """The stretches in which a contract skipped reports, judged by its own rhythm.
+
+    Its rhythm is its most frequent interval in months, the shortest on a tie, provided that
+    interval occurred more than once.
+    """
+    contract, months = Window.partitionBy("contract_no"), F.col("months")
+    usual = F.col("usual_months")
+    interval = month_number(F.col("next_report")) - month_number(F.col("last_report"))
+    return (
+        snapshots.select(
+            "contract_no",
+            F.col("value_date").alias("last_report"),
+            F.lead("value_date").over(_history()).alias("next_report"),
+        )
+        .withColumn("months", interval)
+        .where(months > 0)
+        .withColumn("usual_months", F.mode(months, deterministic=True).over(contract))
+        .withColumn("n_usual", F.count_if(months == usual).over(contract))
+        .where((F.col("n_usual") > 1) & (months > usual))
+        .withColumn("n_missed", F.ceil(months / usual) - 1)
+        .drop("months", "n_usual")
+    )
+
+
 def exceptions(snapshots: DataFrame, basis: DataFrame) -> DataFrame:
     """One row for each thing that looks wrong about a snapshot."""
 

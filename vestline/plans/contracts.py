@@ -32,6 +32,11 @@ def contracts_left_out(spark: SparkSession, location: str) -> DataFrame:
     return portfolio.missing_from_valuation(*read_tables(spark, location, CONTRACT_SNAPSHOTS))
 
 
+def contract_reporting_gaps(spark: SparkSession, location: str) -> DataFrame:
+    """Reports that contracts skipped, which leaves them out of those dates' totals."""
+    return portfolio.reporting_gaps(*read_tables(spark, location, CONTRACT_SNAPSHOTS))
+
+
 def contract_exceptions(spark: SparkSession, location: str) -> DataFrame:
     """Snapshots that cannot be projected or look wrong, with the reasons."""
     return portfolio.exceptions(*read_tables(spark, location, CONTRACT_SNAPSHOTS, MORTALITY_BASIS))

@@ -1,5 +1,7 @@
 """Reports on what arrives from outside: delivered files and model replies."""
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -65,6 +67,16 @@ def delivery_log(spark: SparkSession, location: str) -> DataFrame:
     return deliveries.delivery_statuses(*feeds)
 
 
+def resent_deliveries(spark: SparkSession, location: str) -> DataFrame:
+    """Files that were sent again, and so undo any correction that came in between."""
+    feeds = {"quotes": QUOTE_LINES, "contracts": CONTRACT_LINES, "sheets": SHEET_LINES}
+    resent = (
+        deliveries.resent_files(lines).select(F.lit(feed).alias("feed"), "*")
+        for feed, lines in zip(feeds, read_tables(spark, location, *feeds.values()))
+    )
+    return reduce(DataFrame.union, resent)
+
+
 def quote_merge_audit(spark: SparkSession, location: str) -> DataFrame:
     """How many quotes each valid file inserts, changes or merely repeats."""
     lines, quotes = read_tables(spark, location, QUOTE_LINES, SWAP_QUOTES)
