@@ -24,9 +24,23 @@ class FilePath:
     def __truediv__(self, name: str) -> "FilePath":
         return FilePath(self._spark, f"{self}/{name}")
 
+    @property
+    def name(self) -> str:
+        return self._path.getName()
+
     def exists(self) -> bool:
         return self._system.exists(self._path)
 
+    def children(self) -> list["FilePath"]:
+        statuses = self._system.listStatus(self._path)
+        return [FilePath(self._spark, status.getPath().toString()) for status in statuses]
+
+    def rename(self, name: str) -> None:
+        """Give the file another name within its folder."""
+        target = FilePath(self._spark, self._path.getParent().toString()) / name
+        if target.exists() or not self._system.rename(self._path, target._path):
+            raise OSError(f"could not rename {self} to {name}")
+
     def read_text(self) -> str:
         stream = self._system.open(self._path)
         try:
