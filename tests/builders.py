@@ -1,6 +1,7 @@
 """Building small tables and files for tests. Dates and decimals may be given as text."""
 
 import datetime
+import os
 from collections.abc import Iterable, Mapping, Sequence
 from pathlib import Path
 
@@ -62,6 +63,16 @@ def deliver(spark: SparkSession, folder: Path, rows: Iterable[Sequence]) -> Line
     return LineTable(spark, str(folder))
 
 
+def write_csv(path: Path, day: int, *data_lines: str, line_end: str = "\n") -> None:
+    """Move a complete file into place, as if it had been written at noon of a day in January."""
+    path.parent.mkdir(parents=True, exist_ok=True)
+    hidden = path.with_name(f".{path.name}")
+    hidden.write_bytes(line_end.join(["any header", *data_lines, ""]).encode())
+    noon = datetime.datetime(2026, 1, day, 12, tzinfo=datetime.timezone.utc).timestamp()
+    os.utime(hidden, (noon, noon))
+    hidden.replace(path)
+
+
 def tuples(rows: DataFrame, *columns: str) -> list[tuple]:
     """Sorted rows, with dates as text and decimals as floats for short expectations."""
     rows = rows.select(*columns) if columns else rows

@@ -7,7 +7,7 @@ from pathlib import Path
 import pytest
 
 from tests import awkward_tables
-from tests.builders import write_tables
+from tests.builders import tuples, write_tables
 from vestline.session import build_session
 from vestline.sources.store import Store
 
@@ -91,3 +91,16 @@ def configure(spark):
     yield apply
     for name in changed:
         spark.conf.unset(name)
+
+
+@pytest.fixture
+def ask(spark, tmp_path):
+    """Run a named query on the tables given by keyword, all others being empty."""
+
+    def run(query, *columns, **rows):
+        contents = {table: rows.pop(table.name, []) for table in awkward_tables.CONTENTS}
+        assert not rows
+        found = tuples(query(spark, write_tables(tmp_path, contents)), *columns)
+        return [tuple(pytest.approx(v) if isinstance(v, float) else v for v in r) for r in found]
+
+    return run

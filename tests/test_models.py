@@ -1,5 +1,6 @@
 """Estimates and learned models, judged by their error bounds and held-out accuracy."""
 
+import json
 from bisect import bisect_left, bisect_right
 
 import numpy as np
@@ -7,13 +8,18 @@ import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
-from tests.builders import frame, quote_set, tuples
+from tests.builders import fill, frame, quote_set, snapshot, tuples
 from tests.comparing import run_sql
 from vestline import tables
 from vestline.jobs import learning
 from vestline.models import benefits, imputation
+from vestline.models.representatives import (
+    TooFewRepresentatives,
+    choose_representatives,
+    yearly_benefits,
+)
 from vestline.models.suspect_quotes import score_quote_sets
-from vestline.operators.projection import expected_benefits, latest_portfolio
+from vestline.operators.projection import expected_benefits, latest_portfolio, projectable
 from vestline.plans import contracts, curves, quotes, trial_runs
 from vestline.plans.catalogue import with_views
 from vestline.session import materialize
@@ -89,13 +95,51 @@ def test_few_representatives_still_stand_for_every_contract(spark, sample, limit
     given = TableFolder(spark, sample)
     store = scratch_store(given, tables.CONTRACT_SNAPSHOTS)
     basis = given.read(tables.MORTALITY_BASIS)
-    learning.store_representatives(store, basis, limit)
+    learning.store_representatives(store, basis, limit, max_error=np.inf)
     chosen = fetch(store.read(tables.REPRESENTATIVE_CONTRACTS))
     portfolio = latest_portfolio(given.read(tables.CONTRACT_SNAPSHOTS), basis)
     assert len(chosen) <= limit and (chosen.weight > 0).all()
     assert chosen.n_contracts.sum() == portfolio.contracts.count()
 
 
+@pytest.mark.parametrize(
+    "changes",
+    [
+        {"pay_period": "int(1 + contract_no % 40)"},
+        {"pay_period": "int(1 + contract_no % 50)"},
+        {
+            "pay_period": "int(1 + contract_no % 50)",
+            "guarantee": "IF(hash(contract_no) > 0, guarantee, -guarantee)",
+        },
+    ],
+    ids=["to_40_years", "to_50_years", "mixed_signs"],
+)
+def test_representatives_of_a_varied_portfolio_stay_within_one_percent(spark, data_dir, changes):
+    given = TableFolder(spark, str(data_dir / "sf0.1"))
+    varied = {name: F.expr(formula) for name, formula in changes.items()}
+    snapshots = given.read(tables.CONTRACT_SNAPSHOTS).withColumns(varied)
+    basis = given.read(tables.MORTALITY_BASIS)
+    portfolio = latest_portfolio(snapshots, basis).contracts
+    chosen = materialize(choose_representatives(portfolio))
+    ladder = fetch(yearly_benefits(projectable(chosen, basis))).sort_values("year")
+
+    years = expected_benefits(portfolio).groupBy(F.floor(F.col("month") / 12)).sum("benefit")
+    exact = pd.Series(dict(years.collect())).reindex(range(150), fill_value=0)
+    assert chosen.where("weight > 0").count() == ladder.n_representatives.max() <= 5_000
+    np.testing.assert_allclose(ladder.benefit, exact, rtol=0, atol=0.01 * exact.abs().max())
+
+
+def test_representatives_are_refined_until_they_keep_the_bound_or_are_refused(spark, sample):
+    given = TableFolder(spark, sample)
+    store = scratch_store(given, tables.CONTRACT_SNAPSHOTS)
+    basis = given.read(tables.MORTALITY_BASIS)
+    with pytest.raises(TooFewRepresentatives, match="3 representatives miss year"):
+        learning.store_representatives(store, basis, limit=3)
+    assert tables.REPRESENTATIVE_CONTRACTS not in store.reopen()
+    learning.store_representatives(store, basis, limit=400)
+    assert 0 < store.read(tables.REPRESENTATIVE_CONTRACTS).count() <= 400
+
+
 def test_move_factors_are_the_principal_components(spark, sample):
     statement = "-- Uses: liquid_sets\nFROM liquid_sets WHERE len(tenors) = 4 ORDER BY value_date"
     moves = []
@@ -153,6 +197,35 @@ def test_imputation_is_accurate_on_the_held_out_month_and_says_so(spark, sample)
     ]
 
 
+def test_what_the_training_limits_do_is_reported(store):
+    rows = []
+    for day in range(1, 11):
+        rates = {2: "0.02", 3: "0.5" if day == 1 else f"0.020{day - 1}", 4: f"0.021{day - 1}"}
+        rows += quote_set(f"2025-01-{day:02d}", "AB", rates)
+    fill(store, {tables.SWAP_QUOTES: rows + quote_set("2025-02-01", "AB", {9: "0.02"})})
+
+    def exceptions(**limits):
+        learning.train_quote_imputation(store, imputation.TrainingLimits(**limits))
+        listed = store.read(tables.IMPUTATION_EXCEPTIONS).where("tenor = 3")
+        return tuples(listed, "implausible", "fell_back")
+
+    assert exceptions(min_examples=10) == [(False, True)] * 9 + [(True, True)]
+    assert exceptions(min_examples=9) == [(True, False)]
+
+
+def test_contracts_that_borrow_a_broader_law_are_reported(spark, store):
+    # Replies made up for the test.
+    body = json.dumps([{"month": month, "benefit": 100 - month} for month in range(10)])
+    people = [snapshot(1), snapshot(2), snapshot(3, sex="F"), snapshot(4, table_code="SURE")]
+    log = [(number, "2026-01-02", number, "2025-12-31", body) for number in range(1, 5)]
+    fill(store, {tables.CONTRACT_SNAPSHOTS: people})
+    learning.train_benefit_stand_in(store, frame(spark, tables.BENEFIT_REPLIES, log), 20)
+    assert tuples(store.read(tables.BENEFIT_FALLBACKS), "contract_no", "learned_from") == [
+        (3, "product"),
+        (4, "everything"),
+    ]
+
+
 def test_an_estimate_does_not_see_the_value_it_stands_for(spark, sample):
     history = TableFolder(spark, sample).read(tables.SWAP_QUOTES)
     hidden = (F.col("tenor") == 5) & (F.col("value_date") >= "2025-12-01")
@@ -238,3 +311,16 @@ def test_faults_are_judged_by_what_is_normal_for_the_market(spark):
         ("2025-02-10", "STEEP", "kink", False),
         ("2025-02-20", "FLAT", "move", True),
     ]
+    assert set(tuples(scores.where("n_pooled > 0"), "swap_id")) == {("NEW",), ("THIN",)}
+
+
+def test_a_frozen_price_is_flagged_from_its_fifth_quote(spark):
+    noise, rows = np.random.default_rng(0), []
+    for day in range(1, 29):
+        rates = {tenor: f"{0.02 + noise.normal(0, 5e-5):.7f}" for tenor in range(1, 6)}
+        rows += quote_set(f"2025-02-{day:02d}", "AB", rates | ({5: "0.02"} if 9 < day < 16 else {}))
+    scores = score_quote_sets(frame(spark, tables.SWAP_QUOTES, rows))
+    assert tuples(scores.where("suspect"), "value_date", "signal", "worst_tenor", "observed") == [
+        ("2025-02-14", "frozen", 5, 4),
+        ("2025-02-15", "frozen", 5, 5),
+    ]

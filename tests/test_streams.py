@@ -13,16 +13,19 @@ from tests.builders import (
     quote_texts,
     sheet_column,
     sheet_file,
+    sheet_texts,
     tuples,
+    write_csv,
 )
 from tests.comparing import assert_same_rows, run_sql
 from vestline import tables
+from vestline.jobs.loads import delivery_outcomes
 from vestline.plans.catalogue import sql_statements
 from vestline.sources.inbox import TextFolder
 from vestline.sources.parquet import TableFolder
 from vestline.sources.store import scratch_store
 from vestline.streaming import cashflows, curves, loads
-from vestline.streaming.runner import Pace
+from vestline.streaming.runner import Pace, await_all
 from vestline.tables import CONTRACT_LINES, CONTRACT_SNAPSHOTS, QUOTE_LINES, SWAP_QUOTES
 
 DATE = "2025-12-31"
@@ -130,6 +133,7 @@ def test_a_set_is_fitted_once_whatever_comes_later(spark, store, tmp_path, dying
     ]
     counts = store.read(tables.CURVE_POINTS).groupBy("projection_id").count()
     assert tuples(counts) == [(0, 1801), (1, 1801)]
+    assert tuples(store.read(tables.CURVE_HEADERS), "last_updated") == [("2026-01-05",)] * 2
 
 
 def test_streams_share_a_store_and_its_sequence_of_ids(spark, store, tmp_path):
@@ -183,3 +187,75 @@ def test_streams_pick_up_csv_files_while_they_run(spark, store, tmp_path):
     loads.follow_quote_lateness(store, inbox).awaitTermination()
     counts = store.reopen().read(tables.QUOTE_LATENESS).groupBy("swap_id").sum("n_lines", "n_late")
     assert tuples(counts) == [("AB", 2, 2)]
+
+
+def test_a_delivery_in_several_parts_loads_whole_or_raises(spark, store, tmp_path):
+    lines = csv_file(1, *quote_texts(DATE, "AB"), f"{DATE};AB7;0.02")
+    deliver(spark, tmp_path / "inbox", lines[:3])
+    inbox = deliver(spark, tmp_path / "inbox", lines[3:5])
+    loads.follow_quotes(store, inbox, ONE_BY_ONE).awaitTermination()
+    assert store.reopen().read(SWAP_QUOTES).count() == 4
+
+    deliver(spark, tmp_path / "inbox", lines[5:])
+    with pytest.raises(Exception, match="delivery 1 .* has more lines than were loaded"):
+        loads.follow_quotes(store, inbox, ONE_BY_ONE).awaitTermination()
+
+
+def test_a_file_that_reuses_its_name_is_a_new_delivery(spark, store, tmp_path):
+    inbox = TextFolder(spark, str(tmp_path / "inbox"))
+
+    def land(day):
+        write_csv(tmp_path / "inbox" / "swaps.csv", day, f"2026-01-0{day};AB2;0.02")
+
+    for day in (1, 2):
+        land(day)
+        loads.follow_quotes(store, inbox).awaitTermination()
+    stream = loads.follow_quotes(store, inbox, Pace(every="100 milliseconds"))
+    for day in (3, 4):
+        land(day)
+        stream.processAllAvailable()
+    stream.stop()
+    dates = tuples(store.reopen().read(SWAP_QUOTES), "value_date")
+    assert dates == [(f"2026-01-0{day}",) for day in (1, 2, 3, 4)]
+
+
+def test_blank_csv_lines_count_as_malformed(spark, store, tmp_path):
+    for day, name in enumerate(["a.csv", "b.csv"], start=1):
+        write_csv(tmp_path / "inbox" / name, day, f"{DATE};AB2;0.02", "", "", f"{DATE};AB3;0.02")
+    inbox = TextFolder(spark, str(tmp_path / "inbox"))
+    loads.follow_quote_lateness(store, inbox, ONE_BY_ONE).awaitTermination()
+    assert store.reopen().version == 2
+    assert tuples(store.reopen().read(tables.QUOTE_LATENESS)) == [
+        ("2026-01-01", None, 2, 2, 0, None),
+        ("2026-01-01", "AB", 2, 0, 0, 1),
+        ("2026-01-02", None, 2, 2, 0, None),
+        ("2026-01-02", "AB", 2, 0, 0, 2),
+    ]
+
+
+def test_all_feeds_are_followed_in_shared_drop_folders(spark, store, tmp_path):
+    root = tmp_path / "drop"
+    columns = [sheet_column(f"{region}_31_12_2025_X") for region in ("AA", "AA", "BB")]
+    write_csv(root / "1" / "swaps.csv", 1, *quote_texts(DATE, "AB"))
+    write_csv(root / "2" / "swaps.csv", 2, f"{DATE};AB2;0.01")
+    write_csv(root / "1" / "contracts.csv", 1, contract_text(1), contract_text(1, sex="F"))
+    write_csv(root / "1" / "eiopa.csv", 1, *sheet_texts(*columns)[1:])
+    write_csv(root / "1" / "notes.csv", 1, "not a feed")
+    await_all(loads.follow_drop_folders(store, str(root)))
+    assert tuples(delivery_outcomes(store.reopen()), "feed", "status", "n_keys", "n_kept") == [
+        ("contracts", "conflict", 0, 0),
+        ("quotes", "loaded", 1, 1),
+        ("quotes", "loaded", 4, 3),
+        ("sheets", "loaded", 2, 2),
+    ]
+
+
+def test_neighbouring_contracts_share_a_cash_flow_file(spark, store, tmp_path, monkeypatch):
+    monkeypatch.setattr("vestline.scaling.MIN_ROWS_PER_TASK", 100)
+    monkeypatch.setattr("vestline.scaling.MAX_ROWS_PER_TASK", 300)
+    basis, files = frame(spark, tables.MORTALITY_BASIS, BASIS), []
+    for file_id, numbers in enumerate([range(200), range(10)]):
+        inbox = deliver(spark, tmp_path / "inbox", csv_file(file_id, *map(contract_text, numbers)))
+        cashflows.follow_cashflow_updates(store, inbox, basis).awaitTermination()
+        files.append(set(store.reopen().read(tables.CASHFLOWS).inputFiles()))
+    assert len(files[0]) >= 8 and len(files[0] - files[1]) <= 2

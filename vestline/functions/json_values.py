@@ -21,22 +21,38 @@ def with_json(rows: DataFrame, name: str, text: str, data_type: str) -> DataFram
 
     Members that the type does not name are ignored, and those that the text lacks are null.
     """
-    # The text is read inside an envelope whose last member, its own hash, must be reached.
-    seal = F.xxhash64(text)
-    envelope = F.concat(F.lit('{"content":'), text, F.lit(',"seal":'), seal, F.lit("}"))
-
-    def read(content_type: str) -> Column:
-        schema = f"content {content_type}, seal bigint, fault string"
-        return F.from_json(envelope, schema, _OPTIONS)
-
     # Reading doubles refuses quoted numbers; reading decimals keeps every digit.
-    as_doubles = read(re.sub(r"decimal\(\d+,\d+\)", "double", data_type))
-    exact, checked = F.col("exact"), F.col("checked")
-    sound = (exact["seal"] == seal) & exact["fault"].isNull() & checked["fault"].isNull()
-    both = F.struct(read(data_type).alias("exact"), as_doubles.alias("checked"))
+    as_doubles = _read(text, re.sub(r"decimal\(\d+,\d+\)", "double", data_type))
+    both = F.struct(_read(text, data_type).alias("exact"), as_doubles.alias("checked"))
+    sound = _is_whole(text, F.col("exact")) & F.col("checked.fault").isNull()
     # Behind a generator, Spark cannot prune either reading down to the members that are used.
     return (
         rows.select("*", F.inline(F.array(both)))
-        .withColumn(name, F.when(sound, exact["content"]))
+        .withColumn(name, F.when(sound, F.col("exact.content")))
         .drop("exact", "checked")
     )
+
+
+def is_json(text: str) -> Column:
+    """Whether all of column ``text`` is one JSON value, of whatever type."""
+    whole = F.try_parse_json(text).isNotNull() & _is_whole(text, _read(text, "string"))
+    return F.coalesce(whole, F.lit(False))
+
+
+def _envelope(text: str) -> Column:
+    return F.concat(F.lit('{"content":'), text, F.lit(',"seal":'), F.xxhash64(text), F.lit("}"))
+
+
+def _read(text: str, content_type: str) -> Column:
+    schema = f"content {content_type}, seal bigint, fault string"
+    return F.from_json(_envelope(text), schema, _OPTIONS)
+
+
+def _is_whole(text: str, reading: Column) -> Column:
+    """Text is read inside an envelope whose last member is its hash.
+
+    Text that closes the envelope early hides that seal, and text that goes on after a comma gives
+    the envelope further members.
+    """
+    is_sealed = (reading["seal"] == F.xxhash64(text)) & reading["fault"].isNull()
+    return is_sealed & (F.json_object_keys(_envelope(text)) == F.lit(["content", "seal"]))

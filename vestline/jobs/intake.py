@@ -7,7 +7,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from vestline.operators.deliveries import Staged
-from vestline.scaling import broadcast_if_small
 from vestline.sources.inbox import Inbox
 from vestline.sources.store import Append, Change, Store, Upsert
 from vestline.tables import LOADED, Table, deliveries_to
@@ -24,7 +23,7 @@ def consume(
     report: Callable[[Staged], Iterable[Change]] = lambda staged: (),
     archive: Table | None = None,
 ) -> dict[str, int]:
-    """Stage the deliveries that ``job`` has not loaded yet and commit what ``apply`` makes of them.
+    """Stage the deliveries that ``job`` has not judged yet and commit what ``apply`` makes of them.
 
     The same commit records each file's status in the delivery log, adds whatever ``report`` says
     about faults, and copies the loaded files into ``archive``. A job that stops at any point has
@@ -33,18 +32,20 @@ def consume(
     Returns the number of files by status.
     """
     deliveries = deliveries_to(job)
-    arrivals = inbox.unread(store.read(deliveries))
+    arrivals = inbox.unread(store.read(deliveries) if deliveries in store else None)
+    if arrivals is None:
+        return {}
     staged = stage(arrivals.lines)
-    counts = dict(staged.files.groupBy("status").count().collect())
+    counts = staged.counts
     if not counts:
         return counts
-    receipts = staged.files.join(arrivals.paths, "file_id", "left")
-    changes = [Upsert(deliveries, receipts), *report(staged)]
+    receipts = staged.files.rows.join(arrivals.paths, "file_id", "left")
+    changes = [Upsert(deliveries, receipts, staged.files.select("file_id")), *report(staged)]
     if LOADED in counts:
         changes += apply(staged)
         if archive is not None:
             names = staged.files.where(F.col("status") == LOADED).select("file_id", "archive_name")
-            changes += [Append(archive, arrivals.lines.join(broadcast_if_small(names), "file_id"))]
+            changes += [Append(archive, arrivals.lines.join(names.for_join(), "file_id"))]
     store.commit(*changes)
     rejected = {status: count for status, count in counts.items() if status != LOADED}
     if rejected:

@@ -6,39 +6,65 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from vestline.models import benefits, imputation
-from vestline.models.representatives import MAX_REPRESENTATIVES, choose_representatives
+from vestline.models.imputation import TrainingLimits
+from vestline.models.representatives import MAX_ERROR, MAX_REPRESENTATIVES, choose_representatives
 from vestline.operators.projection import latest_portfolio
 from vestline.sources.replies import latest_benefit_replies
 from vestline.sources.store import Replace, Store, Upsert
-from vestline.tables import CONTRACT_SNAPSHOTS, MODEL_SCORES, REPRESENTATIVE_CONTRACTS, SWAP_QUOTES
+from vestline.tables import (
+    BENEFIT_FALLBACKS,
+    CONTRACT_SNAPSHOTS,
+    IMPUTATION_EXCEPTIONS,
+    MODEL_SCORES,
+    REPRESENTATIVE_CONTRACTS,
+    SWAP_QUOTES,
+)
 
 _log = logging.getLogger(__name__)
 
 
-def train_quote_imputation(store: Store) -> DataFrame:
-    """Estimate every calibration quote from its set, and record the held-out error."""
-    estimates = imputation.estimate_quotes(store.read(SWAP_QUOTES))
-    _record_score(store, "quote_imputation", imputation.held_out_error(estimates))
+def train_quote_imputation(store: Store, limits: TrainingLimits = TrainingLimits()) -> DataFrame:
+    """Estimate every calibration quote from its set, and record the held-out error.
+
+    The quotes that the ``limits`` kept out of training, or that got no learned estimate, are listed
+    in the table ``imputation_exceptions``.
+    """
+    estimates = imputation.estimate_quotes(store.read(SWAP_QUOTES), limits=limits)
+    exceptions = Replace(IMPUTATION_EXCEPTIONS, estimates.where("implausible OR fell_back"))
+    _record_score(store, "quote_imputation", imputation.held_out_error(estimates), exceptions)
     return estimates
 
 
-def train_benefit_stand_in(store: Store, replies: DataFrame) -> DataFrame:
-    """Predict every benefit that the outside model replied, and record the held-out error."""
+def train_benefit_stand_in(
+    store: Store, replies: DataFrame, min_payments: int = benefits.MIN_PAYMENTS
+) -> DataFrame:
+    """Predict every benefit that the outside model replied, and record the held-out error.
+
+    Contracts whose product and sex had fewer than ``min_payments`` to learn from are listed in the
+    table ``benefit_fallbacks``.
+    """
     usable = latest_benefit_replies(replies)
     observed = benefits.observed_payments(usable, store.read(CONTRACT_SNAPSHOTS))
-    predictions = benefits.predict_benefits(observed)
-    _record_score(store, "benefit_stand_in", benefits.held_out_error(predictions))
+    predictions = benefits.predict_benefits(observed, min_payments)
+    borrowed = predictions.where(F.col("learned_from") != benefits.OWN_GROUP)
+    fallbacks = Replace(BENEFIT_FALLBACKS, borrowed.select(*BENEFIT_FALLBACKS.columns).distinct())
+    _record_score(store, "benefit_stand_in", benefits.held_out_error(predictions), fallbacks)
     return predictions
 
 
-def store_representatives(store: Store, basis: DataFrame, limit: int = MAX_REPRESENTATIVES) -> None:
-    """Replace the representative contracts with a fresh choice from the latest portfolio."""
+def store_representatives(
+    store: Store, basis: DataFrame, limit: int = MAX_REPRESENTATIVES, max_error: float = MAX_ERROR
+) -> None:
+    """Replace the representative contracts with a fresh choice from the latest portfolio.
+
+    If no choice within ``limit`` keeps to ``max_error``, this fails and leaves the old ones.
+    """
     portfolio = latest_portfolio(store.read(CONTRACT_SNAPSHOTS), basis)
-    chosen = choose_representatives(portfolio.contracts, limit)
+    chosen = choose_representatives(portfolio.contracts, limit, max_error)
     store.commit(Replace(REPRESENTATIVE_CONTRACTS, chosen))
 
 
-def _record_score(store: Store, model: str, score: DataFrame) -> None:
-    store.commit(Upsert(MODEL_SCORES, score.withColumn("model", F.lit(model))))
+def _record_score(store: Store, model: str, score: DataFrame, exceptions: Replace) -> None:
+    store.commit(Upsert(MODEL_SCORES, score.withColumn("model", F.lit(model))), exceptions)
     row = store.read(MODEL_SCORES).where(F.col("model") == model).first()
     _log.info("%s: %s is %s on %d held-out rows", model, row.metric, row.error, row.n_held_out)

@@ -8,10 +8,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from vestline.filesystem import FilePath
+from vestline.functions.codes import is_regulator_curve
 from vestline.functions.columns import any_null
+from vestline.scaling import lookup
 from vestline.sources.parquet import literal_path, no_rows, read_parquet
 from vestline.sources.store import Append, Change, Draft, Replace, Store
-from vestline.tables import CORE_TABLES, Table
+from vestline.tables import CORE_TABLES, CURVE_HEADERS, CURVE_POINTS, Table
 
 _EXAMPLES_SHOWN = 5
 
@@ -27,10 +29,13 @@ def set_up(store: Store, existing: Mapping[Table, DataFrame]) -> None:
     the other rows has a null or repeated key, none is taken over.
     """
     store.create(*CORE_TABLES)
-    additions = [
-        Append(table, rows.join(store.read(table), table.key, "left_anti").sort(*table.sort_order))
+    new = {
+        table: rows.join(store.read(table), table.key, "left_anti")
         for table, rows in existing.items()
-    ]
+    }
+    headers = store.read(CURVE_HEADERS)
+    headers = headers.unionByName(new.get(CURVE_HEADERS, headers.limit(0)), True)
+    additions = [Append(table, _laid_out(table, rows, headers)) for table, rows in new.items()]
     _commit_if_keys_hold(store, additions)
 
 
@@ -60,7 +65,8 @@ def table_counts(store: Store, tables: Iterable[Table] = CORE_TABLES) -> DataFra
 
 def compact(store: Store, table: Table) -> None:
     """Rewrite a table that many small loads have scattered, sorted so that scans can skip files."""
-    store.commit(Replace(table, store.read(table, bookkeeping=True).orderBy(*table.sort_order)))
+    rows = store.read(table, bookkeeping=True)
+    store.commit(Replace(table, _laid_out(table, rows, store.read(CURVE_HEADERS))))
 
 
 def unused_files(store: Store, table: Table) -> DataFrame:
@@ -80,6 +86,15 @@ def unused_files(store: Store, table: Table) -> DataFrame:
     )
 
 
+def _laid_out(table: Table, rows: DataFrame, headers: DataFrame) -> DataFrame:
+    """Sort rows for writing. Only published points ever change, so they get files of their own."""
+    if table is not CURVE_POINTS:
+        return rows.orderBy(*table.sort_order)
+    published = lookup(headers.where(is_regulator_curve()).select("projection_id"))
+    kinds = (rows.join(published, "projection_id", how) for how in ("left_anti", "left_semi"))
+    return reduce(DataFrame.union, (kind.orderBy(*table.sort_order) for kind in kinds))
+
+
 def _commit_if_keys_hold(store: Store, changes: list[Change]) -> None:
     """Check the rows as they were written, so that their source is read only once."""
     if not changes:

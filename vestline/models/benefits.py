@@ -13,9 +13,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from vestline.functions.mortality import age_in_months, hazard_columns, survival
-from vestline.operators.outside_models import snapshots_asked_about
+from vestline.operators.outside_models import snapshots_asked_about, spread_replies
 from vestline.operators.projection import BASIS_KEY, with_basis
-from vestline.scaling import broadcast_if_small, spread
+from vestline.scaling import lookup, spread
 from vestline.session import materialize
 from vestline.tables import CONTRACT_KEY, CONTRACT_SNAPSHOTS, MORTALITY_BASIS
 
@@ -23,8 +23,9 @@ from vestline.tables import CONTRACT_KEY, CONTRACT_SNAPSHOTS, MORTALITY_BASIS
 HOLD_OUT_EVERY = 5
 # Yearly growth of mortality with age; human populations lie well inside this range.
 GROWTH_GRID = [round(1.02 + 0.003 * step, 3) for step in range(61)]
-# A product and sex with fewer payments than this borrows a broader group's law.
+# By default, a group needs twenty years' worth of payments for a law of its own.
 MIN_PAYMENTS = 240
+OWN_GROUP = "product_and_sex"
 
 _VARIABLES = ("one", "years", "ageing", "loss")
 
@@ -38,7 +39,7 @@ def observed_payments(replies: DataFrame, snapshots: DataFrame) -> DataFrame:
         .select(*CONTRACT_KEY, *BASIS_KEY, "guarantee", age_in_months().alias("age_months"))
     )
     return materialize(
-        spread(replies, *CONTRACT_KEY)
+        spread_replies(replies)
         .hint("merge")
         .join(asked, CONTRACT_KEY)
         .select(*asked.columns, F.inline("payments"))
@@ -49,30 +50,36 @@ def observed_payments(replies: DataFrame, snapshots: DataFrame) -> DataFrame:
     )
 
 
-def predict_benefits(observed: DataFrame) -> DataFrame:
+def predict_benefits(observed: DataFrame, min_payments: int = MIN_PAYMENTS) -> DataFrame:
     """Add a ``predicted`` benefit to every observed payment, learned without the held-out ones.
 
-    Each payment takes the law of its product and sex, else of its product, else of everything.
+    Each payment takes the law of its product and sex, else of its product, else of everything:
+    the first of these with ``min_payments`` to learn from. ``learned_from`` says which it was.
     """
     sums = _cross_products(observed)
     totals = [F.sum(name).alias(name) for name in sums.columns if name not in [*BASIS_KEY, "c"]]
     pooled = sums.groupingSets([["c", *BASIS_KEY], ["c", "table_code"], ["c"]], "c", *BASIS_KEY)
     laws = materialize(_best_laws(pooled.agg(*totals), with_charge=True))
-    trusted = broadcast_if_small(laws.where(F.col("n_payments") >= MIN_PAYMENTS))
+    trusted = lookup(laws.where(F.col("n_payments") >= min_payments))
     by_sex = trusted.select(*BASIS_KEY, F.col("law").alias("by_sex"))
     by_product = trusted.where(F.col("sex").isNull()).select("table_code", "law")
     overall = laws.where(F.col("table_code").isNull()).select("law").scalar()
+    learned_from = (
+        F.when(F.col("by_sex").isNotNull(), OWN_GROUP)
+        .when(F.col("law").isNotNull(), "product")
+        .otherwise("everything")
+    )
     with_law = (
         observed.join(by_sex, BASIS_KEY, "left")
         .join(by_product, "table_code", "left")
-        .withColumn("law", F.coalesce("by_sex", "law", overall))
-        .select(*observed.columns, "law.*")
+        .withColumns({"learned_from": learned_from, "law": F.coalesce("by_sex", "law", overall)})
+        .select(*observed.columns, "learned_from", "law.*")
         .withColumns({"age_shift": F.lit(0), "life_contingent": F.lit(True)})
         .withColumns(hazard_columns())
     )
     share = F.exp(-F.col("charge")) * survival(F.greatest("month", F.lit(0)))
     predicted = F.col("guarantee") * F.coalesce(F.nanvl(share, F.lit(0.0)), F.lit(1.0))
-    return with_law.select(*observed.columns, predicted.alias("predicted"))
+    return with_law.select(*observed.columns, predicted.alias("predicted"), "learned_from")
 
 
 def held_out_error(predictions: DataFrame) -> DataFrame:
@@ -85,12 +92,15 @@ def held_out_error(predictions: DataFrame) -> DataFrame:
     )
 
 
-def calibrate_basis(observed: DataFrame, basis: DataFrame) -> DataFrame:
+def calibrate_basis(
+    observed: DataFrame, basis: DataFrame, min_payments: int = MIN_PAYMENTS
+) -> DataFrame:
     """Re-estimate ``a``, ``b`` and ``c`` of each basis row, giving a basis that can replace it.
 
-    Rows that are not life contingent or have too few payments keep their values and are not
-    marked ``calibrated``. ``current_error`` and ``calibrated_error`` are the mean absolute gaps to
-    the replies per unit of guarantee, over ``n_held_out`` payments that the fit did not see.
+    Rows that are not life contingent, or whose ``n_payments`` are fewer than ``min_payments``, keep
+    their values and are not marked ``calibrated``. ``current_error`` and ``calibrated_error`` are
+    the mean absolute gaps to the replies per unit of guarantee, over ``n_held_out`` payments that
+    the fit did not see.
     """
     basis = basis.select(*MORTALITY_BASIS.columns)
     laws = _best_laws(_cross_products(observed), with_charge=False)
@@ -102,7 +112,7 @@ def calibrate_basis(observed: DataFrame, basis: DataFrame) -> DataFrame:
     proposal = materialize(
         basis.join(laws, BASIS_KEY, "left")
         .fillna({"n_payments": 0})
-        .withColumn("calibrated", F.col("life_contingent") & (F.col("n_payments") >= MIN_PAYMENTS))
+        .withColumn("calibrated", F.col("life_contingent") & (F.col("n_payments") >= min_payments))
         .withColumns(
             {
                 name: F.when(F.col("calibrated"), value).otherwise(F.col(name))

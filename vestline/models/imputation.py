@@ -1,6 +1,7 @@
 """Estimating a calibration quote from the other tenors of its set."""
 
 from collections.abc import Sequence
+from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -11,23 +12,39 @@ from vestline.scaling import lookup, scalar
 from vestline.session import materialize
 from vestline.tables import CURVE_KEY, QUOTE_KEY
 
-# A slope is trusted if this many examples, whose spreads vary this much, lie behind it.
-MIN_EXAMPLES = 30
-MIN_VARIETY_BPS = 0.5
-# Examples beyond these limits hold a mistyped quote and would bend a least-squares line.
-MAX_KINK_BPS = 15
-MAX_SPREAD_BPS = 200
-
 _PATTERN = ["tenor", "near_tenor", "far_tenor"]
 
 
-def estimate_quotes(quotes: DataFrame, tenors: Sequence[int] = LIQUID_TENORS) -> DataFrame:
+@dataclass(frozen=True)
+class TrainingLimits:
+    """Which examples are learned from, and how many it takes.
+
+    An example that lies more than ``max_kink_bps`` off the line through its two neighbours, or
+    whose neighbours are more than ``max_spread_bps`` apart, holds a mistyped quote and would bend a
+    least-squares line. A slope is trusted if ``min_examples`` examples lie behind it, whose spreads
+    vary by at least ``min_variety_bps``.
+    """
+
+    max_kink_bps: float = 15
+    max_spread_bps: float = 200
+    min_examples: int = 30
+    min_variety_bps: float = 0.5
+
+
+def estimate_quotes(
+    quotes: DataFrame,
+    tenors: Sequence[int] = LIQUID_TENORS,
+    limits: TrainingLimits = TrainingLimits(),
+) -> DataFrame:
     """Estimate each of ``tenors`` in every set with two other quotes, beside its stored value.
 
     The estimate starts from the nearest other tenor and adds a multiple of the spread to the second
     nearest. That multiple captures the usual curvature; it is learned by regression for each trio
     of tenors, without the sets of the latest month, which are marked ``held_out``. Trios with few
     examples fall back on a line through the two quotes over the logarithm of the tenor.
+
+    What the ``limits`` did shows in two columns: ``implausible`` rows were left out of training,
+    and rows that ``fell_back`` were estimated by the plain line.
     """
     latest_month = F.lit(scalar(quotes, F.trunc(F.max("value_date"), "month")))
     cases = materialize(
@@ -37,11 +54,10 @@ def estimate_quotes(quotes: DataFrame, tenors: Sequence[int] = LIQUID_TENORS) ->
     excess = F.col("value").cast("double") - F.col("near")
     own, near, far = (_log_tenor(F.col(name)) for name in _PATTERN)
     on_the_line = F.coalesce(F.try_divide(own - near, far - near), F.lit(0.5)) * spread
-    examples = cases.where(
-        ~F.col("held_out")
-        & (F.abs(excess - on_the_line) * BPS_PER_UNIT <= MAX_KINK_BPS)
-        & (F.abs(spread) * BPS_PER_UNIT <= MAX_SPREAD_BPS)
-    )
+    is_kinked = F.abs(excess - on_the_line) * BPS_PER_UNIT > limits.max_kink_bps
+    is_steep = F.abs(spread) * BPS_PER_UNIT > limits.max_spread_bps
+    cases = cases.withColumn("implausible", excess.isNotNull() & (is_kinked | is_steep))
+    examples = cases.where(excess.isNotNull() & ~F.col("held_out") & ~F.col("implausible"))
     lines = (
         examples.groupBy(*_PATTERN)
         .agg(
@@ -50,12 +66,18 @@ def estimate_quotes(quotes: DataFrame, tenors: Sequence[int] = LIQUID_TENORS) ->
             F.count("*").alias("n_examples"),
             (F.stddev(spread) * BPS_PER_UNIT).alias("variety_bps"),
         )
-        .where((F.col("n_examples") >= MIN_EXAMPLES) & (F.col("variety_bps") >= MIN_VARIETY_BPS))
+        .where(F.col("n_examples") >= limits.min_examples)
+        .where(F.col("variety_bps") >= limits.min_variety_bps)
     )
     learned = F.col("intercept") + F.col("slope") * spread
     estimate = F.col("near") + F.coalesce(learned, on_the_line)
     return cases.join(lookup(lines), _PATTERN, "left").select(
-        *QUOTE_KEY, "held_out", "value", estimate.alias("estimate")
+        *QUOTE_KEY,
+        "held_out",
+        "value",
+        estimate.alias("estimate"),
+        "implausible",
+        learned.isNull().alias("fell_back"),
     )
 
 

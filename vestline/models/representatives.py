@@ -1,17 +1,30 @@
 """A few weighted contracts that stand for a whole portfolio."""
 
+import json
+
+import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from vestline.functions.mortality import HAZARD, survival
 from vestline.functions.rates import HORIZON_MONTHS, HORIZON_YEARS
-from vestline.operators.projection import PROFILE, by_payment_month, n_payments
-from vestline.scaling import scalar
+from vestline.operators.projection import (
+    PROFILE,
+    by_payment_month,
+    ending_by,
+    monthly_totals,
+    n_payments,
+)
+from vestline.scaling import measured, scalar, spread
 from vestline.session import materialize
-from vestline.tables import CONTRACT_SNAPSHOTS
+from vestline.tables import CONTRACT_SNAPSHOTS, REPRESENTATIVE_CONTRACTS
 
 MAX_REPRESENTATIVES = 5_000
+# The largest error in any year, as a share of the largest yearly total.
+MAX_ERROR = 0.01
 
+# Up to this many times, a twentieth of the limit goes to contracts that the grid serves badly.
+_REFINEMENTS = 4
 # Grids from fine to coarse: a cell's width in months, and the number of bands of survival. The last
 # one leaves a single cell per sign of the guarantee.
 _GRIDS = [(1, 20), (1, 4), (2, 4), (3, 4), (3, 1), (6, 1), (12, 1), (60, 1), (2**31 - 1, 1)]
@@ -19,20 +32,47 @@ _GRIDS = [(1, 20), (1, 4), (2, 4), (3, 4), (3, 1), (6, 1), (12, 1), (60, 1), (2*
 _CHANCE_PER_MONTH = 0.05
 
 
-def choose_representatives(contracts: DataFrame, limit: int = MAX_REPRESENTATIVES) -> DataFrame:
+class TooFewRepresentatives(ValueError):
+    """So few contracts cannot reproduce the portfolio's yearly benefits closely enough."""
+
+
+def choose_representatives(
+    contracts: DataFrame, limit: int = MAX_REPRESENTATIVES, max_error: float = MAX_ERROR
+) -> DataFrame:
     """Pick at most ``limit`` contracts, each with the ``weight`` and ``n_contracts`` it stands for.
 
     Contracts fall into cells by when their payments start and stop and how likely they are to be
-    paid, on the finest grid that the limit allows. A cell is represented by the member nearest to
-    its centre, weighted so that it pays as much in total as the whole cell.
+    paid, and each cell is represented by the member nearest to its centre. The weights are then
+    fitted to the portfolio's exact yearly totals. While a year is off by more than ``max_error``
+    times the largest total, the contracts that would best close the gaps get cells of their own.
+    If that does not suffice, ``TooFewRepresentatives`` is raised.
     """
     if limit < 3:
         raise ValueError("positive, zero and negative guarantees each need a representative")
-    profiles = materialize(_profiles(contracts))
-    if profiles.count() <= limit:
-        cell = F.struct("sign", *PROFILE)
-    else:
-        cell = _cell(F.lit(_finest_grid(profiles, limit)))
+    contracts = ending_by(contracts, HORIZON_MONTHS - 1)
+    profiles = measured(_profiles(contracts))
+    if profiles.n_rows <= limit:
+        exact = _typical_members(profiles.rows, F.struct("sign", *PROFILE))
+        return exact.select(*REPRESENTATIVE_CONTRACTS.columns)
+
+    (target,) = _yearly_totals(monthly_totals(contracts), F.lit(0), [0])
+    batch, singled_out = limit // 20, []
+    grid = _cell(F.lit(_finest_grid(profiles.rows, limit - _REFINEMENTS * batch)))
+    for _ in range(_REFINEMENTS + 1 if batch else 1):
+        number = F.col("contract.contract_no")
+        cell = F.struct(grid, F.when(number.isin(singled_out), number))
+        chosen, gaps = _reweighted(materialize(_typical_members(profiles.rows, cell)), target)
+        if not gaps.any() or abs(gaps).max() <= max_error * abs(target).max():
+            return chosen.select(*REPRESENTATIVE_CONTRACTS.columns)
+        singled_out += _closest_to(profiles.rows, gaps, batch)
+    raise TooFewRepresentatives(
+        f"{limit} representatives miss year {abs(gaps).argmax()} by {abs(gaps).max():.6g},"
+        f" where the largest yearly total is {abs(target).max():.6g}"
+    )
+
+
+def _typical_members(profiles: DataFrame, cell: Column) -> DataFrame:
+    """One contract per cell, weighted so that it pays as much in total as the whole cell."""
     members = profiles.withColumn("cell", cell)
     total = F.sum("expected")
     cells = members.groupBy("cell").agg(
@@ -50,13 +90,83 @@ def choose_representatives(contracts: DataFrame, limit: int = MAX_REPRESENTATIVE
     )
     own_expected = F.col("contract.guarantee") * F.col("chance") * n_payments()
     weight = F.coalesce(F.try_divide("cell_expected", own_expected), "cell_contracts")
-    candidate = F.struct("contract", F.col("cell_contracts").alias("n"), weight.alias("weight"))
+    size = F.col("cell_contracts").alias("n_contracts")
+    candidate = F.struct("contract.*", *PROFILE, size, weight.alias("weight"))
     return (
         members.join(F.broadcast(cells), "cell")  # At most ``limit`` rows.
         .groupBy("cell")
         .agg(F.min_by(candidate, F.struct(distance, "contract.contract_no")).alias("chosen"))
-        .select("chosen.contract.*", F.col("chosen.n").alias("n_contracts"), "chosen.weight")
+        .select("chosen.*")
+    )
+
+
+def _yearly_totals(monthly: DataFrame, key: Column, keys: list[int]) -> np.ndarray:
+    """The ``benefit`` of each of some sorted keys in each year of the horizon."""
+    keyed = monthly.withColumns({"key": key, "year": F.floor(F.col("month") / 12)})
+    sums = keyed.groupBy("key", "year").sum("benefit").toArrow()
+    found, year, benefit = (column.to_numpy() for column in sums.columns)
+    totals = np.zeros((len(keys), HORIZON_YEARS))
+    totals[np.searchsorted(keys, found), year] = benefit
+    return totals
+
+
+def _reweighted(chosen: DataFrame, target: np.ndarray) -> tuple[DataFrame, np.ndarray]:
+    """Fit the weights of the representatives, at most ``limit``, and give the remaining gaps."""
+    numbers = sorted(number for (number,) in chosen.select("contract_no").collect())
+    benefit = F.col("weight") * F.col("guarantee") * survival(F.col("month"))
+    monthly = by_payment_month(chosen).withColumn("benefit", benefit)
+    yearly = _yearly_totals(monthly, F.col("contract_no"), numbers)
+    factors = _raking_factors(yearly, target)
+    gaps = target - factors @ yearly
+    gaps[abs(gaps) <= 1e-9 * abs(yearly).sum(axis=0)] = 0
+    by_number = F.lit(json.dumps(dict(zip(numbers, factors.tolist()))))
+    number = F.col("contract_no").cast("string")
+    factor = F.from_json(by_number, "map<string, double>")[number]
+    return chosen.withColumn("weight", F.col("weight") * factor), gaps
+
+
+def _raking_factors(yearly: np.ndarray, target: np.ndarray) -> np.ndarray:
+    """Positive factors, as close to 1 as can be, that make the rows add up to ``target``.
+
+    This is raking (Deville and Särndal, 1992), solved by Newton's method on its dual. A small
+    ridge gives the nearest fit where there is no exact one.
+    """
+    scale = abs(yearly).sum() or 1.0
+    size = abs(yearly).sum(axis=1) / scale
+    shape = yearly / scale / np.where(size > 0, size, 1)[:, None]
+    goal, ridge = target / scale, 1e-9
+
+    def factors(tilt: np.ndarray) -> np.ndarray:
+        return np.exp(np.clip(shape @ tilt, -30, 30))
+
+    def dual(tilt: np.ndarray) -> float:
+        return size @ factors(tilt) - goal @ tilt + ridge * tilt @ tilt / 2
+
+    tilt = np.zeros(len(target))
+    for _ in range(100):
+        paid = size * factors(tilt)
+        curvature = shape.T * paid @ shape + ridge * np.eye(len(tilt))
+        step = np.linalg.solve(curvature, goal - paid @ shape - ridge * tilt)
+        trials = (tilt + step / 2**halvings for halvings in range(30))
+        improved = next((trial for trial in trials if dual(trial) < dual(tilt)), None)
+        if improved is None:
+            break
+        tilt = improved
+    return factors(tilt)
+
+
+def _closest_to(profiles: DataFrame, gaps: np.ndarray, count: int) -> list[int]:
+    """The contracts shaped most like the yearly gaps; of those with the same years, only one."""
+    paid = F.col("sign") * survival(F.col("month"))
+    gap = F.lit(gaps.tolist())[(F.col("month") / 12).cast("int")]
+    best = (
+        by_payment_month(spread(profiles))
+        .groupBy("contract.contract_no", "first_month", "last_month")
+        .agg(F.try_divide(F.sum(paid * gap), F.sqrt(F.sum(paid * paid))).alias("likeness"))
+        .groupBy(*(F.floor(F.col(name) / 12) for name in ("first_month", "last_month")))
+        .agg(F.max(F.struct("likeness", "contract_no")).alias("best"))
     )
+    return [row.best.contract_no for row in best.orderBy(F.desc("best")).take(count)]
 
 
 def yearly_benefits(representatives: DataFrame) -> DataFrame:

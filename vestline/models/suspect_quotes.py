@@ -1,5 +1,7 @@
 """Scoring quote sets by how unlike their own market they look."""
 
+from dataclasses import dataclass
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -10,48 +12,60 @@ from vestline.scaling import lookup
 from vestline.session import materialize
 from vestline.tables import CURVE_KEY, QUOTE_KEY
 
-REVIEW_THRESHOLD = 8.0
-# What all markets have in common counts as much as this many of a market's own observations.
-PRIOR_WEIGHT = 10
-# Among fewer observations than this, one fault would move the quartiles themselves.
-MIN_HISTORY = 5
-MIN_SCALE_BPS = 1.0
-
 _QUARTILE_RANGE_PER_SIGMA = 1.349
 _QUARTILE_ACCURACY = 1_000
 _NORM_KEY = [*SERIES_KEY, "signal"]
 
 
-def score_quote_sets(quotes: DataFrame, threshold: float = REVIEW_THRESHOLD) -> DataFrame:
+@dataclass(frozen=True)
+class Scoring:
+    """How quote sets are scored. One above ``threshold`` is suspect.
+
+    A market with fewer than ``min_history`` observations, among which one fault would move the
+    quartiles themselves, is held to what all markets have in common. Otherwise that counts as much
+    as ``prior_weight`` of its own. No scale is taken to be less than ``min_scale_bps``. A price is
+    frozen once ``frozen_quotes`` successive quotes have had it.
+    """
+
+    threshold: float = 8.0
+    min_history: int = 5
+    prior_weight: float = 10
+    min_scale_bps: float = 1.0
+    frozen_quotes: int = 5
+
+
+def score_quote_sets(quotes: DataFrame, scoring: Scoring = Scoring()) -> DataFrame:
     """Score every quote set that has a value, and name its most unusual quote.
 
-    Each quote gives three signals, in basis points:
+    Each quote gives four signals, the first three in basis points:
 
     - ``shape``: its distance from the median of its set.
     - ``kink``: how far its departure from the usual shape differs from its neighbours'.
     - ``move``: its change per square root of a day.
+    - ``frozen``: how many of the quotes just before it had the very same price.
 
     What is normal is learned per market and tenor from medians and quartiles, which the faults
-    themselves hardly disturb. A set's ``score`` is its largest deviation in standard deviations;
-    above ``threshold`` it is ``suspect``. ``affects_curve`` says whether a calibration tenor is
-    that far out.
+    themselves hardly disturb. A set's ``score`` is its largest deviation in standard deviations.
+    ``affects_curve`` says whether a calibration tenor is suspect, and ``n_pooled`` counts the
+    signals for which the market had too little history of its own.
     """
     signals = materialize(_signals(quotes))
-    score = F.abs(F.col("bps") - F.col("centre")) / F.col("scale")
-    worst = F.max(F.struct(score.alias("score"), "tenor", "signal", "bps", "centre"))
-    spoils_fit = (score > threshold) & F.col("tenor").isin(*LIQUID_TENORS)
+    score = F.abs(F.col("observed") - F.col("centre")) / F.col("scale")
+    worst = F.max(F.struct(score.alias("score"), "tenor", "signal", "observed", "centre"))
+    spoils_fit = (score > scoring.threshold) & F.col("tenor").isin(*LIQUID_TENORS)
     return (
-        signals.join(lookup(_norms(signals)), _NORM_KEY)
+        signals.join(lookup(_norms(signals, scoring)), _NORM_KEY)
         .groupBy(*CURVE_KEY)
         .agg(
             F.count_if(F.col("signal") == "shape").alias("n_quotes"),
             worst["score"].alias("score"),
-            (worst["score"] > threshold).alias("suspect"),
+            (worst["score"] > scoring.threshold).alias("suspect"),
             F.bool_or(spoils_fit).alias("affects_curve"),
             worst["tenor"].alias("worst_tenor"),
             worst["signal"].alias("signal"),
-            worst["bps"].alias("observed_bps"),
-            worst["centre"].alias("usual_bps"),
+            worst["observed"].alias("observed"),
+            worst["centre"].alias("usual"),
+            F.count_if("is_pooled").alias("n_pooled"),
         )
     )
 
@@ -70,29 +84,41 @@ def _signals(quotes: DataFrame) -> DataFrame:
     departure = F.col("shape") - F.median("shape").over(Window.partitionBy(*SERIES_KEY))
     neighbourhood = quote_set.orderBy("tenor").rowsBetween(-2, 2)
     middle = F.get("nearby", F.shiftright(F.size("nearby"), 1))
+    run_start = F.when(~level.eqNullSafe(F.lag("level").over(series)), F.col("position"))
+    repeats = F.col("position") - F.max("run_start").over(series)
     return (
         priced(quotes)
         .withColumn("level", (F.col("value") * BPS_PER_UNIT).cast("double"))
         .withColumn("shape", level - F.median("level").over(quote_set))
-        .withColumns({"move": move, "departure": departure})
+        .withColumn("position", F.row_number().over(series))
+        .withColumns({"move": move, "departure": departure, "run_start": run_start})
+        .withColumn("frozen", repeats.cast("double"))
         .withColumn("nearby", F.sort_array(F.collect_list("departure").over(neighbourhood)))
         .withColumn("kink", F.col("departure") - middle)
-        .unpivot(QUOTE_KEY, ["shape", "kink", "move"], "signal", "bps")
-        .where(F.col("bps").isNotNull())
+        .unpivot(QUOTE_KEY, ["shape", "kink", "move", "frozen"], "signal", "observed")
+        .where(F.col("observed").isNotNull())
     )
 
 
-def _norms(signals: DataFrame) -> DataFrame:
+def _norms(signals: DataFrame, scoring: Scoring) -> DataFrame:
     """The usual ``centre`` and ``scale`` of each signal. Thin markets are held to the others'."""
-    quartiles = F.percentile_approx("bps", [0.25, 0.5, 0.75], _QUARTILE_ACCURACY)
+    quartiles = F.percentile_approx("observed", [0.25, 0.5, 0.75], _QUARTILE_ACCURACY)
     sigma = (quartiles[2] - quartiles[0]) / _QUARTILE_RANGE_PER_SIGMA
     norm = F.struct(quartiles[1].alias("centre"), sigma.alias("scale"))
     own = signals.groupBy(*_NORM_KEY).agg(F.count("*").alias("n"), norm.alias("own"))
     pooled = signals.groupBy("tenor", "signal").agg(norm.alias("pooled"))
-    weight = F.when(F.col("n") >= MIN_HISTORY, F.col("n")).otherwise(0)
-    blend = weight * F.col("own.scale") + PRIOR_WEIGHT * F.col("pooled.scale")
+
+    is_thin = F.col("n") < scoring.min_history
+    weight = F.when(is_thin, 0).otherwise(F.col("n"))
+    blend = weight * F.col("own.scale") + scoring.prior_weight * F.col("pooled.scale")
+    centre = F.when(is_thin, F.col("pooled.centre")).otherwise(F.col("own.centre"))
+    scale = F.greatest(blend / (weight + scoring.prior_weight), F.lit(scoring.min_scale_bps))
+    # A ticker that has been stuck for most of its history must not learn that this is normal.
+    is_frozen = F.col("signal") == "frozen"
+    repeats_per_sigma = (scoring.frozen_quotes - 1.5) / scoring.threshold
     return own.join(pooled, ["tenor", "signal"]).select(
         *_NORM_KEY,
-        F.when(weight > 0, F.col("own.centre")).otherwise(F.col("pooled.centre")).alias("centre"),
-        F.greatest(blend / (weight + PRIOR_WEIGHT), F.lit(MIN_SCALE_BPS)).alias("scale"),
+        F.when(is_frozen, 0.0).otherwise(centre).alias("centre"),
+        F.when(is_frozen, repeats_per_sigma).otherwise(scale).alias("scale"),
+        (is_thin & ~is_frozen).alias("is_pooled"),
     )

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from vestline.operators.portfolio import ATTRIBUTES
-from vestline.operators.projection import at_date, monthly_totals, projectable
+from vestline.operators.projection import at_date, ending_by, monthly_totals, projectable
 from vestline.operators.valuation import HOME_SWAP_ID, Curve, discount_curve
 from vestline.scaling import latest_per_key, scalar
 
@@ -46,6 +46,9 @@ def explain_change(
     if opening_curve.projection_id is None:
         opening_curve = closing_curve
     books = projectable(_books(snapshots, opening_date, closing_date), basis)
+    # Later payments add nothing to any step. One is kept, so that their product is still listed.
+    last_month = max(opening_curve.last_month, closing_curve.last_month, months)
+    books = ending_by(books, F.greatest("first_month", F.lit(last_month)))
 
     def value(price: Column, *names: str) -> Column:
         counted = F.when(F.col("book").isin(*names), F.col("benefit") * price)
@@ -108,9 +111,9 @@ def _books(
     return (
         before.toDF("contract_no", "old")
         .join(after.toDF("contract_no", "new"), "contract_no", "full")
-        .select(F.inline(versions))
+        .select("contract_no", F.inline(versions))
         .where(F.col("book").isNotNull())
-        .select("book", "value_date", "state.*")
+        .select("contract_no", "book", "value_date", "state.*")
     )
 
 

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from vestline.functions.codes import is_regulator_curve
 from vestline.functions.rates import HORIZON_MONTHS, HORIZON_YEARS, gap_in_bps, is_published_month
 from vestline.operators.fitting import LIQUID_TENORS, par_vectors
-from vestline.scaling import latest_per_key, lookup, scalar
+from vestline.scaling import latest_per_key, lookup, matching, measured, scalar, within_ranges
 from vestline.sources.replies import decode_curve_requests
 from vestline.tables import CURVE_KEY
 
@@ -66,6 +66,14 @@ def newest_spots(headers: DataFrame, points: DataFrame) -> DataFrame:
     )
 
 
+def with_points(headers: DataFrame, points: DataFrame) -> DataFrame:
+    """Each point of some curves with its header. Only their range of ids is read."""
+    wanted = measured(headers)
+    return wanted.for_join().join(
+        within_ranges(points, wanted.select("projection_id")), "projection_id"
+    )
+
+
 def with_point_totals(headers: DataFrame, points: DataFrame) -> DataFrame:
     """Add control totals to each header: its ``n_points`` and their ``price_sum``."""
     totals = points.groupBy("projection_id").agg(
@@ -128,6 +136,34 @@ def stale_model_curves(
     )
 
 
+def request_outcomes(
+    requests: DataFrame, headers: DataFrame, points: DataFrame, quotes: DataFrame
+) -> DataFrame:
+    """Each request as it was sent, and whether its curve is unanswered, stale or current."""
+    answers = measured(current_headers(headers.join(requests, requests.columns, "left_semi")))
+    stale = stale_model_curves(answers.rows, quotes).select("projection_id", "reason")
+    own_points = matching(points, answers.select("projection_id"))
+    curves = with_point_totals(answers.rows, own_points).join(stale, "projection_id", "left")
+    status = (
+        F.when(F.col("projection_id").isNull(), "unanswered")
+        .when(F.col("reason").isNotNull(), "stale")
+        .otherwise("current")
+    )
+    return (
+        decode_curve_requests(requests)
+        .join(curves, CURVE_KEY, "left")
+        .select(
+            *CURVE_KEY,
+            F.col("request.tenors").cast("array<int>").alias("par_maturities"),
+            F.col("request.rates").cast("array<double>").alias("par_rates"),
+            status.alias("status"),
+            "projection_id",
+            "alpha",
+            "n_points",
+        )
+    )
+
+
 def month_end_coverage(quotes: DataFrame, headers: DataFrame, pairs: DataFrame) -> DataFrame:
     """What each pair still waits for at each month end before it can be verified."""
     is_month_end = F.col("value_date") == F.last_day("value_date")

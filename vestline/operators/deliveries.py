@@ -8,18 +8,11 @@ from pyspark.sql import functions as F
 
 from vestline.functions.codes import ticker_swap_id, ticker_tenor
 from vestline.functions.columns import any_null
-from vestline.scaling import broadcast_if_small, lookup
+from vestline.scaling import Measured, lookup, measured
 from vestline.session import materialize
-from vestline.sources.feeds import (
-    CONTRACT_FEED,
-    QUOTE_FEED,
-    Feed,
-    data_lines,
-    parse_lines,
-    well_formed_rows,
-)
+from vestline.sources.feeds import QUOTE_FEED, Feed, data_lines, parse_lines, well_formed_rows
 from vestline.sources.sheets import complete_columns, sheet_columns
-from vestline.tables import LOADED
+from vestline.tables import CURVE_KEY, LOADED, STATUSES
 
 # What the names of archived files start with.
 QUOTE_ARCHIVE_PREFIX = "swaps_"
@@ -29,12 +22,23 @@ SHEET_ARCHIVE_PREFIX = "eiopa_"
 class Staged(NamedTuple):
     """Deliveries that were parsed once and checkpointed.
 
-    ``files`` has the ``arrived_at``, ``n_lines``, ``status`` and ``archive_name`` of each file.
+    ``files`` has each file's ``arrived_at``, ``n_lines``, ``status`` and ``archive_name``, and the
+    ``n_keys`` that it loads.
     """
 
-    files: DataFrame
+    files: Measured
     rows: DataFrame
 
+    @classmethod
+    def of(cls, files: DataFrame, rows: DataFrame) -> "Staged":
+        counts = {status: F.count_if(F.col("status") == status) for status in STATUSES}
+        return cls(measured(files, **counts), rows)
+
+    @property
+    def counts(self) -> dict[str, int]:
+        """The number of files by status."""
+        return {status: count for status, count in self.files.figures.items() if count}
+
 
 def stage_feed(lines: DataFrame, feed: Feed, strict: bool = False) -> Staged:
     """Validate quote or contract files. ``rows`` has each key of each valid file once.
@@ -42,11 +46,11 @@ def stage_feed(lines: DataFrame, feed: Feed, strict: bool = False) -> Staged:
     A file fails on a malformed line, a null key, or two different rows with one key. With
     ``strict`` it also fails on a row that is merely repeated.
     """
-    groups = materialize(_group_by_key(lines, feed))
-    files = materialize(_feed_files(groups, feed, strict))
-    rejected = files.where(F.col("status") != LOADED).select("file_id")
-    rows = groups.where("is_row").join(broadcast_if_small(rejected), "file_id", "left_anti")
-    return Staged(files, rows.select("file_id", *feed.key, "values.*"))
+    distinct = materialize(_distinct_rows(lines, feed))
+    staged = Staged.of(_feed_files(distinct, feed, strict), distinct.where("is_row"))
+    rejected = staged.files.where(F.col("status") != LOADED).select("file_id")
+    rows = staged.rows.join(rejected.for_join(), "file_id", "left_anti")
+    return staged._replace(rows=rows.select("file_id", *feed.key, *feed.values))
 
 
 def stage_sheets(lines: DataFrame, regions: Sequence[str] | None = None) -> Staged:
@@ -56,19 +60,30 @@ def stage_sheets(lines: DataFrame, regions: Sequence[str] | None = None) -> Stag
     """
     columns = sheet_columns(lines)
     columns = materialize(columns.where(F.col("region").isin(*regions)) if regions else columns)
-    return Staged(materialize(_sheet_files(lines, columns)), columns)
+    refusal = "not_in_regions" if regions else "malformed"
+    return Staged.of(_sheet_files(lines, columns, refusal), columns)
+
+
+def stage_data_lines(lines: DataFrame) -> Staged:
+    """Take every file as it is, for a job that only watches. ``rows`` has all but the headers."""
+    files = lines.groupBy("file_id").agg(
+        F.max("arrived_at").alias("arrived_at"),
+        F.count("*").alias("n_lines"),
+        F.lit(LOADED).alias("status"),
+        F.lit(None).cast("string").alias("archive_name"),
+        F.lit(0).alias("n_keys"),
+    )
+    return Staged.of(files, lines.where(F.col("line_no") > 1))
 
 
-def delivery_statuses(
-    quote_lines: DataFrame, contract_lines: DataFrame, sheet_lines: DataFrame
-) -> DataFrame:
-    """What a load would make of every file of the three feeds."""
-    quotes, contracts = (
-        _feed_files(_group_by_key(lines, feed), feed).select(F.lit(feed.name).alias("feed"), "*")
-        for lines, feed in ((quote_lines, QUOTE_FEED), (contract_lines, CONTRACT_FEED))
-    )
-    sheets = _sheet_files(sheet_lines, sheet_columns(sheet_lines))
-    return quotes.unionByName(contracts).unionByName(sheets.withColumn("feed", F.lit("sheets")))
+def file_statuses(lines: DataFrame, feed: Feed) -> DataFrame:
+    """What a load would make of every quote or contract file."""
+    return _feed_files(_distinct_rows(lines, feed), feed).drop("n_keys")
+
+
+def sheet_statuses(lines: DataFrame) -> DataFrame:
+    """What a load would make of every sheet."""
+    return _sheet_files(lines, sheet_columns(lines)).drop("n_keys")
 
 
 def resent_files(lines: DataFrame) -> DataFrame:
@@ -99,7 +114,7 @@ def line_faults(lines: DataFrame, feed: Feed) -> DataFrame:
     return (
         data_lines(lines, feed)
         .where(~F.col("well_formed"))
-        .select(F.lit(feed.name).alias("feed"), "file_id", "line_no", "fault", "line")
+        .select("file_id", "line_no", "fault", "line")
     )
 
 
@@ -156,61 +171,70 @@ def quote_lateness(lines: DataFrame, allowed_days: int = 7) -> DataFrame:
     )
 
 
-def _group_by_key(lines: DataFrame, feed: Feed) -> DataFrame:
-    """Collapse the lines of each file and key. Grouping by key too spreads out a bulk file."""
-    is_data, values = F.col("line_no") > 1, F.struct(*feed.values)
+def add_lateness(totals: DataFrame, counts: DataFrame) -> DataFrame:
+    """Add up two results of ``quote_lateness``."""
+    sums = (F.sum(name).alias(name) for name in ("n_lines", "n_malformed", "n_late"))
+    both = totals.unionByName(counts).groupBy("arrival_date", "swap_id")
+    return both.agg(*sums, F.max("max_delay_days").alias("max_delay_days"))
+
+
+def _distinct_rows(lines: DataFrame, feed: Feed) -> DataFrame:
+    """Collapse the equal lines of each file. With the values in the group, nothing is sorted."""
+    is_data = F.col("line_no") > 1
+    is_row = (is_data & F.col("well_formed")).alias("is_row")
     return (
         parse_lines(lines, feed)
         .withColumns(feed.derive())
-        .groupBy("file_id", (is_data & F.col("well_formed")).alias("is_row"), *feed.key)
+        .groupBy("file_id", is_row, *feed.key, *feed.values)
         .agg(
             F.count("*").alias("n_lines"),
             F.max("arrived_at").alias("arrived_at"),
             F.bool_or(is_data & ~F.col("well_formed")).alias("malformed"),
-            (F.min(values) != F.max(values)).alias("conflict"),
-            F.min(values).alias("values"),
         )
     )
 
 
-def _feed_files(groups: DataFrame, feed: Feed, strict: bool = False) -> DataFrame:
+def _feed_files(distinct: DataFrame, feed: Feed, strict: bool = False) -> DataFrame:
     def any_row(condition: Column) -> Column:
         return F.bool_or(F.col("is_row") & condition)
 
     status = (
         F.when(F.bool_or("malformed"), "malformed")
         .when(any_row(any_null(feed.key)), "null_key")
-        .when(any_row(F.col("conflict")), "conflict")
+        .when(any_row(F.col("n_distinct") > 1), "conflict")
         .when(any_row(F.col("n_lines") > 1) & strict, "repeat")
         .otherwise(LOADED)
     )
+    totals = F.max("arrived_at").alias("arrived_at"), F.sum("n_lines").alias("n_lines")
+    n_keys = F.when(status == LOADED, F.count_if("is_row")).otherwise(0)
     # Spelled from the text of the timestamp, since date_format would apply the session's zone.
     stamp = F.translate(F.col("arrived_at").cast("string").substr(1, 19), "- :", "__")
     archived = (F.col("status") == LOADED) & (feed is QUOTE_FEED)
     return (
-        groups.groupBy("file_id")
-        .agg(
-            F.max("arrived_at").alias("arrived_at"),
-            F.sum("n_lines").alias("n_lines"),
-            status.alias("status"),
-        )
+        distinct.groupBy("file_id", "is_row", *feed.key)
+        .agg(*totals, F.bool_or("malformed").alias("malformed"), F.count("*").alias("n_distinct"))
+        .groupBy("file_id")
+        .agg(*totals, status.alias("status"), n_keys.alias("n_keys"))
         .withColumn("archive_name", F.when(archived, _csv_name(QUOTE_ARCHIVE_PREFIX, stamp)))
     )
 
 
-def _sheet_files(lines: DataFrame, columns: DataFrame) -> DataFrame:
+def _sheet_files(lines: DataFrame, columns: DataFrame, refusal: str = "malformed") -> DataFrame:
     newest = F.max("value_date")
+    # A sheet has no more curves than one of its lines has fields.
+    curves = F.collect_set(F.when(F.col("swap_id").isNotNull(), F.struct(*CURVE_KEY)))
     return (
         lines.select("file_id", "arrived_at")
         .unionByName(
-            complete_columns(columns).select("file_id", "value_date"), allowMissingColumns=True
+            complete_columns(columns).select("file_id", *CURVE_KEY), allowMissingColumns=True
         )
         .groupBy("file_id")
         .agg(
             F.max("arrived_at").alias("arrived_at"),
             F.count("arrived_at").alias("n_lines"),
-            F.when(newest.isNull(), "malformed").otherwise(LOADED).alias("status"),
+            F.when(newest.isNull(), refusal).otherwise(LOADED).alias("status"),
             _csv_name(SHEET_ARCHIVE_PREFIX, newest.cast("string")).alias("archive_name"),
+            F.size(curves).alias("n_keys"),
         )
     )
 

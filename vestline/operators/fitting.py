@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from vestline.functions.rates import BPS_PER_UNIT, HORIZON_MONTHS
 from vestline.functions.smith_wilson import curve_price, curve_spot, fit_curve
-from vestline.scaling import broadcast_if_small
+from vestline.scaling import lookup
 from vestline.sources.replies import curve_request
 from vestline.tables import CURVE_KEY
 
@@ -140,7 +140,7 @@ def with_largest_gap(fits: DataFrame, stored_id: str, points: DataFrame, name: s
     )
     gap = F.abs(F.col("spot_value") - F.col("stored_spot")) * BPS_PER_UNIT
     gaps = (
-        evaluate(stored.join(broadcast_if_small(fits.select(stored_id, "curve")), stored_id))
+        evaluate(stored.join(lookup(fits.select(stored_id, "curve")), stored_id))
         .groupBy(stored_id)
         .agg(F.max(gap).alias(name))
     )

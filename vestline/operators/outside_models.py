@@ -9,8 +9,14 @@ from vestline.functions.codes import is_regulator_curve
 from vestline.functions.mortality import survival
 from vestline.operators.curve_versions import current_headers
 from vestline.operators.fitting import STANDARD_CURVE, CurveSettings, fitted_curve, with_largest_gap
-from vestline.operators.projection import PROFILE, n_payments, payment_months, projectable
-from vestline.scaling import matching, spread
+from vestline.operators.projection import (
+    PROFILE,
+    expected_payments,
+    n_payments,
+    projectable,
+    with_countable_months,
+)
+from vestline.scaling import matching, scalar, spread
 from vestline.session import materialize
 from vestline.sources.replies import (
     decode_benefit_replies,
@@ -73,6 +79,11 @@ def compare_curves(
     )
 
 
+def spread_replies(replies: DataFrame) -> DataFrame:
+    """Deal decoded benefit replies out over as many tasks as their payments call for."""
+    return spread(replies, *CONTRACT_KEY, n_results=scalar(replies, F.sum(F.size("payments"))) or 0)
+
+
 def snapshots_asked_about(snapshots: DataFrame, replies: DataFrame) -> DataFrame:
     """The snapshots of the few contracts with checkpointed replies, so the rest need no shuffle.
 
@@ -86,17 +97,17 @@ def compare_benefits(replies: DataFrame, snapshots: DataFrame, basis: DataFrame)
 
     Replies meet their snapshots before any month is expanded, so no month is shuffled.
     """
-    total = F.aggregate(payment_months(), F.lit(0.0), lambda so_far, at: so_far + survival(at))
-    ours = projectable(snapshots_asked_about(snapshots, replies), basis).select(
+    asked = projectable(snapshots_asked_about(snapshots, replies), basis)
+    ours = with_countable_months(asked).select(
         *CONTRACT_KEY, *PROFILE, F.col("guarantee").cast("double").alias("amount")
     )
     month = F.col("month")
     is_due = month.between(F.col("first_month"), F.col("last_month"))
     gap = F.abs(F.col("reply") - F.col("own"))
     return (
-        spread(replies, *CONTRACT_KEY)
+        spread_replies(replies)
         .join(ours, CONTRACT_KEY, "left")
-        .withColumn("own_total", F.col("amount") * total)
+        .withColumn("own_total", F.col("amount") * expected_payments())
         .select("*", F.inline_outer("payments"))
         .groupBy(*CONTRACT_KEY, "month")
         .agg(

@@ -20,13 +20,17 @@ from vestline.functions.mortality import (
     survival,
     whole_vesting_age,
 )
-from vestline.scaling import scalar, spread, tasks_for
+from vestline.scaling import measured, scalar, sort_into, spread, tasks_for
 from vestline.session import materialize
 from vestline.tables import CONTRACT_KEY, CONTRACT_SNAPSHOTS, MONEY_TOTAL, MORTALITY_BASIS
 
 BASIS_KEY = MORTALITY_BASIS.key
 # Contracts that agree in these columns have the same benefits per unit of guarantee.
 PROFILE = [*HAZARD, "first_month", "last_month"]
+# However long a contract pays, no array holds more of its months than this.
+MONTHS_PER_BLOCK = 4096
+
+_LAST_COUNTABLE_MONTH = 2**31 - 1
 
 
 class Portfolio(NamedTuple):
@@ -101,29 +105,75 @@ def n_payments() -> Column:
     return F.greatest(F.col("last_month") - F.col("first_month") + 1, F.lit(0))
 
 
-def payment_months(until: int | None = None) -> Column:
-    """The array of those months, or of the ones up to ``until``; null if there are none."""
-    first, last = F.col("first_month"), F.least("last_month", F.lit(until))
-    return F.when(first <= last, F.sequence(first.cast("int"), last.cast("int")))
+def ending_by(contracts: DataFrame, month: int | Column) -> DataFrame:
+    """Leave out the payments after a month, such as those that no curve prices."""
+    return contracts.withColumn("last_month", F.least("last_month", F.lit(month)))
+
+
+def with_countable_months(contracts: DataFrame) -> DataFrame:
+    """Fail, naming the contract, where a payment falls in a month too late for an integer."""
+    message = F.format_string(
+        "contract %s pays until month %s; correct its pay_period", "contract_no", "last_month"
+    )
+    last = F.when(F.col("last_month") > _LAST_COUNTABLE_MONTH, F.raise_error(message))
+    return contracts.withColumn("last_month", last.otherwise(F.col("last_month")))
 
 
 def by_payment_month(rows: DataFrame, until: int | None = None) -> DataFrame:
-    """Repeat each row for every ``month`` of its ``payment_months``."""
-    return rows.withColumn("month", F.explode(payment_months(until)))
+    """Repeat each row for every ``month`` of its payments, or for those up to ``until``."""
+    start, last = F.col("block_start"), F.least("last_month", F.lit(until))
+    return (
+        rows.withColumn("block_start", F.explode(_block_starts(last)))
+        .withColumn("month", F.explode(_months(start, _block_end(start, last))))
+        .drop("block_start")
+    )
+
+
+def expected_payments() -> Column:
+    """The sum of the chances of all of a row's payments."""
+    last = F.col("last_month")
+
+    def add_block(total: Column, start: Column) -> Column:
+        months = _months(start, _block_end(start, last))
+        return F.aggregate(months, total, lambda so_far, month: so_far + survival(month))
+
+    return F.aggregate(_block_starts(last), F.lit(0.0), add_block)
+
+
+def _in_blocks(rows: DataFrame) -> DataFrame:
+    """Cut each span of payments into rows of bounded length. An empty span leaves none."""
+    start, last = F.col("first_month"), F.col("last_month")
+    starts = rows.withColumn("first_month", F.explode(_block_starts(last)))
+    return starts.withColumn("last_month", _block_end(start, last))
+
+
+def _block_starts(last: Column) -> Column:
+    first = F.col("first_month")
+    return F.when(first <= last, F.sequence(first, last, F.lit(MONTHS_PER_BLOCK)))
+
+
+def _block_end(start: Column, last: Column) -> Column:
+    return F.least(last, start + (MONTHS_PER_BLOCK - 1))
+
+
+def _months(first: Column, last: Column) -> Column:
+    return F.sequence(first.cast("int"), last.cast("int"))
 
 
 def expected_benefits(contracts: DataFrame) -> DataFrame:
-    """One row per projectable contract and payment month.
+    """One row per projectable contract and payment month, sorted by contract.
 
     The result is a hundred times larger than the input, so the contracts are first dealt out over
-    as many tasks as their months call for.
+    as many tasks as their months call for. Each task, and each file, gets one range of numbers.
     """
-    n_tasks = tasks_for(contracts.sparkSession, scalar(contracts, F.sum(n_payments())) or 0)
-    dealt = contracts.repartition(n_tasks, *CONTRACT_KEY)
-    benefit = F.col("amount") * survival(F.col("month"))
-    return by_payment_month(dealt.withColumn("amount", F.col("guarantee").cast("double"))).select(
-        *CONTRACT_KEY, "month", benefit.alias("benefit")
+    contracts = with_countable_months(contracts).select(
+        *CONTRACT_KEY, *PROFILE, F.col("guarantee").cast("double").alias("amount")
     )
+    blocks = measured(_in_blocks(contracts), n_months=F.sum(n_payments()))
+    n_tasks = tasks_for(contracts.sparkSession, blocks.figures["n_months"] or 0)
+    dealt = sort_into(blocks.rows, n_tasks, [*CONTRACT_KEY, "first_month"])
+    benefit = F.col("amount") * survival(F.col("month"))
+    return by_payment_month(dealt).select(*CONTRACT_KEY, "month", benefit.alias("benefit"))
 
 
 def model_points(contracts: DataFrame) -> DataFrame:
@@ -150,7 +200,7 @@ def guarantees_due(contracts: DataFrame, by: Sequence[str]) -> DataFrame:
 
     both_edges = F.array(edge(F.col("first_month"), 1), edge(F.col("last_month") + 1, -1))
     edges = (
-        contracts.where(n_payments() > 0)
+        with_countable_months(contracts.where(n_payments() > 0))
         .select(*life, F.inline(both_edges))
         .groupBy(*life, "edge")
         .agg(

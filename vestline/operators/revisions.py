@@ -30,7 +30,7 @@ def quote_changes_per_file(staged: Staged, quotes: DataFrame) -> DataFrame:
         F.when(~same, F.abs(gap_in_bps(F.col("value"), F.col("before.value")))).alias("change"),
     )
     # A row without an outcome gives a file without data lines its counts of zero.
-    valid_files = staged.files.where(F.col("status") == LOADED).select("file_id")
+    valid_files = staged.files.where(F.col("status") == LOADED).select("file_id").rows
     return (
         outcomes.unionByName(valid_files, allowMissingColumns=True)
         .groupBy("file_id")

@@ -19,11 +19,17 @@ from vestline.operators.fitting import (
     monthly_points,
     par_vectors,
 )
-from vestline.operators.projection import Portfolio, at_latest_date, guarantees_due, monthly_totals
+from vestline.operators.projection import (
+    Portfolio,
+    at_latest_date,
+    ending_by,
+    guarantees_due,
+    monthly_totals,
+)
 from vestline.operators.reconciliation import paired_curves
 from vestline.operators.term_structure import interpolated_factors
 from vestline.operators.valuation import HOME_SWAP_ID, Curve
-from vestline.scaling import spread
+from vestline.scaling import scalar, spread
 from vestline.tables import CURVE_KEY
 
 RATE_SHIFTS_BPS = (-100, -50, 0, 50, 100)
@@ -43,7 +49,7 @@ def stress_grid(
         return F.struct(F.lit(percent).alias("mortality_pct"), benefit.alias("benefit"))
 
     spot = F.col("spot_value") + F.col("shift_bps") * F.lit(1 / Decimal(BPS_PER_UNIT))
-    due = guarantees_due(_ending_by(contracts, curve.last_month), ["table_code"])
+    due = guarantees_due(ending_by(contracts, curve.last_month), ["table_code"])
     return (
         _with_every_product(due, contracts)
         .groupBy("table_code", "month")
@@ -75,7 +81,8 @@ def model_against_regulator(
     )
     fitted = points.where((F.col("projection_id") == model_id) & F.col("price").isNotNull())
     factors = fitted.select("month", "price").join(published, "month")
-    totals = monthly_totals(portfolio.contracts, ["table_code"])
+    priced = ending_by(portfolio.contracts, scalar(fitted, F.max("month")) or 0)
+    totals = monthly_totals(priced, ["table_code"])
     return (
         _with_every_product(totals, portfolio.contracts)
         .where(curve_date.isNotNull())
@@ -151,12 +158,7 @@ def _value(factor: Column) -> Column:
 
 def _totals_within_horizon(contracts: DataFrame, by: Sequence[str]) -> DataFrame:
     """The monthly totals for which a fitted curve has a price."""
-    return monthly_totals(_ending_by(contracts, HORIZON_MONTHS), by).select(*by, "month", "benefit")
-
-
-def _ending_by(contracts: DataFrame, month: int) -> DataFrame:
-    """Leave out payments after a curve's last month, which add nothing to a value."""
-    return contracts.withColumn("last_month", F.least("last_month", F.lit(month)))
+    return monthly_totals(ending_by(contracts, HORIZON_MONTHS), by).select(*by, "month", "benefit")
 
 
 def _with_every_product(monthly: DataFrame, contracts: DataFrame) -> DataFrame:

@@ -5,11 +5,17 @@ from decimal import Decimal
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from vestline.functions.rates import HORIZON_YEARS, discount_factor, gap_in_bps, is_published_month
+from vestline.functions.rates import (
+    HORIZON_MONTHS,
+    HORIZON_YEARS,
+    discount_factor,
+    gap_in_bps,
+    is_published_month,
+)
 from vestline.operators.curve_versions import current_ids, under_paired_swap_id
 from vestline.operators.fitting import CREDIT_ADJUSTMENT
 from vestline.operators.quote_history import priced
-from vestline.scaling import lookup, scalar, spread
+from vestline.scaling import lookup, matching, measured, scalar, spread
 from vestline.tables import CURVE_KEY, QUOTE_KEY
 
 
@@ -33,11 +39,11 @@ def interpolated_factors(curve_ids: DataFrame, points: DataFrame) -> DataFrame:
     Between stored months the logarithm of the factor is linear, so the forward rate is constant.
     """
     month, factor = F.col("month"), F.col("factor")
+    ids = measured(curve_ids.select("projection_id"))
     knots = (
-        points.where((month > 0) & (F.col("spot_value") > -1))
-        .join(lookup(curve_ids), "projection_id", "left_semi")
+        matching(points.where((month > 0) & (F.col("spot_value") > -1)), ids)
         .select("projection_id", month, discount_factor(F.col("spot_value"), month / 12))
-        .union(curve_ids.select("projection_id", F.lit(0), F.lit(1.0)))
+        .union(ids.rows.select("projection_id", F.lit(0), F.lit(1.0)))
         .toDF("projection_id", "knot", "factor")
     )
     by_month = Window.partitionBy("projection_id").orderBy("knot")
@@ -45,7 +51,7 @@ def interpolated_factors(curve_ids: DataFrame, points: DataFrame) -> DataFrame:
     between = F.exp((1 - share) * F.col("log_factor") + share * F.col("next_log_factor"))
     is_knot = month == F.col("knot")
     return (
-        spread(knots, "projection_id")
+        spread(knots, "projection_id", n_results=ids.n_rows * HORIZON_MONTHS)
         .withColumn("log_factor", F.coalesce(F.log(factor), F.lit(float("-inf"))))
         .withColumn("next_knot", F.coalesce(F.lead("knot").over(by_month), F.col("knot") + 1))
         .withColumn("next_log_factor", F.lead("log_factor").over(by_month))
@@ -140,9 +146,10 @@ def bootstrap(quotes: DataFrame, credit_adjustment: Decimal = CREDIT_ADJUSTMENT)
             F.concat(state["factors"], F.array(factor)).alias("factors"),
         )
 
+    n_years = scalar(quotes, F.sum(F.least("tenor", F.lit(HORIZON_YEARS)))) or 0
     empty = F.struct(F.lit(0.0).alias("annuity"), F.array().cast("array<double>").alias("factors"))
     return (
-        spread(_adjusted_quotes(quotes, credit_adjustment), *CURVE_KEY)
+        spread(_adjusted_quotes(quotes, credit_adjustment), *CURVE_KEY, n_results=n_years)
         .withColumn("start", F.lag("tenor", default=0).over(by_tenor))
         .withColumn("start_quote", F.coalesce(F.lag(quote).over(by_tenor), quote))
         .withColumn("year", F.explode(F.sequence(start + 1, tenor)))

@@ -14,6 +14,7 @@ from vestline.operators import (
     term_structure,
 )
 from vestline.scaling import spread_lines
+from vestline.session import materialize
 from vestline.sources.sheets import sheet_columns
 from vestline.sources.store import read_tables
 from vestline.tables import (
@@ -91,7 +92,7 @@ def approx_residual_quantiles(spark: SparkSession, location: str) -> DataFrame:
     sizes = curve_residuals(spark, location).select(
         F.year("value_date").alias("year"), F.abs("bps").alias("size")
     )
-    return sketches.quantiles(sizes, "year", "size", RESIDUAL_PERCENTILES)
+    return sketches.quantiles(materialize(sizes), "year", "size", RESIDUAL_PERCENTILES)
 
 
 def curve_period_changes(spark: SparkSession, location: str) -> DataFrame:

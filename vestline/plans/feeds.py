@@ -1,16 +1,24 @@
-"""Reports on what arrives from outside: delivered files and model replies."""
+"""Reports on what arrives from outside: delivered files and model replies.
 
-from functools import reduce
+A report on files reads a plain folder's line tables, or else the ``inboxes`` that it is given by
+feed: ``quotes``, ``contracts`` or ``sheets``. Files from an inbox are listed with their ``path``. A
+store alone will not do, because it has only the files that were loaded, and has them applied.
+"""
+
+from collections.abc import Callable, Mapping
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from vestline.operators import deliveries, revisions
 from vestline.operators.outside_models import reply_health
-from vestline.scaling import spread_lines
+from vestline.scaling import lookup
 from vestline.sources import sheets
 from vestline.sources.feeds import CONTRACT_FEED, QUOTE_FEED
-from vestline.sources.store import read_tables
+from vestline.sources.inbox import Arrivals, Inbox, LineTable
+from vestline.sources.parquet import TableFolder, literal_path
+from vestline.sources.store import Store, read_tables
 from vestline.tables import (
     BENEFIT_REPLIES,
     CONTRACT_LINES,
@@ -19,88 +27,117 @@ from vestline.tables import (
     QUOTE_LINES,
     SHEET_LINES,
     SWAP_QUOTES,
-    Table,
+    deliveries_to,
 )
 
+Inboxes = Mapping[str, Inbox] | None
+Report = Callable[[DataFrame], DataFrame]
+
+LINE_TABLES = {"quotes": QUOTE_LINES, "contracts": CONTRACT_LINES, "sheets": SHEET_LINES}
+
+
+class MissingInbox(LookupError):
+    """A report on delivered files was not told where they are."""
 
-def scan_regulator_sheets(spark: SparkSession, location: str) -> DataFrame:
+
+def scan_regulator_sheets(spark: SparkSession, location: str, inboxes: Inboxes = None) -> DataFrame:
     """The regulator's wide sheets as one long table of labelled cells."""
-    return sheets.sheet_cells(_lines(spark, location, SHEET_LINES))
+    return _Files(spark, location, inboxes).report("sheets", sheets.sheet_cells)
 
 
-def regulator_curve_settings(spark: SparkSession, location: str) -> DataFrame:
+def regulator_curve_settings(
+    spark: SparkSession, location: str, inboxes: Inboxes = None
+) -> DataFrame:
     """Each named sheet column's curve code and settings, and whether it can be loaded."""
     return (
-        sheets.sheet_columns(_lines(spark, location, SHEET_LINES))
+        _Files(spark, location, inboxes)
+        .report("sheets", sheets.sheet_columns)
         .where(F.col("region").isNotNull())
         .withColumn("complete", F.col("reason").isNull())
         .drop("spots", "reason")
     )
 
 
-def parse_tickers(spark: SparkSession, location: str) -> DataFrame:
+def parse_tickers(spark: SparkSession, location: str, inboxes: Inboxes = None) -> DataFrame:
     """Every delivered ticker with the swap id and tenor that it stands for."""
-    return deliveries.ticker_catalogue(_lines(spark, location, QUOTE_LINES))
+    return _Files(spark, location, inboxes).report("quotes", deliveries.ticker_catalogue)
 
 
-def malformed_lines(spark: SparkSession, location: str) -> DataFrame:
+def malformed_lines(spark: SparkSession, location: str, inboxes: Inboxes = None) -> DataFrame:
     """What is wrong with each malformed line of the quote and contract files."""
-    quotes = deliveries.line_faults(_lines(spark, location, QUOTE_LINES), QUOTE_FEED)
-    contracts = deliveries.line_faults(_lines(spark, location, CONTRACT_LINES), CONTRACT_FEED)
-    return quotes.unionByName(contracts)
+    return _Files(spark, location, inboxes).report_by_feed(
+        quotes=partial(deliveries.line_faults, feed=QUOTE_FEED),
+        contracts=partial(deliveries.line_faults, feed=CONTRACT_FEED),
+    )
 
 
-def quote_key_violations(spark: SparkSession, location: str) -> DataFrame:
+def quote_key_violations(spark: SparkSession, location: str, inboxes: Inboxes = None) -> DataFrame:
     """Null, repeated and conflicting keys within each quote file."""
-    lines = _lines(spark, location, QUOTE_LINES)
-    return deliveries.key_violations(lines, QUOTE_FEED).drop("n_distinct")
+    violations = partial(deliveries.key_violations, feed=QUOTE_FEED)
+    return _Files(spark, location, inboxes).report("quotes", violations).drop("n_distinct")
 
 
-def contract_key_violations(spark: SparkSession, location: str) -> DataFrame:
+def contract_key_violations(
+    spark: SparkSession, location: str, inboxes: Inboxes = None
+) -> DataFrame:
     """Null, repeated and conflicting keys within each contract file."""
-    return deliveries.key_violations(_lines(spark, location, CONTRACT_LINES), CONTRACT_FEED)
+    violations = partial(deliveries.key_violations, feed=CONTRACT_FEED)
+    return _Files(spark, location, inboxes).report("contracts", violations)
 
 
-def delivery_log(spark: SparkSession, location: str) -> DataFrame:
+def delivery_log(spark: SparkSession, location: str, inboxes: Inboxes = None) -> DataFrame:
     """The load status and archive name of every file of the three feeds."""
-    feeds = (_lines(spark, location, table) for table in (QUOTE_LINES, CONTRACT_LINES, SHEET_LINES))
-    return deliveries.delivery_statuses(*feeds)
+    return _Files(spark, location, inboxes).report_by_feed(
+        quotes=partial(deliveries.file_statuses, feed=QUOTE_FEED),
+        contracts=partial(deliveries.file_statuses, feed=CONTRACT_FEED),
+        sheets=deliveries.sheet_statuses,
+    )
 
 
-def resent_deliveries(spark: SparkSession, location: str) -> DataFrame:
+def resent_deliveries(spark: SparkSession, location: str, inboxes: Inboxes = None) -> DataFrame:
     """Files that were sent again, and so undo any correction that came in between."""
-    feeds = {"quotes": QUOTE_LINES, "contracts": CONTRACT_LINES, "sheets": SHEET_LINES}
-    resent = (
-        deliveries.resent_files(lines).select(F.lit(feed).alias("feed"), "*")
-        for feed, lines in zip(feeds, read_tables(spark, location, *feeds.values()))
-    )
-    return reduce(DataFrame.union, resent)
+    reports = dict.fromkeys(LINE_TABLES, deliveries.resent_files)
+    return _Files(spark, location, inboxes).report_by_feed(**reports)
 
 
-def quote_merge_audit(spark: SparkSession, location: str) -> DataFrame:
-    """How many quotes each valid file inserts, changes or merely repeats."""
-    lines, quotes = read_tables(spark, location, QUOTE_LINES, SWAP_QUOTES)
-    staged = deliveries.stage_feed(spread_lines(lines), QUOTE_FEED)
-    return revisions.quote_changes_per_file(staged, quotes)
+def quote_merge_audit(spark: SparkSession, location: str, inboxes: Inboxes = None) -> DataFrame:
+    """How many quotes each valid file that is yet to be loaded inserts, changes or repeats."""
 
+    def audit(lines: DataFrame) -> DataFrame:
+        staged = deliveries.stage_feed(lines, QUOTE_FEED)
+        return revisions.quote_changes_per_file(staged, *read_tables(spark, location, SWAP_QUOTES))
 
-def contract_merge_audit(spark: SparkSession, location: str) -> DataFrame:
-    """Which keys a contract load would insert, and which attributes it would overwrite."""
-    lines, snapshots = read_tables(spark, location, CONTRACT_LINES, CONTRACT_SNAPSHOTS)
-    staged = deliveries.stage_feed(spread_lines(lines), CONTRACT_FEED)
-    return revisions.contract_load_preview(staged.rows, snapshots)
+    return _Files(spark, location, inboxes).report("quotes", audit, unread_only=True)
 
 
-def quote_revision_history(spark: SparkSession, location: str) -> DataFrame:
-    """The successive values of each quote, which loading overwrites."""
-    lines, quotes = read_tables(spark, location, QUOTE_LINES, SWAP_QUOTES)
-    staged = deliveries.stage_feed(spread_lines(lines), QUOTE_FEED)
-    return revisions.quote_versions(staged.rows, quotes)
+def contract_merge_audit(spark: SparkSession, location: str, inboxes: Inboxes = None) -> DataFrame:
+    """Which keys the next contract load would insert, and which attributes it would overwrite."""
 
+    def audit(lines: DataFrame) -> DataFrame:
+        (snapshots,) = read_tables(spark, location, CONTRACT_SNAPSHOTS)
+        staged = deliveries.stage_feed(lines, CONTRACT_FEED)
+        return revisions.contract_load_preview(staged.rows, snapshots)
 
-def regulator_reissues(spark: SparkSession, location: str) -> DataFrame:
+    return _Files(spark, location, inboxes).report("contracts", audit, unread_only=True)
+
+
+def quote_revision_history(
+    spark: SparkSession, location: str, inboxes: Inboxes = None
+) -> DataFrame:
+    """The successive values of each quote, which the next load will overwrite."""
+
+    def history(lines: DataFrame) -> DataFrame:
+        staged = deliveries.stage_feed(lines, QUOTE_FEED)
+        return revisions.quote_versions(staged.rows, *read_tables(spark, location, SWAP_QUOTES))
+
+    return _Files(spark, location, inboxes).report("quotes", history, unread_only=True)
+
+
+def regulator_reissues(spark: SparkSession, location: str, inboxes: Inboxes = None) -> DataFrame:
     """How each reissued regulator curve differs from the issue before it."""
-    return revisions.reissue_differences(sheets.sheet_columns(_lines(spark, location, SHEET_LINES)))
+    return _Files(spark, location, inboxes).report(
+        "sheets", lambda lines: revisions.reissue_differences(sheets.sheet_columns(lines))
+    )
 
 
 def model_reply_health(spark: SparkSession, location: str) -> DataFrame:
@@ -108,5 +145,32 @@ def model_reply_health(spark: SparkSession, location: str) -> DataFrame:
     return reply_health(*read_tables(spark, location, CURVE_REPLIES, BENEFIT_REPLIES))
 
 
-def _lines(spark: SparkSession, location: str, table: Table) -> DataFrame:
-    return spread_lines(*read_tables(spark, location, table))
+class _Files:
+    """The deliveries that a report is about."""
+
+    def __init__(self, spark: SparkSession, location: str, inboxes: Inboxes):
+        self._store, self._with_paths = Store(spark, location), bool(inboxes)
+        self._inboxes = inboxes or {}
+        if not inboxes and not self._store.version:
+            folder = TableFolder(spark, location)
+            paths = {feed: literal_path(folder.path(table)) for feed, table in LINE_TABLES.items()}
+            self._inboxes = {feed: LineTable(spark, path) for feed, path in paths.items()}
+
+    def report(self, feed: str, report: Report, unread_only: bool = False) -> DataFrame:
+        if feed not in self._inboxes:
+            raise MissingInbox(f"this report needs the inbox of the {feed}")
+        inbox, log = self._inboxes[feed], deliveries_to(feed)
+        if unread_only and log in self._store:
+            lines, paths = inbox.unread(self._store.read(log)) or Arrivals.none(inbox.spark)
+        else:
+            lines, paths = inbox.everything()
+        rows = report(lines)
+        if self._with_paths and "file_id" in rows.columns:
+            return rows.join(lookup(paths), "file_id", "left").select(*rows.columns, "path")
+        return rows
+
+    def report_by_feed(self, **reports: Report) -> DataFrame:
+        feeds = [feed for feed in reports if feed in self._inboxes] or list(reports)
+        parts = {feed: self.report(feed, reports[feed]) for feed in feeds}
+        labelled = (rows.select(F.lit(feed).alias("feed"), "*") for feed, rows in parts.items())
+        return reduce(DataFrame.unionByName, labelled)

@@ -8,14 +8,12 @@ from pyspark.sql import functions as F
 from vestline.functions.codes import is_regulator_curve
 from vestline.jobs import cashflows, curves, daily, learning, loads, upkeep, verification
 from vestline.models.representatives import yearly_benefits
-from vestline.operators.curve_versions import with_point_totals
-from vestline.operators.fitting import monthly_points
+from vestline.operators.curve_versions import request_outcomes, with_point_totals, with_points
 from vestline.operators.projection import contract_totals, projectable
-from vestline.scaling import broadcast_if_small
 from vestline.sources.feeds import CONTRACT_FEED, QUOTE_FEED
 from vestline.sources.inbox import LineTable
 from vestline.sources.parquet import TableFolder
-from vestline.sources.store import scratch_store
+from vestline.sources.store import Store, scratch_store
 from vestline.tables import (
     BENEFIT_REPLIES,
     CASHFLOWS,
@@ -27,6 +25,7 @@ from vestline.tables import (
     CURVE_PAIRS,
     CURVE_POINTS,
     CURVE_REPLIES,
+    CURVE_REQUESTS,
     CURVE_VERDICTS,
     KEYED_TABLES,
     MORTALITY_BASIS,
@@ -78,12 +77,11 @@ def load_contracts(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def build_curves(spark: SparkSession, folder: str) -> DataFrame:
-    """The monthly points, unrounded, of the curves built for all pending quote sets."""
+    """The stored monthly points of the curves built for all pending quote sets."""
     store = scratch_store(TableFolder(spark, folder), SWAP_QUOTES, CURVE_HEADERS, CURVE_POINTS)
     fits = curves.build_pending_curves(store, datetime.date.today())
-    return monthly_points(fits).select(
-        "projection_id", *CURVE_KEY, "alpha", "month", "maturity", "spot_value", "price"
-    )
+    doubles = {name: F.col(name).cast("double") for name in ("alpha", "spot_value", "price")}
+    return _stored_points(store, fits).withColumns(doubles)
 
 
 def resume_curve_backfill(spark: SparkSession, folder: str) -> DataFrame:
@@ -112,8 +110,22 @@ def rebuild_stale_curves(spark: SparkSession, folder: str) -> DataFrame:
 def store_curve_replies(spark: SparkSession, folder: str) -> DataFrame:
     """The points of the curves taken over from an outside model's replies."""
     given = TableFolder(spark, folder)
-    store = scratch_store(given, CURVE_HEADERS, CURVE_POINTS)
-    return curves.import_curve_replies(store, given.read(CURVE_REPLIES), datetime.date.today())
+    store = scratch_store(given, SWAP_QUOTES, CURVE_HEADERS, CURVE_POINTS)
+    curves.issue_curve_requests(store)
+    new = curves.import_curve_replies(store, given.read(CURVE_REPLIES), datetime.date.today())
+    return _stored_points(store, new)
+
+
+def outside_curve_run(spark: SparkSession, folder: str) -> DataFrame:
+    """What became of each request to the outside model, with quote files loaded meanwhile."""
+    given = TableFolder(spark, folder)
+    store = scratch_store(given, SWAP_QUOTES, CURVE_HEADERS, CURVE_POINTS)
+    curves.issue_curve_requests(store)
+    loads.load_quote_files(store, LineTable(spark, given.path(QUOTE_LINES)))
+    replies = given.read(CURVE_REPLIES)
+    curves.import_curve_replies(store, replies, datetime.date.today(), requested_only=True)
+    final_tables = CURVE_REQUESTS, CURVE_HEADERS, CURVE_POINTS, SWAP_QUOTES
+    return request_outcomes(*map(store.read, final_tables))
 
 
 def load_regulator_curves(spark: SparkSession, folder: str) -> DataFrame:
@@ -122,7 +134,7 @@ def load_regulator_curves(spark: SparkSession, folder: str) -> DataFrame:
     store = scratch_store(given, CURVE_HEADERS, CURVE_POINTS)
     verification.load_sheets(store, LineTable(spark, given.path(SHEET_LINES)))
     published = store.read(CURVE_HEADERS).where(is_regulator_curve())
-    return broadcast_if_small(published).join(store.read(CURVE_POINTS), "projection_id")
+    return with_points(published, store.read(CURVE_POINTS))
 
 
 def verify_curves(spark: SparkSession, folder: str) -> DataFrame:
@@ -183,6 +195,19 @@ def daily_cashflow_run(spark: SparkSession, folder: str) -> DataFrame:
     return contract_totals(store.read(CASHFLOWS))
 
 
+def daily_valuation_run(spark: SparkSession, folder: str) -> DataFrame:
+    """Each product's liability after the whole night's run, on a curve that may be relied on."""
+    given = TableFolder(spark, folder)
+    feeds = QUOTE_LINES, SHEET_LINES, CONTRACT_LINES
+    return daily.run_valuation(
+        scratch_store(given, *KEYED_TABLES),
+        *(LineTable(spark, given.path(feed)) for feed in feeds),
+        given.read(CURVE_PAIRS),
+        given.read(MORTALITY_BASIS),
+        datetime.date.today(),
+    )
+
+
 def approx_cashflow_ladder(spark: SparkSession, folder: str) -> DataFrame:
     """The portfolio's yearly benefits as estimated from stored representative contracts."""
     given = TableFolder(spark, folder)
@@ -193,7 +218,8 @@ def approx_cashflow_ladder(spark: SparkSession, folder: str) -> DataFrame:
 
 def impute_liquid_quotes(spark: SparkSession, folder: str) -> DataFrame:
     """An estimate of every calibration quote from the other tenors of its set, to fill gaps."""
-    return learning.train_quote_imputation(scratch_store(TableFolder(spark, folder), SWAP_QUOTES))
+    store = scratch_store(TableFolder(spark, folder), SWAP_QUOTES)
+    return learning.train_quote_imputation(store).drop("implausible", "fell_back")
 
 
 def learn_benefit_model(spark: SparkSession, folder: str) -> DataFrame:
@@ -202,3 +228,9 @@ def learn_benefit_model(spark: SparkSession, folder: str) -> DataFrame:
     store = scratch_store(given, CONTRACT_SNAPSHOTS)
     predictions = learning.train_benefit_stand_in(store, given.read(BENEFIT_REPLIES))
     return predictions.select(*CONTRACT_KEY, "month", "held_out", "actual", "predicted")
+
+
+def _stored_points(store: Store, new_curves: DataFrame) -> DataFrame:
+    headers = store.read(CURVE_HEADERS).join(new_curves, "projection_id", "left_semi")
+    described = headers.select("projection_id", *CURVE_KEY, "alpha")
+    return with_points(described, store.read(CURVE_POINTS))

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from vestline.operators.curve_versions import next_projection_id, with_point_totals
 from vestline.operators.projection import contract_totals
-from vestline.scaling import broadcast_if_small
+from vestline.scaling import lookup
 from vestline.sources.inbox import LineTable
 from vestline.sources.parquet import TableFolder
 from vestline.sources.store import scratch_store
@@ -56,7 +56,7 @@ def stream_regulator_curves(spark: SparkSession, folder: str) -> DataFrame:
     delivered = store.read(CURVE_HEADERS, bookkeeping=True).where(F.col("file_id").isNotNull())
     return (
         store.read(CURVE_POINTS)
-        .join(broadcast_if_small(delivered), "projection_id")
+        .join(lookup(delivered), "projection_id")
         .withColumn("is_new", F.col("projection_id") >= first_new_id)
         .select(*CURVE_KEY, "month", "projection_id", "is_new", "alpha", "spot_value")
     )

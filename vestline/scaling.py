@@ -1,9 +1,11 @@
 """Building blocks that stay parallel however large or lopsided their input is."""
 
 import math
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
+from dataclasses import dataclass, replace
+from typing import Any
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, Observation, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DataType, StringType, StructType
 
@@ -15,44 +17,84 @@ MIN_ROWS_PER_TASK = 100_000
 MAX_ROWS_PER_TASK = 10_000_000
 
 _LINES_PER_RUN = 256
+_TEXTS = "array<string>"
 # ``monotonically_increasing_id`` counts the rows of a partition in its lower 33 bits.
 _ROW_BITS = 33
 
 
-def lookup(rows: DataFrame) -> DataFrame:
-    """Compute the smaller side of a join once, and broadcast it only if it measures small."""
-    return broadcast_if_small(materialize(rows))
-
+@dataclass(frozen=True)
+class Measured:
+    """Rows that are cheap to read again, with what one pass over them found out.
 
-def broadcast_if_small(rows: DataFrame) -> DataFrame:
-    """Measure ``rows``, which should be cheap to read twice, and mark them for a join.
-
-    Beyond ``MAX_BROADCAST_BYTES`` the join is a sort-merge, whose hot keys adaptive execution
-    splits. Deciding up front spares the large side a shuffle whenever the other turns out small.
+    ``ranges`` has the least and greatest value, as text, of each integer and date column. After
+    ``where`` and ``select`` the sizes and ranges still hold as bounds.
     """
-    return _for_join(rows, scalar(rows, _total_bytes(rows)))
 
+    rows: DataFrame
+    n_rows: int
+    column_bytes: Mapping[str, int]
+    ranges: Mapping[str, Sequence[str | None]]
+    figures: Mapping[str, Any]
+
+    def where(self, condition: Column) -> "Measured":
+        return replace(self, rows=self.rows.where(condition))
+
+    def select(self, *names: str, **renamed: str) -> "Measured":
+        """Keep some columns. A keyword is the new name of the column that it is given."""
+        sources = {name: name for name in names} | renamed
+        return replace(
+            self,
+            rows=self.rows.select(*sources.values()).toDF(*sources),
+            column_bytes={new: self.column_bytes[old] for new, old in sources.items()},
+            ranges={new: self.ranges[old] for new, old in sources.items() if old in self.ranges},
+        )
 
-def matching(rows: DataFrame, keys: DataFrame) -> DataFrame:
-    """The rows that agree with one of ``keys``, which should be cheap to read twice.
+    def for_join(self) -> DataFrame:
+        """The rows, marked for a broadcast if they are small.
+
+        Beyond ``MAX_BROADCAST_BYTES`` the join is a sort-merge, whose hot keys adaptive execution
+        splits. Deciding up front spares the other side a shuffle whenever these rows are small.
+        """
+        n_bytes = 16 * self.n_rows + sum(self.column_bytes.values())
+        return self.rows.hint("broadcast" if n_bytes <= MAX_BROADCAST_BYTES else "merge")
+
+
+def measured(rows: DataFrame, **aggregates: Column) -> Measured:
+    """Checkpoint ``rows``, and measure them and work out ``aggregates`` in that same pass."""
+    # The ranges travel as text, because very old dates do not survive the trip through Python.
+    ranged = [name for name, data_type in rows.dtypes if data_type in ("int", "bigint", "date")]
+    metrics = {
+        "n_rows": F.count("*"),
+        **{f"{c.name}_bytes": F.sum(_bytes(F.col(c.name), c.dataType)) for c in rows.schema},
+        **{f"{name}_range": F.array(F.min(name), F.max(name)).cast(_TEXTS) for name in ranged},
+        **aggregates,
+    }
+    observation = Observation()
+    named = (value.alias(name) for name, value in metrics.items())
+    rows, found = materialize(rows.observe(observation, *named)), observation.get
+    ranges = {name: found[f"{name}_range"] for name in ranged}
+    figures = {name: found[name] for name in aggregates}
+    column_bytes = {name: found[f"{name}_bytes"] or 0 for name in rows.columns}
+    return Measured(rows, found["n_rows"], column_bytes, ranges, figures)
 
-    The keys are broadcast if they measure small. Their range goes into the scan as well, so that
-    looking up recent ids or dates skips the rest of a long history.
-    """
-    # The bounds travel as text, because very old dates do not survive the trip through Python.
-    bounds = (F.array(F.min(name), F.max(name)).cast("array<string>") for name in keys.columns)
-    n_bytes, *ranges = keys.agg(_total_bytes(keys), *bounds).first()
-    for (name, data_type), ends in zip(keys.dtypes, ranges):
-        rows = rows.where(F.col(name).between(*(F.lit(end).cast(data_type) for end in ends)))
-    return rows.join(_for_join(keys, n_bytes), keys.columns, "left_semi")
+
+def lookup(rows: DataFrame) -> DataFrame:
+    """Compute the smaller side of a join once, and broadcast it only if it measures small."""
+    return measured(rows).for_join()
 
 
-def _for_join(rows: DataFrame, n_bytes: int | None) -> DataFrame:
-    return rows.hint("broadcast" if (n_bytes or 0) <= MAX_BROADCAST_BYTES else "merge")
+def within_ranges(rows: DataFrame, keys: Measured) -> DataFrame:
+    """Filter rows by the range of some keys, so that a scan can skip the rest of a long history."""
+    types = dict(keys.rows.dtypes)
+    for name, ends in keys.ranges.items():
+        rows = rows.where(F.col(name).between(*(F.lit(end).cast(types[name]) for end in ends)))
+    return rows
 
 
-def _total_bytes(rows: DataFrame) -> Column:
-    return F.sum(16 + sum(_bytes(F.col(column.name), column.dataType) for column in rows.schema))
+def matching(rows: DataFrame, keys: DataFrame | Measured) -> DataFrame:
+    """The rows that agree with one of ``keys``, whose range goes into the scan."""
+    keys = keys if isinstance(keys, Measured) else measured(keys)
+    return within_ranges(rows, keys).join(keys.for_join(), keys.rows.columns, "left_semi")
 
 
 def _bytes(value: Column, data_type: DataType) -> Column:
@@ -88,12 +130,14 @@ def tasks_for(spark: SparkSession, n_rows: int) -> int:
     return max(1, min(waves * width, math.ceil(n_rows / MIN_ROWS_PER_TASK)))
 
 
-def spread(rows: DataFrame, *keys: str) -> DataFrame:
+def spread(rows: DataFrame, *keys: str, n_results: int = 0) -> DataFrame:
     """Deal out rows that are small now but about to cause much work.
 
     Adaptive execution sizes partitions by their bytes and would leave such rows to a few tasks.
+    Where the work grows with the data, ``n_results`` says how many rows it may make.
     """
-    return rows.repartition(cluster_width(rows.sparkSession), *keys)
+    spark = rows.sparkSession
+    return rows.repartition(max(cluster_width(spark), tasks_for(spark, n_results)), *keys)
 
 
 def spread_scan(rows: DataFrame, *keys: str | Column) -> DataFrame:
@@ -163,7 +207,7 @@ def with_neighbours(
 
     blocks = number_rows(steps.orderBy("step"), "block")
     blocks = blocks.withColumn("block", F.floor(F.col("block") / MAX_ROWS_PER_WINDOW))
-    blocked = rows.withColumn("step", F.struct(*order)).join(broadcast_if_small(blocks), "step")
+    blocked = rows.withColumn("step", F.struct(*order)).join(lookup(blocks), "step")
     series = Window.partitionBy(*key).orderBy("block")
     edges = (
         blocked.groupBy(*key, "block")

@@ -30,20 +30,21 @@ def build_session(overrides: Mapping[str, str] | None = None) -> SparkSession:
 
 def is_local(spark: SparkSession) -> bool:
     """Whether the whole application runs on one machine."""
-    return spark.sparkContext.master.startswith("local")
+    return spark.sparkContext.master.partition("[")[0] == "local"
 
 
 def shared_folder(spark: SparkSession) -> str:
     """Return the folder that all executors can reach, as named in ``spark.checkpoint.dir``.
 
-    Only a session on a single machine may leave the setting out and get a temporary folder.
+    Only a session on a single machine may leave the setting out. It gets a temporary folder,
+    which goes away when the application ends.
     """
     context = spark.sparkContext
     folder = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if folder is None:
         if not is_local(spark):
             raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
-        folder = tempfile.mkdtemp(prefix="vestline-")
+        folder = _temporary_folder(spark, f"file:{tempfile.gettempdir()}")
     if context.getCheckpointDir() is None:
         context.setCheckpointDir(folder)
     return folder
@@ -51,7 +52,11 @@ def shared_folder(spark: SparkSession) -> str:
 
 def scratch_folder(spark: SparkSession) -> str:
     """Make a new folder inside the shared one that lasts as long as the application."""
-    folder = FilePath(spark, shared_folder(spark)) / f"vestline-{uuid.uuid4().hex}"
+    return _temporary_folder(spark, shared_folder(spark))
+
+
+def _temporary_folder(spark: SparkSession, parent: str) -> str:
+    folder = FilePath(spark, parent) / f"vestline-{uuid.uuid4().hex}"
     folder.make_temporary_folder()
     return str(folder)
 

@@ -1,7 +1,8 @@
 """Places where files are delivered.
 
 Every job sees deliveries as numbered lines, ``(file_id, arrived_at, line_no, line)``, where a
-greater ``file_id`` is a later delivery. Inboxes are only ever read.
+greater ``file_id`` is a later delivery. Inboxes are only ever read. What is new in one follows from
+the job's delivery log, in batch runs and streams alike.
 """
 
 import posixpath
@@ -10,116 +11,157 @@ from dataclasses import dataclass, replace
 from typing import NamedTuple
 from urllib.parse import unquote
 
-from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import DataStreamReader
 
-from vestline.scaling import broadcast_if_small, lookup, number_rows, spread_lines
+from vestline.scaling import Measured, lookup, matching, measured, number_rows, scalar, spread_lines
 from vestline.session import materialize
 from vestline.sources.parquet import literal_path, no_rows
-from vestline.tables import LINE_COLUMNS, LOADED, ddl
+from vestline.tables import DELIVERY_COLUMNS, LINE_COLUMNS, LOADED, PROVISIONAL, ddl
 
 _PATH_COLUMNS = {"file_id": "bigint", "path": "string"}
 
 
+class GrownDelivery(RuntimeError):
+    """More lines turned up for a delivery that has been loaded already."""
+
+
 class Arrivals(NamedTuple):
     """The lines of some deliveries, and ``(file_id, path)`` for those that are files."""
 
     lines: DataFrame
     paths: DataFrame
 
+    @classmethod
+    def none(cls, spark: SparkSession) -> "Arrivals":
+        return cls(no_rows(spark, LINE_COLUMNS), no_rows(spark, _PATH_COLUMNS))
+
 
 @dataclass(frozen=True)
 class Inbox(ABC):
-    """A location that deliveries arrive at, or one micro-batch of it."""
+    """A location that deliveries arrive at."""
 
     spark: SparkSession
     location: str
-    batch: DataFrame | None = None
-
-    def unread(self, log: DataFrame) -> Arrivals:
-        """The deliveries that a job with this delivery ``log`` has yet to deal with."""
-        entries = self._entries(self.spark.read) if self.batch is None else self.batch
-        return self._unread(entries, log)
-
-    def watch(self, max_files: int | None = None) -> DataFrame:
-        """A stream whose micro-batches are to be opened with ``narrowed_to``."""
-        return self._entries(self._stream_reader(max_files))
-
-    def narrowed_to(self, batch: DataFrame) -> "Inbox":
-        return replace(self, batch=batch)
 
     @abstractmethod
-    def watch_data_lines(self, max_files: int | None = None) -> DataFrame:
-        """A stream of ``(arrived_at, line)`` for all lines but each file's header."""
+    def unread(self, log: DataFrame | None) -> Arrivals | None:
+        """Read, once, the whole deliveries that a job has yet to deal with, if there are any.
 
-    @abstractmethod
-    def _entries(self, reader: DataFrameReader | DataStreamReader) -> DataFrame: ...
+        ``log`` is the job's delivery log, or None before its first run.
+        """
 
     @abstractmethod
-    def _unread(self, entries: DataFrame, log: DataFrame) -> Arrivals: ...
-
-    def _stream_reader(self, max_files: int | None) -> DataStreamReader:
-        reader = self.spark.readStream
-        return reader if max_files is None else reader.option("maxFilesPerTrigger", max_files)
+    def everything(self) -> Arrivals:
+        """All deliveries, whether or not a job has seen them."""
 
 
+@dataclass(frozen=True)
 class LineTable(Inbox):
     """Parquet files of lines that were numbered upstream.
 
-    A rejected delivery is offered again by every batch run until it loads. Streams need each
-    delivery whole within one micro-batch, so it should not be split over Parquet files.
+    A delivery may lie in several Parquet files, as long as they appear together. A rejected one is
+    judged again once its arrival or its number of lines changes. If ``announced`` is given, only
+    the deliveries with a ``file_id`` in there are considered.
     """
 
-    def watch_data_lines(self, max_files: int | None = None) -> DataFrame:
-        return self.watch(max_files).where(F.col("line_no") > 1).select("arrived_at", "line")
+    announced: Measured | None = None
+
+    def unread(self, log: DataFrame | None) -> Arrivals | None:
+        lines, wanted = self._lines(), self.announced
+        if log is not None:
+            wanted = self._due(lines if wanted is None else matching(lines, wanted), log)
+            if not wanted.n_rows:
+                return None
+        lines = spread_lines(lines)
+        lines = lines if wanted is None else matching(lines, wanted)
+        return Arrivals(materialize(lines), no_rows(self.spark, _PATH_COLUMNS))
+
+    def _due(self, lines: DataFrame, log: DataFrame) -> Measured:
+        """The ids to be judged, found without reading any line's text."""
+        sizes = lines.groupBy("file_id").agg(
+            F.count("*").alias("n_present"), F.max("arrived_at").alias("last_arrival")
+        )
+        status, n_present = F.col("status"), F.col("n_present")
+        changed = (n_present != F.col("n_lines")) | (F.col("last_arrival") != F.col("arrived_at"))
+        is_due = F.when(status == LOADED, n_present > F.col("n_lines")).otherwise(
+            status.isNull() | status.isin(*PROVISIONAL) | changed
+        )
+        due = sizes.join(log, "file_id", "left").where(is_due).select("file_id", "status")
+        due = measured(due, grown=F.min(F.when(status == LOADED, F.col("file_id"))))
+        if (grown := due.figures["grown"]) is not None:
+            raise GrownDelivery(
+                f"delivery {grown} in {self.location} has more lines than were loaded; remove"
+                " them and send the whole file under a new id"
+            )
+        return due.select("file_id")
+
+    def everything(self) -> Arrivals:
+        return Arrivals(spread_lines(self._lines()), no_rows(self.spark, _PATH_COLUMNS))
 
-    def _entries(self, reader: DataFrameReader | DataStreamReader) -> DataFrame:
+    def watch(self, max_files: int | None = None) -> DataFrame:
+        """A stream of the ``file_id`` of each new line, for ``narrowed_to``."""
+        reader = self.spark.readStream.schema(ddl(LINE_COLUMNS))
+        if max_files is not None:
+            reader = reader.option("maxFilesPerTrigger", max_files)
         parent, name = posixpath.split(str(self.location).rstrip("/"))
-        if isinstance(reader, DataStreamReader):
-            name = f"{{{name}}}"  # A stream accepts a single file only if it is named by a pattern.
-        return reader.schema(ddl(LINE_COLUMNS)).parquet(posixpath.join(parent, name))
+        # A stream accepts a single file only if it is named by a pattern.
+        return reader.parquet(posixpath.join(parent, f"{{{name}}}")).select("file_id")
+
+    def narrowed_to(self, batch: DataFrame) -> "LineTable":
+        """The deliveries that a micro-batch touches, with their lines outside it as well."""
+        return replace(self, announced=measured(batch.distinct()))
 
-    def _unread(self, entries: DataFrame, log: DataFrame) -> Arrivals:
-        loaded = log.where(F.col("status") == LOADED).select("file_id")
-        lines = spread_lines(entries).join(broadcast_if_small(loaded), "file_id", "left_anti")
-        return Arrivals(lines, no_rows(self.spark, _PATH_COLUMNS))
+    def _lines(self) -> DataFrame:
+        return self.spark.read.schema(ddl(LINE_COLUMNS)).parquet(str(self.location))
 
 
+@dataclass(frozen=True)
 class TextFolder(Inbox):
-    """A folder of UTF-8 CSV files, delivered in the order of modification time and then name.
+    """A folder of UTF-8 CSV files, delivered in the order of modification time and then path.
 
-    A delivery is known by its path and modification time. Batch runs therefore take a rewritten
-    file for a new delivery, which is also how a rejected one is corrected. Streams notice new
-    names only, and ``watch_data_lines`` does not see blank lines.
+    A delivery is known by its path and modification time, so a file that takes the place of another
+    is a new delivery. That is also how a rejected one is corrected. With a ``file_name``, which may
+    be a pattern, the inbox consists of the files so named in the folder and all its subfolders.
+    With a ``limit``, only that many of the oldest unread files are handed out at a time.
     """
 
-    def watch_data_lines(self, max_files: int | None = None) -> DataFrame:
-        # Without quoting and with a separator that never occurs, this only skips the headers.
-        lines = self._stream_reader(max_files).csv(
-            str(self.location), "line string", sep="\x1e\x1f", quote="", header=True
-        )
-        return lines.select(_in_utc("_metadata.file_modification_time").alias("arrived_at"), "line")
+    file_name: str | None = None
+    limit: int | None = None
 
-    def _entries(self, reader: DataFrameReader | DataStreamReader) -> DataFrame:
-        # Since ``content`` is not selected, this lists the files without opening them.
-        schema = "path string, modificationTime timestamp, length bigint, content binary"
-        files = reader.load(str(self.location), format="binaryFile", schema=schema)
-        return files.select(
-            F.col("_metadata.file_path").alias("path"),
-            _in_utc("modificationTime").alias("arrived_at"),
-        )
+    def unread(self, log: DataFrame | None) -> Arrivals | None:
+        log = no_rows(self.spark, DELIVERY_COLUMNS) if log is None else log
 
-    def _unread(self, entries: DataFrame, log: DataFrame) -> Arrivals:
-        new = entries.join(log, ["path", "arrived_at"], "left_anti").orderBy("arrived_at", "path")
-        (next_id,) = log.agg(F.coalesce(F.max("file_id") + 1, F.lit(0))).first()
-        files = number_rows(new, "file_id", next_id)
+        def unlogged() -> DataFrame:
+            return self._listing().join(log, ["path", "arrived_at"], "left_anti")
+
+        newest = scalar(unlogged(), F.max("arrived_at").cast("string"))
+        if newest is None:
+            return None
+        # A listing may catch a file but miss one that landed just before. The next has them both.
+        settled = F.col("arrived_at") <= F.lit(newest).cast("timestamp_ntz")
+        new = materialize(unlogged().where(settled)).orderBy("arrived_at", "path")
+        new = new if self.limit is None else new.limit(self.limit)
+        files = number_rows(new, "file_id", scalar(log, F.coalesce(F.max("file_id") + 1, F.lit(0))))
         # Planning any scan takes the names of its files; their content stays with the executors.
         paths = [literal_path(unquote(uri)) for (uri,) in files.select("path").collect()]
         if not paths:
-            return Arrivals(no_rows(self.spark, LINE_COLUMNS), no_rows(self.spark, _PATH_COLUMNS))
+            return None
         return Arrivals(self._numbered_lines(paths, files), files.select(*_PATH_COLUMNS))
 
+    def everything(self) -> Arrivals:
+        return replace(self, limit=None).unread(None) or Arrivals.none(self.spark)
+
+    def _listing(self) -> DataFrame:
+        # Since ``content`` is not selected, this lists the files without opening them.
+        reader = self.spark.read.format("binaryFile").option("ignoreMissingFiles", True)
+        if self.file_name is not None:
+            reader = reader.options(recursiveFileLookup=True, pathGlobFilter=self.file_name)
+        return reader.load(str(self.location)).select(
+            F.col("_metadata.file_path").alias("path"),
+            _in_utc("_metadata.file_modification_time").alias("arrived_at"),
+        )
+
     def _numbered_lines(self, paths: list[str], files: DataFrame) -> DataFrame:
         """Number lines within each split of a file, so that a large file is read in parallel."""
         split = ["path", "file_block_start"]

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from vestline.functions.columns import any_null
-from vestline.functions.json_values import with_json
+from vestline.functions.json_values import is_json, with_json
 from vestline.scaling import latest_per_key, spread_scan
 from vestline.session import materialize
 from vestline.tables import CONTRACT_KEY, CURVE_KEY, MONEY, RATE
@@ -107,7 +107,7 @@ def unusable(decoded: DataFrame, key: Sequence[str]) -> DataFrame:
 
 
 def _reason(has_members: Column) -> Column:
-    unread = F.when(F.try_parse_json("body").isNull(), "not_json").otherwise("wrong_type")
+    unread = F.when(is_json("body"), "wrong_type").otherwise("not_json")
     return (
         F.when(F.col("reply").isNull(), unread).when(~has_members, "missing_member").alias("reason")
     )

@@ -20,8 +20,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from vestline.filesystem import FilePath
-from vestline.scaling import broadcast_if_small, matching
-from vestline.session import materialize, scratch_folder
+from vestline.scaling import MAX_ROWS_PER_TASK, Measured, matching, measured
+from vestline.session import scratch_folder
 from vestline.sources.parquet import TableFolder, read_parquet
 from vestline.tables import Table
 
@@ -56,10 +56,7 @@ class Upsert:
 
     table: Table
     rows: DataFrame
-    replacing: DataFrame | None = None
-
-
-Change = Append | Replace | Upsert
+    replacing: DataFrame | Measured | None = None
 
 
 @dataclass(frozen=True)
@@ -75,6 +72,9 @@ class Draft:
         return {"columns": self.table.stored_columns, "paths": [*self.kept, *self.added]}
 
 
+Change = Append | Replace | Upsert | Draft
+
+
 class Store:
     """The tables under ``root`` as they were when it was opened or last committed to."""
 
@@ -85,6 +85,7 @@ class Store:
         self._used: set[str] = set()
 
     def __contains__(self, table: Table) -> bool:
+        self._used.add(table.name)
         return table.name in self._tables
 
     @property
@@ -151,30 +152,37 @@ class Store:
         self.version, self._tables = version, tables
 
     def _write(self, change: Change) -> Draft:
+        if isinstance(change, Draft):
+            return change
         table, rows = change.table, _conform(change.table, change.rows)
         kept = [] if isinstance(change, Replace) else self._paths(table)
         if isinstance(change, Upsert) and kept:
             keys = change.replacing
             if keys is None:
-                rows = materialize(rows.sortWithinPartitions(*table.sort_order))
-                keys = rows.select(*table.key)
+                new = measured(rows)
+                rows, keys = new.rows, new.select(*table.key)
+            elif isinstance(keys, DataFrame):
+                keys = measured(keys)
             kept, survivors = self._remove(table, keys)
             rows = survivors.unionByName(rows)
+        if isinstance(change, Upsert) and table.clustered:
+            rows = rows.orderBy(*table.sort_order)
         folder = f"{self.root}/{table.name}/{uuid.uuid4().hex}"
-        rows.write.parquet(folder)
+        rows.write.option("maxRecordsPerFile", MAX_ROWS_PER_TASK).parquet(folder)
         return Draft(table, kept, [folder])
 
-    def _remove(self, table: Table, keys: DataFrame) -> tuple[list[str], DataFrame]:
+    def _remove(self, table: Table, keys: Measured) -> tuple[list[str], DataFrame]:
         """Return the paths that hold none of ``keys``, and the remaining rows of the others."""
-        hits = self.read(table).select(*keys.columns, "_metadata.file_path")
+        names = keys.rows.columns
+        hits = self.read(table).select(*names, "_metadata.file_path")
         if not table.nullable_key:
             hits = matching(hits, keys)
         touched = [unquote(uri) for (uri,) in hits.select("file_path").distinct().collect()]
         rows = read_parquet(self.spark, table.stored_columns, touched)
         if touched:
-            doomed = broadcast_if_small(keys.toDF(*(f"doomed_{name}" for name in keys.columns)))
+            doomed = keys.for_join().toDF(*(f"doomed_{name}" for name in names))
             equal = F.equal_null if table.nullable_key else operator.eq
-            match = [equal(F.col(name), F.col(f"doomed_{name}")) for name in keys.columns]
+            match = [equal(F.col(name), F.col(f"doomed_{name}")) for name in names]
             rows = rows.join(doomed, match, "left_anti")
         return self._paths_without(table, touched), rows
 

@@ -9,8 +9,7 @@ from pyspark.sql.streaming import StreamingQuery
 from vestline.jobs.intake import consume
 from vestline.operators.deliveries import Staged, stage_feed
 from vestline.operators.projection import expected_benefits, projectable
-from vestline.scaling import latest_per_key, matching
-from vestline.session import materialize
+from vestline.scaling import latest_per_key, matching, measured
 from vestline.sources.feeds import CONTRACT_FEED
 from vestline.sources.inbox import Inbox
 from vestline.sources.store import Store, Upsert
@@ -32,25 +31,26 @@ def follow_cashflow_updates(
     return follow(store, inbox, "cashflow_updates", partial(_reproject, basis=basis), pace)
 
 
-def _reproject(store: Store, inbox: Inbox, basis: DataFrame) -> None:
+def _reproject(store: Store, inbox: Inbox, basis: DataFrame) -> dict[str, int]:
     def update(staged: Staged) -> list[Upsert]:
-        changed = materialize(_newly_governing(staged.rows, store.read(GOVERNING_CONTRACTS)))
+        changed = measured(_newly_governing(staged.rows, store.read(GOVERNING_CONTRACTS)))
         numbers = changed.select("contract_no")
         return [
-            Upsert(GOVERNING_CONTRACTS, changed, numbers),
-            Upsert(CASHFLOWS, expected_benefits(projectable(changed, basis)), numbers),
+            Upsert(GOVERNING_CONTRACTS, changed.rows, numbers),
+            Upsert(CASHFLOWS, expected_benefits(projectable(changed.rows, basis)), numbers),
         ]
 
-    consume(store, inbox, "cashflow_updates", partial(stage_feed, feed=CONTRACT_FEED), update)
+    stage = partial(stage_feed, feed=CONTRACT_FEED)
+    return consume(store, inbox, "cashflow_updates", stage, update)
 
 
 def _newly_governing(delivered: DataFrame, governing: DataFrame) -> DataFrame:
-    candidates = materialize(latest_per_key(delivered, ["contract_no"], _RANK))
+    candidates = measured(latest_per_key(delivered, ["contract_no"], _RANK))
     holders = matching(governing, candidates.select("contract_no")).select(
         "contract_no", F.struct(*_RANK).alias("held")
     )
     return (
-        candidates.join(holders, "contract_no", "left")
+        candidates.rows.join(holders, "contract_no", "left")
         .where(F.col("held").isNull() | (F.struct(*_RANK) > F.col("held")))
         .drop("held")
     )

@@ -12,11 +12,10 @@ from vestline.jobs.intake import consume
 from vestline.operators.deliveries import Staged, stage_feed, stage_sheets
 from vestline.operators.fitting import STANDARD_CURVE, CurveSettings, par_vectors, without_curve
 from vestline.operators.reconciliation import column_residuals, verdicts
-from vestline.scaling import latest_per_key
-from vestline.session import materialize
+from vestline.scaling import latest_per_key, measured
 from vestline.sources.feeds import QUOTE_FEED
 from vestline.sources.inbox import Inbox
-from vestline.sources.store import Append, Store
+from vestline.sources.store import Append, Change, Store
 from vestline.streaming.runner import CATCH_UP, Pace, follow
 from vestline.tables import (
     COLUMN_KEY,
@@ -29,14 +28,20 @@ from vestline.tables import (
 
 
 def follow_curve_builds(
-    store: Store, inbox: Inbox, pace: Pace = CATCH_UP, settings: CurveSettings = STANDARD_CURVE
+    store: Store,
+    inbox: Inbox,
+    pace: Pace = CATCH_UP,
+    settings: CurveSettings = STANDARD_CURVE,
+    load_date: datetime.date | None = None,
 ) -> StreamingQuery:
     """Fit each quote set once, from the first file that gives it a calibration quote.
 
     Every attempt is noted in the table ``curve_attempts``, so that later quotes neither rebuild a
     curve nor retry a set that did not converge. Files should arrive in the order of their ids.
+    Headers are stamped with ``load_date``, or else with the day on which their file arrived.
     """
-    return follow(store, inbox, "curve_builds", partial(_build_new, settings=settings), pace)
+    job = partial(_build_new, settings=settings, load_date=load_date)
+    return follow(store, inbox, "curve_builds", job, pace)
 
 
 def follow_curve_verdicts(
@@ -46,27 +51,30 @@ def follow_curve_verdicts(
     return follow(store, inbox, "curve_verdicts", partial(_log_verdicts, pairs=pairs), pace)
 
 
-def _build_new(store: Store, inbox: Inbox, settings: CurveSettings) -> None:
-    def build(staged: Staged) -> list[Append]:
+def _build_new(
+    store: Store, inbox: Inbox, settings: CurveSettings, load_date: datetime.date | None
+) -> dict[str, int]:
+    def build(staged: Staged) -> list[Change]:
         per_file = par_vectors(staged.rows, settings.tenors, [*CURVE_KEY, "file_id"])
         earliest = latest_per_key(per_file, CURVE_KEY, [F.bitwise_not("file_id")])
         untried = without_curve(earliest, store.read(CURVE_ATTEMPTS))
-        sets = materialize(without_curve(untried, store.read(CURVE_HEADERS)))
+        arrivals = staged.files.select("file_id", "arrived_at").for_join()
+        sets = measured(without_curve(untried, store.read(CURVE_HEADERS)).join(arrivals, "file_id"))
         fits = fit_and_number(store, sets, settings)
-        attempts = sets.join(fits.select(*CURVE_KEY, "projection_id"), CURVE_KEY, "left")
+        attempts = sets.rows.join(fits.select(*CURVE_KEY, "projection_id"), CURVE_KEY, "left")
         return [
-            new_headers(fits, datetime.date.today()),
-            new_points(fits),
+            new_headers(fits, load_date or F.col("arrived_at")),
+            *new_points(store, fits),
             Append(CURVE_ATTEMPTS, attempts.withColumn("n_tenors", F.size("tenors"))),
         ]
 
-    consume(store, inbox, "curve_builds", partial(stage_feed, feed=QUOTE_FEED), build)
+    return consume(store, inbox, "curve_builds", partial(stage_feed, feed=QUOTE_FEED), build)
 
 
-def _log_verdicts(store: Store, inbox: Inbox, pairs: DataFrame) -> None:
+def _log_verdicts(store: Store, inbox: Inbox, pairs: DataFrame) -> dict[str, int]:
     def judge(staged: Staged) -> list[Append]:
         headers, points = store.read(CURVE_HEADERS), store.read(CURVE_POINTS)
         gaps = column_residuals(staged.rows, headers, points, pairs)
         return [Append(VERDICT_LOG, verdicts(gaps, by=[*COLUMN_KEY, "model_id"]))]
 
-    consume(store, inbox, "curve_verdicts", stage_sheets, judge)
+    return consume(store, inbox, "curve_verdicts", stage_sheets, judge)

@@ -17,9 +17,14 @@ COLUMN_KEY = ["file_id", "field_no"]
 
 # The ``status`` of a delivery that was taken in. Any other status says why it was not.
 LOADED = "loaded"
+# Refusals that follow from a run's options rather than from a fault, and are not final.
+PROVISIONAL = ("repeat", "not_in_regions")
+STATUSES = (LOADED, "malformed", "null_key", "conflict", *PROVISIONAL)
 
 # What ``verified_by`` says of a regulator curve, and of a model curve compared with one.
 PUBLISHED, PASSED, FAILED = "PUBLISHED", "PASSED", "FAILED"
+# What it says of a curve that someone approved by hand.
+SIGNED_OFF = "MANUAL"
 
 
 @dataclass(frozen=True, eq=False)
@@ -27,7 +32,8 @@ class Table:
     """A table definition.
 
     ``bookkeeping`` columns exist only inside a store. Jobs fill them, and they are null on rows
-    that came from elsewhere. A key holds no nulls unless ``nullable_key`` says so.
+    that came from elsewhere. A key holds no nulls unless ``nullable_key`` says so. Upserts into a
+    ``clustered`` table sort all that they write, so that each file covers a narrow range.
     """
 
     name: str
@@ -35,6 +41,7 @@ class Table:
     key: list[str] = field(default_factory=list)
     bookkeeping: Mapping[str, str] = field(default_factory=dict)
     nullable_key: bool = False
+    clustered: bool = False
 
     @property
     def attributes(self) -> list[str]:
@@ -83,6 +90,7 @@ SWAP_QUOTES = Table(
     },
     key=QUOTE_KEY,
     bookkeeping={"file_id": "bigint"},
+    clustered=True,
 )
 CONTRACT_SNAPSHOTS = Table(
     "contract_snapshots",
@@ -98,6 +106,7 @@ CONTRACT_SNAPSHOTS = Table(
     },
     key=CONTRACT_KEY,
     bookkeeping={"file_id": "bigint"},
+    clustered=True,
 )
 CURVE_HEADERS = Table(
     "curve_headers",
@@ -125,15 +134,22 @@ CURVE_POINTS = Table(
     key=POINT_KEY,
     bookkeeping={"residual_bps": BPS},
 )
+# An imported benefit can have more digits than a double holds, and is kept in full beside it.
 CASHFLOWS = Table(
     "cashflows",
     {"contract_no": "bigint", "value_date": "date", "month": "int", "benefit": "double"},
+    bookkeeping={"exact_benefit": MONEY},
 )
 KEYED_TABLES = (SWAP_QUOTES, CONTRACT_SNAPSHOTS, CURVE_HEADERS, CURVE_POINTS)
 CORE_TABLES = (*KEYED_TABLES, CASHFLOWS)
 
-# Logged replies of outside models.
+# Requests to outside models, and their logged replies.
 
+CURVE_REQUESTS = Table(
+    "curve_requests",
+    {"value_date": "date", "swap_id": "string", "request_parameters": "string"},
+    key=CURVE_KEY,
+)
 CURVE_REPLIES = Table(
     "curve_replies",
     {
@@ -185,6 +201,7 @@ DELIVERY_COLUMNS = {
     "n_lines": "bigint",
     "status": "string",
     "archive_name": "string",
+    "n_keys": "bigint",
 }
 REJECTED_COLUMNS = Table(
     "rejected_columns",
@@ -209,6 +226,26 @@ UNBUILT_CURVES = Table(
     "unbuilt_curves",
     {"value_date": "date", "swap_id": "string", "reason": "string"},
     key=CURVE_KEY,
+    bookkeeping={"inputs": "string"},
+)
+OVERFLOWED_CURVES = Table(
+    "overflowed_curves",
+    {"projection_id": "bigint", "n_points": "bigint", "first_month": "int"},
+    key=["projection_id"],
+)
+VALUATIONS = Table(
+    "valuations",
+    {
+        "table_code": "string",
+        "value_date": "date",
+        "projection_id": "bigint",
+        "curve_date": "date",
+        "n_contracts": "bigint",
+        "total_benefit": "double",
+        "present_value": "double",
+        "n_unpriced": "bigint",
+    },
+    key=["value_date", "table_code"],
 )
 UNPROJECTED_CONTRACTS = Table(
     "unprojected_contracts",
@@ -255,6 +292,7 @@ GOVERNING_CONTRACTS = Table(
     "governing_contracts",
     {**CONTRACT_SNAPSHOTS.columns, "file_id": "bigint"},
     key=["contract_no"],
+    clustered=True,
 )
 QUOTE_LATENESS = Table(
     "quote_lateness",
@@ -282,6 +320,22 @@ MODEL_SCORES = Table(
     {"model": "string", "metric": "string", "n_held_out": "bigint", "error": "double"},
     key=["model"],
 )
+IMPUTATION_EXCEPTIONS = Table(
+    "imputation_exceptions",
+    {
+        "value_date": "date",
+        "swap_id": "string",
+        "tenor": "int",
+        "implausible": "boolean",
+        "fell_back": "boolean",
+    },
+    key=QUOTE_KEY,
+)
+BENEFIT_FALLBACKS = Table(
+    "benefit_fallbacks",
+    {"contract_no": "bigint", "value_date": "date", "learned_from": "string"},
+    key=CONTRACT_KEY,
+)
 
 
 def deliveries_to(job: str) -> Table:
