@@ -96,8 +96,9 @@ def test_reconcile_benefit_models(ask):
     payments = [(0, 7), (1, 60), (1, 41), (2, "null")]
     body = ",".join(f'{{"month":{month},"benefit":{benefit}}}' for month, benefit in payments)
     replies = [(1, "[]"), (1, f"[{body}]"), (1, "{}"), (2, "[]"), (3, f"[{body}]")]
+    log = [(n, "2026-01-02", number, DATE, text) for n, (number, text) in enumerate(replies)]
     given = {
-        "benefit_replies": [(n, "2026-01-02", who, DATE, x) for n, (who, x) in enumerate(replies)] * 2,
+        "benefit_replies": log * 2,
         "contract_snapshots": [snapshot(number, table_code="SURE") for number in (1, 2)],
         "mortality_basis": BASIS,
     }

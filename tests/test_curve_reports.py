@@ -23,7 +23,8 @@ def test_pending_curves(ask):
 
 
 def test_current_curve_versions(ask):
-    headers = [header(1, DATE, "AB", verified_by="MANUAL"), (5, DATE, "AB", None, "", EARLIER, None)]
+    headers = [header(1, DATE, "AB", verified_by="MANUAL")]
+    headers += [(5, DATE, "AB", None, "", EARLIER, None)]
     headers += [header(6, DATE, "ab"), header(7, None, "AB"), header(8, DATE, None)]
     assert ask(curves.current_curve_versions, curve_headers=headers) == [
         (DATE, "AB", 5, 2, None, EARLIER, None),
@@ -32,7 +33,8 @@ def test_current_curve_versions(ask):
 
 
 def test_latest_curve_spots(ask):
-    keys = [(DATE, "AB"), (DATE, "AB"), (EARLIER, "AB"), (None, "AB"), (EARLIER, "CD"), (DATE, "CD")]
+    keys = [(DATE, "AB"), (DATE, "AB"), (EARLIER, "AB"), (None, "AB")]
+    keys += [(EARLIER, "CD"), (DATE, "CD")]
     headers = [header(number, *key) for number, key in enumerate(keys)]
     points = [point for number in range(5) for point in spots(number, {0: None, 6: "0.01"})]
     assert ask(curves.latest_curve_spots, curve_headers=headers, curve_points=points) == [
@@ -44,8 +46,8 @@ def test_latest_curve_spots(ask):
 def test_curve_store_audit(ask):
     headers = [header(1, DATE, "eiopa_x"), header(2, DATE, "eiopa_x"), header(3, DATE, "EIOPA_X")]
     headers += [header(4, DATE, None), header(5, DATE, None)]
-    points = spots(2, {-1: "0", 0: None, 1800: "0", 1801: "0"}) + spots(3, {0: "0", 12: "0", 13: "0"})
-    points += [(9, 0, 0.0, "0", None)]
+    points = spots(2, {-1: "0", 0: None, 1800: "0", 1801: "0"})
+    points += spots(3, {0: "0", 12: "0", 13: "0"}) + [(9, 0, 0.0, "0", None)]
     assert ask(curves.curve_store_audit, curve_headers=headers, curve_points=points) == [
         (1, "model", 0, 0, 1801, True),
         (2, "model", 4, 1, 1799, False),
@@ -69,7 +71,8 @@ def test_a_request_with_text_after_its_json_is_unreadable(ask):
 
 
 def test_verification_coverage(ask):
-    history = quote_set(DATE, "CD", {2: None}) + quote_set(DATE, "EF") + quote_set("2024-02-28", "AB")
+    history = quote_set(DATE, "CD", {2: None}) + quote_set(DATE, "EF")
+    history += quote_set("2024-02-28", "AB")
     keys = [(DATE, "AB"), (DATE, "AB"), (DATE, "EIOPA_AB"), (EARLIER, "AB"), (EARLIER, "EIOPA_CD")]
     headers = [header(number, *key) for number, key in enumerate(keys)]
     given = {"swap_quotes": history, "curve_headers": headers, "curve_pairs": PAIRS}
@@ -88,7 +91,10 @@ def test_residual_profile(ask):
     points += spots(2, {12: "0.02012", 24: "0.0207", 36: None})
     points += spots(3, {12: "0.02", 24: "0.02"}) + spots(4, {12: "0.02", 24: "0.02", 36: "0.02"})
     given = {"curve_headers": headers, "curve_points": points, "curve_pairs": PAIRS}
-    assert ask(curves.residual_profile, **given) == [(12, 2, 0, 1.2, 1.2, 2, 1), (24, 2, 4, 5, 7, 1, 2)]
+    assert ask(curves.residual_profile, **given) == [
+        (12, 2, 0, 1.2, 1.2, 2, 1),
+        (24, 2, 4, 5, 7, 1, 2),
+    ]
 
 
 def test_curve_period_changes(ask):

@@ -45,15 +45,18 @@ def test_liability_curve_gap(ask):
         "mortality_basis": BASIS,
     }
     assert ask(liabilities.liability_curve_gap, **given) == []
-    assert ask(liabilities.liability_curve_gap, curve_pairs=[("QVSW", "EIOPA_QV", "")], **given) == [
+    given["curve_pairs"] = [("QVSW", "EIOPA_QV", None)]
+    assert ask(liabilities.liability_curve_gap, **given) == [
         ("LIFE", EARLIER, 0, 0),
         ("SURE", EARLIER, 160, 62.5),
     ]
 
 
 def test_liability_history(ask):
-    rows = [sure(1, "2025-10-31"), sure(1, EARLIER), sure(1), sure(2, pay_period=0), sure(3, sex="?")]
-    given = market(prices(1, {1: "0.5", 2: "0.25"})) | {"curve_headers": [header(1, EARLIER, "QVSW")]}
+    rows = [sure(1, "2025-10-31"), sure(1, EARLIER), sure(1)]
+    rows += [sure(2, pay_period=0), sure(3, sex="?")]
+    given = market(prices(1, {1: "0.5", 2: "0.25"}))
+    given["curve_headers"] = [header(1, EARLIER, "QVSW")]
     assert ask(liabilities.liability_history, contract_snapshots=rows, **given) == [
         ("2025-10-31", "SURE", None, 1, 1200, None),
         (EARLIER, "SURE", 1, 1, 1200, 25),
