@@ -129,6 +129,7 @@ def _tiles_with_texts(docs: DataFrame, matcher: Matcher) -> tuple[DataFrame, Dat
     sketches = texts.mapInArrow(sketch, columns)
     units = staged(sketches.withColumn("id", F.monotonically_increasing_id()))
     distinct = minhash.distinct_units(units.where(F.col("fingerprint").isNotNull()))
-    tiles = minhash.candidate_tiles(distinct, matcher).join(units.select("id", "key"), "id")
-    needed = texts.join(tiles, "key", "left_semi").dropDuplicates(["key"])
-    return units, distinct, tiles.join(needed, "key").drop("key")
+    tiles = minhash.candidate_tiles(distinct, matcher)
+    wanted = units.join(tiles.select("id").distinct(), "id").select("id", "key")
+    needed = staged(texts.join(wanted, "key").dropDuplicates(["key"]).drop("key"))
+    return units, distinct, tiles.join(needed, "id")

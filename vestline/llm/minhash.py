@@ -8,7 +8,7 @@ The steps work on *units*, which are whole documents or paragraphs:
    none has to fit into one task. A pair of units belongs to the first band in which it collides,
    and thus to exactly one tile.
 3. ``verified_links`` compares the texts within each tile. Pairs exist only inside tasks: a tile
-   passes on one row for each of its units.
+   passes on at most one row for each of its units.
 4. ``clusters`` joins the links into connected components.
 """
 
@@ -23,6 +23,7 @@ from pyspark.sql import functions as F
 from vestline.llm.components import component_roots
 from vestline.llm.frames import join_summary, staged
 from vestline.llm.shingles import Words, chunks, jaccard, mix, ragged
+from vestline.llm.text_groups import map_text_groups
 
 SKETCH_COLUMNS = "fingerprint binary, n_shingles long, signature binary"
 
@@ -111,12 +112,19 @@ class Matcher:
                 seen, left, right, agreeing = n_values, left[alive], right[alive], agreeing[alive]
             yield left, right
 
-    def matches(self, tile: pa.Table) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """The row pairs of one tile, sorted by block, that reach the threshold, and by how much."""
-        left, right = map(np.concatenate, zip(*self.candidates(tile, np.array([len(tile)]))))
-        words = Words(tile["text"].to_pylist())
-        shingles = words.shingles(words.bounds[:-1], words.bounds[1:], self.shingle_words)
-        similarity = jaccard(*shingles, left, right)
+    def matches(
+        self, members: pa.Table, tile_sizes: np.ndarray
+    ) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """The ``candidates`` whose texts reach the threshold, and their exact similarity."""
+        left, right = map(np.concatenate, zip(*self.candidates(members, tile_sizes)))
+        words = Words(members["text"].to_pylist())
+        shingles, counts = words.shingles(words.bounds[:-1], words.bounds[1:], self.shingle_words)
+
+        rows, offsets = (np.append(0, np.cumsum(sizes)) for sizes in (tile_sizes, counts))
+        pairs, similarity = np.searchsorted(left, rows), np.empty(len(left))
+        for first, end, own in zip(rows, rows[1:], map(slice, pairs, pairs[1:])):
+            tile = shingles[offsets[first] : offsets[end]], counts[first:end]
+            similarity[own] = jaccard(*tile, left[own] - first, right[own] - first)
         similar = similarity >= self.threshold
         return left[similar], right[similar], similarity[similar]
 
@@ -202,40 +210,39 @@ def _tiles(distinct: DataFrame, matcher: Matcher) -> DataFrame:
 def verified_pairs(tiles: DataFrame, matcher: Matcher) -> DataFrame:
     """Every similar pair ``(id, other_id, similarity)`` of tiles that carry a binary ``text``."""
 
-    def pairs(tile: pa.Table) -> pa.Table:
-        tile = tile.sort_by("block")
-        left, right, similarity = matcher.matches(tile)
-        ids = tile["id"].to_numpy()
+    def pairs(members: pa.Table, tile_sizes: np.ndarray) -> pa.Table:
+        left, right, similarity = matcher.matches(members, tile_sizes)
+        ids = members["id"].to_numpy()
         return pa.table({"id": ids[left], "other_id": ids[right], "similarity": similarity})
 
-    return tiles.groupBy(*_TILE).applyInArrow(pairs, "id long, other_id long, similarity double")
+    columns = "id long, other_id long, similarity double"
+    return map_text_groups(tiles, _TILE, pairs, columns, order=["block"])
 
 
 def verified_links(tiles: DataFrame, matcher: Matcher) -> DataFrame:
-    """Sum up ``verified_pairs`` per tile and unit, keeping which units are connected."""
+    """Partial sums of ``verified_pairs`` per unit, with enough edges to keep units connected."""
 
-    def links(tile: pa.Table) -> pa.Table:
-        tile = tile.sort_by("block")
-        left, right, _ = matcher.matches(tile)
-        ids, copies = tile["id"].to_numpy(), tile["n_copies"].to_numpy()
-        n_links = np.zeros(len(tile), np.int64)
-        np.add.at(n_links, left, copies[right])
-        np.add.at(n_links, right, copies[left])
-        summary = {"id": ids, "root": _least_connected(ids, left, right), "n_links": n_links}
-        return pa.table(summary).filter(n_links > 0)
+    def links(members: pa.Table, tile_sizes: np.ndarray) -> pa.Table:
+        left, right, _ = matcher.matches(members, tile_sizes)
+        ids, unit = np.unique(members["id"].to_numpy(), return_inverse=True)
+        copies, n_links = members["n_copies"].to_numpy(), np.zeros(len(ids), np.int64)
+        np.add.at(n_links, unit[left], copies[right])
+        np.add.at(n_links, unit[right], copies[left])
+        root = ids[_least_connected(len(ids), unit[left], unit[right])]
+        return pa.table({"id": ids, "root": root, "n_links": n_links}).filter(n_links > 0)
 
-    return staged(tiles.groupBy(*_TILE).applyInArrow(links, "id long, root long, n_links long"))
+    columns = "id long, root long, n_links long"
+    return staged(map_text_groups(tiles, _TILE, links, columns, order=["block"]))
 
 
-def _least_connected(ids: np.ndarray, left: np.ndarray, right: np.ndarray) -> np.ndarray:
-    ascending, rank = np.unique(ids, return_inverse=True)
-    root, left, right = np.arange(len(ids)), rank[left], rank[right]
+def _least_connected(n_nodes: int, left: np.ndarray, right: np.ndarray) -> np.ndarray:
+    root = np.arange(n_nodes)
     while (left != right).any():
         np.minimum.at(root, np.maximum(left, right), np.minimum(left, right))
         while (root[root] != root).any():
             root = root[root]
         left, right = root[left], root[right]
-    return ascending[root[rank]]
+    return root
 
 
 def clusters(distinct: DataFrame, links: DataFrame) -> DataFrame:

@@ -7,7 +7,7 @@ import numpy as np
 import pyarrow as pa
 
 # Texts are hashed about this many bytes at a time, which keeps the work in the processor's cache.
-_CHUNK_BYTES = 2**19
+CHUNK_BYTES = 2**19
 _BASE = 0x9E3779B97F4A7C15
 
 
@@ -94,7 +94,7 @@ def split_batches(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple[pa.Record
     """Cut batches with a binary ``text`` column into small ones, each with its words."""
     for batch in batches:
         texts = batch["text"].fill_null(b"").to_pylist()
-        for chunk in chunks([len(text) + 1 for text in texts], _CHUNK_BYTES):
+        for chunk in chunks([len(text) + 1 for text in texts], CHUNK_BYTES):
             yield batch[chunk], Words(texts[chunk])
 
 
