@@ -5,6 +5,7 @@ import random
 import re
 
 import pyarrow as pa
+import pytest
 
 from tests.llm.corpora import DOCUMENTS, bag, components_of, edited, frame, prose, similar_indices
 from vestline.llm import queries
@@ -57,9 +58,11 @@ def corpus():
     return [*enumerate(texts), (900, f"{own}\n{own}"), (900, own), (None, own), (60, texts[60])]
 
 
-def test_cuts_equal_brute_force(spark):
+@pytest.mark.parametrize("block_units", [1, 4, 256])
+def test_cuts_equal_brute_force(spark, configure, block_units):
+    configure({"spark.sql.execution.arrow.maxRecordsPerBatch": "7"})
     rows = corpus()
-    matcher = dataclasses.replace(DEFAULT_MATCHER, block_units=4)
+    matcher = dataclasses.replace(DEFAULT_MATCHER, block_units=block_units)
     result = remove_repeated_passages(frame(spark, rows), matcher=matcher)
     assert bag(result.select("doc_id", "text").collect()) == bag(expected_texts(rows))
 

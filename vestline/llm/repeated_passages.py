@@ -18,10 +18,13 @@ from vestline.llm import minhash
 from vestline.llm.frames import join_summary, let, packed, record, row_key, staged, unpacked
 from vestline.llm.minhash import Matcher
 from vestline.llm.shingles import Words, ragged, split_batches
+from vestline.llm.text_groups import map_text_groups
 
 DEFAULT_MATCHER = Matcher(5, 0.8, minhash.tuned_banding(0.8, miss_rate=0.001, max_hashes=64))
 
 _PLACE = ["key", "start", "end"]
+# Stretches are compared by sorting instead of in pairs, so their blocks can be this much larger.
+_BLOCK_SCALE = 4
 
 
 def remove_repeated_passages(
@@ -62,13 +65,11 @@ def _repeats(docs: DataFrame, min_words: int, matcher: Matcher) -> DataFrame:
     excerpts = _excerpts(texts, tiles.select(*_PLACE).union(unsure.select(*_PLACE)))
     links = minhash.verified_links(tiles.join(excerpts, _PLACE).drop(*_PLACE), matcher)
     similar = paragraphs.join(minhash.clusters(distinct, links), "fingerprint")
-    windows = staged(_windows(unsure.join(excerpts, _PLACE), min_words))
-    equal = _with_first_holder(windows, ["anchor", "content"])
     return (
         similar.where(_is_later())
         .select(*_PLACE)
         .union(stretches.where("is_copy").select(*_PLACE))
-        .union(equal.where(_is_later()).select(*_PLACE))
+        .union(_repeated_windows(unsure, excerpts, min_words, matcher))
     )
 
 
@@ -149,18 +150,47 @@ def _per_text(words: Words, first: np.ndarray, end: np.ndarray, fields: dict) ->
     return pa.ListArray.from_arrays(np.searchsorted(first, words.bounds), runs)
 
 
-def _windows(stretches: DataFrame, size: int) -> DataFrame:
-    def expand(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch, words in split_batches(batches):
-            stretch, first = _window_starts(words, size)
-            start, end = words.byte_ranges(first, first + size) + batch["start"].to_numpy()[stretch]
-            content = words.hashes(first, first + size).view(np.int64)
-            inherited = {name: batch[name].take(stretch) for name in ("key", "anchor")}
-            yield pa.record_batch({**inherited, "content": content, "start": start, "end": end})
+def _repeated_windows(
+    stretches: DataFrame, excerpts: DataFrame, size: int, matcher: Matcher
+) -> DataFrame:
+    """Compare the stretches of each anchor window by window, a block of them in a task.
+
+    Only where an anchor needs several blocks do windows become rows: each block's first holders.
+    """
+    n_bytes = F.sum(F.col("end") - F.col("start"))
+    fill = F.greatest(F.count("*") / matcher.block_units, n_bytes / matcher.block_shingles)
+    sizes = stretches.groupBy("anchor").agg(F.ceil(fill / _BLOCK_SCALE).alias("n_blocks"))
+    blocks = (
+        join_summary(stretches, sizes, ["anchor"])
+        .join(excerpts, _PLACE)
+        .withColumns({"block": F.pmod(F.xxhash64(*_PLACE), "n_blocks"), "order": _order()})
+    )
+
+    def compare(members: pa.Table, block_sizes: np.ndarray) -> pa.Table:
+        words = Words(members["text"].to_pylist())
+        row, first = _window_starts(words, size)
+        start, end = words.byte_ranges(first, first + size) + members["start"].to_numpy()[row]
+        content = words.hashes(first, first + size).view(np.int64)
+        in_block = content + ragged(block_sizes)[0][row]
+        _, earliest, which = np.unique(in_block, return_index=True, return_inverse=True)
+        order = members["order"].to_numpy()[row]
+        is_repeat = order > order[earliest[which]]
+
+        # Neighbouring repeats are reported as one span.
+        continues = np.append(False, is_repeat[1:] & is_repeat[:-1] & (row[1:] == row[:-1]))
+        opens, closes = ~continues, ~np.roll(continues, -1)
+        spans = {name: members[name].take(row[opens]) for name in ("key", "anchor")}
+        spans |= {"content": content[opens], "start": start[opens], "end": end[closes]}
+        is_crowded = members["n_blocks"].to_numpy()[row] > 1
+        reported = (is_repeat | is_crowded)[opens]
+        return pa.table(spans | {"is_repeat": is_repeat[opens]}).filter(reported)
 
     key_type = dict(stretches.dtypes)["key"]
-    columns = f"key {key_type}, anchor long, content long, start long, end long"
-    return stretches.select("key", "anchor", "start", "text").mapInArrow(expand, columns)
+    columns = f"key {key_type}, anchor long, content long, start long, end long, is_repeat boolean"
+    found = staged(map_text_groups(blocks, ["anchor", "block"], compare, columns, order=["order"]))
+    across_blocks = _with_first_holder(found.where(~F.col("is_repeat")), ["anchor", "content"])
+    repeats = found.where("is_repeat").select(*_PLACE)
+    return repeats.union(across_blocks.where(_is_later()).select(*_PLACE))
 
 
 def _excerpts(texts: DataFrame, places: DataFrame) -> DataFrame:
