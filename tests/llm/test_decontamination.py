@@ -76,12 +76,13 @@ def test_odd_rows(spark):
     long = f"{prose(4, 60_000)} {first.upper()}. {second}"
     rows = [(1, long), (None, second), (2, None), (3, ""), (1, prose(3, 10))] + [(8, unspaced)] * 2
     columns = DOCUMENTS | {"key": pa.string(), "item_id": pa.string()}
-    docs, benchmark = frame(spark, [(*r, "a", "b") for r in rows], columns), frame(spark, items, ITEMS)
+    rows = [(*row, "a", "b") for row in rows]
+    docs, benchmark = frame(spark, rows, columns), frame(spark, items, ITEMS)
     assert bag(flag_contamination(docs, benchmark).collect()) == bag(
         [(1, True, 2, 4, 20), (None, True, 1, None, 11), (8, True, 1, 7, 15), (8, True, 1, 7, 15)]
         + [(doc_id, False, 0, None, 0) for doc_id in (1, 2, 3)]
     )
-    assert bag(drop_contaminated(docs, benchmark).collect()) == bag((*r, "a", "b") for r in rows[2:5])
+    assert bag(drop_contaminated(docs, benchmark).collect()) == bag(rows[2:5])
 
 
 def test_empty_tables(spark):

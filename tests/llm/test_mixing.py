@@ -76,7 +76,8 @@ def test_odd_rows_are_documents_like_any_other(spark):
     docs = frame(spark, [(*row, None, *"abc") for row in rows], columns)
     mixed = mix_sources(docs)
     assert mixed.columns == [*columns, "weight", "position"]
-    assert bag(row[:7] for row in mixed.collect()) == bag((*r, None, "a", "b", 0, 1.0) for r in rows)
+    expected = [(*row, None, "a", "b", 0, 1.0) for row in rows]
+    assert bag(row[:7] for row in mixed.collect()) == bag(expected)
     assert mix_sources(docs.limit(0)).collect() == []
 
 

@@ -39,7 +39,8 @@ def with_symbols(seed, n_symbols):
 
 def test_statistics_equal_a_plain_count(spark, sample, tmp_path):
     rng = random.Random(0)
-    pieces = ["a ", "a ", "b ", "b\n", "\n", " \n", "\t", "\r\n", "\x0b", "\xa0", "😀|", "<É> ", "\x85"]
+    pieces = ["a ", "a ", "b ", "b\n", "\n", " \n", "\t", "\r\n"]
+    pieces += ["\x0b", "\xa0", "😀|", "<É> ", "\x85"]
     five = prose(1, 5)
     texts = ["".join(rng.choices(pieces, k=rng.randrange(150))) for _ in range(300)]
     texts += [None, "", prose(2, 9), prose(2, 10), "ha " * 60_000]
@@ -74,7 +75,7 @@ def test_each_stratum_keeps_its_guarantee_on_unlabelled_texts(spark):
     kinds = [("prose", 1, 0, 4)] * 2400 + [("prose", 0, 6, 90)] * 2400
     kinds += [("code", 1, 0, 30)] * 600 + [("code", 0, 60, 90)] * 100
     kinds += [("rare", 1, 0, 4)] * 40 + [("rare", 0, 60, 90)] * 40
-    rows = [(n, with_symbols(n, rng.randint(*span)), lang) for n, (lang, _, *span) in enumerate(kinds)]
+    rows = [(n, with_symbols(n, rng.randint(*kind[2:])), kind[0]) for n, kind in enumerate(kinds)]
     labels = [(n, kinds[n][1]) for n in range(0, len(kinds), 2)]
     policy = QualityPolicy(false_rejection_cost=1)
     docs = frame(spark, rows, WITH_LANGUAGE)
@@ -92,7 +93,8 @@ def test_each_stratum_keeps_its_guarantee_on_unlabelled_texts(spark):
 
 
 def test_held_out_sample_labels_are_met(spark, data_dir):
-    docs, labels = (queries.read_table(spark, data_dir / "sf0.1", t) for t in ("documents", "labels"))
+    folder = data_dir / "sf0.1"
+    docs, labels = (queries.read_table(spark, folder, name) for name in ("documents", "labels"))
     verdicts = judge_quality(docs.repartition(8), labels.where("doc_id % 4 > 0"))
     unseen = verdicts.join(labels.where("doc_id % 4 = 0"), "doc_id").where("NOT base_failed")
     kept = dict(unseen.groupBy("quality").agg(F.avg(F.col("kept").cast("int"))).collect())
@@ -104,7 +106,8 @@ def test_odd_rows_and_labels(spark):
     junk = [(n, with_symbols(n, 80), None) for n in range(200, 240)]
     odd = [(None, prose(-0.5, 30), None), good[0], (200, prose(-1.5, 30), None)]
     rejected = [*junk, junk[0], (None, None, None), (0, "", "en"), (None, junk[1][1], None)]
-    labels = [(n, int(n < 200)) for n in range(240)] * 2 + [(None, 1), (201, None), (5, 0), (999, 1)]
+    labels = [(n, int(n < 200)) for n in range(240)] * 2
+    labels += [(None, 1), (201, None), (5, 0), (999, 1)]
     columns = WITH_LANGUAGE | {name: pa.string() for name in ("key", "kept", "quality")}
     docs = frame(spark, [(*row, *"abc") for row in good + odd + rejected], columns)
     kept = keep_good(docs, frame(spark, labels, LABELS))

@@ -52,7 +52,8 @@ def corpus():
         pasted = "".join(word + rng.choice([" "] * 9 + ["\n", "  "]) for word in quoted)
         texts.append(f"{prose(seed, rng.randint(0, 80))} {pasted}{prose(-seed - 0.5, 40)}")
     texts += [f"{prose(n, 9)}\n {edited(paragraph, 44, tag=n)}\r\nend" for n in range(200, 215)]
-    texts += [long, f"{long[:90_000]} {prose(4, 9)}", "ha " * 200, "ha " * 70, None, "", "short"] * 2
+    texts += [long, f"{long[:90_000]} {prose(4, 9)}"] * 2
+    texts += ["ha " * 200, "ha " * 70, None, "", "short"] * 2
     rng.shuffle(texts)
     own = prose(5, 60)
     return [*enumerate(texts), (900, f"{own}\n{own}"), (900, own), (None, own), (60, texts[60])]
@@ -62,7 +63,7 @@ def corpus():
 def test_cuts_equal_brute_force(spark, configure, block_units):
     configure({"spark.sql.execution.arrow.maxRecordsPerBatch": "7"})
     rows = corpus()
-    matcher = dataclasses.replace(DEFAULT_MATCHER, block_units=block_units)
+    matcher = dataclasses.replace(DEFAULT_MATCHER, block_units=block_units, huge_bucket_blocks=4)
     result = remove_repeated_passages(frame(spark, rows), matcher=matcher)
     assert bag(result.select("doc_id", "text").collect()) == bag(expected_texts(rows))
 

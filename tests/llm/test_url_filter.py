@@ -46,7 +46,7 @@ def test_the_longest_fitting_rule_decides(spark, sample, tmp_path):
 
 def test_unruled_urls_are_judged_by_what_they_resemble(spark):
     rng = random.Random(0)
-    topics = {False: ["library", "history", "garden", "recipe"], True: ["casino", "bonus", "jackpot"]}
+    topics = ["library", "history", "garden", "recipe"], ["casino", "bonus", "jackpot"]
 
     def url(is_spam, zone):
         name, *path = rng.choices(topics[is_spam], k=3)

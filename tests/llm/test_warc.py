@@ -79,7 +79,8 @@ def test_a_broken_chain_is_an_error_unless_salvaged(spark, tmp_path):
     (tmp_path / "cut.warc").write_bytes(good + record("<1>", b"cut", 5) + record("<2>", b"lost"))
     with pytest.raises(DamagedArchive, match=f"byte {len(good)} of .*cut.warc"):
         read_warc(spark, str(tmp_path))
-    assert [row.record_id for row in read_warc(spark, str(tmp_path), salvage=True).collect()] == ["<0>"]
+    salvaged = read_warc(spark, str(tmp_path), salvage=True)
+    assert [row.record_id for row in salvaged.collect()] == ["<0>"]
 
 
 def test_a_record_of_over_sixteen_megabytes(spark, tmp_path):

@@ -47,6 +47,11 @@ def row_key(docs: DataFrame) -> Column:
     return F.struct(docs["doc_id"].alias("doc_id"), F.xxhash64(docs["text"]).alias("text_hash"))
 
 
+def keyed_bytes(docs: DataFrame) -> DataFrame:
+    """Each row's ``key`` and its ``text`` as UTF-8 bytes, which tasks need not decode."""
+    return docs.select(row_key(docs).alias("key"), docs["text"].cast("binary").alias("text"))
+
+
 def without_keys(docs: DataFrame, unwanted: DataFrame) -> DataFrame:
     """The rows of ``docs`` whose ``row_key`` is not in the ``key`` column of ``unwanted``."""
     return docs.join(unwanted, row_key(docs) == unwanted["key"], "left_anti")

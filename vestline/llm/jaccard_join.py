@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from vestline.llm import minhash
-from vestline.llm.frames import packed, row_key, staged, unpacked
+from vestline.llm.frames import keyed_bytes, packed, row_key, staged, unpacked
 from vestline.llm.minhash import Matcher
 from vestline.llm.shingles import split_batches
 
@@ -63,16 +63,23 @@ def similarity_classes(docs: DataFrame, matcher: Matcher = DEFAULT_MATCHER) -> D
     ``n_links`` counts the other documents that are similar to it, copies included. ``class_id`` is
     the least ``doc_id`` that such links lead to, directly or not.
     """
-    return _classified(docs, matcher).select("key.doc_id", "class_id", "n_links")
+    corpus = _SketchedCorpus(docs, matcher)
+    links = corpus.links_within(minhash.all_tiles(corpus.members, matcher))
+    return corpus.classified(links).select("key.doc_id", "class_id", "n_links")
 
 
 def drop_near_duplicates(docs: DataFrame, matcher: Matcher = DEFAULT_MATCHER) -> DataFrame:
     """Keep one row of each class with all its columns: that with the least ``doc_id``.
 
-    A tie is decided by a hash of the text. Of rows equal in both, blank ones too, one stays.
+    A tie is decided by a hash of the text. Of rows equal in both, blank ones too, one stays. As no
+    links are counted, even a huge group of near copies takes only time in proportion to its size.
     """
+    corpus = _SketchedCorpus(docs, matcher)
+    links = corpus.links_within(minhash.spanning_tiles(corpus.members, matcher))
+    if (remaining := minhash.remaining_tiles(corpus.members, links, matcher)) is not None:
+        links = links.union(corpus.links_within(remaining))
     keepers = (
-        _classified(docs, matcher)
+        corpus.classified(links)
         .where(F.col("key.doc_id").eqNullSafe(F.col("class_id")))
         .groupBy("root", "key.doc_id")
         .agg(F.min("key.text_hash").alias("text_hash"))
@@ -91,8 +98,9 @@ def similar_pairs(
     Documents with equal words are represented by the least of their ids, which the second table
     gives for every row. The first has each similar pair of representatives once.
     """
-    units, distinct, tiles = _tiles_with_texts(docs, matcher)
-    names = distinct.select("id", "first_doc_id")
+    corpus = _SketchedCorpus(docs, matcher)
+    tiles = corpus.with_texts(minhash.all_tiles(corpus.members, matcher))
+    names = corpus.distinct.select("id", "first_doc_id")
     pairs = (
         minhash.verified_pairs(tiles, matcher)
         .join(names, "id")
@@ -100,22 +108,41 @@ def similar_pairs(
         .withColumn("ends", F.array_sort(F.array("first_doc_id", "other_doc_id")))
         .selectExpr("ends[0] AS doc_id", "ends[1] AS other_doc_id", "similarity")
     )
+    copies = corpus.units.join(corpus.distinct, "fingerprint", "left")
     copy_of = F.coalesce("first_doc_id", "key.doc_id").alias("copy_of")
-    return pairs, units.join(distinct, "fingerprint", "left").select("key.doc_id", copy_of)
+    return pairs, copies.select("key.doc_id", copy_of)
 
 
-def _classified(docs: DataFrame, matcher: Matcher) -> DataFrame:
-    units, distinct, tiles = _tiles_with_texts(docs, matcher)
-    clusters = minhash.clusters(distinct, minhash.verified_links(tiles, matcher))
-    return units.join(clusters, "fingerprint", "left").select(
-        "key",
-        F.coalesce("root", "id").alias("root"),
-        F.coalesce("first_doc_id", "key.doc_id").alias("class_id"),
-        F.zeroifnull("n_links").alias("n_links"),
-    )
+class _SketchedCorpus:
+    """Documents after one pass: their signatures, the distinct ones, and who shares a bucket."""
+
+    def __init__(self, docs: DataFrame, matcher: Matcher):
+        self._matcher = matcher
+        self._texts = keyed_bytes(docs)
+        sketches = _sketches(self._texts, matcher)
+        self.units = staged(sketches.withColumn("id", F.monotonically_increasing_id()))
+        self.distinct = minhash.distinct_units(self.units.where(F.col("fingerprint").isNotNull()))
+        self.members = minhash.bucket_members(self.distinct, matcher)
+
+    def with_texts(self, tiles: DataFrame) -> DataFrame:
+        wanted = self.units.join(tiles.select("id").distinct(), "id").select("id", "key")
+        needed = self._texts.join(staged(wanted), "key").dropDuplicates(["key"]).drop("key")
+        return tiles.join(staged(needed), "id")
+
+    def links_within(self, tiles: DataFrame) -> DataFrame:
+        return minhash.verified_links(self.with_texts(tiles), self._matcher)
+
+    def classified(self, links: DataFrame) -> DataFrame:
+        clusters = minhash.clusters(self.distinct, links)
+        return self.units.join(clusters, "fingerprint", "left").select(
+            "key",
+            F.coalesce("root", "id").alias("root"),
+            F.coalesce("first_doc_id", "key.doc_id").alias("class_id"),
+            F.zeroifnull("n_links").alias("n_links"),
+        )
 
 
-def _tiles_with_texts(docs: DataFrame, matcher: Matcher) -> tuple[DataFrame, DataFrame, DataFrame]:
+def _sketches(texts: DataFrame, matcher: Matcher) -> DataFrame:
     def sketch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch, words in split_batches(batches):
             has_words = np.diff(words.bounds) > 0
@@ -124,12 +151,4 @@ def _tiles_with_texts(docs: DataFrame, matcher: Matcher) -> tuple[DataFrame, Dat
             sketches = pa.record_batch(matcher.sketch(words, first, end))
             yield sketches.take(place).append_column("key", batch["key"])
 
-    texts = docs.select(row_key(docs).alias("key"), docs["text"].cast("binary").alias("text"))
-    columns = f"{minhash.SKETCH_COLUMNS}, key {dict(texts.dtypes)['key']}"
-    sketches = texts.mapInArrow(sketch, columns)
-    units = staged(sketches.withColumn("id", F.monotonically_increasing_id()))
-    distinct = minhash.distinct_units(units.where(F.col("fingerprint").isNotNull()))
-    tiles = minhash.candidate_tiles(distinct, matcher)
-    wanted = units.join(tiles.select("id").distinct(), "id").select("id", "key")
-    needed = staged(texts.join(wanted, "key").dropDuplicates(["key"]).drop("key"))
-    return units, distinct, tiles.join(needed, "id")
+    return texts.mapInArrow(sketch, f"{minhash.SKETCH_COLUMNS}, key {dict(texts.dtypes)['key']}")

@@ -3,13 +3,17 @@
 The steps work on *units*, which are whole documents or paragraphs:
 
 1. ``Matcher.sketch`` signs the units, and ``distinct_units`` folds equal ones into one.
-2. ``candidate_tiles`` groups units that agree in a band of their signatures. A crowded bucket is
-   cut into blocks, and each pair of blocks is a *tile* of bounded size, so no bucket is capped and
-   none has to fit into one task. A pair of units belongs to the first band in which it collides,
-   and thus to exactly one tile.
+2. ``bucket_members`` groups units that agree in a band of their signatures. A crowded bucket is cut
+   into blocks, and each pair of blocks is a *tile* of bounded size, so no bucket is capped and none
+   has to fit into one task. A pair of units belongs to the first band in which it collides, and
+   thus to exactly one of ``all_tiles``.
 3. ``verified_links`` compares the texts within each tile. Pairs exist only inside tasks: a tile
    passes on at most one row for each of its units.
 4. ``clusters`` joins the links into connected components.
+
+Counting every link of a huge group of near copies takes time in the square of its size. Connecting
+the group does not: ``spanning_tiles`` link up its bulk, and ``remaining_tiles`` then compare only
+the units that were left outside with all the others. The components are the same.
 """
 
 from collections.abc import Iterator
@@ -17,7 +21,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from vestline.llm.components import component_roots
@@ -63,7 +67,8 @@ class Matcher:
 
     ``hurdles`` are pairs ``(n, m)``: a candidate is dropped unless ``m`` of its first ``n`` MinHash
     values agree. A block is expected to hold at most ``block_units`` units and ``block_shingles``
-    shingles; these two bound the memory of a task and do not affect the result.
+    shingles, which bounds the memory of a task, and a bucket of more than ``huge_bucket_blocks``
+    blocks is huge. These three do not affect the result.
     """
 
     shingle_words: int
@@ -72,6 +77,7 @@ class Matcher:
     hurdles: tuple[tuple[int, int], ...] = ()
     block_units: int = 256
     block_shingles: int = 500_000
+    huge_bucket_blocks: int = 32
 
     def sketch(self, words: Words, first: np.ndarray, end: np.ndarray) -> dict[str, pa.Array]:
         """The ``SKETCH_COLUMNS`` of non-empty runs. A signature keeps 16 bits of each minimum."""
@@ -153,8 +159,72 @@ def distinct_units(units: DataFrame) -> DataFrame:
     )
 
 
-def candidate_tiles(distinct: DataFrame, matcher: Matcher) -> DataFrame:
+def bucket_members(distinct: DataFrame, matcher: Matcher) -> DataFrame:
+    """A row for each unit and each bucket that it shares, with its ``block`` of ``n_blocks``."""
+    band_bytes = 2 * matcher.banding.rows
+    bands = F.sequence(F.lit(0), F.lit(matcher.banding.bands - 1))
+    bucket = F.xxhash64(F.substring("signature", F.col("band") * band_bytes + 1, band_bytes))
+    banded = distinct.withColumn("band", F.explode(bands)).withColumn("bucket", bucket)
+    sizes = banded.groupBy(*_BUCKET).agg(F.count("*").alias("n_units"), _n_blocks(matcher))
+    shared = join_summary(banded.select(*_BUCKET, "id"), sizes.where("n_units > 1"), _BUCKET)
+    return staged(shared).join(distinct, "id").withColumn("block", _block_of("n_blocks"))
+
+
+def all_tiles(members: DataFrame, matcher: Matcher) -> DataFrame:
     """One row for each tile and each of its units whose text must be compared there."""
+    return _tiles(members, _blocks_below(F.col("n_blocks")), matcher)
+
+
+def spanning_tiles(members: DataFrame, matcher: Matcher) -> DataFrame:
+    """Like ``all_tiles``, but the blocks of a huge bucket meet only along a binary tree."""
+    block, n_blocks = F.col("block"), F.col("n_blocks")
+    relatives = F.array(F.floor((block - 1) / 2), block, 2 * block + 1, 2 * block + 2)
+    tree = F.filter(relatives, lambda other: other.between(0, n_blocks - 1))
+    partners = F.when(n_blocks > matcher.huge_bucket_blocks, tree)
+    return _tiles(members, partners.otherwise(_blocks_below(n_blocks)), matcher)
+
+
+def remaining_tiles(members: DataFrame, links: DataFrame, matcher: Matcher) -> DataFrame | None:
+    """The tiles that could still join components after ``spanning_tiles`` gave these ``links``.
+
+    The largest component within a huge bucket is its core. The stragglers get the first blocks,
+    and meet each other and the core. Without a huge bucket, nothing remains.
+    """
+    huge = members.where(F.col("n_blocks") > matcher.huge_bucket_blocks)
+    if huge.isEmpty():
+        return None
+    roots = component_roots(links.select("id", "root"))
+    huge = staged(huge.join(roots, "id", "left").withColumn("root", F.coalesce("root", "id")))
+    sizes = huge.groupBy(*_BUCKET, "root").count()
+    cores = staged(sizes.groupBy(*_BUCKET).agg(F.max_by("root", "count").alias("core")))
+    huge, in_core = huge.join(cores, _BUCKET), F.col("root") == F.col("core")
+    stragglers = huge.where(~in_core).groupBy(*_BUCKET).agg(_n_blocks(matcher).alias("n_outer"))
+
+    n_outer, n_core = F.col("n_outer"), F.col("n_blocks")
+    renumbered = {
+        "block": F.when(in_core, n_outer + F.col("block")).otherwise(_block_of("n_outer")),
+        "n_blocks": F.when(in_core, n_outer).otherwise(n_outer + n_core),
+    }
+    unsettled = join_summary(huge, stragglers, _BUCKET).withColumns(renumbered)
+    return all_tiles(unsettled, matcher)
+
+
+def _n_blocks(matcher: Matcher) -> Column:
+    n_units = F.count("*")
+    fill = F.greatest(n_units / matcher.block_units, F.sum("n_shingles") / matcher.block_shingles)
+    return F.least(F.ceil(fill), n_units).alias("n_blocks")
+
+
+def _block_of(n_blocks: str) -> Column:
+    return F.pmod(F.xxhash64("id"), n_blocks)
+
+
+def _blocks_below(end: Column) -> Column:
+    return F.sequence(F.lit(0), end - 1)
+
+
+def _tiles(members: DataFrame, partners: Column, matcher: Matcher) -> DataFrame:
+    """Bring each block together with its ``partners``, and keep the units that have a candidate."""
 
     def keep_candidates(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -169,35 +239,10 @@ def candidate_tiles(distinct: DataFrame, matcher: Matcher) -> DataFrame:
                     needed[left] = needed[right] = True
                 yield from members.filter(needed).to_batches()
 
-    columns = (
-        "block long, id long, n_copies long, signature binary,"
-        " band int, bucket long, low_block long, high_block long"
-    )
-    return staged(_tiles(distinct, matcher).mapInArrow(keep_candidates, columns))
-
-
-def _tiles(distinct: DataFrame, matcher: Matcher) -> DataFrame:
-    band_bytes = 2 * matcher.banding.rows
-    bands = F.sequence(F.lit(0), F.lit(matcher.banding.bands - 1))
-    bucket = F.xxhash64(F.substring("signature", F.col("band") * band_bytes + 1, band_bytes))
-    banded = distinct.withColumn("band", F.explode(bands)).withColumn("bucket", bucket)
-    fill = F.greatest(
-        F.count("*") / matcher.block_units, F.sum("n_shingles") / matcher.block_shingles
-    )
-    buckets = (
-        banded.groupBy(*_BUCKET)
-        .agg(F.count("*").alias("n_units"), F.least(F.ceil(fill), F.count("*")).alias("n_blocks"))
-        .where("n_units > 1")
-    )
-    blocks = (
-        join_summary(banded.select(*_BUCKET, "id"), buckets, _BUCKET)
-        .join(distinct, "id")
-        .withColumn("block", F.pmod(F.xxhash64("id"), "n_blocks"))
-        .groupBy(*_BUCKET, "n_blocks", "block")
+    tiles = (
+        members.groupBy(*_BUCKET, "n_blocks", "block")
         .agg(F.collect_list(F.struct("block", "id", "n_copies", "signature")).alias("members"))
-    )
-    return (
-        blocks.withColumn("other", F.explode(F.sequence(F.lit(0), F.col("n_blocks") - 1)))
+        .withColumn("other", F.explode(partners))
         .groupBy(
             *_BUCKET,
             F.least("block", "other").alias("low_block"),
@@ -205,6 +250,11 @@ def _tiles(distinct: DataFrame, matcher: Matcher) -> DataFrame:
         )
         .agg(F.flatten(F.sort_array(F.collect_list("members"))).alias("members"))
     )
+    columns = (
+        "block long, id long, n_copies long, signature binary,"
+        " band int, bucket long, low_block long, high_block long"
+    )
+    return staged(tiles.mapInArrow(keep_candidates, columns))
 
 
 def verified_pairs(tiles: DataFrame, matcher: Matcher) -> DataFrame:

@@ -15,7 +15,16 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from vestline.llm import minhash
-from vestline.llm.frames import join_summary, let, packed, record, row_key, staged, unpacked
+from vestline.llm.frames import (
+    join_summary,
+    keyed_bytes,
+    let,
+    packed,
+    record,
+    row_key,
+    staged,
+    unpacked,
+)
 from vestline.llm.minhash import Matcher
 from vestline.llm.shingles import Words, ragged, split_batches
 from vestline.llm.text_groups import map_text_groups
@@ -53,17 +62,24 @@ def remove_repeated_passages(
 
 
 def _repeats(docs: DataFrame, min_words: int, matcher: Matcher) -> DataFrame:
-    texts = docs.select(row_key(docs).alias("key"), docs["text"].cast("binary").alias("text"))
+    texts = keyed_bytes(docs)
     sketches = staged(_sketches(texts, min_words, matcher))
-    paragraphs = sketches.select("key", F.inline("paragraphs"))
-    paragraphs = staged(paragraphs.withColumn("id", F.monotonically_increasing_id()))
-    distinct = minhash.distinct_units(paragraphs)
-    tiles = minhash.candidate_tiles(distinct, matcher).join(paragraphs.select("id", *_PLACE), "id")
     stretches = _shared_stretches(sketches.select("key", F.inline("stretches")))
     unsure = stretches.where(~F.col("is_copy"))
+    paragraphs = sketches.select("key", F.inline("paragraphs"))
+    paragraphs = staged(paragraphs.withColumn("id", F.monotonically_increasing_id()))
+    distinct, places = minhash.distinct_units(paragraphs), paragraphs.select("id", *_PLACE)
+    members = minhash.bucket_members(distinct, matcher)
+
+    def links_within(tiles: DataFrame, excerpts: DataFrame) -> DataFrame:
+        return minhash.verified_links(tiles.join(excerpts, _PLACE).drop(*_PLACE), matcher)
 
+    tiles = minhash.spanning_tiles(members, matcher).join(places, "id")
     excerpts = _excerpts(texts, tiles.select(*_PLACE).union(unsure.select(*_PLACE)))
-    links = minhash.verified_links(tiles.join(excerpts, _PLACE).drop(*_PLACE), matcher)
+    links = links_within(tiles, excerpts)
+    if (remaining := minhash.remaining_tiles(members, links, matcher)) is not None:
+        remaining = remaining.join(places, "id")
+        links = links.union(links_within(remaining, _excerpts(texts, remaining)))
     similar = paragraphs.join(minhash.clusters(distinct, links), "fingerprint")
     return (
         similar.where(_is_later())
