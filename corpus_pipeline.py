@@ -28,6 +28,7 @@ def decontaminate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFram
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Even out the sources by thinning the large ones, so that no duplicate comes back."""
+    # Packed, the documents' own columns come back untouched by those that mixing adds.
     rows = packed(docs, **{name: docs[name] for name in ("doc_id", "source", "text")})
     return unpacked(mixing.mix_sources(rows, mixing.MixTarget(max_epochs=1)))
 
