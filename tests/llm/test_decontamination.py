@@ -15,6 +15,7 @@ from vestline.llm.decontamination import (
     drop_contaminated,
     find_overlaps,
     flag_contamination,
+    unmatchable_items,
 )
 
 ITEMS = {"item_id": pa.int64(), "text": pa.string()}
@@ -83,6 +84,7 @@ def test_odd_rows(spark):
         + [(doc_id, False, 0, None, 0) for doc_id in (1, 2, 3)]
     )
     assert bag(drop_contaminated(docs, benchmark).collect()) == bag(rows[2:5])
+    assert sorted(unmatchable_items(benchmark).collect()) == items[3:5]
 
 
 def test_empty_tables(spark):

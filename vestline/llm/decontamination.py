@@ -107,6 +107,15 @@ def drop_contaminated(
     return without_keys(docs, staged(_overlaps(docs, benchmark, rule).select("key").distinct()))
 
 
+def unmatchable_items(benchmark: DataFrame, rule: OverlapRule = OverlapRule()) -> DataFrame:
+    """The items that have too few tokens to overlap with anything, and need a narrower rule."""
+    return benchmark.where(F.size(_tokens()) < rule.window - rule.substitutions)
+
+
+def _tokens() -> Column:
+    return F.regexp_extract_all(F.lower(F.coalesce("text", F.lit(""))), F.lit(_TOKEN), 0)
+
+
 def _overlaps(docs: DataFrame, benchmark: DataFrame, rule: OverlapRule) -> DataFrame:
     items = _seeds(benchmark.select("item_id", "text"), "item_id", rule, padding=0)
     items = staged(items.toDF("item_id", "seed", "item_position", "item_context"))
@@ -134,9 +143,8 @@ def _overlaps(docs: DataFrame, benchmark: DataFrame, rule: OverlapRule) -> DataF
 
 def _seeds(texts: DataFrame, owner: str, rule: OverlapRule, padding: int) -> DataFrame:
     """Each mask's ``seed`` at each token ``position``, with the hashed tokens around it."""
-    tokens = F.regexp_extract_all(F.lower(F.coalesce("text", F.lit(""))), F.lit(_TOKEN), 0)
     before, after = (F.array_repeat(F.lit(padding), n) for n in (rule.reach, rule.window))
-    padded = F.concat(before, F.transform(tokens, lambda token: F.xxhash64(token)), after)
+    padded = F.concat(before, F.transform(_tokens(), lambda token: F.xxhash64(token)), after)
 
     hashes, position = F.col("hashes"), F.col("position")
     last = F.greatest(F.size(hashes) - rule.reach - rule.window - 1, F.lit(0))
