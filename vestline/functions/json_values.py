@@ -9,6 +9,7 @@ import re
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+_END_OF_QUOTED_VALUE = r'"\s*([,\]}]|$)'
 _OPTIONS = {
     "allowSingleQuotes": "false",
     "allowNonNumericNumbers": "false",
@@ -21,8 +22,10 @@ def with_json(rows: DataFrame, name: str, text: str, data_type: str) -> DataFram
 
     Members that the type does not name are ignored, and those that the text lacks are null.
     """
-    # Reading doubles refuses quoted numbers; reading decimals keeps every digit.
+    # Reading decimals keeps every digit, but only reading doubles refuses quoted numbers. That
+    # second reading is skipped for the usual text, in which no value at all is quoted.
     as_doubles = _read(text, re.sub(r"decimal\(\d+,\d+\)", "double", data_type))
+    as_doubles = F.when(F.col(text).rlike(_END_OF_QUOTED_VALUE), as_doubles)
     both = F.struct(_read(text, data_type).alias("exact"), as_doubles.alias("checked"))
     sound = _is_whole(text, F.col("exact")) & F.col("checked.fault").isNull()
     # Behind a generator, Spark cannot prune either reading down to the members that are used.

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from vestline.functions.codes import is_regulator_curve
 from vestline.functions.rates import HORIZON_MONTHS, HORIZON_YEARS, gap_in_bps, is_published_month
 from vestline.operators.fitting import LIQUID_TENORS, par_vectors
-from vestline.scaling import latest_per_key, lookup, matching, measured, scalar, within_ranges
+from vestline.scaling import latest_per_key, lookup, matching, measured, within_ranges
 from vestline.sources.replies import decode_curve_requests
 from vestline.tables import CURVE_KEY
 
@@ -30,10 +30,15 @@ def current_headers(headers: DataFrame) -> DataFrame:
 
 def next_projection_id(headers: DataFrame, points: DataFrame) -> int:
     """The first unused id. Points that lost their header still reserve theirs."""
-    last = scalar(headers, F.max("projection_id"))
+
+    def greatest_id(rows: DataFrame) -> list[int]:
+        newest = rows.select("projection_id").orderBy(F.desc("projection_id")).take(1)
+        return [row.projection_id for row in newest]
+
+    last = greatest_id(headers)
     # With this filter, the Parquet footers normally show that no point needs reading.
-    beyond = points if last is None else points.where(F.col("projection_id") > last)
-    return scalar(beyond, F.coalesce(F.max("projection_id"), F.lit(last), F.lit(-1))) + 1
+    beyond = points.where(F.col("projection_id") > last[0]) if last else points
+    return max(last + greatest_id(beyond), default=-1) + 1
 
 
 def under_paired_swap_id(regulator_rows: DataFrame, pairs: DataFrame) -> DataFrame:
