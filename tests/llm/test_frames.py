@@ -4,9 +4,11 @@ import random
 from itertools import accumulate
 
 import pyarrow as pa
+import pytest
 from pyspark.sql import functions as F
 
-from tests.llm.corpora import components_of, frame
+from tests.llm.corpora import bag, components_of, frame
+from vestline.llm import sparse_joins
 from vestline.llm.components import component_roots
 from vestline.llm.frames import join_summary, packed, running_totals, staged, unpacked
 from vestline.session import shared_folder
@@ -49,6 +51,16 @@ def test_a_hot_group_is_split_when_joined_to_its_summary(spark, configure):
     assert "skew=true" in joined._jdf.queryExecution().executedPlan().toString()
 
 
+@pytest.mark.parametrize("slot_bits", [20, 3, 1], ids=["roomy", "crowded", "unfiltered"])
+def test_a_sparse_join_equals_a_plain_one(spark, monkeypatch, slot_bits):
+    monkeypatch.setattr(sparse_joins, "SLOT_BITS", slot_bits)
+    rows = spark.range(900).select(F.struct(F.expr("nullif(id % 600, 3) AS n")).alias("key"), "id")
+    findings = staged(rows.where("id % 3 = 0 AND id < 600").withColumnRenamed("id", "note"))
+    for how in ("inner", "left", "left_semi", "left_anti"):
+        expected = rows.join(findings, "key", how).collect()
+        assert bag(sparse_joins.sparse_join(rows, findings, how).collect()) == bag(expected)
+
+
 def test_components_of_chains_hubs_and_loops(spark):
     rng = random.Random(1)
     chain = rng.sample(range(100), 30)

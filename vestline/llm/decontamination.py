@@ -14,12 +14,11 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from vestline.llm.frames import row_key, staged, without_keys
+from vestline.llm.frames import row_key, staged
+from vestline.llm.sparse_joins import BloomFilter, without_keys
 
 _UNSPACED = r"\x{3040}-\x{30FF}\x{3400}-\x{9FFF}"
 _TOKEN = rf"[a-z[\p{{L}}\p{{M}}\p{{N}}&&[^{_UNSPACED}]]]+|[{_UNSPACED}]"
-# The Bloom filter of benchmark seeds has at most 2 ** _FILTER_BITS rows of 64 bits.
-_FILTER_BITS = 20
 
 
 @dataclass(frozen=True)
@@ -120,7 +119,7 @@ def _overlaps(docs: DataFrame, benchmark: DataFrame, rule: OverlapRule) -> DataF
     items = _seeds(benchmark.select("item_id", "text"), "item_id", rule, padding=0)
     items = staged(items.toDF("item_id", "seed", "item_position", "item_context"))
     seeds = _seeds(docs.select(row_key(docs).alias("key"), "text"), "key", rule, padding=1)
-    hits = _possibly_among(seeds, items).join(items, "seed")
+    hits = BloomFilter(items, F.col("seed")).passing(seeds).join(items, "seed")
 
     equal = sum(
         F.when(F.col("context")[place] == F.col("item_context")[place], 2**place).otherwise(0)
@@ -159,16 +158,3 @@ def _seeds(texts: DataFrame, owner: str, rule: OverlapRule, padding: int) -> Dat
         .withColumn("seed", F.explode(F.array(*seeds)))
         .select(owner, "seed", "position", context.alias("context"))
     )
-
-
-def _possibly_among(seeds: DataFrame, items: DataFrame) -> DataFrame:
-    """Pass seeds through a Bloom filter, so that few besides the hits reach the shuffle."""
-    seed = F.col("seed")
-    slot = F.shiftrightunsigned(seed, 64 - _FILTER_BITS)
-    first, second, third = (
-        F.expr(f"shiftleft(1L, int(shiftright(seed, {shift}) & 63))") for shift in (0, 6, 12)
-    )
-    bits = first.bitwiseOR(second).bitwiseOR(third)
-    bloom = items.groupBy(slot.alias("slot")).agg(F.bit_or(bits).alias("known"))
-    passes = (slot == F.col("slot")) & (F.col("known").bitwiseAND(bits) == bits)
-    return seeds.join(F.broadcast(bloom), passes).drop("slot", "known")

@@ -52,11 +52,6 @@ def keyed_bytes(docs: DataFrame) -> DataFrame:
     return docs.select(row_key(docs).alias("key"), docs["text"].cast("binary").alias("text"))
 
 
-def without_keys(docs: DataFrame, unwanted: DataFrame) -> DataFrame:
-    """The rows of ``docs`` whose ``row_key`` is not in the ``key`` column of ``unwanted``."""
-    return docs.join(unwanted, row_key(docs) == unwanted["key"], "left_anti")
-
-
 def packed(rows: DataFrame, **working: Column) -> DataFrame:
     """Fold the caller's columns into the struct ``row``, where no working column can clash."""
     return rows.select(F.struct("*").alias("row"), *_named(working))

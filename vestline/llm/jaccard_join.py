@@ -15,13 +15,14 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from vestline.llm import minhash
 from vestline.llm.frames import keyed_bytes, packed, row_key, staged, unpacked
 from vestline.llm.minhash import Matcher
 from vestline.llm.shingles import split_batches
+from vestline.llm.sparse_joins import sparse_join
 
 
 def chance_of_reaching(threshold: float, n_agreeing: int, n_compared: int) -> float:
@@ -78,16 +79,18 @@ def drop_near_duplicates(docs: DataFrame, matcher: Matcher = DEFAULT_MATCHER) ->
     links = corpus.links_within(minhash.spanning_tiles(corpus.members, matcher))
     if (remaining := minhash.remaining_tiles(corpus.members, links, matcher)) is not None:
         links = links.union(corpus.links_within(remaining))
+    classified = staged(corpus.classified(links))
     keepers = (
-        corpus.classified(links)
-        .where(F.col("key.doc_id").eqNullSafe(F.col("class_id")))
+        classified.where(F.col("key.doc_id").eqNullSafe(F.col("class_id")))
         .groupBy("root", "key.doc_id")
         .agg(F.min("key.text_hash").alias("text_hash"))
-        .select(F.struct("doc_id", "text_hash").alias("key"))
+        .select(F.struct("doc_id", "text_hash").alias("key"), F.lit(True).alias("stays"))
     )
-    kept = packed(docs, key=row_key(docs)).join(staged(keepers), "key", "left_semi")
-    repeat = F.row_number().over(Window.partitionBy("key").orderBy("key"))
-    return unpacked(kept.withColumn("repeat", repeat).where("repeat = 1"))
+    fates = classified.groupBy("key").count().join(keepers, "key", "left")
+    surplus = staged(fates.where(F.col("stays").isNull() | (F.col("count") > 1)))
+    rows = packed(docs, key=row_key(docs))
+    repeated = sparse_join(rows, surplus.where("stays"), "left_semi").dropDuplicates(["key"])
+    return unpacked(sparse_join(rows, surplus, "left_anti").unionByName(repeated))
 
 
 def similar_pairs(
@@ -126,7 +129,7 @@ class _SketchedCorpus:
 
     def with_texts(self, tiles: DataFrame) -> DataFrame:
         wanted = self.units.join(tiles.select("id").distinct(), "id").select("id", "key")
-        needed = self._texts.join(staged(wanted), "key").dropDuplicates(["key"]).drop("key")
+        needed = sparse_join(self._texts, staged(wanted)).dropDuplicates(["key"]).drop("key")
         return tiles.join(staged(needed), "id")
 
     def links_within(self, tiles: DataFrame) -> DataFrame:

@@ -12,7 +12,8 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Row, Window
 from pyspark.sql import functions as F
 
-from vestline.llm.frames import packed, record, staged, unpacked, words
+from vestline.llm.frames import packed, record, row_key, staged, unpacked, words
+from vestline.llm.sparse_joins import without_keys
 
 # The exponent is bisected 5 x 4 times. One pass over the sources serves five halvings.
 _HALVINGS_PER_PASS, _PASSES = 5, 4
@@ -103,6 +104,17 @@ def mix_sources(
     return unpacked(uses, epoch=F.col("epoch"), weight=F.col("weight"), position=position)
 
 
+def thin_sources(docs: DataFrame, entropy: float = MixTarget.entropy, seed: int = 0) -> DataFrame:
+    """Reach an entropy without repeating anything: keep what a mix of at most one epoch uses.
+
+    Only sizes go through the mix. Rows equal in ``doc_id`` and ``text`` stay if one is used.
+    """
+    size = count_tokens(docs["text"]).alias("n_tokens")
+    sized = staged(docs.select(row_key(docs).alias("key"), "doc_id", "source", size))
+    used = mix_sources(sized, MixTarget(entropy, max_epochs=1), F.col("n_tokens"), seed=seed)
+    return without_keys(docs, staged(sized.select("key").join(used, "key", "left_anti")))
+
+
 def _bisect(sizes: DataFrame, holds: Callable[[Row], bool]) -> tuple[Row, Row]:
     """The mixes on either side of the exponent up to which a condition holds."""
     low, high, n_steps = 0.0, 1.0, 2**_HALVINGS_PER_PASS

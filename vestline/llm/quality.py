@@ -15,7 +15,8 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from vestline.llm.frames import record, row_key, staged, without_keys
+from vestline.llm.frames import record, row_key, staged
+from vestline.llm.sparse_joins import without_keys
 from vestline.llm.text_statistics import STATISTICS, with_statistics
 
 LEEWAYS = tuple(1.25**step for step in range(16))

@@ -27,13 +27,12 @@ from vestline.llm.frames import (
 )
 from vestline.llm.minhash import Matcher
 from vestline.llm.shingles import Words, ragged, split_batches
+from vestline.llm.sparse_joins import sparse_join
 from vestline.llm.text_groups import map_text_groups
 
 DEFAULT_MATCHER = Matcher(5, 0.8, minhash.tuned_banding(0.8, miss_rate=0.001, max_hashes=64))
 
 _PLACE = ["key", "start", "end"]
-# Stretches are compared by sorting instead of in pairs, so their blocks can be this much larger.
-_BLOCK_SCALE = 4
 
 
 def remove_repeated_passages(
@@ -49,8 +48,8 @@ def remove_repeated_passages(
     null id as the last one. Null, empty and short texts come back as they are. Other columns are
     kept, unless they have the name of a result.
     """
-    spans = _merged(_repeats(docs, min_words, matcher))
-    rows = packed(docs, key=row_key(docs)).join(staged(spans), "key", "left")
+    spans = staged(_merged(_repeats(docs, min_words, matcher)))
+    rows = sparse_join(packed(docs, key=row_key(docs)), spans, "left")
     text = F.col("row.text")
     cut = F.when(F.col("spans").isNull(), text).otherwise(_cut(text, F.col("spans")))
     return unpacked(
@@ -175,7 +174,7 @@ def _repeated_windows(
     """
     n_bytes = F.sum(F.col("end") - F.col("start"))
     fill = F.greatest(F.count("*") / matcher.block_units, n_bytes / matcher.block_shingles)
-    sizes = stretches.groupBy("anchor").agg(F.ceil(fill / _BLOCK_SCALE).alias("n_blocks"))
+    sizes = stretches.groupBy("anchor").agg(F.ceil(fill).alias("n_blocks"))
     blocks = (
         join_summary(stretches, sizes, ["anchor"])
         .join(excerpts, _PLACE)
@@ -216,7 +215,7 @@ def _excerpts(texts: DataFrame, places: DataFrame) -> DataFrame:
     def excerpts(text: Column) -> Column:
         return F.transform("spans", lambda s: s.withField("text", _between(text, s.start, s.end)))
 
-    found = texts.join(wanted, "key").dropDuplicates(["key"])
+    found = sparse_join(texts, staged(wanted)).dropDuplicates(["key"])
     return staged(found.select("key", F.inline(let(F.col("text"), excerpts))))
 
 

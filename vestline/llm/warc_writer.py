@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from vestline.filesystem import FilePath
 from vestline.llm.frames import join_summary, staged
+from vestline.llm.sparse_joins import sparse_join
 from vestline.llm.warc_records import RECORD_END, gzip_member
 
 _REVISIT_PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
@@ -50,7 +51,7 @@ def write_warc(
     record, separator, suffix = _open_record(captured_at), RECORD_END.decode(), ".warc"
     if gzip_level is not None:
         record, separator, suffix = _gzipped_up_to_last_zero(record, gzip_level), "\0", ".warc.gz"
-    rows = captures.join(staged(revisits), "key", "left").select(record.cast("string"))
+    rows = sparse_join(captures, staged(revisits), "left").select(record.cast("string"))
     rows.write.option("maxRecordsPerFile", records_per_file).text(folder, "none", separator)
     for file in FilePath(pages.sparkSession, folder).children():
         if file.name.endswith(".txt"):
