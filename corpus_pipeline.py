@@ -7,7 +7,7 @@ columns they came with. The operators in ``vestline.llm`` say what becomes of nu
 from pyspark.sql import DataFrame, SparkSession
 
 from vestline.llm import decontamination, jaccard_join, mixing, quality, sharding
-from vestline.llm.frames import packed, staged, unpacked
+from vestline.llm.frames import staged
 from vestline.llm.queries import SHARD_RING, read_table
 
 
@@ -28,9 +28,7 @@ def decontaminate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFram
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Even out the sources by thinning the large ones, so that no duplicate comes back."""
-    # Packed, the documents' own columns come back untouched by those that mixing adds.
-    rows = packed(docs, **{name: docs[name] for name in ("doc_id", "source", "text")})
-    return unpacked(mixing.mix_sources(rows, mixing.MixTarget(max_epochs=1)))
+    return mixing.thin_sources(docs)
 
 
 def assign_shards(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
