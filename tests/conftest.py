@@ -81,16 +81,19 @@ def dying_at_commit(monkeypatch):
 @pytest.fixture
 def configure(spark):
     """Change session settings for the length of one test."""
-    changed = []
+    original = {}
 
     def apply(settings):
-        changed.extend(settings)
         for name, value in settings.items():
+            original.setdefault(name, spark.conf.get(name, None))
             spark.conf.set(name, value)
 
     yield apply
-    for name in changed:
-        spark.conf.unset(name)
+    for name, value in original.items():
+        if value is None:
+            spark.conf.unset(name)
+        else:
+            spark.conf.set(name, value)
 
 
 @pytest.fixture

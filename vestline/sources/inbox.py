@@ -11,15 +11,18 @@ from dataclasses import dataclass, replace
 from typing import NamedTuple
 from urllib.parse import unquote
 
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from vestline.scaling import Measured, lookup, matching, measured, number_rows, scalar, spread_lines
+from vestline.scaling import Measured, lookup, matching, measured, scalar, spread_lines
 from vestline.session import materialize
 from vestline.sources.parquet import literal_path, no_rows
 from vestline.tables import DELIVERY_COLUMNS, LINE_COLUMNS, LOADED, PROVISIONAL, ddl
 
 _PATH_COLUMNS = {"file_id": "bigint", "path": "string"}
+_FILE_COLUMNS = {"path": "string", "arrived_at": "timestamp_ntz", "file_id": "bigint"}
 
 
 class GrownDelivery(RuntimeError):
@@ -132,21 +135,22 @@ class TextFolder(Inbox):
     def unread(self, log: DataFrame | None) -> Arrivals | None:
         log = no_rows(self.spark, DELIVERY_COLUMNS) if log is None else log
 
-        def unlogged() -> DataFrame:
-            return self._listing().join(log, ["path", "arrived_at"], "left_anti")
+        # Planning any scan takes the names of its files; their content stays with the executors.
+        def unlogged() -> pa.Table:
+            return self._listing().join(log, ["path", "arrived_at"], "left_anti").toArrow()
 
-        newest = scalar(unlogged(), F.max("arrived_at").cast("string"))
-        if newest is None:
+        newest = pc.max(unlogged()["arrived_at"])
+        if not newest.is_valid:
             return None
         # A listing may catch a file but miss one that landed just before. The next has them both.
-        settled = F.col("arrived_at") <= F.lit(newest).cast("timestamp_ntz")
-        new = materialize(unlogged().where(settled)).orderBy("arrived_at", "path")
-        new = new if self.limit is None else new.limit(self.limit)
-        files = number_rows(new, "file_id", scalar(log, F.coalesce(F.max("file_id") + 1, F.lit(0))))
-        # Planning any scan takes the names of its files; their content stays with the executors.
-        paths = [literal_path(unquote(uri)) for (uri,) in files.select("path").collect()]
-        if not paths:
+        settled = unlogged().filter(pc.field("arrived_at") <= newest)
+        new = settled.sort_by([("arrived_at", "ascending"), ("path", "ascending")])[: self.limit]
+        if not new.num_rows:
             return None
+        next_id = scalar(log, F.coalesce(F.max("file_id") + 1, F.lit(0)))
+        ids = pa.array(range(next_id, next_id + new.num_rows))
+        files = self.spark.createDataFrame(new.append_column("file_id", ids), ddl(_FILE_COLUMNS))
+        paths = [literal_path(unquote(uri)) for uri in new["path"].to_pylist()]
         return Arrivals(self._numbered_lines(paths, files), files.select(*_PATH_COLUMNS))
 
     def everything(self) -> Arrivals:
