@@ -73,7 +73,7 @@ def drop_near_duplicates(docs: DataFrame, matcher: Matcher = DEFAULT_MATCHER) ->
     """Keep one row of each class with all its columns: that with the least ``doc_id``.
 
     A tie is decided by a hash of the text. Of rows equal in both, blank ones too, one stays. As no
-    links are counted, even a huge group of near copies takes only time in proportion to its size.
+    links are counted, most pairs within a huge group of near copies need not be compared.
     """
     corpus = _SketchedCorpus(docs, matcher)
     links = corpus.links_within(minhash.spanning_tiles(corpus.members, matcher))
