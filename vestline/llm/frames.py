@@ -1,9 +1,10 @@
 """DataFrame and column idioms that the corpus operators share."""
 
 import json
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Callable, Iterator, Mapping, Sequence
+from contextlib import ExitStack, contextmanager
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from vestline.session import scratch_folder
@@ -11,26 +12,36 @@ from vestline.sources.parquet import literal_path
 
 WORD = r"[^\x20\x09-\x0D]+"
 
-_RELEASE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+_STAGING_SETTINGS = {
+    # Once a table is written, the shuffle files behind it are of no further use.
+    "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
+    # Batches of texts are held outside the heap, both in the JVM and in Python.
+    "spark.sql.execution.arrow.maxBytesPerBatch": "4m",
+}
 
 
 def staged(rows: DataFrame) -> DataFrame:
     """Write ``rows`` to the shared folder, where they outlive any executor, and read them back.
 
     Unlike a checkpoint, a Parquet table can be read a column at a time and has a known size, by
-    which Spark decides whether to broadcast it. The shuffle files behind it are released at once.
+    which Spark decides whether to broadcast it.
     """
     spark = rows.sparkSession
     path = f"{scratch_folder(spark)}/rows"
-    setting = spark.conf.get(_RELEASE_SHUFFLES)
-    spark.conf.set(_RELEASE_SHUFFLES, "true")
-    try:
+    with _settings(spark, _STAGING_SETTINGS):
         rows.write.parquet(path)
-    finally:
-        spark.conf.set(_RELEASE_SHUFFLES, setting)
     return spark.read.schema(rows.schema).parquet(literal_path(path))
 
 
+@contextmanager
+def _settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+    with ExitStack() as restore:
+        for name, value in settings.items():
+            restore.callback(spark.conf.set, name, spark.conf.get(name))
+            spark.conf.set(name, value)
+        yield
+
+
 def join_summary(
     rows: DataFrame, summary: DataFrame, keys: Sequence[str], how: str = "inner"
 ) -> DataFrame:

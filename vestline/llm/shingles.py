@@ -5,6 +5,7 @@ from collections.abc import Iterable, Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 
 # Texts are hashed about this many bytes at a time, which keeps the work in the processor's cache.
 CHUNK_BYTES = 2**19
@@ -93,9 +94,9 @@ class Words:
 def split_batches(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple[pa.RecordBatch, Words]]:
     """Cut batches with a binary ``text`` column into small ones, each with its words."""
     for batch in batches:
-        texts = batch["text"].fill_null(b"").to_pylist()
-        for chunk in chunks([len(text) + 1 for text in texts], CHUNK_BYTES):
-            yield batch[chunk], Words(texts[chunk])
+        texts = batch["text"].fill_null(b"")
+        for chunk in chunks(pc.binary_length(texts).to_numpy(), CHUNK_BYTES):
+            yield batch[chunk], Words(texts[chunk].to_pylist())
 
 
 def jaccard(
