@@ -74,12 +74,12 @@ def judge_urls(
     is_rejected = (F.col("ruling.verdict") == "block").alias("is_rejected")
     examples = staged(computed_once(rows.select("text", is_rejected)).dropna())
     is_held_out = F.pmod(F.xxhash64("text"), F.lit(_FOLDS)) == 0
-    trained = train_url_models(examples.where(~is_held_out), **dataclasses.asdict(settings))
-    models = pages.sparkSession.sparkContext.broadcast(trained)
+    models = train_url_models(examples.where(~is_held_out), **dataclasses.asdict(settings))
 
+    # Spark broadcasts a large closure by itself, and only a closure brings the models' code along.
     @F.arrow_udf("double")
     def score(texts: pa.Array) -> pa.Array:
-        as_accepted, as_rejected = models.value.log_likelihoods(texts.to_pylist()).T
+        as_accepted, as_rejected = models.log_likelihoods(texts.to_pylist()).T
         return pa.array(as_rejected - as_accepted)
 
     probability = _calibrated(examples.where(is_held_out).withColumn("score", score("text")))
