@@ -10,7 +10,6 @@ from collections.abc import Sequence
 from dataclasses import dataclass
 
 import numpy as np
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -41,11 +40,11 @@ class Rule:
 
 @dataclass(frozen=True)
 class ModelSettings:
-    """``order`` is the longest context; ``train_url_models`` explains the two limits."""
+    """``order`` is the longest context; ``train_url_models`` explains the other two."""
 
     order: int = 5
     min_count: int = 2
-    max_grams: int = 500_000
+    max_broadcast_grams: int = 500_000
 
 
 def judge_urls(
@@ -76,16 +75,14 @@ def judge_urls(
     is_held_out = F.pmod(F.xxhash64("text"), F.lit(_FOLDS)) == 0
     models = train_url_models(examples.where(~is_held_out), **dataclasses.asdict(settings))
 
-    # Spark broadcasts a large closure by itself, and only a closure brings the models' code along.
-    @F.arrow_udf("double")
-    def score(texts: pa.Array) -> pa.Array:
-        as_accepted, as_rejected = models.log_likelihoods(texts.to_pylist()).T
-        return pa.array(as_rejected - as_accepted)
+    def scored(texts: DataFrame) -> DataFrame:
+        score = F.col("log_likelihood.rejected") - F.col("log_likelihood.accepted")
+        return models.with_log_likelihood(texts).withColumn("score", score)
 
-    probability = _calibrated(examples.where(is_held_out).withColumn("score", score("text")))
+    probability = _calibrated(scored(examples.where(is_held_out)))
     guess = F.when(probability >= min_block_probability, "block").otherwise("allow")
     return unpacked(
-        rows.withColumn("score", score("text")),
+        scored(rows),
         host=F.col("host"),
         path=F.col("path"),
         rule=F.col("ruling.rule"),

@@ -1,7 +1,12 @@
-"""Two character language models, of accepted and of rejected URLs, and the ratio between them.
+"""Two character language models, of accepted and of rejected URLs.
 
 Both are variable-order Markov models with Witten-Bell smoothing: a character is predicted from the
-longest context that the model has kept, blended with all the shorter ones.
+longest context that the model knows, blended with all the shorter ones.
+
+    P(character | context) = share(n-gram) + (1 - claimed(context)) * P(character | less context)
+
+``claimed`` is the sum of the shares within a context. The models are one table, which grows with
+the corpus. Its most frequent rows go to every task, and blocks of URLs fetch the others by a join.
 """
 
 from collections.abc import Iterator, Sequence
@@ -9,16 +14,20 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from vestline.llm.frames import staged
 from vestline.llm.shingles import chunks, mix, ragged
 
 _CLASSES = ("accepted", "rejected")
+_SHARES = tuple(f"{name}_share" for name in _CLASSES)
+_CLAIMS = tuple(f"{name}_claimed" for name in _CLASSES)
+_LIKELIHOOD_TYPE = "struct<accepted double, rejected double>"
 _START, _END = "\x02", "\x03"
 _UNSEEN_PROBABILITY = 1 / 256
 _CHARACTERS_AT_ONCE = 2**19
+_CHARACTERS_PER_BLOCK = 2**17
 
 
 def _grams(
@@ -40,54 +49,116 @@ def _grams(
         yield text[is_predicted], *hashes
 
 
-def _chunks(texts: Sequence[str]) -> Iterator[slice]:
-    return chunks([len(text) + 1 for text in texts], _CHARACTERS_AT_ONCE)
+def _chunks(texts: Sequence[str], n_characters: int = _CHARACTERS_AT_ONCE) -> Iterator[slice]:
+    return chunks([len(text) + 1 for text in texts], n_characters)
 
 
-@dataclass(frozen=True)
-class _Lookup:
-    """One number per class for each of some sorted hashes."""
+class _Excerpt:
+    """Some rows of the models, held in memory. Every other hash has weights of zero."""
 
-    hashes: np.ndarray
-    values: np.ndarray
+    def __init__(self, rows: pa.Table):
+        rows = rows.sort_by("hash")
+        self._hashes = np.append(rows["hash"].to_numpy(), np.iinfo(np.int64).max)
+        self.absent = len(rows)
+        self.shares, self.claims = (
+            np.column_stack([np.append(rows[name].to_numpy(), 0.0) for name in names])
+            for names in (_SHARES, _CLAIMS)
+        )
 
-    def get(self, wanted: np.ndarray, default: float) -> np.ndarray:
-        found = np.full((len(wanted), len(_CLASSES)), default)
-        if len(self.hashes):
-            place = np.searchsorted(self.hashes, wanted).clip(max=len(self.hashes) - 1)
-            is_known = self.hashes[place] == wanted
-            found[is_known] = self.values[place[is_known]]
-        return found
+    def find(self, hashes: np.ndarray) -> np.ndarray:
+        """The row of each hash, or else ``absent``."""
+        row = np.searchsorted(self._hashes, hashes)
+        return np.where(self._hashes[row] == hashes, row, self.absent)
+
+
+def _log_likelihoods(texts: Sequence[str], order: int, *excerpts: _Excerpt) -> pa.StructArray:
+    result = np.empty((len(_CLASSES), len(texts)))
+    for chunk in _chunks(texts):
+        probability = _UNSEEN_PROBABILITY
+        for text, context, gram in _grams(texts[chunk], order):
+            share = sum(excerpt.shares[excerpt.find(gram)] for excerpt in excerpts)
+            claimed = sum(excerpt.claims[excerpt.find(context)] for excerpt in excerpts)
+            probability = share + (1 - claimed) * probability
+        for model, logarithms in enumerate(np.log(probability).T):
+            result[model, chunk] = np.bincount(text, logarithms) / np.bincount(text)
+    return pa.StructArray.from_arrays(list(result), _CLASSES)
 
 
 @dataclass(frozen=True)
 class UrlModels:
-    """P(character | context) = share(n-gram) + backoff(context) * P(character | less context)."""
+    """The ``frequent`` rows of the models, and the ``rare`` ones if there are any."""
 
     order: int
-    shares: _Lookup
-    backoffs: _Lookup
-
-    def log_likelihoods(self, texts: Sequence[str]) -> np.ndarray:
-        """The mean log-likelihood per character of each text, as accepted and as rejected."""
-        result = np.empty((len(texts), len(_CLASSES)))
-        for chunk in _chunks(texts):
-            probability = _UNSEEN_PROBABILITY
-            for text, context, gram in _grams(texts[chunk], self.order):
-                backoff = self.backoffs.get(context, 1.0)
-                probability = self.shares.get(gram, 0.0) + backoff * probability
-            for model, logarithms in enumerate(np.log(probability).T):
-                result[chunk, model] = np.bincount(text, logarithms) / np.bincount(text)
-        return result
-
-
-def train_url_models(examples: DataFrame, order: int, min_count: int, max_grams: int) -> UrlModels:
-    """Count the n-grams of all ``(text, is_rejected)`` rows.
-
-    The models keep the ``max_grams`` most frequent n-grams seen at least ``min_count`` times, which
-    bounds their size. The probability of the others goes to the shorter contexts.
+    frequent: _Excerpt
+    rare: DataFrame | None
+
+    def with_log_likelihood(self, rows: DataFrame) -> DataFrame:
+        """Add the mean ``log_likelihood`` per character of ``text`` under each of the models."""
+        order, frequent = self.order, self.frequent
+        if self.rare is not None:
+            return rows.join(staged(_scored_in_blocks(rows, order, frequent, self.rare)), "text")
+
+        # Spark broadcasts a large closure by itself, and only a closure brings this code along.
+        @F.arrow_udf(_LIKELIHOOD_TYPE)
+        def log_likelihood(texts: pa.Array) -> pa.Array:
+            return _log_likelihoods(texts.to_pylist(), order, frequent)
+
+        return rows.withColumn("log_likelihood", log_likelihood("text"))
+
+
+def _scored_in_blocks(
+    rows: DataFrame, order: int, frequent: _Excerpt, rare: DataFrame
+) -> DataFrame:
+    """Score each distinct text. A block asks for an n-gram only once, so no key of the join is hot.
+
+    Sorting brings together the URLs of a host, which share most of their n-grams.
     """
 
+    def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            texts = batch["text"].to_pylist()
+            for chunk in _chunks(texts, _CHARACTERS_PER_BLOCK):
+                yield pa.record_batch({"texts": [texts[chunk]]})
+
+    def ask(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for block in (block for batch in batches for block in batch.to_pylist()):
+            needed = np.unique([hashes for _, *hashes in _grams(block["texts"], order)])
+            missing = needed[frequent.find(needed) == frequent.absent]
+            yield pa.record_batch({"block": np.full(len(missing), block["block"]), "hash": missing})
+
+    def score(block: pa.Table, fetched: pa.Table) -> pa.Table:
+        texts = block["texts"][0].as_py()
+        scores = _log_likelihoods(texts, order, frequent, _Excerpt(fetched))
+        return pa.table({"text": texts, "log_likelihood": scores})
+
+    blocks = rows.select("text").distinct().orderBy("text").mapInArrow(pack, "texts array<string>")
+    blocks = staged(blocks.withColumn("block", F.monotonically_increasing_id()))
+    fetched = blocks.mapInArrow(ask, "block long, hash long").join(rare.hint("merge"), "hash")
+    both = blocks.groupBy("block").cogroup(fetched.groupBy("block"))
+    return both.applyInArrow(score, f"text string, log_likelihood {_LIKELIHOOD_TYPE}")
+
+
+def train_url_models(
+    examples: DataFrame, order: int, min_count: int, max_broadcast_grams: int
+) -> UrlModels:
+    """Learn from all ``(text, is_rejected)`` rows.
+
+    The models keep every n-gram seen at least ``min_count`` times; the probability of the others
+    goes to the shorter contexts. ``max_broadcast_grams`` bounds the part that every task holds, and
+    changes no likelihood.
+    """
+    table = staged(_model_rows(staged(_count_grams(examples, order)), min_count))
+    level, weights = F.col("level"), ("hash", *_SHARES, *_CLAIMS)
+    frequent, rare, room = table, None, max_broadcast_grams
+    for highest, n_rows in sorted(table.groupBy(level).count().collect(), reverse=True):
+        if (room := room - n_rows) < 0:
+            frequent = table.where(level > highest)
+            rare = table.where(level <= highest).select(*weights)
+            break
+    return UrlModels(order, _Excerpt(frequent.select(*weights).toArrow()), rare)
+
+
+def _count_grams(examples: DataFrame, order: int) -> DataFrame:
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             texts = batch["text"].to_pylist()
@@ -100,30 +171,49 @@ def train_url_models(examples: DataFrame, order: int, min_count: int, max_grams:
                     names = ["context", "gram", *_CLASSES]
                     yield pa.record_batch([context[first], grams, *counts], names)
 
-    counts = staged(
+    return (
         examples.select("text", "is_rejected")
         .mapInArrow(count, "context long, gram long, accepted long, rejected long")
         .groupBy("context", "gram")
         .agg(*(F.sum(name).alias(name) for name in _CLASSES))
     )
-    masses = counts.groupBy("context").agg(
-        *((F.sum(name) + F.count_if(F.col(name) > 0)).alias(f"{name}_mass") for name in _CLASSES)
-    )
-    frequency = F.col("accepted") + F.col("rejected")
-    shares = (F.zeroifnull(F.try_divide(name, f"{name}_mass")).alias(name) for name in _CLASSES)
-    kept = staged(
-        counts.where(frequency >= min_count)
-        .orderBy(frequency.desc(), "gram")
-        .limit(max_grams)
-        .join(masses, "context")
-        .select("context", "gram", *shares)
-    )
-    return _assembled(kept.toArrow().sort_by("gram"), order)
 
 
-def _assembled(grams: pa.Table, order: int) -> UrlModels:
-    shares = np.column_stack([grams[name].to_numpy() for name in _CLASSES])
-    contexts, which = np.unique(grams["context"].to_numpy(), return_inverse=True)
-    backoffs = np.ones((len(contexts), len(_CLASSES)))
-    np.subtract.at(backoffs, which, shares)
-    return UrlModels(order, _Lookup(grams["gram"].to_numpy(), shares), _Lookup(contexts, backoffs))
+def _model_rows(counts: DataFrame, min_count: int) -> DataFrame:
+    """Each ``hash`` with its weights as n-gram and as context, and the ``level`` of its frequency.
+
+    The level is the binary logarithm, so there are at most 63 of them.
+    """
+    frequency = F.col("accepted") + F.col("rejected")
+    is_kept = frequency >= min_count
+
+    def mass(name: str) -> Column:
+        return F.greatest(F.sum(name) + F.count_if(F.col(name) > 0), F.lit(1))
+
+    def kept(values: Column) -> Column:
+        return F.sum(F.when(is_kept, values))
+
+    contexts = (
+        counts.groupBy("context")
+        .agg(
+            kept(frequency).alias("frequency"),
+            *(mass(name).alias(f"{name}_mass") for name in _CLASSES),
+            *((kept(F.col(name)) / mass(name)).alias(f"{name}_claimed") for name in _CLASSES),
+        )
+        .where(F.col("frequency").isNotNull())
+    )
+    shares = ((F.col(name) / F.col(f"{name}_mass")).alias(f"{name}_share") for name in _CLASSES)
+    as_grams = (
+        counts.where(is_kept)
+        .join(contexts, "context")
+        .select(F.col("gram").alias("hash"), frequency.alias("frequency"), *shares)
+    )
+    as_contexts = contexts.select(F.col("context").alias("hash"), "frequency", *_CLAIMS)
+    return (
+        as_grams.unionByName(as_contexts, allowMissingColumns=True)
+        .groupBy("hash")
+        .agg(
+            F.floor(F.log2(F.max("frequency"))).alias("level"),
+            *(F.zeroifnull(F.max(name)).alias(name) for name in (*_SHARES, *_CLAIMS)),
+        )
+    )
