@@ -74,6 +74,16 @@ def test_records_quoted_in_payloads_are_not_reached(spark, tmp_path, wrap):
     ]
 
 
+def test_the_number_of_tasks_does_not_follow_the_number_of_splits(spark, tmp_path):
+    names = [f"<{n}>" for n in range(1000)]
+    for part in range(10):
+        members = (record(name, b"payload") for name in names[part::10])
+        (tmp_path / f"{part}.warc").write_bytes(b"".join(members))
+    records = read_warc(spark, str(tmp_path), split_bytes=250)
+    assert records.rdd.getNumPartitions() <= 2 * spark.sparkContext.defaultParallelism
+    assert sorted(row.record_id for row in records.collect()) == sorted(names)
+
+
 def test_a_broken_chain_is_an_error_unless_salvaged(spark, tmp_path):
     good = record("<0>", b"fine")
     (tmp_path / "cut.warc").write_bytes(good + record("<1>", b"cut", 5) + record("<2>", b"lost"))

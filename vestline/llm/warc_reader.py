@@ -6,6 +6,7 @@ of its successor. The true records are those on the chain from the start of the
 jumping finds, first within each split and then across the splits.
 """
 
+import math
 from collections.abc import Iterator, Sequence
 from contextlib import closing
 
@@ -17,8 +18,11 @@ from pyspark.sql.pandas.types import from_arrow_schema
 
 from vestline.llm.frames import join_summary, staged
 from vestline.llm.warc_records import Archive
+from vestline.scaling import cluster_width
 from vestline.sources.parquet import literal_path
 
+# A task holds one split in memory at a time, and works through splits of about this size in all.
+_BYTES_PER_TASK = 2**30
 _RECORDS = pa.schema(
     {
         "path": pa.string(),
@@ -46,18 +50,19 @@ def read_warc(
     listing = spark.read.format("binaryFile").load(literal_path(folder))
     files = staged(listing.select(F.col("_metadata.file_path").alias("path"), "length"))
     files = files.where("length > 0").withColumn("n_splits", F.ceil(F.col("length") / split_bytes))
-    sizes = files.agg(F.sum("n_splits"), F.max("n_splits")).first()
-    n_splits, longest_chain = (size or 1 for size in sizes)
+    sizes = files.agg(F.sum("n_splits"), F.max("n_splits"), F.sum("length")).first()
+    n_splits, longest_chain, n_bytes = (size or 1 for size in sizes)
+    n_tasks = min(n_splits, max(2 * cluster_width(spark), math.ceil(n_bytes / _BYTES_PER_TASK)))
 
     starts = F.sequence(F.lit(0).cast("long"), F.col("length") - 1, F.lit(split_bytes))
     splits = files.select("path", F.explode(starts).alias("offset"))
-    candidates = staged(_candidates(splits.repartition(n_splits), split_bytes))
+    candidates = staged(_candidates(splits.repartition(n_tasks), split_bytes))
     entries = _reachable_entries(candidates, longest_chain)
     if not salvage:
         _require_whole_chains(files, entries)
 
     headers = F.col("headers")
-    return _records(entries.select("path", "offset").repartition(n_splits), split_bytes).select(
+    return _records(entries.select("path", "offset").repartition(n_tasks), split_bytes).select(
         "path",
         "offset",
         headers["warc-type"].alias("record_type"),

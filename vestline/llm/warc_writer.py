@@ -1,6 +1,7 @@
 """Archiving web pages as WARC files, with repeated payloads stored once."""
 
 import datetime
+from concurrent.futures import ThreadPoolExecutor
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
@@ -53,9 +54,14 @@ def write_warc(
         record, separator, suffix = _gzipped_up_to_last_zero(record, gzip_level), "\0", ".warc.gz"
     rows = sparse_join(captures, staged(revisits), "left").select(record.cast("string"))
     rows.write.option("maxRecordsPerFile", records_per_file).text(folder, "none", separator)
-    for file in FilePath(pages.sparkSession, folder).children():
-        if file.name.endswith(".txt"):
-            file.rename(file.name.removesuffix(".txt") + suffix)
+    _rename_parts(FilePath(pages.sparkSession, folder), suffix)
+
+
+def _rename_parts(folder: FilePath, suffix: str) -> None:
+    """Replace the text writer's suffix, many files at a time, since each takes a round trip."""
+    parts = [file for file in folder.children() if file.name.endswith(".txt")]
+    with ThreadPoolExecutor() as pool:
+        list(pool.map(lambda part: part.rename(part.name.removesuffix(".txt") + suffix), parts))
 
 
 def _record_id(page_id: Column) -> Column:
