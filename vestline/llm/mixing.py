@@ -12,11 +12,14 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Row, Window
 from pyspark.sql import functions as F
 
+from vestline.llm.crowds import split_crowds
 from vestline.llm.frames import packed, record, row_key, staged, unpacked, words
 from vestline.llm.sparse_joins import without_keys
+from vestline.scaling import MAX_ROWS_PER_WINDOW
 
 # The exponent is bisected 5 x 4 times. One pass over the sources serves five halvings.
 _HALVINGS_PER_PASS, _PASSES = 5, 4
+_PIECE = ["source", "block", "piece"]
 
 
 @dataclass(frozen=True)
@@ -72,6 +75,7 @@ def mix_sources(
     n_tokens: Column | None = None,
     blocks_per_source: int = 4096,
     seed: int = 0,
+    max_rows_per_window: int = MAX_ROWS_PER_WINDOW,
 ) -> DataFrame:
     """One row per use of a document, with its ``epoch`` from 0, the ``weight`` of its ``source``
     and a ``position`` in [0, 1). Sorting by position interleaves the sources evenly.
@@ -80,7 +84,8 @@ def mix_sources(
     within half a document of it. ``n_tokens`` defaults to ``count_tokens`` of the text; rows for
     which it is null or below 1 count as 1. A null source is a source of its own. Rows with a null
     or repeated ``doc_id`` are documents like any other. Other columns are kept, unless they have
-    the name of a result. ``docs`` is read twice.
+    the name of a result. ``docs`` is read twice, or more often if a block has over
+    ``max_rows_per_window`` rows and is visited in pieces.
     """
     size = F.greatest(count_tokens(docs["text"]) if n_tokens is None else n_tokens, F.lit(1))
     rows = (
@@ -89,14 +94,14 @@ def mix_sources(
         .withColumn("block", F.pmod("turn", F.lit(blocks_per_source)))
     )
     tokens = F.sum("n_tokens").alias("n_tokens")
-    blocks = staged(rows.groupBy("source", "block").agg(tokens))
+    rows, blocks = split_crowds(rows, ["source", "block"], "turn", max_rows_per_window, tokens)
     quotas = source_quotas(staged(blocks.groupBy("source").agg(tokens)), target)
     visits = _block_visits(blocks, quotas.withColumnRenamed("n_tokens", "source_tokens"), seed)
 
-    middle = F.col("start") + F.col("within_block") + F.col("n_tokens") / 2
+    middle = F.col("start") + F.col("within_piece") + F.col("n_tokens") / 2
     uses = (
-        rows.join(visits, ["source", "block"])
-        .withColumn("within_block", _tokens_before(["source", "block"], F.col("turn")))
+        rows.join(visits, _PIECE)
+        .withColumn("within_piece", _tokens_before(_PIECE, F.col("turn")))
         .select("*", F.inline("visits"))
         .where(middle < F.col("quota"))
     )
@@ -152,15 +157,15 @@ def _tokens_before(group: list[str], *order: Column) -> Column:
 
 
 def _block_visits(blocks: DataFrame, quotas: DataFrame, seed: int) -> DataFrame:
-    """For each block, the epochs that reach it within the quota and the token at which they do."""
+    """For each piece, the epochs that reach it within the quota and the token at which they do."""
     last_epoch = F.floor(F.col("quota") / F.col("source_tokens")).cast("int")
-    order = F.xxhash64(F.lit(seed), "source", "epoch", "block"), F.col("block")
+    order = F.xxhash64(F.lit(seed), "source", "epoch", "block"), F.col("block"), F.col("piece")
     start = F.col("epoch") * F.col("source_tokens") + _tokens_before(["source", "epoch"], *order)
     return staged(
         blocks.join(quotas, "source")
         .withColumn("epoch", F.explode(F.sequence(F.lit(0), last_epoch)))
         .withColumn("start", start)
         .where(F.col("start") < F.col("quota"))
-        .groupBy("source", "block", "weight", "quota")
+        .groupBy(*_PIECE, "weight", "quota")
         .agg(F.collect_list(F.struct("epoch", "start")).alias("visits"))
     )

@@ -121,7 +121,8 @@ def document_shards(spark: SparkSession, folder: str) -> DataFrame:
         F.crc32(content).alias("text_crc32"),
         F.lit("rows").alias("law"),
     )
-    return assign_shards(docs, SHARD_RING).withColumn("grown_shard", F.lit(None).cast("int"))
+    sharded = assign_shards(staged(docs), SHARD_RING, tie_break=["size", "text_crc32"])
+    return sharded.withColumn("grown_shard", F.lit(None).cast("int"))
 
 
 def benchmark_contamination(spark: SparkSession, folder: str) -> DataFrame:

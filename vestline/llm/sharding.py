@@ -17,7 +17,9 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from vestline.llm.frames import constant, let, packed, staged, unpacked
+from vestline.llm.crowds import split_crowds
+from vestline.llm.frames import constant, let, packed, unpacked
+from vestline.scaling import MAX_ROWS_PER_WINDOW
 
 _MOVES_TYPE = "array<struct<arc int, moves array<struct<end long, shard int, shift long>>>>"
 # An arc is ranked in 2 ** _PART_BITS parts, so that no task has to sort a whole one.
@@ -58,14 +60,19 @@ class Ring:
 
 
 def assign_shards(
-    rows: DataFrame, ring: Ring, key: Sequence[str] = ("doc_id",), tie_break: Sequence[str] = ()
+    rows: DataFrame,
+    ring: Ring,
+    key: Sequence[str] = ("doc_id",),
+    tie_break: Sequence[str] = (),
+    max_rows_per_window: int = MAX_ROWS_PER_WINDOW,
 ) -> DataFrame:
     """Add each row's ``shard`` and its ``slot`` there, which is gapless from 0 and well shuffled.
 
     The result does not depend on the order or partitioning of ``rows``, whose ``key`` and
     ``tie_break`` columns are read twice. Null is a key like any other. Rows with one key each get a
-    slot, in an order given by ``tie_break``, which also spreads a very frequent key over tasks.
-    Other columns are kept, unless they have the name of a result.
+    slot, in an order given by ``tie_break``; rows equal in both are interchangeable. However
+    frequent a key is, only about ``max_rows_per_window`` rows are ranked together. Other columns
+    are kept, unless they have the name of a result.
     """
     nodes = ring.nodes()
     position = F.xxhash64(F.lit(ring.seed), *key)
@@ -75,16 +82,17 @@ def assign_shards(
         turn=F.xxhash64(position, *tie_break),
     ).withColumn("part", F.shiftright("turn", 64 - _PART_BITS))
 
-    parts = staged(keyed.groupBy("arc", "part").count())
-    arc_sizes = dict(parts.groupBy("arc").sum("count").collect())
+    keyed, pieces = split_crowds(keyed, ["arc", "part"], "turn", max_rows_per_window)
+    arc_sizes = dict(pieces.groupBy("arc").sum("n_rows").collect())
     plan = list(_moves([shard for _, shard in nodes], arc_sizes, ring))
     moves = rows.sparkSession.range(0, 1, 1, 1).select(F.inline(constant(plan, _MOVES_TYPE)))
 
-    before = F.sum("count").over(Window.partitionBy("arc").orderBy("part")) - F.col("count")
-    within = F.row_number().over(Window.partitionBy("arc", "part").orderBy("turn")) - 1
+    piece = ["arc", "part", "piece"]
+    so_far = F.sum("n_rows").over(Window.partitionBy("arc").orderBy("part", "piece"))
+    within = F.row_number().over(Window.partitionBy(*piece).orderBy("turn")) - 1
     rank = F.col("rank")
     ranked = (
-        keyed.join(parts.select("arc", "part", before.alias("before")), ["arc", "part"])
+        keyed.join(pieces.select(*piece, (so_far - F.col("n_rows")).alias("before")), piece)
         .withColumn("rank", F.col("before") + within)
         .join(F.broadcast(moves), "arc")
         .withColumn("move", F.filter("moves", lambda move: rank < move["end"])[0])
