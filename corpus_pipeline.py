@@ -32,8 +32,8 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def assign_shards(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Give every document its ``shard`` and its ``slot`` there."""
-    return sharding.assign_shards(docs, SHARD_RING)
+    """Give every document its ``shard`` and its ``slot`` there. Texts decide between equal ids."""
+    return sharding.assign_shards(docs, SHARD_RING, tie_break=["text"])
 
 
 STAGES = [
