@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from tests.llm.corpora import DOCUMENTS, bag, frame, prose, words_of
 from vestline.llm import queries
+from vestline.llm.frames import staged
 from vestline.llm.quality import QualityPolicy, allowed_errors, judge_quality, keep_good
 
 WITH_LANGUAGE = DOCUMENTS | {"lang": pa.string()}
@@ -118,3 +119,18 @@ def test_empty_tables(spark):
     docs = frame(spark, [(1, with_symbols(1, 80), "en"), (2, "too short", "en")], WITH_LANGUAGE)
     assert [row.doc_id for row in keep_good(docs, frame(spark, [], LABELS)).collect()] == [1]
     assert judge_quality(docs.limit(0), frame(spark, [(1, 1)], LABELS)).collect() == []
+
+
+def test_a_text_under_two_strata_is_kept_where_it_passes(spark):
+    good = [(n, prose(n, 30), "en") for n in range(200)]
+    junk = [(n, with_symbols(n, 80), "en") for n in range(200, 240)]
+    uncertified = [(*junk[0][:2], "rare"), (*junk[1][:2], None)]
+    docs = frame(spark, good + junk + uncertified, WITH_LANGUAGE)
+    labels = frame(spark, [(n, int(n < 200)) for n in range(240)], LABELS)
+    assert bag(keep_good(docs, labels).collect()) == bag(good + uncertified)
+
+
+def test_an_id_that_is_frequent_in_documents_and_labels_makes_no_pairs(spark):
+    copies = spark.range(100_000).select(F.lit(7).cast("long").alias("doc_id"))
+    docs = staged(copies.withColumns({"text": F.lit(prose(1, 10)), "lang": F.lit("en")}))
+    assert keep_good(docs, staged(copies.withColumn("quality", F.lit(1)))).count() == 100_000

@@ -15,7 +15,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from vestline.llm.frames import record, row_key, staged
+from vestline.llm.frames import join_summary, record, row_key, staged
 from vestline.llm.sparse_joins import without_keys
 from vestline.llm.text_statistics import STATISTICS, with_statistics
 
@@ -81,7 +81,8 @@ def keep_good(
 ) -> DataFrame:
     """The rows that ``judge_quality`` keeps, with all their columns."""
     rejected = _verdicts(docs, labels, stratum, policy).where(~F.col("kept"))
-    return without_keys(docs, staged(rejected.select("key")))
+    unwanted = rejected.select(F.struct("key", "stratum").alias("key")).distinct()
+    return without_keys(docs, staged(unwanted), F.struct(*_key_and_stratum(docs, stratum)))
 
 
 def allowed_errors(n_trials: Column, rate: float, level: float) -> Column:
@@ -101,20 +102,23 @@ def allowed_errors(n_trials: Column, rate: float, level: float) -> Column:
     return F.aggregate(F.sequence(F.lit(0), F.floor(n_trials * rate)), start, step)["allowed"]
 
 
+def _key_and_stratum(docs: DataFrame, stratum: str) -> tuple[Column, Column]:
+    return row_key(docs).alias("key"), record(value=docs[stratum]).alias("stratum")
+
+
 def _verdicts(docs: DataFrame, labels: DataFrame, stratum: str, policy: QualityPolicy) -> DataFrame:
-    texts = docs.select(
-        row_key(docs).alias("key"), record(value=docs[stratum]).alias("stratum"), docs["text"]
-    )
+    texts = docs.select(*_key_and_stratum(docs, stratum), docs["text"])
     is_repetitive = 100 * F.col("n_repeat_words") > policy.max_repeated_percent * F.col("n_words")
     measured = staged(with_statistics(texts).drop("text")).withColumn(
         "base_failed", (F.col("n_words") < policy.min_words) | is_repetitive
     )
-    marks = labels.select("doc_id", "quality").dropna()
+    is_good = F.bool_or("is_good").alias("is_good")
+    marks = labels.select("doc_id", (labels["quality"] == 1).alias("is_good")).dropna()
+    passing = measured.where(~F.col("base_failed")).select("key.*", "stratum", *STATISTICS)
     examples = staged(
-        measured.where(~F.col("base_failed"))
-        .join(marks, F.col("key.doc_id") == marks["doc_id"])
-        .groupBy("key.text_hash", "stratum", *STATISTICS)
-        .agg(F.bool_or(F.col("quality") == 1).alias("is_good"))
+        join_summary(passing, marks.groupBy("doc_id").agg(is_good), ["doc_id"])
+        .groupBy("text_hash", "stratum", *STATISTICS)
+        .agg(is_good)
     )
     is_held_out = F.pmod("text_hash", F.lit(3)) != 0
     cutoffs = _choose_cutoffs(examples.where(~is_held_out), policy)

@@ -49,6 +49,7 @@ def sparse_join(rows: DataFrame, findings: DataFrame, how: str = "inner") -> Dat
     return joined
 
 
-def without_keys(docs: DataFrame, unwanted: DataFrame) -> DataFrame:
-    """The rows of ``docs`` whose ``row_key`` is not a ``key`` of the staged table ``unwanted``."""
-    return unpacked(sparse_join(packed(docs, key=row_key(docs)), unwanted, "left_anti"))
+def without_keys(docs: DataFrame, unwanted: DataFrame, key: Column | None = None) -> DataFrame:
+    """The rows whose ``key``, by default ``row_key``, is not in the staged table ``unwanted``."""
+    rows = packed(docs, key=row_key(docs) if key is None else key)
+    return unpacked(sparse_join(rows, unwanted, "left_anti"))
