@@ -25,6 +25,8 @@ _IBAN_COUNTRIES = {
     28: "CY HU PL",
     31: "MT",
 }
+# The English names of the months.
+_MONTHS = "January|February|March|April|May|June|July|August|September|October|November|December"
 
 
 class Format:
@@ -230,23 +232,62 @@ class Date(Format):
     _RADICES = (189, 773)
 
     def _day(self, value: Column) -> Column:
-        return F.regexp_replace(value, r"(\d+)\D(\d+)\D(\d+)", self.iso_order).try_cast("date")
+        return F.regexp_replace(value, r"(\d+)\D+(\d+)\D+(\d+)", self.iso_order).try_cast("date")
+
+    def _number(self, day: Column) -> Column:
+        return F.datediff(day, F.lit(self._FIRST_DAY))
+
+    def _numbered_day(self, number: Column) -> Column:
+        return F.date_add(F.lit(self._FIRST_DAY), number)
 
     def is_valid(self, value: Column) -> Column:
         return F.year(self._day(value)).between(1800, 2199)
 
     def digits(self, value: Column) -> Column:
-        number = F.datediff(self._day(value), F.lit(self._FIRST_DAY))
+        number = self._number(self._day(value))
         return F.array(F.floor(number / self._RADICES[1]).cast("int"), number % self._RADICES[1])
 
     def radices(self, value: Column) -> Column:
         return F.lit(list(self._RADICES))
 
     def render(self, value: Column, digits: Column) -> Column:
-        day = F.date_add(F.lit(self._FIRST_DAY), digits[0] * self._RADICES[1] + digits[1])
+        day = self._numbered_day(digits[0] * self._RADICES[1] + digits[1])
         return F.date_format(day, self.layout)
 
 
+class WrittenDate(Date):
+    """A date with the name of its month. A leading zero of its day is not kept."""
+
+    def _day(self, value: Column) -> Column:
+        name = F.regexp_extract(value, _MONTHS, 0)
+        month = F.array_position(F.lit(_MONTHS.split("|")), name)
+        return super()._day(F.replace(value, name, month.cast("string")))
+
+
+class LateDate(Date):
+    """One of the cycle's 9 x 9833 days after the 12th of a month, which cannot be read as months.
+
+    Its pseudonym is such a day as well, and so differs from that of the date's other spellings.
+    """
+
+    _RADICES = (9, 9833)
+    _DAYS_PER_MONTH = 9 * 9833 / 4800
+
+    def _number(self, day: Column) -> Column:
+        months_begun = 12 * (F.year(day) - 1800) + F.month(day)
+        return super()._number(day) - 12 * months_begun
+
+    def _numbered_day(self, number: Column) -> Column:
+        def has_number(day: Column) -> Column:
+            return (F.day(day) > 12) & (self._number(day) == number)
+
+        # The mean length of a month gives the number of months begun to within one.
+        fewest = F.floor(number / self._DAYS_PER_MONTH).cast("int")
+        calendar_day = super()._numbered_day
+        days = F.transform(F.sequence(fewest, fewest + 2), lambda n: calendar_day(number + 12 * n))
+        return F.filter(days, has_number)[0]
+
+
 FORMATS = (
     Email(),
     BankAccount(),
@@ -258,4 +299,8 @@ FORMATS = (
     Date(r"\d{4}-\d\d-\d\d", "yyyy-MM-dd", "$1-$2-$3"),
     Date(r"\d\d\.\d\d\.\d{4}", "dd.MM.yyyy", "$3-$2-$1"),
     Date(r"\d\d/\d\d/\d{4}", "MM/dd/yyyy", "$3-$1-$2"),
+    Date(r"\d{4}/\d\d/\d\d", "yyyy/MM/dd", "$1-$2-$3"),
+    LateDate(r"(?:1[3-9]|[23]\d)/\d\d/\d{4}", "dd/MM/yyyy", "$3-$2-$1"),
+    WrittenDate(rf"\d\d? (?:{_MONTHS}) \d{{4}}", "d MMMM yyyy", "$3-$2-$1"),
+    WrittenDate(rf"(?=[A-Z])(?:{_MONTHS}) \d\d?, \d{{4}}", "MMMM d, yyyy", "$3-$1-$2"),
 )

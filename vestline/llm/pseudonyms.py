@@ -23,7 +23,8 @@ def pseudonymise(
     """Rewrite ``text`` and count the replaced values in ``n_pseudonyms`` and ``n_<kind>``.
 
     What looks like a value but fails its format's check stays as it is. ``inverse`` restores the
-    originals, so guard the key, and with it the query plans and event logs of this job.
+    originals, except for the zero in a date such as "05 May 1990". So guard the key, and with it
+    the query plans and event logs of this job.
 
     Each row is handled on its own, so null or repeated ids do not matter. A null text stays null
     and counts nothing. Other columns are kept, unless they have the name of a result.
