@@ -44,6 +44,28 @@ def test_the_longest_fitting_rule_decides(spark, sample, tmp_path):
         assert result[-1 - n][1 : 1 + len(expected)] == expected
 
 
+def test_a_long_list_of_rules_equals_trying_them_all(spark):
+    rng = random.Random(2)
+
+    def address(fewest_labels):
+        labels = rng.choices([*"abcdefghij", "ab", ""], k=rng.randint(fewest_labels, 5))
+        return ".".join(labels), "/" + "".join(rng.choices("xyz", k=rng.randint(2, 4)))
+
+    def plain(host, path):
+        of_host = (rule for rule in rules if f".{host}".endswith(f".{rule.host}"))
+        fitting = (rule for rule in of_host if path.startswith(rule.path))
+        best = max(fitting, key=lambda r: (len(r.host + r.path), r.verdict), default=None)
+        return (best.host + best.path, best.verdict) if best else None
+
+    rules = [Rule(rng.choice(["allow", "block"]), *address(2)) for _ in range(20_000)]
+    addresses = [address(1) for _ in range(400)]
+    pages = frame(spark, [(n, "http://" + "".join(a)) for n, a in enumerate(addresses)], PAGES)
+    judged = sorted(judge_urls(pages, rules).collect())
+    found = [row.rule and (row.rule, row.verdict) for row in judged]
+    assert found == [plain(*each) for each in addresses]
+    assert 40 < found.count(None) < 360
+
+
 def test_unruled_urls_are_judged_by_what_they_resemble(spark):
     rng = random.Random(0)
     topics = ["library", "history", "garden", "recipe"], ["casino", "bonus", "jackpot"]

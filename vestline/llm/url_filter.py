@@ -6,20 +6,24 @@ probability.
 """
 
 import dataclasses
+from collections import defaultdict
 from collections.abc import Sequence
 from dataclasses import dataclass
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_type
 
-from vestline.llm.frames import packed, record, staged, unpacked
+from vestline.llm.frames import packed, staged, unpacked
 from vestline.llm.url_model import train_url_models
-from vestline.scaling import computed_once
+from vestline.scaling import computed_once, lookup
 
 _URL_PARTS = r"(?s)://([^/?#]*)([^?#]*)(.*)"
 _CAPITALS = "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
 _FOLDS = 5
+_RULING = pa.struct(dict(rank=pa.int64(), path=pa.string(), rule=pa.string(), verdict=pa.string()))
 
 
 @dataclass(frozen=True)
@@ -34,9 +38,6 @@ class Rule:
         if self.verdict not in ("allow", "block"):
             raise ValueError(f"a rule can allow or block, but not {self.verdict}")
 
-    def fits(self, host: Column, path: Column) -> Column:
-        return ((host == self.host) | host.endswith(f".{self.host}")) & path.startswith(self.path)
-
 
 @dataclass(frozen=True)
 class ModelSettings:
@@ -66,9 +67,7 @@ def judge_urls(
     url = F.make_valid_utf8(F.coalesce(pages["url"], F.lit("")))
     host, path, rest = (F.regexp_extract(url, _URL_PARTS, part) for part in (1, 2, 3))
     rows = packed(pages, host=F.translate(host, _CAPITALS, _CAPITALS.lower()), path=path, rest=rest)
-    rows = rows.withColumns(
-        {"text": F.concat("host", "path", "rest"), "ruling": _ruling(rules, rows.host, rows.path)}
-    )
+    rows = _with_ruling(rows, rules).withColumn("text", F.concat("host", "path", "rest"))
 
     is_rejected = (F.col("ruling.verdict") == "block").alias("is_rejected")
     examples = staged(computed_once(rows.select("text", is_rejected)).dropna())
@@ -92,16 +91,30 @@ def judge_urls(
     )
 
 
-def _ruling(rules: Sequence[Rule], host: Column, path: Column) -> Column:
+def _with_ruling(rows: DataFrame, rules: Sequence[Rule]) -> DataFrame:
+    """Add the ``ruling`` of the best rule that fits ``host`` and ``path``, or null.
+
+    The rules whose hosts have n labels are joined to the last n labels of each URL's host, so a URL
+    meets only the rules of its own domains, however long the list is.
+    """
     ranked = sorted(rules, key=lambda rule: (-len(rule.host + rule.path), rule.verdict != "block"))
-    rulings = (
-        F.when(
-            rule.fits(host, path),
-            record(rule=F.lit(rule.host + rule.path), verdict=F.lit(rule.verdict)),
+    levels = defaultdict(lambda: defaultdict(list))
+    for rank, rule in enumerate(ranked):
+        ruling = dict(rank=rank, path=rule.path, rule=rule.host + rule.path, verdict=rule.verdict)
+        levels[rule.host.count(".") + 1][rule.host].append(ruling)
+
+    fitting = F.filter("rulings", lambda ruling: F.col("path").startswith(ruling["path"]))
+    rows = rows.withColumn("ruling", F.lit(None).cast(from_arrow_type(_RULING)))
+    for n_labels, by_host in levels.items():
+        rulings = pa.array(by_host.values(), pa.list_(_RULING))
+        table = pa.table({"domain": list(by_host), "rulings": rulings})
+        rows = (
+            rows.withColumn("domain", F.substring_index("host", ".", -n_labels))
+            .join(lookup(rows.sparkSession.createDataFrame(table)), "domain", "left")
+            .withColumn("ruling", F.least("ruling", F.array_min(fitting)))
+            .drop("domain", "rulings")
         )
-        for rule in ranked
-    )
-    return F.coalesce(*rulings, F.lit(None).cast("struct<rule string, verdict string>"))
+    return rows.withColumn("ruling", F.col("ruling").dropFields("rank", "path"))
 
 
 def _calibrated(held_out: DataFrame) -> Column:
