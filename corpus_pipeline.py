@@ -27,7 +27,10 @@ def decontaminate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFram
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Even out the sources by thinning the large ones, so that no duplicate comes back."""
+    """Even out the sources by thinning the large ones, so that no duplicate comes back.
+
+    The quotas add up to at least 80% of the tokens, however small a source is.
+    """
     return mixing.thin_sources(docs)
 
 

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from tests.llm.corpora import DOCUMENTS, bag, frame
 from vestline.llm import queries
-from vestline.llm.mixing import MixTarget, mix_sources, source_quotas
+from vestline.llm.mixing import MixTarget, mix_sources, source_quotas, thin_sources
 
 SIZES = {"web": 900_000, "books": 90_000, None: 10_000}
 SIZED = {"doc_id": pa.int64(), "source": pa.string(), "n_tokens": pa.int64()}
@@ -32,12 +32,13 @@ def test_the_exponent_meets_the_target_entropy(spark):
         assert result[source].quota == pytest.approx(1e6 * power / sum(powers.values()), abs=1)
 
 
-def test_the_repetition_limit_raises_the_exponent_or_shrinks_the_mix(spark):
+def test_the_repetition_limit_raises_the_exponent_or_clips_sources(spark):
     fixed = quotas(spark, MixTarget(entropy=1, max_epochs=4, token_budget=1_000_000))
     assert fixed[None].quota == pytest.approx(40_000, abs=1) and fixed[None].exponent > 0.5
     assert sum(row.quota for row in fixed.values()) == pytest.approx(1_000_000, abs=2)
     free = quotas(spark, MixTarget(entropy=1, max_epochs=4))
-    assert [row.quota for row in free.values()] == pytest.approx([40_000] * 3, abs=1)
+    assert [free[source].quota for source in SIZES] == [600_000, 360_000, 40_000]
+    assert [free[source].weight for source in SIZES] == pytest.approx([0.6, 0.36, 0.04])
     with pytest.raises(ValueError, match="too few"):
         quotas(spark, MixTarget(max_epochs=2, token_budget=2_000_001))
 
@@ -48,6 +49,33 @@ def test_an_even_corpus_is_left_as_it_is(spark, sizes):
     assert {(row.exponent, row.quota) for row in result.values()} == {(1, 70)}
 
 
+def test_a_one_document_source_beside_a_hot_one_does_not_shrink_the_mix(spark):
+    sources = ["hot"] * 1900 + [f"site {n}" for n in range(19)] * 200 + [None]
+    rows = [(n, "a b c", source) for n, source in enumerate(sources)]
+    docs, given = frame(spark, rows, DOCUMENTS | {"source": pa.string()}), Counter(sources)
+
+    used = Counter(row.source for row in mix_sources(docs).collect())
+    assert used.total() == pytest.approx(len(rows), abs=len(given))
+    assert used[None] == 4 and used["hot"] < 0.2 * len(rows)
+
+    kept = Counter(row.source for row in thin_sources(docs).collect())
+    assert set(given - kept) == {"hot"} and not kept - given
+    assert kept.total() >= 0.8 * len(rows)
+    assert entropy([n / kept.total() for n in kept.values()]) == pytest.approx(0.95, abs=1e-3)
+
+
+@pytest.mark.parametrize(
+    "sizes, expected",
+    [
+        ([4_000_000_000, 999_999_600, 400], [3_000_000_000, 999_999_600, 400]),
+        ([1100, 1000, 900], [1100, 1000, 900]),
+    ],
+)
+def test_thinning_stops_at_the_least_share_and_spares_an_even_corpus(spark, sizes, expected):
+    result = quotas(spark, MixTarget(max_epochs=1, min_share=0.8), dict(zip("abc", sizes)))
+    assert [result[source].quota for source in "abc"] == expected
+
+
 def test_quotas_are_filled_epoch_by_epoch(spark):
     sources = ["web"] * 3000 + ["books"] * 400 + [None] * 150
     docs = frame(spark, [(n, source, 1 + n % 40) for n, source in enumerate(sources)], SIZED)

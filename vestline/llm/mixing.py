@@ -8,6 +8,7 @@ table of blocks is permuted and no source passes through a single task.
 
 from collections.abc import Callable
 from dataclasses import dataclass
+from functools import partial
 
 from pyspark.sql import Column, DataFrame, Row, Window
 from pyspark.sql import functions as F
@@ -27,17 +28,24 @@ class MixTarget:
     """The exponent is the largest at which the weights reach ``entropy``, as a share of that of
     equal weights. No document is used more than ``max_epochs`` times, rounded up.
 
-    Without a ``token_budget`` the mix has as many tokens as the corpus, or fewer if the limit on
-    epochs requires. A given budget is kept, and the limit raises the exponent instead.
+    Without a ``token_budget`` the mix has as many tokens as the corpus, times ``max_epochs`` if
+    that is below 1, and a source that runs out of epochs leaves the rest of its weight to the
+    others. If no mix of that size has the entropy, it shrinks as far as needed, but not below
+    ``min_share`` of that size, where it is as even as the limit allows.
+
+    A given budget is kept, and the limit raises the exponent instead.
     """
 
     entropy: float = 0.95
     max_epochs: float = 4.0
     token_budget: int | None = None
+    min_share: float = 1.0
 
     def __post_init__(self):
         if not 0 <= self.entropy <= 1 or self.max_epochs <= 0:
             raise ValueError("the entropy must lie in [0, 1] and the epochs must be positive")
+        if not 0 < self.min_share <= 1:
+            raise ValueError("the least share must lie in (0, 1]")
 
 
 def count_tokens(text: Column) -> Column:
@@ -55,18 +63,31 @@ def source_quotas(sizes: DataFrame, target: MixTarget = MixTarget()) -> DataFram
     if corpus_tokens is None:
         return sizes.withColumns({name: F.lit(0.0) for name in ("exponent", "weight", "quota")})
 
-    mix, _ = _bisect(sizes, lambda trial: trial.entropy >= target.entropy - 1e-12)
-    budget = target.token_budget
+    def is_even(trial: Row) -> bool:
+        return trial.entropy >= target.entropy - 1e-12
+
+    budget, limit = target.token_budget, F.col("n_tokens") * target.max_epochs
     if budget is None:
-        budget = min(corpus_tokens, target.max_epochs * mix.tokens_per_epoch)
+        budget = corpus_tokens * min(1, target.max_epochs)
+        if target.min_share < 1:
+            largest = sizes.agg(F.max(limit)).first()[0]
+            even, _ = _bisect(partial(_levelled, sizes, limit, largest), is_even)
+            budget = min(budget, max(even.total, target.min_share * budget))
+        most = limit / budget
+        mix, _ = _bisect(partial(_mixes, sizes, most), is_even)
     elif budget > target.max_epochs * corpus_tokens:
         raise ValueError(f"{target.max_epochs} epochs of {corpus_tokens} tokens are too few")
-    elif budget > target.max_epochs * mix.tokens_per_epoch:
-        _, mix = _bisect(sizes, lambda trial: budget > target.max_epochs * trial.tokens_per_epoch)
+    else:
+        most = F.lit(1.0)
+        mixes = partial(_mixes, sizes, most)
+        mix, _ = _bisect(mixes, is_even)
+        if budget > target.max_epochs * mix.tokens_per_epoch:
+            _, mix = _bisect(mixes, lambda each: budget > target.max_epochs * each.tokens_per_epoch)
 
-    weight = F.pow("n_tokens", F.lit(mix.exponent)) / mix.total
-    quota = F.least(F.round(weight * budget), F.col("n_tokens") * target.max_epochs)
-    return sizes.withColumns({"exponent": F.lit(mix.exponent), "weight": weight, "quota": quota})
+    exponent = F.lit(mix.setting)
+    weight = F.least(F.pow("n_tokens", exponent) / F.lit(mix.total) * mix.rest, most)
+    quota = F.least(F.round(weight * budget), limit)
+    return sizes.withColumns({"exponent": exponent, "weight": weight, "quota": quota})
 
 
 def mix_sources(
@@ -109,48 +130,86 @@ def mix_sources(
     return unpacked(uses, epoch=F.col("epoch"), weight=F.col("weight"), position=position)
 
 
-def thin_sources(docs: DataFrame, entropy: float = MixTarget.entropy, seed: int = 0) -> DataFrame:
-    """Reach an entropy without repeating anything: keep what a mix of at most one epoch uses.
+def thin_sources(
+    docs: DataFrame, entropy: float = MixTarget.entropy, seed: int = 0, min_share: float = 0.8
+) -> DataFrame:
+    """Even out sources without repeating anything: keep what a mix of at most one epoch uses.
+
+    The large sources are thinned until the entropy is reached or only ``min_share`` of the corpus's
+    tokens is left, whichever comes first. A corpus that has the entropy already stays whole.
 
     Only sizes go through the mix. Rows equal in ``doc_id`` and ``text`` stay if one is used.
     """
     size = count_tokens(docs["text"]).alias("n_tokens")
     sized = staged(docs.select(row_key(docs).alias("key"), "doc_id", "source", size))
-    used = mix_sources(sized, MixTarget(entropy, max_epochs=1), F.col("n_tokens"), seed=seed)
+    target = MixTarget(entropy, max_epochs=1, min_share=min_share)
+    used = mix_sources(sized, target, F.col("n_tokens"), seed=seed)
     return without_keys(docs, staged(sized.select("key").join(used, "key", "left_anti")))
 
 
-def _bisect(sizes: DataFrame, holds: Callable[[Row], bool]) -> tuple[Row, Row]:
-    """The mixes on either side of the exponent up to which a condition holds."""
+def _bisect(
+    mixes: Callable[[list[float]], list[Row]], holds: Callable[[Row], bool]
+) -> tuple[Row, Row]:
+    """The mixes on either side of the ``setting`` in [0, 1] up to which a condition holds."""
     low, high, n_steps = 0.0, 1.0, 2**_HALVINGS_PER_PASS
     for _ in range(_PASSES):
-        trials = _mixes(sizes, [low + (high - low) * k / n_steps for k in range(n_steps + 1)])
+        trials = mixes([low + (high - low) * k / n_steps for k in range(n_steps + 1)])
         if holds(trials[-1]):
             return trials[-1], trials[-1]
         while len(trials) > 2:
             middle = len(trials) // 2
             trials = trials[middle:] if holds(trials[middle]) else trials[: middle + 1]
-        low, high = (trial.exponent for trial in trials)
+        low, high = (trial.setting for trial in trials)
     return trials[0], trials[1]
 
 
-def _mixes(sizes: DataFrame, exponents: list[float]) -> list[Row]:
-    """``tokens_per_epoch`` is the size of the mix that uses its most repeated source just once."""
-    power = F.pow("n_tokens", "exponent")
-    total = F.sum(power)
-    entropy = F.log(total) - F.sum(power * F.log(power)) / total
-    mixes = (
-        sizes.withColumn("exponent", F.explode(F.lit(exponents)))
-        .groupBy("exponent")
-        .agg(
+def _mixes(sizes: DataFrame, most: Column, exponents: list[float]) -> list[Row]:
+    """The mix at each exponent, where no source may weigh more than ``most``.
+
+    Exhausted sources leave the ``rest`` of the weight to the others, whose powers sum to ``total``.
+    That may exhaust more of them, so it is repeated until none runs out. If none did at all,
+    ``tokens_per_epoch`` is the size of the mix that uses its most repeated source just once.
+    """
+    trials = sizes.select("n_tokens", F.posexplode(F.lit(exponents)).alias("trial", "setting"))
+    power, scales = F.pow("n_tokens", "setting"), [0.0] * len(exponents)
+    while True:
+        exhausted = most / power < F.lit(scales)[F.col("trial")]
+        clipped, free = F.when(exhausted, most), F.when(~exhausted, power)
+        rest, total = 1 - F.zeroifnull(F.sum(clipped)), F.sum(free)
+        of_clipped = -F.sum(clipped * F.log(clipped))
+        of_free = rest * (_entropy(free) - F.log(rest))
+        summary = trials.groupBy("setting").agg(
+            rest.alias("rest"),
             total.alias("total"),
-            F.coalesce(F.try_divide(entropy, F.log(F.count("*"))), F.lit(1.0)).alias("entropy"),
+            _relative(F.zeroifnull(of_clipped) + F.zeroifnull(of_free)).alias("entropy"),
             (total * F.min(F.col("n_tokens") / power)).alias("tokens_per_epoch"),
+            F.when(rest / total > F.min(most / free), rest / total).alias("next_scale"),
         )
+        mixes = sorted(summary.collect())
+        if not any(mix.next_scale for mix in mixes):
+            return mixes
+        scales = [mix.next_scale or scale for mix, scale in zip(mixes, scales)]
+
+
+def _levelled(sizes: DataFrame, limit: Column, largest: float, levels: list[float]) -> list[Row]:
+    """Cut all sources to each level, a share of the ``largest``: no mix so large is more even."""
+    quota = F.least(limit, F.col("setting") * largest)
+    mixes = (
+        sizes.withColumn("setting", F.explode(F.lit(levels)))
+        .groupBy("setting")
+        .agg(F.sum(quota).alias("total"), _relative(_entropy(quota)).alias("entropy"))
     )
     return sorted(mixes.collect())
 
 
+def _entropy(part: Column) -> Column:
+    return F.log(F.sum(part)) - F.try_divide(F.sum(part * F.log(part)), F.sum(part))
+
+
+def _relative(entropy: Column) -> Column:
+    return F.coalesce(F.try_divide(entropy, F.log(F.count("*"))), F.lit(1.0))
+
+
 def _tokens_before(group: list[str], *order: Column) -> Column:
     so_far = Window.partitionBy(*group).orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
     return F.sum("n_tokens").over(so_far) - F.col("n_tokens")
