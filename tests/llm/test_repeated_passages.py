@@ -3,6 +3,7 @@
 import dataclasses
 import random
 import re
+from itertools import groupby
 
 import pyarrow as pa
 import pytest
@@ -22,7 +23,7 @@ def expected_texts(rows, min_words=50):
     paragraphs, windows = [], {}
     for row, text in enumerate(data):
         for line in re.finditer(rb"[^\n]+", text):
-            if len(spans := word_spans(line[0])) >= min_words:
+            if spans := word_spans(line[0]):
                 paragraphs.append((row, line.start() + spans[0][0], line.start() + spans[-1][1]))
         spans = word_spans(text)
         for (start, _), (_, end) in zip(spans, spans[min_words - 1 :]):
@@ -30,12 +31,20 @@ def expected_texts(rows, min_words=50):
     links = similar_indices([data[row][start:end].decode() for row, start, end in paragraphs])
     clusters = components_of(range(len(paragraphs)), links).values()
 
-    removed = [set() for _ in rows]
-    for places in [*windows.values(), *([paragraphs[i] for i in each] for each in clusters)]:
+    def later(places):
         first = min(order[row] for row, _, _ in places)
-        for row, start, end in places:
-            if order[row] > first:
-                removed[row].update(range(start, end))
+        return [place for place in places if order[place[0]] > first]
+
+    repeats = [place for places in windows.values() for place in later(places)]
+    matched = {place for each in clusters for place in later([paragraphs[i] for i in each])}
+    for (row, is_matched), run in groupby(paragraphs, lambda place: (place[0], place in matched)):
+        run = list(run)
+        if is_matched and len(word_spans(data[row][run[0][1] : run[-1][2]])) >= min_words:
+            repeats += run
+
+    removed = [set() for _ in rows]
+    for row, start, end in repeats:
+        removed[row].update(range(start, end))
     return [
         (doc_id, text and bytes(b for i, b in enumerate(text.encode()) if i not in cut).decode())
         for (doc_id, text), cut in zip(rows, removed)
@@ -75,6 +84,15 @@ def test_the_sample_documents_equal_brute_force(spark, data_dir):
     assert bag(result) == bag(expected_texts(rows)) != bag(rows)
 
 
+def test_an_edited_passage_of_short_paragraphs_goes_if_it_is_long_enough(spark):
+    one, two, ten, nine = prose(1, 20), prose(2, 20), prose(3, 10), prose(4, 9)
+    copy = f"{edited(one, 19)}\n\n{edited(two, 0)}"
+    rows = [(1, "\n".join([one, two, ten, nine])), (2, f"own start\n{copy}\n{ten}\nown end")]
+    rows += [(3, f"{copy}\n{nine}")] * 2 + [(4, f"{copy}\nown line\n{ten}")]
+    result = remove_repeated_passages(frame(spark, rows)).select("doc_id", "text").collect()
+    assert bag(result) == bag([rows[0], (2, "own start\n\n\n\n\nown end"), *rows[2:]])
+
+
 def test_spans_limits_and_other_columns(spark):
     fifty, forty_nine = prose(1, 50), prose(2, 49)
     rows = [(1, f"{fifty} {prose(3, 99)} {forty_nine}"), (2, f"é {fifty} b {forty_nine} c")]

@@ -1,17 +1,17 @@
 """Cutting out of each document the long passages that an earlier document has as well.
 
-Paragraphs are matched by MinHash banding, verified by exact Jaccard similarity and clustered, which
-also finds lightly edited copies. A passage pasted into the middle of another paragraph, or spread
-over several short ones, makes no two paragraphs alike. So every window of ``min_words`` words is
-banded too, by a single MinHash value called its *anchor*, and verified word for word. Neighbouring
-windows mostly have the same anchor and travel together as one *stretch*.
+Paragraphs of any length are matched by MinHash banding, verified by exact Jaccard similarity and
+clustered, which also finds lightly edited copies. A passage pasted into the middle of another
+paragraph, or broken into other lines, makes no two paragraphs alike. So every window of
+``min_words`` words is banded too, by a single MinHash value called its *anchor*, and verified word
+for word. Neighbouring windows mostly have the same anchor and travel together as one *stretch*.
 """
 
 from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from vestline.llm import minhash
@@ -40,8 +40,9 @@ def remove_repeated_passages(
 ) -> DataFrame:
     """Return every row with its ``text`` cut, the ``removed_spans`` and ``n_removed_chars``.
 
-    A line of at least ``min_words`` words goes if its cluster of similar lines reaches a document
-    with a smaller ``doc_id``. So does any run of ``min_words`` words that such a document has too.
+    A line is matched if its cluster of similar lines reaches a document with a smaller ``doc_id``.
+    Matched lines go if they have ``min_words`` words, alone or in a row with only white space
+    between them. So does any run of ``min_words`` words that such a document has too.
     Spans are ranges of UTF-8 bytes of the original text; the white space around them stays.
 
     Repeats within a document stay. Rows with one ``doc_id`` count as one document, and those with a
@@ -81,8 +82,7 @@ def _repeats(docs: DataFrame, min_words: int, matcher: Matcher) -> DataFrame:
         links = links.union(links_within(remaining, _excerpts(texts, remaining)))
     similar = paragraphs.join(minhash.clusters(distinct, links), "fingerprint")
     return (
-        similar.where(_is_later())
-        .select(*_PLACE)
+        _in_long_runs(similar.where(_is_later()), min_words)
         .union(stretches.where("is_copy").select(*_PLACE))
         .union(_repeated_windows(unsure, excerpts, min_words, matcher))
     )
@@ -96,6 +96,22 @@ def _is_later() -> Column:
     return _order() > F.col("first_doc_id")
 
 
+def _in_long_runs(paragraphs: DataFrame, min_words: int) -> DataFrame:
+    """The places of the paragraphs that have ``min_words`` words with those that adjoin them.
+
+    Within a run, every paragraph has the same number of unmatched words before it.
+    """
+    matched_words = F.sum("n_words").over(Window.partitionBy("key").orderBy("first_word"))
+    return (
+        paragraphs.select(*_PLACE, "first_word", "n_words")
+        .distinct()
+        .withColumn("run", F.col("first_word") + F.col("n_words") - matched_words)
+        .withColumn("run_words", F.sum("n_words").over(Window.partitionBy("key", "run")))
+        .where(F.col("run_words") >= min_words)
+        .select(*_PLACE)
+    )
+
+
 def _with_first_holder(rows: DataFrame, keys: list[str], *aggregates: Column) -> DataFrame:
     """The rows whose ``keys`` occur in several documents, with the first of those."""
     holders = rows.groupBy(*keys).agg(
@@ -121,9 +137,11 @@ def _sketches(texts: DataFrame, min_words: int, matcher: Matcher) -> DataFrame:
     def sketch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch, words in split_batches(batches):
             lines = words.line_bounds()
-            is_long = np.diff(lines) >= min_words
-            first, end = lines[:-1][is_long], lines[1:][is_long]
-            paragraphs = _per_text(words, first, end, matcher.sketch(words, first, end))
+            has_words = np.diff(lines) > 0
+            first, end = lines[:-1][has_words], lines[1:][has_words]
+            origin = words.bounds[np.searchsorted(words.bounds, first, side="right") - 1]
+            extent = {"first_word": first - origin, "n_words": end - first}
+            paragraphs = _per_text(words, first, end, extent | matcher.sketch(words, first, end))
             stretches = _stretches(words, min_words)
             yield pa.record_batch(
                 {"key": batch["key"], "paragraphs": paragraphs, "stretches": stretches}
@@ -131,7 +149,8 @@ def _sketches(texts: DataFrame, min_words: int, matcher: Matcher) -> DataFrame:
 
     columns = (
         f"key {dict(texts.dtypes)['key']},"
-        f" paragraphs array<struct<start long, end long, {minhash.SKETCH_COLUMNS}>>,"
+        " paragraphs array<struct<start long, end long, first_word long, n_words long,"
+        f" {minhash.SKETCH_COLUMNS}>>,"
         " stretches array<struct<start long, end long, anchor long, content long>>"
     )
     return texts.mapInArrow(sketch, columns)
