@@ -51,6 +51,15 @@ def test_a_hot_group_is_split_when_joined_to_its_summary(spark, configure):
     assert "skew=true" in joined._jdf.queryExecution().executedPlan().toString()
 
 
+def test_exploded_rows_are_not_broadcast_to_their_summary(spark, capsys):
+    bands = F.explode(F.sequence(F.lit(0), F.lit(99)))
+    rows = staged(spark.range(1_000)).select(bands.alias("band"))
+    joined = join_summary(rows, rows.groupBy("band").count(), ["band"])
+    joined.explain()
+    assert "Broadcast" not in capsys.readouterr().out
+    assert joined.where("count = 1000").count() == 100_000
+
+
 @pytest.mark.parametrize("slot_bits", [20, 3, 1], ids=["roomy", "crowded", "unfiltered"])
 def test_a_sparse_join_equals_a_plain_one(spark, monkeypatch, slot_bits):
     monkeypatch.setattr(sparse_joins, "SLOT_BITS", slot_bits)

@@ -128,9 +128,11 @@ class _SketchedCorpus:
         self.members = minhash.bucket_members(self.distinct, matcher)
 
     def with_texts(self, tiles: DataFrame) -> DataFrame:
-        wanted = self.units.join(tiles.select("id").distinct(), "id").select("id", "key")
+        ids = tiles.select("id").distinct()
+        wanted = self.units.join(ids.hint("merge"), "id").select("id", "key")
         needed = sparse_join(self._texts, staged(wanted)).dropDuplicates(["key"]).drop("key")
-        return tiles.join(staged(needed), "id")
+        # Near copies compress so well that their files look small enough to broadcast.
+        return tiles.join(staged(needed).hint("merge"), "id")
 
     def links_within(self, tiles: DataFrame) -> DataFrame:
         return minhash.verified_links(self.with_texts(tiles), self._matcher)

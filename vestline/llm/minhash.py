@@ -167,7 +167,8 @@ def bucket_members(distinct: DataFrame, matcher: Matcher) -> DataFrame:
     banded = distinct.withColumn("band", F.explode(bands)).withColumn("bucket", bucket)
     sizes = banded.groupBy(*_BUCKET).agg(F.count("*").alias("n_units"), _n_blocks(matcher))
     shared = join_summary(banded.select(*_BUCKET, "id"), sizes.where("n_units > 1"), _BUCKET)
-    return staged(shared).join(distinct, "id").withColumn("block", _block_of("n_blocks"))
+    members = staged(shared).join(distinct.hint("merge"), "id")
+    return members.withColumn("block", _block_of("n_blocks"))
 
 
 def all_tiles(members: DataFrame, matcher: Matcher) -> DataFrame:
