@@ -10,6 +10,7 @@ from tests.comparing import assert_same_rows, run_sql
 from vestline import scaling
 from vestline.plans import contracts, curves, feeds, liabilities
 from vestline.plans.catalogue import named_queries, sql_statements
+from vestline.sources.inbox import TextFolder
 from vestline.sources.parquet import TableFolder
 from vestline.tables import CURVE_POINTS
 
@@ -118,3 +119,22 @@ def test_lines_are_split_and_curves_fitted_only_once(spark, sample, plan_of):
 def test_rankings_are_cut_before_the_shuffle(spark, sample, plan_of):
     plan = plan_of(liabilities.largest_liabilities(spark, sample))
     assert re.search(r"WindowGroupLimit .* 100, Partial", plan)
+
+
+def test_many_small_files_are_listed_and_read_in_few_tasks(spark, tmp_path, configure):
+    configure({"spark.sql.files.maxPartitionBytes": "4m"})
+    context, tracker = spark.sparkContext, spark.sparkContext.statusTracker()
+    n_files = 40 + 4 * context.defaultParallelism
+    for number in range(n_files):
+        (tmp_path / str(number)).mkdir()
+        (tmp_path / str(number) / "swaps.csv").write_text(f"header\n{number}\n")
+    context.setLocalProperty("spark.jobGroup.id", "small files")
+    try:
+        lines = TextFolder(spark, str(tmp_path), file_name="swaps.csv").everything().lines
+    finally:
+        context.setLocalProperty("spark.jobGroup.id", None)
+    jobs = map(tracker.getJobInfo, tracker.getJobIdsForGroup("small files"))
+    stages = [tracker.getStageInfo(stage) for job in jobs for stage in job.stageIds]
+    assert max(stage.numTasks for stage in stages if stage) < n_files / 2
+    numbers = [int(row.line) for row in lines.where("line_no = 2").collect()]
+    assert sorted(numbers) == list(range(n_files))
