@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from tests.builders import tuples
 from tests.comparing import assert_same_rows, run_sql
 from vestline import scaling
+from vestline.operators.regulator import merged_points
 from vestline.plans import contracts, curves, feeds, liabilities
 from vestline.plans.catalogue import named_queries, sql_statements
 from vestline.sources.inbox import TextFolder
@@ -138,3 +139,13 @@ def test_many_small_files_are_listed_and_read_in_few_tasks(spark, tmp_path, conf
     assert max(stage.numTasks for stage in stages if stage) < n_files / 2
     numbers = [int(row.line) for row in lines.where("line_no = 2").collect()]
     assert sorted(numbers) == list(range(n_files))
+
+
+def test_new_regulator_curves_do_not_widen_the_scan_for_reissued_ones(spark, sample, plan_of):
+    issued = spark.sql(
+        "SELECT projection_id, is_new, array(0.01) AS spots"
+        " FROM VALUES (7L, false), (9000L, true) AS curves (projection_id, is_new)"
+    )
+    points = TableFolder(spark, sample).read(CURVE_POINTS)
+    plan = plan_of(merged_points(scaling.measured(issued), points))
+    assert "LessThanOrEqual(projection_id,7)" in plan
