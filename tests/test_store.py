@@ -16,6 +16,10 @@ def snapshots(spark, *rows):
     return frame(spark, CONTRACT_SNAPSHOTS, rows)
 
 
+def parquet_bytes(folder):
+    return sum(file.stat().st_size for file in folder.rglob("*.parquet"))
+
+
 def test_a_failed_write_hides_the_other_changes_of_its_commit(spark, store):
     points = frame(spark, CURVE_POINTS, flat_points(0, [0]))
     headers = frame(spark, CURVE_HEADERS, [header(0, "2025-12-31", "AB")])
@@ -101,6 +105,19 @@ def test_compacting_keeps_the_rows_in_fewer_files(store):
     assert upkeep.unused_files(store, CONTRACT_SNAPSHOTS).count() == len(before.inputFiles())
 
 
+def test_smooth_curves_are_stored_exactly_in_a_few_bytes_a_point(spark, store, tmp_path):
+    points = spark.range(0, 50 * 1801, 1, 1).selectExpr(
+        "id DIV 1801 AS projection_id",
+        "int(id % 1801) AS month",
+        "month / 12 AS maturity",
+        "CAST(0.0345 - 1 / (50 + projection_id / 7 + maturity) AS decimal(18,12)) AS spot_value",
+        "CAST(pow(1 + spot_value, -maturity) AS decimal(18,12)) AS price",
+    )
+    store.commit(Append(CURVE_POINTS, points))
+    assert points.exceptAll(store.read(CURVE_POINTS)).isEmpty()
+    assert parquet_bytes(tmp_path) < 7 * points.count()
+
+
 def test_a_cluster_must_name_its_shared_folder():
     # A stand-in for a session on a cluster, made up for the test.
     chosen = []

@@ -25,6 +25,14 @@ from vestline.session import scratch_folder
 from vestline.sources.parquet import TableFolder, read_parquet
 from vestline.tables import Table
 
+# Without a dictionary, this version of Parquet keeps integers and decimals as differences.
+_MONTHLY_FORMAT = {
+    "parquet.writer.version": "v2",
+    "parquet.enable.dictionary": "false",
+    "compression": "zstd",
+    "parquet.compression.codec.zstd.level": "1",
+}
+
 
 class ConcurrentCommit(RuntimeError):
     """Another writer changed a table that this one used. Reopen the store and rerun the job."""
@@ -168,7 +176,8 @@ class Store:
         if isinstance(change, Upsert) and table.clustered:
             rows = rows.orderBy(*table.sort_order)
         folder = f"{self.root}/{table.name}/{uuid.uuid4().hex}"
-        rows.write.option("maxRecordsPerFile", MAX_ROWS_PER_TASK).parquet(folder)
+        writer = rows.write.options(**(_MONTHLY_FORMAT if table.monthly else {}))
+        writer.option("maxRecordsPerFile", MAX_ROWS_PER_TASK).parquet(folder)
         return Draft(table, kept, [folder])
 
     def _remove(self, table: Table, keys: Measured) -> tuple[list[str], DataFrame]:

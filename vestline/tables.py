@@ -33,7 +33,8 @@ class Table:
 
     ``bookkeeping`` columns exist only inside a store. Jobs fill them, and they are null on rows
     that came from elsewhere. A key holds no nulls unless ``nullable_key`` says so. Upserts into a
-    ``clustered`` table sort all that they write, so that each file covers a narrow range.
+    ``clustered`` table sort all that they write, so that each file covers a narrow range. The rows
+    of a ``monthly`` table come in long series, in which each differs little from the one before.
     """
 
     name: str
@@ -42,6 +43,7 @@ class Table:
     bookkeeping: Mapping[str, str] = field(default_factory=dict)
     nullable_key: bool = False
     clustered: bool = False
+    monthly: bool = False
 
     @property
     def attributes(self) -> list[str]:
@@ -133,6 +135,7 @@ CURVE_POINTS = Table(
     },
     key=POINT_KEY,
     bookkeeping={"residual_bps": BPS},
+    monthly=True,
 )
 # An imported benefit can have more digits than a double holds, and is kept in full beside it.
 CASHFLOWS = Table(
