@@ -142,6 +142,7 @@ CASHFLOWS = Table(
     "cashflows",
     {"contract_no": "bigint", "value_date": "date", "month": "int", "benefit": "double"},
     bookkeeping={"exact_benefit": MONEY},
+    monthly=True,
 )
 KEYED_TABLES = (SWAP_QUOTES, CONTRACT_SNAPSHOTS, CURVE_HEADERS, CURVE_POINTS)
 CORE_TABLES = (*KEYED_TABLES, CASHFLOWS)
