@@ -6,6 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.builders import fill, flat_points, frame, header, snapshot, tuples
+from vestline import scaling
 from vestline.jobs import upkeep
 from vestline.session import shared_folder
 from vestline.sources.store import Append, ConcurrentCommit, Replace, Store, Upsert, read_tables
@@ -16,6 +17,11 @@ def snapshots(spark, *rows):
     return frame(spark, CONTRACT_SNAPSHOTS, rows)
 
 
+def rows_per_file(store):
+    files = store.read(CONTRACT_SNAPSHOTS).groupBy("_metadata.file_path").count()
+    return [row["count"] for row in files.collect()]
+
+
 def parquet_bytes(folder):
     return sum(file.stat().st_size for file in folder.rglob("*.parquet"))
 
@@ -130,6 +136,13 @@ def test_a_cash_flow_takes_less_room_than_its_benefit_alone(spark, store, tmp_pa
     assert parquet_bytes(tmp_path) < 8 * flows.count()
 
 
+def test_set_up_sorts_a_bounded_share_in_each_task(spark, store, monkeypatch):
+    monkeypatch.setattr(scaling, "MAX_ROWS_HELD", 20)
+    upkeep.set_up(store, {CONTRACT_SNAPSHOTS: snapshots(spark, *map(snapshot, range(240)))})
+    sizes = rows_per_file(store)
+    assert sum(sizes) == 240 and max(sizes) <= 25
+
+
 def test_a_cluster_must_name_its_shared_folder():
     # A stand-in for a session on a cluster, made up for the test.
     chosen = []

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from vestline.filesystem import FilePath
 from vestline.functions.codes import is_regulator_curve
 from vestline.functions.columns import any_null
-from vestline.scaling import lookup
+from vestline.scaling import in_shares, lookup, sort_into, tasks_to_hold
 from vestline.sources.parquet import literal_path, no_rows, read_parquet
 from vestline.sources.store import Append, Change, Draft, Replace, Store
 from vestline.tables import CORE_TABLES, CURVE_HEADERS, CURVE_POINTS, Table
@@ -29,13 +29,13 @@ def set_up(store: Store, existing: Mapping[Table, DataFrame]) -> None:
     the other rows has a null or repeated key, none is taken over.
     """
     store.create(*CORE_TABLES)
-    new = {
-        table: rows.join(store.read(table), table.key, "left_anti")
-        for table, rows in existing.items()
-    }
+    sizes = {table: rows.count() for table, rows in existing.items()}
+    new = {table: _unstored(store, table, rows, sizes[table]) for table, rows in existing.items()}
     headers = store.read(CURVE_HEADERS)
     headers = headers.unionByName(new.get(CURVE_HEADERS, headers.limit(0)), True)
-    additions = [Append(table, _laid_out(table, rows, headers)) for table, rows in new.items()]
+    additions = [
+        Append(table, _laid_out(table, rows, sizes[table], headers)) for table, rows in new.items()
+    ]
     _commit_if_keys_hold(store, additions)
 
 
@@ -48,10 +48,12 @@ def table_counts(store: Store, tables: Iterable[Table] = CORE_TABLES) -> DataFra
     """Each table's number of rows, of distinct keys, and of rows with a null."""
 
     def count(table: Table) -> DataFrame:
+        key = table.key or list(table.columns)
+        rows = store.read(table).select(*key, any_null(table.columns).alias("has_null"))
         per_key = (
-            store.read(table)
-            .groupBy(*(table.key or table.columns))
-            .agg(F.count("*").alias("n"), F.count_if(any_null(table.columns)).alias("n_null"))
+            in_shares(rows, key)
+            .groupBy(*key)
+            .agg(F.count("*").alias("n"), F.count_if("has_null").alias("n_null"))
         )
         return per_key.agg(
             F.lit(table.name).alias("table_name"),
@@ -66,7 +68,7 @@ def table_counts(store: Store, tables: Iterable[Table] = CORE_TABLES) -> DataFra
 def compact(store: Store, table: Table) -> None:
     """Rewrite a table that many small loads have scattered, sorted so that scans can skip files."""
     rows = store.read(table, bookkeeping=True)
-    store.commit(Replace(table, _laid_out(table, rows, store.read(CURVE_HEADERS))))
+    store.commit(Replace(table, _laid_out(table, rows, rows.count(), store.read(CURVE_HEADERS))))
 
 
 def unused_files(store: Store, table: Table) -> DataFrame:
@@ -86,13 +88,21 @@ def unused_files(store: Store, table: Table) -> DataFrame:
     )
 
 
-def _laid_out(table: Table, rows: DataFrame, headers: DataFrame) -> DataFrame:
+def _unstored(store: Store, table: Table, rows: DataFrame, n_rows: int) -> DataFrame:
+    """The rows with new keys. Sorted keys take so little room that Spark would broadcast them."""
+    stored = store.read(table).select(*table.key)
+    stored = in_shares(stored, table.key, n_rows + stored.count())
+    return rows.join(stored.hint("merge"), table.key, "left_anti")
+
+
+def _laid_out(table: Table, rows: DataFrame, n_rows: int, headers: DataFrame) -> DataFrame:
     """Sort rows for writing. Only published points ever change, so they get files of their own."""
+    n_tasks = tasks_to_hold(rows.sparkSession, n_rows)
     if table is not CURVE_POINTS:
-        return rows.orderBy(*table.sort_order)
+        return sort_into(rows, n_tasks, table.sort_order)
     published = lookup(headers.where(is_regulator_curve()).select("projection_id"))
     kinds = (rows.join(published, "projection_id", how) for how in ("left_anti", "left_semi"))
-    return reduce(DataFrame.union, (kind.orderBy(*table.sort_order) for kind in kinds))
+    return reduce(DataFrame.union, (sort_into(kind, n_tasks, table.sort_order) for kind in kinds))
 
 
 def _commit_if_keys_hold(store: Store, changes: list[Change]) -> None:
@@ -110,7 +120,7 @@ def _commit_if_keys_hold(store: Store, changes: list[Change]) -> None:
 def _bad_keys(store: Store, draft: Draft) -> DataFrame:
     name, key = draft.table.name, draft.table.key
     return (
-        read_parquet(store.spark, draft.table.columns, draft.added)
+        in_shares(read_parquet(store.spark, draft.table.columns, draft.added), key)
         .groupBy(*key)
         .count()
         .where(any_null(key) | (F.col("count") > 1))

@@ -15,6 +15,7 @@ MAX_BROADCAST_BYTES = 64 * 2**20
 MAX_ROWS_PER_WINDOW = 1_000_000
 MIN_ROWS_PER_TASK = 100_000
 MAX_ROWS_PER_TASK = 10_000_000
+MAX_ROWS_HELD = 1_000_000
 
 _LINES_PER_RUN = 256
 _TEXTS = "array<string>"
@@ -130,6 +131,21 @@ def tasks_for(spark: SparkSession, n_rows: int) -> int:
     return max(1, min(waves * width, math.ceil(n_rows / MIN_ROWS_PER_TASK)))
 
 
+def tasks_to_hold(spark: SparkSession, n_rows: int) -> int:
+    """How many tasks should sort or group ``n_rows`` rows, each keeping its share in memory."""
+    return max(tasks_for(spark, n_rows), math.ceil(n_rows / MAX_ROWS_HELD))
+
+
+def in_shares(rows: DataFrame, keys: Sequence[str], n_rows: int | None = None) -> DataFrame:
+    """Deal rows out for a window, join or aggregation on ``keys``, in shares of bounded size.
+
+    The session's number of partitions does not grow with a table. Unless ``n_rows`` is given, the
+    rows are counted, which for a Parquet table takes only its footers.
+    """
+    n_rows = rows.count() if n_rows is None else n_rows
+    return rows.repartition(tasks_to_hold(rows.sparkSession, n_rows), *keys)
+
+
 def spread(rows: DataFrame, *keys: str, n_results: int = 0) -> DataFrame:
     """Deal out rows that are small now but about to cause much work.
 
