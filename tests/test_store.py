@@ -143,6 +143,17 @@ def test_set_up_sorts_a_bounded_share_in_each_task(spark, store, monkeypatch):
     assert sum(sizes) == 240 and max(sizes) <= 25
 
 
+@pytest.mark.parametrize("broadcast_bytes", [scaling.MAX_BROADCAST_BYTES, 0])
+def test_an_upsert_sorts_a_bounded_share_in_each_task(spark, store, monkeypatch, broadcast_bytes):
+    monkeypatch.setattr(scaling, "MAX_ROWS_HELD", 20)
+    monkeypatch.setattr(scaling, "MAX_BROADCAST_BYTES", broadcast_bytes)
+    old, new = (snapshots(spark, *map(snapshot, ids)) for ids in (range(200), range(190, 240)))
+    store.commit(Append(CONTRACT_SNAPSHOTS, old.coalesce(1)))
+    store.commit(Upsert(CONTRACT_SNAPSHOTS, new))
+    assert tuples(store.read(CONTRACT_SNAPSHOTS), "contract_no") == [(n,) for n in range(240)]
+    assert max(rows_per_file(store)) <= 25
+
+
 def test_a_cluster_must_name_its_shared_folder():
     # A stand-in for a session on a cluster, made up for the test.
     chosen = []

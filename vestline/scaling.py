@@ -50,14 +50,18 @@ class Measured:
             ranges={new: self.ranges[old] for new, old in sources.items() if old in self.ranges},
         )
 
+    @property
+    def is_small(self) -> bool:
+        """Whether the rows fit a broadcast."""
+        return 16 * self.n_rows + sum(self.column_bytes.values()) <= MAX_BROADCAST_BYTES
+
     def for_join(self) -> DataFrame:
         """The rows, marked for a broadcast if they are small.
 
         Beyond ``MAX_BROADCAST_BYTES`` the join is a sort-merge, whose hot keys adaptive execution
         splits. Deciding up front spares the other side a shuffle whenever these rows are small.
         """
-        n_bytes = 16 * self.n_rows + sum(self.column_bytes.values())
-        return self.rows.hint("broadcast" if n_bytes <= MAX_BROADCAST_BYTES else "merge")
+        return self.rows.hint("broadcast" if self.is_small else "merge")
 
 
 def measured(rows: DataFrame, **aggregates: Column) -> Measured:
