@@ -5,15 +5,16 @@ import re
 import pytest
 from pyspark.sql import functions as F
 
-from tests.builders import tuples
+from tests.builders import frame, snapshot, tuples
 from tests.comparing import assert_same_rows, run_sql
 from vestline import scaling
+from vestline.operators.portfolio import term_periods
 from vestline.operators.regulator import merged_points
 from vestline.plans import contracts, curves, feeds, liabilities
 from vestline.plans.catalogue import named_queries, sql_statements
 from vestline.sources.inbox import TextFolder
 from vestline.sources.parquet import TableFolder
-from vestline.tables import CURVE_POINTS
+from vestline.tables import CONTRACT_SNAPSHOTS, CURVE_POINTS
 
 
 @pytest.fixture
@@ -149,3 +150,10 @@ def test_new_regulator_curves_do_not_widen_the_scan_for_reissued_ones(spark, sam
     points = TableFolder(spark, sample).read(CURVE_POINTS)
     plan = plan_of(merged_points(scaling.measured(issued), points))
     assert "LessThanOrEqual(projection_id,7)" in plan
+
+
+def test_contract_histories_get_more_tasks_as_the_table_grows(spark, monkeypatch):
+    monkeypatch.setattr(scaling, "MAX_ROWS_HELD", 10)
+    periods = term_periods(frame(spark, CONTRACT_SNAPSHOTS, [*map(snapshot, range(200))]))
+    assert periods.rdd.getNumPartitions() == 20
+    assert periods.count() == 200

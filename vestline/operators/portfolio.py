@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from vestline.functions.columns import any_null, labels_that_apply, month_number
 from vestline.functions.mortality import age_at_last_payment, age_in_months, whole_vesting_age
 from vestline.operators.projection import BASIS_KEY, valuation_date, with_basis
-from vestline.scaling import scalar
+from vestline.scaling import in_shares, scalar
 from vestline.sources.replies import contract_request
 from vestline.tables import CONTRACT_KEY, CONTRACT_SNAPSHOTS, MONEY_TOTAL
 
@@ -46,7 +46,7 @@ def term_periods(snapshots: DataFrame) -> DataFrame:
     whole_history = history.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     n_from_here = F.count("*").over(whole_history) - F.row_number().over(history) + 1
     n_later = F.lead("n_from_here", default=0).over(history)
-    starts = snapshots.withColumns(
+    starts = _by_contract(snapshots).withColumns(
         {"starts": ~terms.eqNullSafe(F.lag(terms).over(history)), "n_from_here": n_from_here}
     )
     return starts.where("starts").select(
@@ -64,7 +64,8 @@ def yearly_movements(snapshots: DataFrame) -> DataFrame:
     final_year = F.lit(scalar(snapshots, F.year(F.max("value_date"))))
     follows_on = F.lag("year").over(history) == year - 1
     states = (
-        snapshots.withColumns({"year": F.year("value_date"), "state": F.struct(*ATTRIBUTES)})
+        _by_contract(snapshots)
+        .withColumns({"year": F.year("value_date"), "state": F.struct(*ATTRIBUTES)})
         .withColumn("next_year", F.coalesce(F.lead("year").over(history), final_year + 1))
         .where(F.col("next_year") > year)
         .withColumn("before", F.when(follows_on, F.lag("state").over(history)))
@@ -119,7 +120,8 @@ def reporting_gaps(snapshots: DataFrame) -> DataFrame:
     usual = F.col("usual_months")
     interval = month_number(F.col("next_report")) - month_number(F.col("last_report"))
     return (
-        snapshots.select(
+        _by_contract(snapshots)
+        .select(
             "contract_no",
             F.col("value_date").alias("last_report"),
             F.lead("value_date").over(_history()).alias("next_report"),
@@ -149,7 +151,8 @@ def exceptions(snapshots: DataFrame, basis: DataFrame) -> DataFrame:
             "identity_changed": F.col("identity_changed"),
         }
     )
-    compared = snapshots.withColumn("identity_changed", changed("birth_date") | changed("sex"))
+    identity_changed = changed("birth_date") | changed("sex")
+    compared = _by_contract(snapshots).withColumn("identity_changed", identity_changed)
     return with_basis(compared, basis, "left").select(
         *CONTRACT_KEY, F.explode(reasons).alias("reason")
     )
@@ -168,5 +171,9 @@ def benefit_requests(snapshots: DataFrame) -> DataFrame:
     ).withColumn("request", contract_request())
 
 
+def _by_contract(snapshots: DataFrame) -> DataFrame:
+    return in_shares(snapshots, ["contract_no"])
+
+
 def _history() -> WindowSpec:
     return Window.partitionBy("contract_no").orderBy("value_date")
