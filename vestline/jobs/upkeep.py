@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from vestline.filesystem import FilePath
 from vestline.functions.codes import is_regulator_curve
 from vestline.functions.columns import any_null
-from vestline.scaling import in_shares, lookup, sort_into, tasks_to_hold
+from vestline.scaling import in_shares, lookup, sort_in_shares
 from vestline.sources.parquet import literal_path, no_rows, read_parquet
 from vestline.sources.store import Append, Change, Draft, Replace, Store
 from vestline.tables import CORE_TABLES, CURVE_HEADERS, CURVE_POINTS, Table
@@ -97,12 +97,12 @@ def _unstored(store: Store, table: Table, rows: DataFrame, n_rows: int) -> DataF
 
 def _laid_out(table: Table, rows: DataFrame, n_rows: int, headers: DataFrame) -> DataFrame:
     """Sort rows for writing. Only published points ever change, so they get files of their own."""
-    n_tasks = tasks_to_hold(rows.sparkSession, n_rows)
     if table is not CURVE_POINTS:
-        return sort_into(rows, n_tasks, table.sort_order)
+        return sort_in_shares(rows, table.sort_order, n_rows)
     published = lookup(headers.where(is_regulator_curve()).select("projection_id"))
     kinds = (rows.join(published, "projection_id", how) for how in ("left_anti", "left_semi"))
-    return reduce(DataFrame.union, (sort_into(kind, n_tasks, table.sort_order) for kind in kinds))
+    fitted, issued = (sort_in_shares(kind, table.sort_order, n_rows) for kind in kinds)
+    return fitted.union(issued)
 
 
 def _commit_if_keys_hold(store: Store, changes: list[Change]) -> None:

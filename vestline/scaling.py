@@ -194,6 +194,13 @@ def sort_into(rows: DataFrame, n_partitions: int, order: Sequence[str]) -> DataF
     return rows.repartitionByRange(n_partitions, *order).sortWithinPartitions(*order)
 
 
+def sort_in_shares(rows: DataFrame, order: Sequence[str], n_rows: int) -> DataFrame:
+    """Sort up to ``n_rows`` rows in shares of bounded size. The session lays out a single share."""
+    if n_rows <= MAX_ROWS_HELD:
+        return rows.orderBy(*order)
+    return sort_into(rows, tasks_to_hold(rows.sparkSession, n_rows), order)
+
+
 def number_rows(sorted_rows: DataFrame, name: str, first: int = 0) -> DataFrame:
     """Number sorted rows consecutively without sending them through one task.
 

@@ -26,8 +26,7 @@ from vestline.scaling import (
     in_shares,
     matching,
     measured,
-    sort_into,
-    tasks_to_hold,
+    sort_in_shares,
 )
 from vestline.session import scratch_folder
 from vestline.sources.parquet import TableFolder, read_parquet
@@ -198,7 +197,7 @@ class Store:
             rows = _ready_for(stored, keys).join(doomed, match, "left_anti").unionByName(rows)
         if table.clustered:
             n_rows = new.n_rows + (stored.count() if touched else 0)
-            rows = sort_into(rows, tasks_to_hold(self.spark, n_rows), table.sort_order)
+            rows = sort_in_shares(rows, table.sort_order, n_rows)
         return self._paths_without(table, touched), rows
 
     def _files_holding(self, table: Table, keys: Measured) -> list[str]:
