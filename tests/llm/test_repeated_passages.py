@@ -9,7 +9,8 @@ import pyarrow as pa
 import pytest
 
 from tests.llm.corpora import DOCUMENTS, bag, components_of, edited, frame, prose, similar_indices
-from vestline.llm import queries
+from vestline.llm import minhash, queries
+from vestline.llm.frames import staged
 from vestline.llm.repeated_passages import DEFAULT_MATCHER, remove_repeated_passages
 
 
@@ -109,3 +110,20 @@ def test_spans_limits_and_other_columns(spark):
 
 def test_no_documents(spark):
     assert remove_repeated_passages(frame(spark, [])).collect() == []
+
+
+def test_no_step_keeps_two_shuffles_of_all_bands_on_disk(spark, monkeypatch, capsys):
+    expansions = []
+
+    def explained(rows):
+        rows.explain()
+        expansions.append(capsys.readouterr().out.count("Generate explode"))
+        return staged(rows)
+
+    monkeypatch.setattr(minhash, "staged", explained)
+    units = spark.range(4).selectExpr(
+        "id", "1L AS n_shingles", "binary(repeat(string(id % 3), 128)) AS signature"
+    )
+    members = minhash.bucket_members(units, DEFAULT_MATCHER)
+    assert {row.id for row in members.collect()} == {0, 3}
+    assert max(expansions) == 1

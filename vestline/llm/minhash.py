@@ -166,7 +166,9 @@ def bucket_members(distinct: DataFrame, matcher: Matcher) -> DataFrame:
     bucket = F.xxhash64(F.substring("signature", F.col("band") * band_bytes + 1, band_bytes))
     banded = distinct.withColumn("band", F.explode(bands)).withColumn("bucket", bucket)
     sizes = banded.groupBy(*_BUCKET).agg(F.count("*").alias("n_units"), _n_blocks(matcher))
-    shared = join_summary(banded.select(*_BUCKET, "id"), sizes.where("n_units > 1"), _BUCKET)
+    # Staging the sizes frees one shuffle of all bands before the join makes the next.
+    sizes = staged(sizes.where("n_units > 1"))
+    shared = join_summary(banded.select(*_BUCKET, "id"), sizes, _BUCKET)
     members = staged(shared).join(distinct.hint("merge"), "id")
     return members.withColumn("block", _block_of("n_blocks"))
 
