@@ -5,16 +5,17 @@ import re
 import pytest
 from pyspark.sql import functions as F
 
-from tests.builders import frame, snapshot, tuples
+from tests.builders import flat_points, frame, header, snapshot, tuples
 from tests.comparing import assert_same_rows, run_sql
 from vestline import scaling
+from vestline.operators.curve_versions import with_points
 from vestline.operators.portfolio import term_periods
 from vestline.operators.regulator import merged_points
 from vestline.plans import contracts, curves, feeds, liabilities
 from vestline.plans.catalogue import named_queries, sql_statements
 from vestline.sources.inbox import TextFolder
 from vestline.sources.parquet import TableFolder
-from vestline.tables import CONTRACT_SNAPSHOTS, CURVE_POINTS
+from vestline.tables import CONTRACT_SNAPSHOTS, CURVE_HEADERS, CURVE_POINTS
 
 
 @pytest.fixture
@@ -157,3 +158,15 @@ def test_contract_histories_get_more_tasks_as_the_table_grows(spark, monkeypatch
     periods = term_periods(frame(spark, CONTRACT_SNAPSHOTS, [*map(snapshot, range(200))]))
     assert periods.rdd.getNumPartitions() == 20
     assert periods.count() == 200
+
+
+def test_points_are_not_sorted_when_their_headers_outgrow_a_broadcast(spark, plan_of, monkeypatch):
+    monkeypatch.setattr(scaling, "MAX_BROADCAST_BYTES", 0)
+    headers = frame(spark, CURVE_HEADERS, [header(n, "2025-12-31", f"S{n}") for n in (1, 3, 9)])
+    points = frame(spark, CURVE_POINTS, [row for n in range(5) for row in flat_points(n, (0, 12))])
+    joined = with_points(headers, points)
+    plan = plan_of(joined)
+    assert re.search(r"ShuffledHashJoin .* BuildLeft", plan) and "Sort" not in plan
+    assert tuples(joined, "projection_id", "swap_id", "month") == [
+        (n, f"S{n}", month) for n in (1, 3) for month in (0, 12)
+    ]
