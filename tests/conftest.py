@@ -1,6 +1,7 @@
 """Fixtures shared by all tests."""
 
 import os
+import re
 from contextlib import contextmanager
 from pathlib import Path
 
@@ -8,6 +9,7 @@ import pytest
 
 from tests import awkward_tables
 from tests.builders import tuples, write_tables
+from vestline import scaling
 from vestline.session import build_session
 from vestline.sources.store import Store
 
@@ -96,6 +98,36 @@ def configure(spark):
             spark.conf.set(name, value)
 
 
+@pytest.fixture
+def contract_join_widths(spark, monkeypatch, configure, capsys):
+    """Allow no broadcast and ten rows a task, and watch the joins that are made from then on.
+
+    Gives a function from a join type to the numbers of partitions in those joins' shuffles by
+    contract and date.
+    """
+    monkeypatch.setattr(scaling, "MAX_BROADCAST_BYTES", 0)
+    monkeypatch.setattr(scaling, "MAX_ROWS_HELD", 10)
+    configure({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    frame_type, made = type(spark.range(0)), []
+    join = frame_type.join
+
+    def join_and_record(self, other, on=None, how=None):
+        joined = join(self, other, on, how)
+        made.append((how, joined))
+        return joined
+
+    def widths(join_type):
+        capsys.readouterr()
+        for how, joined in made:
+            if how == join_type:
+                joined.explain()
+        shuffle = r"Exchange hashpartitioning\(contract_no#\w+, value_date#\w+, (\d+)\)"
+        return set(map(int, re.findall(shuffle, capsys.readouterr().out)))
+
+    monkeypatch.setattr(frame_type, "join", join_and_record)
+    return widths
+
+
 @pytest.fixture
 def ask(spark, tmp_path):
     """Run a named query on the tables given by keyword, all others being empty."""

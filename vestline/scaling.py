@@ -63,6 +63,18 @@ class Measured:
         """
         return self.rows.hint("broadcast" if self.is_small else "merge")
 
+    def dealt_for(self, other: DataFrame, keys: Sequence[str] = ()) -> "Measured":
+        """Prepare a join with ``other`` on ``keys``, or on all columns, in shares of bounded size.
+
+        Rows beyond a broadcast are dealt out over enough tasks for both sides, and ``other``
+        follows them. Dealing out ``other`` would not do: Spark moves a semi or anti join beneath
+        the repartitioning of its left side, back to the session's number of partitions.
+        """
+        if self.is_small:
+            return self
+        n_rows = self.n_rows + other.count()
+        return replace(self, rows=in_shares(self.rows, keys or self.rows.columns, n_rows))
+
 
 def measured(rows: DataFrame, **aggregates: Column) -> Measured:
     """Checkpoint ``rows``, and measure them and work out ``aggregates`` in that same pass."""

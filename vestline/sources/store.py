@@ -20,14 +20,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from vestline.filesystem import FilePath
-from vestline.scaling import (
-    MAX_ROWS_PER_TASK,
-    Measured,
-    in_shares,
-    matching,
-    measured,
-    sort_in_shares,
-)
+from vestline.scaling import MAX_ROWS_PER_TASK, Measured, matching, measured, sort_in_shares
 from vestline.session import scratch_folder
 from vestline.sources.parquet import TableFolder, read_parquet
 from vestline.tables import Table
@@ -191,10 +184,10 @@ class Store:
         stored = read_parquet(self.spark, table.stored_columns, touched)
         if touched:
             names = keys.rows.columns
-            doomed = keys.for_join().toDF(*(f"doomed_{name}" for name in names))
+            doomed = keys.dealt_for(stored).for_join().toDF(*(f"doomed_{name}" for name in names))
             equal = F.equal_null if table.nullable_key else operator.eq
             match = [equal(F.col(name), F.col(f"doomed_{name}")) for name in names]
-            rows = _ready_for(stored, keys).join(doomed, match, "left_anti").unionByName(rows)
+            rows = stored.join(doomed, match, "left_anti").unionByName(rows)
         if table.clustered:
             n_rows = new.n_rows + (stored.count() if touched else 0)
             rows = sort_in_shares(rows, table.sort_order, n_rows)
@@ -203,7 +196,7 @@ class Store:
     def _files_holding(self, table: Table, keys: Measured) -> list[str]:
         hits = self.read(table).select(*keys.rows.columns, "_metadata.file_path")
         if not table.nullable_key:
-            hits = matching(_ready_for(hits, keys), keys)
+            hits = matching(hits, keys.dealt_for(hits))
         return [unquote(uri) for (uri,) in hits.select("file_path").distinct().collect()]
 
     def _paths_without(self, table: Table, files: list[str]) -> list[str]:
@@ -249,11 +242,6 @@ def scratch_store(source: TableFolder, *tables: Table) -> Store:
     return store
 
 
-def _ready_for(stored: DataFrame, keys: Measured) -> DataFrame:
-    """Keys beyond a broadcast are joined by sorting, so each task must get a bounded share."""
-    return stored if keys.is_small else in_shares(stored, keys.rows.columns)
-
-
 def _conform(table: Table, rows: DataFrame) -> DataFrame:
     absent = {name: F.lit(None) for name in table.bookkeeping if name not in rows.columns}
     typed = [F.col(name).cast(data_type) for name, data_type in table.stored_columns.items()]
