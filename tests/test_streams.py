@@ -259,3 +259,22 @@ def test_neighbouring_contracts_share_a_cash_flow_file(spark, store, tmp_path, m
         cashflows.follow_cashflow_updates(store, inbox, basis).awaitTermination()
         files.append(set(store.reopen().read(tables.CASHFLOWS).inputFiles()))
     assert len(files[0]) >= 8 and len(files[0] - files[1]) <= 2
+
+
+def test_rival_rows_in_large_batches_are_settled_in_bounded_shares(
+    spark, store, tmp_path, contract_join_widths
+):
+    def send(*files):
+        lines = []
+        for file_id, numbers in files:
+            lines += csv_file(file_id, *(contract_text(n, guarantee=file_id) for n in numbers))
+        loads.follow_contracts(store, deliver(spark, tmp_path / "inbox", lines)).awaitTermination()
+
+    send((2, range(60)), (3, range(30, 90)))
+    assert contract_join_widths("left") == {15}
+    send((1, range(100)))
+    assert contract_join_widths("left") == {15, 19}
+    stored = store.reopen().read(CONTRACT_SNAPSHOTS, bookkeeping=True)
+    assert tuples(stored, "contract_no", "file_id", "guarantee") == [
+        (number, file_id, file_id) for number, file_id in enumerate([2] * 30 + [3] * 60 + [1] * 10)
+    ]
